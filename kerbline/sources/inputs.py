@@ -1,0 +1,49 @@
+"""The four inputs of the jobs, each from a Parquet table or from text files.
+
+A *source* is either a folder of tables (``pings.parquet``, ``ping_files.parquet``, ``delay_series.parquet`` and
+``line_features.parquet``), or one or more paths of headerless text files. Both give the same DataFrame.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbline.operators.records import complete_pings
+from kerbline.schema import DELAY_SERIES, LINE_FEATURES, RAW_PINGS
+from kerbline.sources.csv_files import read_csv
+from kerbline.sources.feed import list_daily_files, read_records
+from kerbline.sources.filesystem import FileSystem
+
+Source = str | Sequence[str]
+
+
+def _table(spark: SparkSession, source: Source, name: str, schema: str) -> DataFrame | None:
+    """The named table, if the source is a folder that has it."""
+    if not isinstance(source, str):
+        return None
+    path = f"{source}/{name}.parquet"
+    return spark.read.schema(schema).parquet(path) if FileSystem(spark).exists(path) else None
+
+
+def load_records(spark: SparkSession, source: Source) -> DataFrame:
+    """Unparsed records ``(file_name, row_no, raw_text)``: the ``ping_files`` table, or the lines of daily files."""
+    table = _table(spark, source, "ping_files", "file_name string, row_no bigint, raw_text string")
+    return read_records(spark, list_daily_files(spark, source)) if table is None else table
+
+
+def load_pings(spark: SparkSession, source: Source) -> DataFrame:
+    """Raw pings, 15 text fields and ``file_name``: the ``pings`` table, or the complete records of daily files."""
+    table = _table(spark, source, "pings", f"{RAW_PINGS}, file_name string")
+    return complete_pings(load_records(spark, source)) if table is None else table
+
+
+def load_delay_series(spark: SparkSession, source: Source) -> DataFrame:
+    """Archived daily delays: the ``delay_series`` table, or three-column CSV."""
+    table = _table(spark, source, "delay_series", DELAY_SERIES)
+    return read_csv(spark, source, DELAY_SERIES) if table is None else table
+
+
+def load_line_features(spark: SparkSession, source: Source) -> DataFrame:
+    """Archived daily features: the ``line_features`` table, or five-column CSV."""
+    table = _table(spark, source, "line_features", LINE_FEATURES)
+    return read_csv(spark, source, LINE_FEATURES) if table is None else table
