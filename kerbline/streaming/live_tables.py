@@ -1,0 +1,67 @@
+"""Tables that follow a stream, with every micro-batch applied exactly once.
+
+No ping may be dropped for being late, so there is no watermark, and state that remembered every ping would grow
+without end. Repeats and late pings are instead settled against the stored days that a micro-batch touches. Only the
+vehicle status keeps streaming state, one row per vehicle.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from kerbline.incremental import activity, delays, pings
+from kerbline.operators.cleaning import to_valid
+from kerbline.operators.journeys import latest_reports
+from kerbline.sources.store import Batch, Store
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """How a micro-batch changes a store, how the table is read from it, and any streaming aggregate in between."""
+
+    update: Callable[[Batch, DataFrame], None]
+    read: Callable[[Store], DataFrame]
+    aggregate: Callable[[DataFrame], DataFrame] | None = None
+
+    def start(self, stream: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the updates of the store at ``root``: every ``interval``, or until the input is caught up.
+
+        The stream's checkpoint lies inside the store. After a stop, Spark offers the last micro-batch again under the
+        same number, and it is skipped if the store has committed it.
+        """
+        store = Store(stream.sparkSession, root)
+
+        def apply(rows: DataFrame, number: int) -> None:
+            name = f"micro-batch {number}"
+            if name not in store.finished_inputs:
+                with store.batch([name]) as batch:
+                    self.update(batch, rows)
+            elif self.aggregate:
+                # Streaming state only moves on when the micro-batch is consumed.
+                rows.write.format("noop").mode("append").save()
+
+        trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+        return (
+            (self.aggregate(stream) if self.aggregate else stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(apply)
+            .option("checkpointLocation", f"{root}/checkpoint")
+            .trigger(**trigger)
+            .start()
+        )
+
+    def follow(self, stream: DataFrame, root: str, interval: str | None = None) -> DataFrame:
+        """Run :meth:`start` until it ends, and return the table as it then stands."""
+        self.start(stream, root, interval).awaitTermination()
+        return self.read(Store(stream.sparkSession, root))
+
+
+CLEAN_PINGS = LiveTable(pings.ingest_records, pings.stored_pings)
+DAILY_DELAYS = LiveTable(delays.update_daily_delays, delays.stored_daily_delays)
+BUSY_LINES = LiveTable(activity.update_busy_lines, activity.stored_busy_lines)
+CONGESTION_WINDOWS = LiveTable(activity.update_congestion_windows, activity.congested_windows)
+VEHICLE_STATUS = LiveTable(
+    activity.update_vehicle_status, activity.stored_vehicle_status, lambda raw: latest_reports(to_valid(raw))
+)
