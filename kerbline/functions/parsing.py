@@ -1,59 +1,65 @@
 """Turn the feed's text into typed values. Text that cannot be read becomes null and never fails a job.
 
 A pattern guards every cast. Spark's casts alone accept too much (``NaN``, ``1.5f``, control characters), and they
-reject a value by raising and catching an exception, which is far slower than a failed match.
+reject a value by raising and catching an exception, which is far slower than a failed match. Every function takes
+the name of a column.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE_NUMBER = r"\A\s*+[+-]?[0-9]++\s*+\z"
-_DECIMAL_NUMBER = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
+_WHOLE_NUMBER = r"\A\s*+[+-]?\d++\s*+\z"
+_DECIMAL_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+# Nearly all values have these forms, which are quicker to match and are always in range.
+_PLAIN_DEGREES = r"\A-?\d{1,3}+\.\d++\z"
+_PLAIN_EPOCH = r"\A[0-8]\d{15}\z"
 
 # Epoch times may come in float notation; below this limit a double holds every whole microsecond.
-_EPOCH_LIMIT = 9e15
-_PLAIN_EPOCH = r"\A[0-8][0-9]{0,15}\z"
+_EPOCH_LIMIT = "9E15"
 
 
-def blank_to_null(text: Column) -> Column:
+def blank_to_null(name: str) -> Column:
     """Null in place of empty text."""
-    return F.nullif(text, F.lit(""))
+    return F.expr(f"nullif({name}, '')")
 
 
-def blank_to_zero(text: Column) -> Column:
+def blank_to_zero(name: str) -> Column:
     """The text ``0`` in place of empty text or null."""
-    return F.coalesce(blank_to_null(text), F.lit("0"))
+    return F.coalesce(blank_to_null(name), F.lit("0"))
 
 
-def finite(number: Column) -> Column:
-    """Null in place of NaN and the infinities."""
-    return F.when(F.abs(number) < float("inf"), number)
-
-
-def parse_whole(text: Column, kind: str = "bigint") -> Column:
+def parse_whole(name: str, kind: str = "bigint") -> Column:
     """An optional sign and ASCII digits within the range of ``kind``; white space around them is ignored."""
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(kind))
+    return F.expr(f"CASE WHEN {name} RLIKE r'{_WHOLE_NUMBER}' THEN try_cast({name} AS {kind}) END")
 
 
-def parse_double(text: Column) -> Column:
+def parse_double(name: str) -> Column:
     """A finite number that may have a decimal point and an exponent."""
-    return finite(F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double")))
+    number = f"try_cast({name} AS double)"
+    return F.expr(f"""
+        CASE WHEN {name} RLIKE r'{_PLAIN_DEGREES}'
+            OR {name} RLIKE r'{_DECIMAL_NUMBER}' AND abs({number}) < double('Infinity')
+        THEN {number} END
+    """)
 
 
-def parse_epoch_micros(text: Column) -> Column:
+def parse_epoch_micros(name: str) -> Column:
     """Microseconds since 1970 as a timestamp. ``1.73569E+15`` is accepted, and a fraction is dropped."""
-    number = text.try_cast("double")
-    in_range = text.rlike(_DECIMAL_NUMBER) & (number >= 0) & (number < _EPOCH_LIMIT)
-    micros = F.when(text.rlike(_PLAIN_EPOCH), text.try_cast("bigint")).when(in_range, F.floor(number))
-    return F.timestamp_micros(micros)
+    number = f"try_cast({name} AS double)"
+    return F.expr(f"""
+        timestamp_micros(CASE
+            WHEN {name} RLIKE r'{_PLAIN_EPOCH}' THEN try_cast({name} AS bigint)
+            WHEN {name} RLIKE r'{_DECIMAL_NUMBER}' AND {number} >= 0 AND {number} < {_EPOCH_LIMIT} THEN floor({number})
+        END)
+    """)
 
 
-def parse_as(text: Column, kind: str) -> Column:
-    """Read ``text`` as one of the feed's types: timestamp, double, int, bigint or string."""
+def parse_as(name: str, kind: str) -> Column:
+    """Read a column as one of the feed's types: timestamp, double, int, bigint or string."""
     if kind == "timestamp":
-        return parse_epoch_micros(text)
+        return parse_epoch_micros(name)
     if kind == "double":
-        return parse_double(text)
+        return parse_double(name)
     if kind == "string":
-        return blank_to_null(text)
-    return parse_whole(text, kind)
+        return blank_to_null(name)
+    return parse_whole(name, kind)

@@ -1,9 +1,19 @@
-"""Aggregate expressions for errors and correlations."""
+"""Expressions for sums, errors and correlations."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def finite(number: Column) -> Column:
+    """Null in place of NaN and the infinities."""
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def array_sum(values: Column) -> Column:
+    """The sum of an array of doubles; 0 if it is empty."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def squared_error(actual: str, predicted: Column | str) -> Column:
     """The squared difference between a column and its prediction."""
     error = F.col(actual) - (F.col(predicted) if isinstance(predicted, str) else predicted)

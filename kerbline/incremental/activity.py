@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.flags import is_congested
 from kerbline.functions.times import utc_date
 from kerbline.incremental.pings import FINGERPRINT_COLUMNS, append_unseen
-from kerbline.operators.cleaning import to_valid, with_fingerprint
+from kerbline.operators.cleaning import to_valid
 from kerbline.operators.departures import departure_counts, stop_pings
 from kerbline.schema import LINE_DAY
 from kerbline.sources.store import Batch, Store, Table
@@ -57,7 +57,7 @@ def _add_up_windows(parts: DataFrame) -> DataFrame:
 
 def update_congestion_windows(batch: Batch, raw: DataFrame) -> None:
     """Add the raw pings that no earlier batch delivered to the counts of their line's sliding windows."""
-    fresh = append_unseen(batch, WINDOWED_PINGS, to_valid(with_fingerprint(raw)).dropna(subset=list(LINE_DAY)))
+    fresh = append_unseen(batch, WINDOWED_PINGS, raw)
     parts = fresh.select(
         "line_id",
         F.window("ts", WINDOW_LENGTH, WINDOW_SLIDE)["start"].alias("window_start"),

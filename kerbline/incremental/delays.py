@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.incremental.pings import FINGERPRINT_COLUMNS, append_unseen
-from kerbline.operators.cleaning import to_valid, with_fingerprint
 from kerbline.schema import LINE_DAY
 from kerbline.sources.store import Batch, Store, Table
 
@@ -31,7 +30,7 @@ def _add_up(parts: DataFrame) -> DataFrame:
 
 def update_daily_delays(batch: Batch, raw: DataFrame) -> None:
     """Add the raw pings that no earlier batch delivered to the totals of their line and day."""
-    fresh = append_unseen(batch, COUNTED_PINGS, to_valid(with_fingerprint(raw)).dropna(subset=list(LINE_DAY)))
+    fresh = append_unseen(batch, COUNTED_PINGS, raw)
     parts = fresh.selectExpr(
         *LINE_DAY, "1 AS pings", "int(delay IS NOT NULL) AS delays", "delay AS delay_sum", "file_name AS last_file"
     )

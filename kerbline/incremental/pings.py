@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.parsing import parse_epoch_micros
-from kerbline.operators.cleaning import FINGERPRINT, has_null_marker, to_typed, with_fingerprint
+from kerbline.operators.cleaning import FINGERPRINT, has_null_marker, to_typed, to_valid, with_fingerprint
 from kerbline.operators.records import is_complete, split_records
-from kerbline.schema import TYPED_PINGS, column_names
+from kerbline.schema import LINE_DAY, TYPED_PINGS, column_names
 from kerbline.session import checkpoint
 from kerbline.sources.store import Batch, Store, Table
 
@@ -35,7 +35,7 @@ def judge_records(records: DataFrame, seen: DataFrame) -> DataFrame:
     own_verdict = (
         F.when(~is_complete(), "malformed")
         .when(has_null_marker(), "null_text")
-        .when(parse_epoch_micros(F.col("ts")).isNull(), "bad_time")
+        .when(parse_epoch_micros("ts").isNull(), "bad_time")
         .otherwise("stored")
     )
     # After the count above, a text has at most one row per file.
@@ -62,11 +62,13 @@ def ingest_records(batch: Batch, records: DataFrame) -> None:
     batch.append(QUARANTINE, judged.where(~is_stored))
 
 
-def append_unseen(batch: Batch, table: Table, pings: DataFrame) -> DataFrame:
-    """Append the fingerprinted pings that a table lacks, once each and under their first file, and return them."""
-    values = [name for name in table.columns if name not in FINGERPRINT]
-    distinct = pings.groupBy(*FINGERPRINT).agg(*(F.min(name).alias(name) for name in values))
-    return batch.append(table, distinct.join(batch.store.read_beside(table, pings), list(FINGERPRINT), "left_anti"))
+def append_unseen(batch: Batch, table: Table, raw: DataFrame) -> DataFrame:
+    """Append the valid pings of a line and day that a table lacks, once each and under their first file; return them."""
+    pings = to_valid(with_fingerprint(raw))
+    values = (F.min(name).alias(name) for name in table.columns if name not in FINGERPRINT)
+    distinct = pings.groupBy(*FINGERPRINT).agg(*values).dropna(subset=list(LINE_DAY))
+    stored = batch.store.read_beside(table, to_typed(raw))
+    return batch.append(table, distinct.join(stored, list(FINGERPRINT), "left_anti"))
 
 
 def stored_pings(store: Store) -> DataFrame:

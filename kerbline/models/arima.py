@@ -13,8 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.parsing import finite
-from kerbline.functions.stats import varies
+from kerbline.functions.stats import array_sum, finite, varies
 from kerbline.models import arma
 from kerbline.models.baselines import FORECAST_DAYS
 from kerbline.operators.series import TRAIN_POINTS, numbered, with_differences
@@ -81,10 +80,6 @@ def _estimate(method: str) -> Column:
     return estimate("values", "p", "q", "steps")
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def _integrate(differences: Column) -> Column:
     """Turn future d-th differences into future delays, by one running sum for each degree of differencing."""
 
@@ -110,7 +105,7 @@ def _fit_orders(sets: DataFrame, orders: Sequence[Order], method: str) -> DataFr
     fit, centre, scale = F.col("fit"), F.col("centre"), F.col("scale")
     # Without AR and MA terms the model is the mean of the differences, which even a constant series has.
     is_mean = (F.col("p") == 0) & (F.col("q") == 0)
-    constant = (centre + scale * fit["mean"]) * (1 - _total(fit["ar"]))
+    constant = (centre + scale * fit["mean"]) * (1 - array_sum(fit["ar"]))
     coefficients = F.when(is_mean, F.array(centre)).otherwise(F.concat(F.array(constant), fit["ar"], fit["ma"]))
     ahead = F.transform(F.slice(fit["forecast"], 1, F.col("steps")), lambda value: centre + scale * value)
     forecast = _integrate(F.when(is_mean, F.array_repeat(centre, "steps")).otherwise(ahead))
@@ -146,7 +141,7 @@ def search_orders(
     """
 
     def error_of(forecast: Column) -> Column:
-        return F.sqrt(_total(F.zip_with("actual", forecast, lambda a, b: (a - b) * (a - b))) / F.col("steps"))
+        return F.sqrt(array_sum(F.zip_with("actual", forecast, lambda a, b: (a - b) * (a - b))) / F.col("steps"))
 
     orders = _checked(orders)
     sets = _training_sets(series, max(d for _, d, _ in orders), train_points).withColumn("steps", F.size("actual"))

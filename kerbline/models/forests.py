@@ -6,8 +6,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.parsing import finite
-from kerbline.functions.stats import rmse
+from kerbline.functions.stats import finite, rmse
 from kerbline.models.splits import SEED
 from kerbline.operators.features import FEATURES, LABEL
 from kerbline.operators.grouping import with_totals

@@ -3,7 +3,8 @@
 * :func:`to_typed` only reads the fields as their types.
 * :func:`to_valid` first drops rows that hold the null marker. It needs no shuffle, and is the input of analyses
   whose result does not change when a ping is repeated.
-* :func:`to_clean` also counts repeated rows once, for analyses that count or average pings.
+* :func:`to_clean` also counts repeated rows once, for analyses that count or average pings. It shuffles only the
+  columns in use; a job that uses all of them is faster with ``to_typed(clean_text(raw))``, which gives the same rows.
 """
 
 from collections.abc import Sequence
@@ -30,7 +31,7 @@ def drop_null_markers(raw: DataFrame) -> DataFrame:
 
 def text_fields(raw: DataFrame) -> DataFrame:
     """Only the 15 fields, as written, except that empty text is null."""
-    return raw.select(*(blank_to_null(F.col(name)).alias(name) for name in FIELDS))
+    return raw.select(*(blank_to_null(name).alias(name) for name in FIELDS))
 
 
 def clean_text(raw: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def with_fingerprint(raw: DataFrame) -> DataFrame:
 
 def to_typed(raw: DataFrame) -> DataFrame:
     """Read each field as its type, with null for what is blank or unreadable, and add the UTC ``service_date``."""
-    typed = raw.withColumns({name: parse_as(F.col(name), kind) for name, kind in FIELD_TYPES.items()})
+    typed = raw.withColumns({name: parse_as(name, kind) for name, kind in FIELD_TYPES.items()})
     return typed.withColumn("service_date", utc_date("ts"))
 
 
@@ -66,9 +67,9 @@ def to_clean(raw: DataFrame) -> DataFrame:
 
 def blank_lines_as_zero(raw: DataFrame) -> DataFrame:
     """Count pings without a line, such as those of buses out of service, as line 0."""
-    return raw.withColumn("line_id", blank_to_zero(F.col("line_id")))
+    return raw.withColumn("line_id", blank_to_zero("line_id"))
 
 
 def on_lines(raw: DataFrame, lines: Sequence[int] | None) -> DataFrame:
     """The raw pings of the chosen lines, or of all lines if there is no choice."""
-    return raw if lines is None else raw.where(parse_whole(F.col("line_id")).isin(list(lines)))
+    return raw if lines is None else raw.where(parse_whole("line_id").isin(list(lines)))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.stats import varies
+from kerbline.functions.stats import array_sum, varies
 from kerbline.operators.series import with_differences
 
 MAX_LAG = 15
@@ -13,12 +13,8 @@ MAX_LAG = 15
 _Z_95 = 1.96
 
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def _dot(left: Column, right: Column) -> Column:
-    return _sum(F.zip_with(left, right, lambda a, b: a * b))
+    return array_sum(F.zip_with(left, right, lambda a, b: a * b))
 
 
 def _autocorrelations(points: DataFrame, keys: Sequence[str], value: str, max_lag: int) -> DataFrame:
@@ -45,7 +41,7 @@ def _autocorrelations(points: DataFrame, keys: Sequence[str], value: str, max_la
 def _bartlett_bands() -> Column:
     """The 95% band of each autocorrelation in ``r``, given those at smaller lags."""
     squares = F.transform("r", lambda r: r * r)
-    return F.transform("r", lambda _, index: _Z_95 * F.sqrt((1 + 2 * _sum(F.slice(squares, 1, index))) / F.col("n")))
+    return F.transform("r", lambda _, index: _Z_95 * F.sqrt((1 + 2 * array_sum(F.slice(squares, 1, index))) / F.col("n")))
 
 
 def _white_noise_band() -> Column:

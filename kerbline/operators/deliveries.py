@@ -51,7 +51,7 @@ def file_coverage(records: DataFrame, file_names: Sequence[str]) -> DataFrame:
     )
     spans = (
         complete_pings(records)
-        .select("file_name", parse_epoch_micros(F.col("ts")).alias("ts"))
+        .select("file_name", parse_epoch_micros("ts").alias("ts"))
         .groupBy("file_name")
         .agg(F.count("*").alias("records"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )

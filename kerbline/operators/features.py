@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.parsing import finite
+from kerbline.functions.stats import finite
 from kerbline.functions.times import parse_ctime, utc_date
 from kerbline.operators.congestion import congestion_instants
 from kerbline.operators.delays import daily_delays

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.parsing import blank_to_null, parse_as, parse_epoch_micros
 from kerbline.functions.stats import pearson
-from kerbline.functions.times import date_label, format_ctime, utc_date
+from kerbline.functions.times import MICROS_PER_SECOND, date_label, format_ctime, utc_date
 from kerbline.operators.cleaning import FINGERPRINT, with_fingerprint
 from kerbline.schema import FIELD_TYPES, FIELDS, NULL_MARKER, TEXT_FIELDS
 from kerbline.session import checkpoint
@@ -18,14 +18,25 @@ def _with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     return rows.join(rows.groupBy(key).agg(F.count("*").alias(name)), key)
 
 
+def _name_fields(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Replace ``pos``, the index into ``fields`` by which values were grouped, with the name of that ``field``."""
+    return rows.withColumn("pos", F.lit(list(fields))[F.col("pos")]).withColumnRenamed("pos", "field")
+
+
+def _with_every_field(values: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add one empty row per field, so that a field without any value still gets its row in the result."""
+    indexes = values.sparkSession.range(0, len(fields), numPartitions=1).selectExpr("int(id) AS pos")
+    return values.unionByName(indexes, allowMissingColumns=True)
+
+
 def active_lines(raw: DataFrame) -> DataFrame:
     """The distinct line ids as written; blanks are one null."""
-    return raw.select(blank_to_null(F.col("line_id")).alias("line_id")).distinct()
+    return raw.select(blank_to_null("line_id").alias("line_id")).distinct()
 
 
 def records_per_line(raw: DataFrame) -> DataFrame:
     """``records`` per file and line id as written, with the file's number of ``active_lines``."""
-    line_id = blank_to_null(F.col("line_id")).alias("line_id")
+    line_id = blank_to_null("line_id").alias("line_id")
     counts = raw.groupBy("file_name", line_id).agg(F.count("*").alias("records"))
     return _with_group_size(checkpoint(counts), "file_name", "active_lines")
 
@@ -33,39 +44,31 @@ def records_per_line(raw: DataFrame) -> DataFrame:
 def category_levels(raw: DataFrame, fields: Sequence[str] = ("operator", "direction")) -> DataFrame:
     """Each distinct text of the given fields as a ``level``, with the field's number of ``levels``."""
     values = raw.unpivot([], list(fields), "field", "level")
-    return _with_group_size(values.withColumn("level", blank_to_null(F.col("level"))).distinct(), "field", "levels")
+    return _with_group_size(values.withColumn("level", blank_to_null("level")).distinct(), "field", "levels")
 
 
 def field_quality(raw: DataFrame) -> DataFrame:
     """Per file and field: how many values are blank, the null marker, unreadable or readable, and the longest."""
-
-    def inspect(name: str) -> Column:
-        text = F.coalesce(F.col(name), F.lit(""))
-        return F.struct(
-            F.lit(name).alias("field"),
-            F.length(text).alias("length"),
-            (text == NULL_MARKER).alias("marked"),
-            parse_as(text, FIELD_TYPES[name]).isNotNull().alias("parsed"),
-        )
-
-    blank, marked, parsed = F.col("length") == 0, F.col("marked"), F.col("parsed")
-    return (
-        raw.select("file_name", F.inline(F.array(*map(inspect, FIELDS))))
-        .groupBy("file_name", "field")
-        .agg(
-            F.count_if(blank).alias("blank"),
-            F.count_if(marked).alias("null_text"),
-            F.count_if(~blank & ~marked & ~parsed).alias("unreadable"),
-            F.count_if(~marked & parsed).alias("readable"),
-            F.max("length").alias("max_length"),
-        )
+    checks = (
+        F.struct(F.expr(f"coalesce({name}, '') AS text"), parse_as(name, kind).isNotNull().alias("parsed"))
+        for name, kind in FIELD_TYPES.items()
     )
+    values = raw.select("file_name", F.posexplode(F.array(*checks))).select("file_name", "pos", "col.*")
+    blank, marked, parsed = F.col("text") == "", F.col("text") == NULL_MARKER, F.col("parsed")
+    counts = values.groupBy("file_name", "pos").agg(
+        F.count_if(blank).alias("blank"),
+        F.count_if(marked).alias("null_text"),
+        F.count_if(~blank & ~marked & ~parsed).alias("unreadable"),
+        F.count_if(~marked & parsed).alias("readable"),
+        F.max(F.length("text")).alias("max_length"),
+    )
+    return _name_fields(counts, FIELDS)
 
 
 def time_labels(raw: DataFrame) -> DataFrame:
     """Each distinct non-blank ``ts`` text with its timestamp and labels, which are null if it is unreadable."""
     texts = raw.select(F.col("ts").alias("ts_text")).where(F.col("ts_text") != "").distinct()
-    return texts.withColumn("ts", parse_epoch_micros(F.col("ts_text"))).withColumns(
+    return texts.withColumn("ts", parse_epoch_micros("ts_text")).withColumns(
         {
             "full_label": format_ctime("ts"),
             "day_label": F.dayname(utc_date("ts")),
@@ -79,7 +82,7 @@ def daily_overlap(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     both = stored.withColumn("is_stored", F.lit(True)).unionByName(delivered.withColumn("is_stored", F.lit(False)))
     return (
         with_fingerprint(both)
-        .groupBy(utc_date(parse_epoch_micros(F.col("ts"))).alias("service_date"), *FINGERPRINT)
+        .groupBy(utc_date(parse_epoch_micros("ts")).alias("service_date"), *FINGERPRINT)
         .agg(F.count_if("is_stored").alias("stored"), F.count_if(~F.col("is_stored")).alias("delivered"))
         .groupBy("service_date")
         .agg(
@@ -90,37 +93,51 @@ def daily_overlap(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
+def _number_or_text(name: str) -> str:
+    """A field as ``text``, or as the sum of a ``high`` and a ``low`` double, since one cannot hold every 64-bit id."""
+    if name in TEXT_FIELDS:
+        return f"struct(double(NULL) AS high, double(NULL) AS low, {name} AS text)"
+    low = f"{name} % {1 << 32}" if FIELD_TYPES[name] == "bigint" else name
+    return f"struct(double({name} - {low}) AS high, double({low}) AS low, string(NULL) AS text)"
+
+
 def describe(pings: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation and range of every field but the time, in one pass over typed pings."""
-
-    def summary(name: str) -> Column:
-        number = F.col(name).cast("double")
-        numeric = {"mean": F.avg, "stddev": F.stddev_samp, "min_value": F.min, "max_value": F.max}
-        textual = {"min_text": F.min, "max_text": F.max}
-        is_text = name in TEXT_FIELDS
-        return F.struct(
-            F.lit(name).alias("field"),
-            F.count(name).alias("n"),
-            *((F.lit(None).cast("double") if is_text else of(number)).alias(label) for label, of in numeric.items()),
-            *((of(name) if is_text else F.lit(None).cast("string")).alias(label) for label, of in textual.items()),
+    fields = FIELDS[1:]
+    values = pings.select(F.posexplode(F.array(*(F.expr(_number_or_text(name)) for name in fields))))
+    number = F.col("high") + F.col("low")
+    statistics = {
+        "mean": F.avg("high") + F.avg("low"),
+        "stddev": F.stddev_samp(number),
+        "min_value": F.min(number),
+        "max_value": F.max(number),
+    }
+    # The range of a text is taken over its distinct values, which keeps the large aggregation a hash aggregation.
+    # A number field is one group in both steps.
+    summaries = (
+        _with_every_field(values.select("pos", "col.*"), fields)
+        .groupBy("pos", "text")
+        .agg((F.count("low") + F.count("text")).alias("n"), *(value.alias(name) for name, value in statistics.items()))
+        .groupBy("pos")
+        .agg(
+            F.sum("n").alias("n"),
+            *(F.max(name).alias(name) for name in statistics),
+            F.min("text").alias("min_text"),
+            F.max("text").alias("max_text"),
         )
-
-    summaries = F.array(*(summary(name) for name in FIELDS if name != "ts"))
-    return pings.agg(summaries.alias("summaries")).select(F.inline("summaries"))
+    )
+    return _name_fields(summaries, fields)
 
 
 def delay_correlations(pings: DataFrame) -> DataFrame:
     """Pearson's r between delay and every numeric field, over the typed pings that have both; times are seconds."""
     fields = [name for name in FIELDS if name not in TEXT_FIELDS]
-    numbers = pings.withColumn("ts", F.unix_micros("ts") / 1e6).select(
-        F.col("delay").alias("target"), F.posexplode(F.array(*(F.col(name).cast("double") for name in fields)))
+    numbers = pings.withColumn("ts", F.unix_micros("ts") / MICROS_PER_SECOND).select(
+        "delay", F.posexplode(F.array(*fields).cast("array<double>"))
     )
-    # One empty row per field keeps the fields without any pair in the result.
-    placeholders = pings.sparkSession.range(0, len(fields), numPartitions=1).select(F.col("id").cast("int").alias("pos"))
-    return (
-        numbers.dropna()
-        .unionByName(placeholders, allowMissingColumns=True)
+    correlations = (
+        _with_every_field(numbers.dropna(), fields)
         .groupBy("pos")
-        .agg(F.count("col").alias("pairs"), pearson("col", "target").alias("correlation"))
-        .select(F.lit(fields)[F.col("pos")].alias("field"), "pairs", "correlation")
+        .agg(F.count("col").alias("pairs"), pearson("col", "delay").alias("correlation"))
     )
+    return _name_fields(correlations, fields)

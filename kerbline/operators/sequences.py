@@ -2,7 +2,7 @@
 
 A window over a line, stop or vehicle puts that whole group in one task, and one such key can hold a large share of
 all pings. These operators cut each group into *slices* along its order, ten minutes of pings by default, and run
-the window within each slice. A second window, over one or two rows per slice, carries the result across the cuts.
+the window within each slice. A second window, over one row per slice, carries the result across the cuts.
 The outcome is that of one window over the whole group. Keys must not be null.
 """
 
@@ -17,7 +17,9 @@ SLICE_SECONDS = 600
 
 
 def _sliced(rows: DataFrame, slice_by: Column | None = None) -> DataFrame:
-    return rows.withColumn("_slice", period_number("ts", SLICE_SECONDS) if slice_by is None else slice_by)
+    """Add ``_slice``. It is declared not null, or a join would add a filter to one side and so shuffle it again."""
+    value = period_number("ts", SLICE_SECONDS) if slice_by is None else slice_by
+    return rows.withColumn("_slice", F.coalesce(value, F.lit(0)))
 
 
 def _total_before(value: Column, keys: Sequence[str]) -> Column:
@@ -26,23 +28,29 @@ def _total_before(value: Column, keys: Sequence[str]) -> Column:
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def with_next(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], keep: Column | None = None
+) -> DataFrame:
     """Add ``next``, a struct of the ``columns`` of the following row in the group, or null for its last row.
 
-    ``order`` must begin with ``ts``.
+    ``order`` must begin with ``ts``. ``keep`` filters the result; giving it here drops most rows a shuffle earlier.
     """
+    keep = F.lit(True) if keep is None else keep
+    values = F.struct(*columns)
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy("_slice", "_rank")
-    following = F.lead(F.struct(*columns))
-    linked = _sliced(rows).withColumns({"next": following.over(within), "_rank": F.row_number().over(within)})
+    head = F.first(values).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ends_slice = F.col("next").isNull()
-    slice_ends = (
-        linked.where(ends_slice | (F.col("_rank") == 1))
-        .withColumn("_beyond", following.over(across))
-        .where(ends_slice)
-        .select(*rows.columns, F.col("_beyond").alias("next"))
+    # The last rows of a group's slices meet in one lane, each with its slice's first values. All other rows are
+    # finished, and pass through in the lane of their own slice.
+    across = Window.partitionBy(*keys, "_lane").orderBy("_slice")
+    return (
+        _sliced(rows)
+        .withColumns({"next": F.lead(values).over(within), "_head": head})
+        .where(ends_slice | keep)
+        .withColumns({"_lane": F.when(~ends_slice, F.col("_slice")), "_head": F.when(ends_slice, F.col("_head"))})
+        .select(*rows.columns, F.coalesce("next", F.lead("_head").over(across)).alias("next"))
+        .where(keep)
     )
-    return linked.where(~ends_slice).select(*rows.columns, "next").unionByName(slice_ends)
 
 
 def with_position(
@@ -53,12 +61,12 @@ def with_position(
     ``order`` must begin with ``ts``, or ``slice_by`` must be a value that never falls along ``order``.
     """
     slice_keys = [*keys, "_slice"]
-    sliced = _sliced(rows, slice_by)
-    offsets = (
-        sliced.groupBy(*slice_keys).count().select(*slice_keys, _total_before(F.col("count"), keys).alias("_offset"))
-    )
     rank = F.row_number().over(Window.partitionBy(*slice_keys).orderBy(*order))
-    return sliced.join(offsets, slice_keys).select(*rows.columns, (F.col("_offset") + rank).alias("position"))
+    ranked = _sliced(rows, slice_by).withColumn("_rank", rank)
+    # Sizes are taken from the ranks, so that both sides of the join read the same shuffle.
+    sizes = ranked.groupBy(*slice_keys).agg(F.max("_rank").alias("_size"))
+    offsets = sizes.select(*slice_keys, _total_before(F.col("_size"), keys).alias("_offset"))
+    return ranked.join(offsets, slice_keys).select(*rows.columns, (F.col("_offset") + F.col("_rank")).alias("position"))
 
 
 def with_run_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Column) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators import histories
-from kerbline.operators.cleaning import clean_text, on_lines, text_fields, to_clean
+from kerbline.operators.cleaning import clean_text, on_lines, text_fields, to_clean, to_typed
 from kerbline.plans.feed import DEFAULT_OPERATOR
 from kerbline.schema import LINE_DAY, LINE_STOP_DAY
 from kerbline.session import output_path
@@ -20,7 +20,7 @@ def clean_pings(spark: SparkSession, source: Source) -> DataFrame:
 
 def typed_pings(spark: SparkSession, source: Source, lines: Sequence[int] | None = None) -> DataFrame:
     """Give the clean pings their types and a service date. A value that cannot be read becomes null."""
-    return to_clean(on_lines(load_pings(spark, source), lines))
+    return to_typed(clean_text(on_lines(load_pings(spark, source), lines)))
 
 
 def operator_pings(spark: SparkSession, source: Source, operator: str = DEFAULT_OPERATOR) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators import profiling
-from kerbline.operators.cleaning import to_clean
+from kerbline.operators.cleaning import clean_text, to_clean, to_typed
 from kerbline.sources.inputs import Source, load_pings
 
 
@@ -34,7 +34,7 @@ def ping_time_labels(spark: SparkSession, source: Source) -> DataFrame:
 
 def describe_pings(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise every field of the clean pings: count, mean, standard deviation and range."""
-    return profiling.describe(to_clean(load_pings(spark, source)))
+    return profiling.describe(to_typed(clean_text(load_pings(spark, source))))
 
 
 def delay_correlations(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Results as headerless CSV: one row per line of text, times in UTC, and never on top of an existing path."""
+"""Results as headerless CSV: always with a declared schema, times in UTC, and never on top of an existing path."""
 
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from kerbline.sources.filesystem import FileSystem
 
@@ -14,27 +14,23 @@ _LOG = logging.getLogger(__name__)
 SINGLE_FILE_NAME = "result.csv"
 MAX_SINGLE_FILE_BYTES = 1 << 30
 
-_DIALECT = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
+_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, **_TIMES}
 
 
-def read_csv(spark: SparkSession, path: str | Sequence[str], schema: str | StructType) -> DataFrame:
-    """Read headerless CSV with a declared schema. Unreadable values are null; LF and CRLF both end a row."""
+def read_csv(spark: SparkSession, path: str | Sequence[str], schema: str) -> DataFrame:
+    """Read CSV that has one row per line, ended by LF or CRLF. Unreadable values are null; large files are split."""
     return spark.read.schema(schema).options(**_DIALECT).csv(path if isinstance(path, str) else list(path))
 
 
+def read_result(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Read back what was written here. Quoted text may span lines, so each part is read by one task."""
+    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, lineSep="\n").csv(path)
+
+
 def _as_csv_value(field: StructField) -> Column:
-    """Lists become JSON. Line breaks in text become their visible symbols, so that readers can split the file."""
-    if isinstance(field.dataType, ArrayType):
-        return F.to_json(field.name, {key: _DIALECT[key] for key in ("timeZone", "timestampFormat")}).alias(field.name)
-    if isinstance(field.dataType, StringType):
-        return F.translate(field.name, "\r\n", "␍␊").alias(field.name)
-    return F.col(field.name)
+    """CSV has no lists, so they are written as JSON."""
+    return F.to_json(field.name, _TIMES) if isinstance(field.dataType, ArrayType) else F.col(field.name)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -64,4 +60,4 @@ def write_single_csv(rows: DataFrame, path: str, max_bytes: int = MAX_SINGLE_FIL
 def save_and_reload(rows: DataFrame, path: str, schema: str | None = None) -> DataFrame:
     """Write ``rows`` as CSV and continue from the files, read with the given schema or else that of the rows."""
     write_csv(rows, path)
-    return read_csv(rows.sparkSession, path, schema or rows.schema)
+    return read_result(rows.sparkSession, path, schema or rows.schema)
