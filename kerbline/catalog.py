@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.inputs import Source
 from kerbline.plans import (
     congestion,
     delays,
@@ -24,7 +25,6 @@ from kerbline.plans import (
 from kerbline.schema import FIELDS, JOURNEY, LINE_DAY, LINE_FEATURES, LINE_STOP_DAY, VEHICLE_DAY, column_names
 from kerbline.sources.csv_files import write_csv, write_single_csv
 from kerbline.sources.filesystem import FileSystem
-from kerbline.sources.inputs import Source
 from kerbline.streaming import jobs as streams
 
 

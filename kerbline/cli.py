@@ -3,8 +3,12 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import functions as F
 
 from kerbline.catalog import JOBS, Job
+from kerbline.inputs import Lines, Source, load_clean
 from kerbline.models.arima import Order
 from kerbline.session import build_session
 
@@ -23,7 +27,7 @@ _OPTION_KINDS = {
     float: {"type": float},
     str: {},
     str | None: {},
-    Sequence[int] | None: {"type": int, "nargs": "+"},
+    Lines: {"type": int, "nargs": "+"},
     Sequence[Order]: {"type": _order, "nargs": "+", "metavar": "P,D,Q"},
 }
 
@@ -31,6 +35,9 @@ _OPTION_KINDS = {
 def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     _, source, *options = inspect.signature(job.run).parameters.values()
     command.add_argument("source", nargs=1 if source.annotation is str else "+", help="input folder or files")
+    if source.annotation == Source:
+        days = {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")}
+        command.add_argument("--dates", **days, help="use only the clean pings of these service dates")
     for option in options:
         is_required = option.default is option.empty
         default = {"required": True} if is_required else {"default": option.default, "help": "default: %(default)s"}
@@ -54,9 +61,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and write its result or show its first rows."""
     options = vars(build_parser().parse_args(arguments))
-    name, paths, output, in_parts = (options.pop(key, False) for key in ("job", "source", "output", "in_parts"))
-    source = paths[0] if len(paths) == 1 else paths
+    name, paths, output = options.pop("job"), options.pop("source"), options.pop("output")
+    dates, in_parts = options.pop("dates", None), options.pop("in_parts", False)
     spark = build_session(f"kerbline {name}")
+    source = paths[0] if len(paths) == 1 else paths
+    if dates:
+        source = load_clean(spark, source).where(F.col("service_date").between(*dates))
     if output:
         JOBS[name].export(spark, source, output, in_parts, **options)
     else:

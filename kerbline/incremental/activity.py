@@ -8,6 +8,7 @@ from kerbline.functions.times import utc_date
 from kerbline.incremental.pings import FINGERPRINT_COLUMNS, append_unseen
 from kerbline.operators.cleaning import to_valid
 from kerbline.operators.departures import departure_counts, stop_pings
+from kerbline.operators.grouping import attach
 from kerbline.schema import LINE_DAY
 from kerbline.sources.store import Batch, Store, Table
 
@@ -46,7 +47,7 @@ def update_busy_lines(batch: Batch, raw: DataFrame) -> None:
     """
     fresh = batch.append(STOP_PINGS, stop_pings(to_valid(raw)))
     touched = fresh.select(*LINE_DAY).distinct()
-    earlier = batch.store.read_beside(STOP_PINGS, fresh).join(touched, list(LINE_DAY), "left_semi")
+    earlier = attach(batch.store.read_beside(STOP_PINGS, fresh), touched, LINE_DAY, "left_semi")
     batch.upsert(BUSY_LINES, departure_counts(earlier.unionByName(fresh)), LINE_DAY)
 
 
@@ -64,7 +65,7 @@ def update_congestion_windows(batch: Batch, raw: DataFrame) -> None:
         F.lit(1).alias("pings"),
         F.when(is_congested(), 1).otherwise(0).alias("congested_pings"),
     )
-    batch.merge(CONGESTION_WINDOWS, _add_up_windows(parts), lambda stored, new: _add_up_windows(stored.unionByName(new)))
+    batch.accumulate(CONGESTION_WINDOWS, parts, _add_up_windows)
 
 
 def congested_windows(store: Store) -> DataFrame:

@@ -34,7 +34,7 @@ def update_daily_delays(batch: Batch, raw: DataFrame) -> None:
     parts = fresh.selectExpr(
         *LINE_DAY, "1 AS pings", "int(delay IS NOT NULL) AS delays", "delay AS delay_sum", "file_name AS last_file"
     )
-    batch.merge(DAILY_DELAYS, _add_up(parts), lambda stored, added: _add_up(stored.unionByName(added)))
+    batch.accumulate(DAILY_DELAYS, parts, _add_up)
 
 
 def stored_daily_delays(store: Store) -> DataFrame:
@@ -49,7 +49,7 @@ def _series_rows(series: DataFrame, source: str) -> DataFrame:
 
 
 def extend_series(store: Store, archived: DataFrame, measured: DataFrame) -> None:
-    """Start the series table from the ``archived`` series if it is new; then let ``measured`` days replace or join it."""
+    """Fill a new table from the ``archived`` series; then insert the ``measured`` days, in place of stored ones."""
     if "archive" not in store.finished_inputs:
         with store.batch(["archive"]) as batch:
             batch.append(DELAY_SERIES, _series_rows(archived, "archive"))

@@ -25,7 +25,9 @@ from kerbline.sources.store import Batch, Store, Table
 FINGERPRINT_COLUMNS = ", ".join(f"{half} bigint" for half in FINGERPRINT)
 PINGS = Table("pings", f"{TYPED_PINGS}, file_name string, {FINGERPRINT_COLUMNS}", partition="service_date")
 # Equal records of one file with one verdict share a row, and ``copies`` counts them.
-QUARANTINE = Table("quarantine", "file_name string, raw_text string, copies bigint, verdict string", partition="verdict")
+QUARANTINE = Table(
+    "quarantine", "file_name string, raw_text string, copies bigint, verdict string", partition="verdict"
+)
 VERDICTS = ("malformed", "null_text", "duplicate", "bad_time", "stored")
 
 
@@ -41,7 +43,8 @@ def judge_records(records: DataFrame, seen: DataFrame) -> DataFrame:
     # After the count above, a text has at most one row per file.
     first_file = F.min("file_name").over(Window.partitionBy(*FINGERPRINT, "raw_text"))
     is_original = (F.col("file_name") == first_file) & F.col("seen").isNull()
-    originals = F.when(F.col("own").isin("malformed", "null_text"), F.col("count")).otherwise(is_original.cast("bigint"))
+    is_never_a_duplicate = F.col("own").isin("malformed", "null_text")
+    originals = F.when(is_never_a_duplicate, F.col("count")).otherwise(is_original.cast("bigint"))
     verdicts = F.create_map("own", "originals", F.lit("duplicate"), F.col("count") - F.col("originals"))
     return (
         texts.select("file_name", "raw_text", "count", *FINGERPRINT, own_verdict.alias("own"))
@@ -63,7 +66,7 @@ def ingest_records(batch: Batch, records: DataFrame) -> None:
 
 
 def append_unseen(batch: Batch, table: Table, raw: DataFrame) -> DataFrame:
-    """Append the valid pings of a line and day that a table lacks, once each and under their first file; return them."""
+    """Append and return the valid pings with a line and day that a table lacks, once each, under their first file."""
     pings = to_valid(with_fingerprint(raw))
     values = (F.min(name).alias(name) for name in table.columns if name not in FINGERPRINT)
     distinct = pings.groupBy(*FINGERPRINT).agg(*values).dropna(subset=list(LINE_DAY))

@@ -1,4 +1,4 @@
-"""ARIMA of any order for every line. Each pair of a line and an order is one row, so the fits spread evenly.
+"""ARIMA of any order for every line. Each pair of a line and an order is one row.
 
 Spark differences and standardises the series, pairs them with the orders, restores the forecasts to seconds of delay,
 and scores them. Only the estimation runs in Python, on Arrow batches. The input is daily delay series.
@@ -24,6 +24,7 @@ cloudpickle.register_pickle_by_value(arma)
 Order = tuple[int, int, int]
 SEARCH_GRID: tuple[Order, ...] = tuple(product(range(5), range(3), range(5)))
 
+_MODEL_KEY = ("line_id", "p", "d", "q")
 _FIT = (
     "mean double, ar array<double>, ma array<double>, forecast array<double>, "
     "variance double, log_likelihood double, converged boolean"
@@ -68,6 +69,7 @@ def _estimate(method: str) -> Column:
     def estimate(values: pd.Series, p: pd.Series, q: pd.Series, steps: pd.Series) -> pd.DataFrame:
         columns = {name: np.full(len(values), None) for name in fields}
         points = [0 if row is None else len(row) for row in values]
+        # Series of one length and order are fitted together, as far ahead as the furthest of them needs.
         shapes = pd.DataFrame({"p": p, "q": q, "points": points, "months_ahead": steps // 31})
         for (ar_terms, ma_terms, length, _), rows in shapes.groupby(list(shapes)).indices.items():
             if length > ar_terms + ma_terms + 1:
@@ -83,21 +85,23 @@ def _estimate(method: str) -> Column:
 def _integrate(differences: Column) -> Column:
     """Turn future d-th differences into future delays, by one running sum for each degree of differencing."""
 
+    def add(sums: Column, change: Column) -> Column:
+        return F.array_append(sums, F.element_at(sums, -1) + change)
+
     def running_sum(changes: Column, start: Column) -> Column:
-        sums = F.aggregate(changes, F.array(start), lambda done, change: F.array_append(done, F.element_at(done, -1) + change))
-        return F.slice(sums, 2, F.col("steps"))
+        return F.slice(F.aggregate(changes, F.array(start), add), 2, F.col("steps"))
 
     return F.aggregate(F.reverse(F.slice("last_differences", 1, F.col("d"))), differences, running_sum)
 
 
 def _fit_orders(sets: DataFrame, orders: Sequence[Order], method: str) -> DataFrame:
     """Fit each training set at every order of its ``d``, and state the results in seconds of delay."""
-    by_degree = F.expr("array(" + ", ".join(f"named_struct('p', {p}, 'degree', {d}, 'q', {q})" for p, d, q in orders) + ")")
+    grid = ", ".join(f"struct({p}, {d}, {q})" for p, d, q in orders)
     # A fit costs far more than its row's size suggests, so the rows are spread over all cores.
     tasks = sets.sparkSession.sparkContext.defaultParallelism
     fits = (
         sets.repartition(tasks, "line_id", "d")
-        .select("*", F.inline(by_degree))
+        .selectExpr("*", f"inline(array({grid})) AS (p, degree, q)")
         .where(F.col("degree") == F.col("d"))
         .sortWithinPartitions("p", "q", "d")
         .withColumn("fit", _estimate(method))
@@ -132,7 +136,10 @@ def _checked(orders: Sequence[Order]) -> list[Order]:
 
 
 def search_orders(
-    series: DataFrame, orders: Sequence[Order] = SEARCH_GRID, train_points: int = TRAIN_POINTS, method: str = "regression"
+    series: DataFrame,
+    orders: Sequence[Order] = SEARCH_GRID,
+    train_points: int = TRAIN_POINTS,
+    method: str = "regression",
 ) -> DataFrame:
     """Fit every order to each line's training points, score it on the later ones, and mark the line's best.
 
@@ -146,9 +153,11 @@ def search_orders(
     orders = _checked(orders)
     sets = _training_sets(series, max(d for _, d, _ in orders), train_points).withColumn("steps", F.size("actual"))
     scored = _fit_orders(sets.where(F.col("steps") > 0), orders, method).select(
-        *("line_id", "p", "d", "q"),
+        *_MODEL_KEY,
         F.col("steps").alias("test_points"),
-        *("fitted", "coefficients", "forecast"),
+        "fitted",
+        "coefficients",
+        "forecast",
         error_of(F.col("forecast")).alias("rmse"),
         error_of(F.array_repeat(F.get("forecast", 0), "steps")).alias("rmse_repeated"),
     )
@@ -164,9 +173,7 @@ def fit_by_likelihood(series: DataFrame, orders: Sequence[Order], days: int = FO
     """
     orders = _checked(orders)
     sets = _training_sets(series, max(d for _, d, _ in orders), train_points=None).withColumn("steps", F.lit(days))
-    aic = 2 * (F.col("p") + F.col("q") + 2) - 2 * F.col("log_likelihood")
+    aic = F.expr("2 * (p + q + 2) - 2 * log_likelihood AS aic")
     return _fit_orders(sets, orders, "likelihood").select(
-        *("line_id", "p", "d", "q", "points", "fitted", "converged", "coefficients", "variance", "log_likelihood"),
-        aic.alias("aic"),
-        "forecast",
+        *_MODEL_KEY, "points", "fitted", "converged", "coefficients", "variance", "log_likelihood", aic, "forecast"
     )

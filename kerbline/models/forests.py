@@ -22,7 +22,27 @@ def _output_stage(prediction: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")
 
 
-def train_forest(examples: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> PipelineModel:
+def _placed_by_value(rows: DataFrame) -> DataFrame:
+    """The same rows, in partitions and an order that only their values decide. Copies of a row are dealt out in lots.
+
+    Bootstrap samples are drawn by a row's place. So the forest is the same for any order of the input, and a lost
+    partition is rebuilt as it was.
+    """
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .selectExpr("*", f"explode(sequence(1, least(copies, {tasks}))) AS lot")
+        .repartition(tasks, *rows.columns, "lot")
+        .sortWithinPartitions(*rows.columns)
+        .selectExpr(*rows.columns, f"explode(sequence(lot, copies, {tasks})) AS copy")
+        .drop("copy")
+    )
+
+
+def train_forest(
+    examples: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED
+) -> PipelineModel:
     """Train on the rows that have a label. Without any, the model predicts null.
 
     Predictions are held to the range of the labels, which rounding or a tree with an empty sample could leave.
@@ -45,17 +65,7 @@ def train_forest(examples: DataFrame, trees: int = TREES, max_depth: int = MAX_D
         forest,
         _output_stage(f"least(greatest(forest_mean, {low!r}D), {high!r}D)"),
     ]
-    # Bootstrap samples are drawn by a row's place in its partition. Placing rows by their values makes the forest
-    # the same for any input order, and lets a lost partition be rebuilt as it was.
-    tasks = examples.sparkSession.sparkContext.defaultParallelism
-    copies = labelled.groupBy(*labelled.columns).count()
-    placed = (
-        copies.select(*labelled.columns, F.explode(F.sequence(F.lit(1), F.least("count", F.lit(tasks)))).alias("lot"), "count")
-        .repartition(tasks, *labelled.columns, "lot")
-        .sortWithinPartitions(*labelled.columns, "lot")
-        .select(*labelled.columns, F.explode(F.sequence("lot", "count", F.lit(tasks).cast("bigint"))))
-    )
-    return Pipeline(stages=stages).fit(placed)
+    return Pipeline(stages=stages).fit(_placed_by_value(labelled))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -65,7 +75,6 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def score_forest(split: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> DataFrame:
     """Add the ``prediction`` of a forest trained outside ``is_test``, its ``test_rmse``, and that of the mean."""
-    split = checkpoint(split)
     is_test = F.col("is_test")
     training = split.where(~is_test)
     scored = predict(train_forest(training, trees, max_depth, seed), split)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from kerbline.functions.stats import rmse, varies
 from kerbline.operators.features import FEATURES, LABEL
 from kerbline.operators.grouping import with_totals
-from kerbline.session import checkpoint
 
 # A line's few days cannot tell two features apart if their squared correlation is above this.
 MAX_SQUARED_CORRELATION = 0.999999
@@ -57,7 +56,6 @@ def fit_pooled(examples: DataFrame) -> DataFrame:
 
 def score_pooled(split: DataFrame) -> DataFrame:
     """Add the ``prediction`` of one model, fitted to the examples outside ``is_test``, and its ``test_rmse``."""
-    split = checkpoint(split)
     model = fit_pooled(split.where(~F.col("is_test"))).first()
     coefficients = {name: F.lit(value).cast("double") for name, value in model.asDict().items()}
     scored = split.withColumns(coefficients).select(*split.columns, _prediction().alias("prediction"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.stats import squared_error
 from kerbline.functions.times import utc_hour
+from kerbline.operators.grouping import attach
 from kerbline.operators.series import TRAIN_POINTS
 from kerbline.schema import LINE_DAY
 from kerbline.session import checkpoint
@@ -33,14 +34,9 @@ class EffectsModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction`` to rows that have the predictors; null counts as a value of its own."""
         rows = rows.withColumn("prediction", F.lit(self.mean).cast("double"))
+        adjusted = F.col("prediction") + F.coalesce("effect", F.lit(0.0))
         for table in self.effects:
-            level = F.struct(*table.columns[:-1]).alias("level")
-            rows = (
-                rows.select("*", level)
-                .join(table.select(level, "effect"), "level", "left")
-                .withColumn("prediction", F.col("prediction") + F.coalesce("effect", F.lit(0.0)))
-                .drop("level", "effect")
-            )
+            rows = attach(rows, table, table.columns[:-1], "left").withColumn("prediction", adjusted).drop("effect")
         return rows
 
 
@@ -60,8 +56,9 @@ def fit_effects(cells: DataFrame, shrinkage: int = SHRINKAGE_PINGS) -> EffectsMo
     """Fit the effects one after the other."""
     model = EffectsModel(cells.agg(F.sum("delay_sum") / F.sum("pings")).first()[0])
     unexplained = F.sum(F.col("delay_sum") - F.col("pings") * F.col("prediction"))
+    effect = (unexplained / (F.sum("pings") + shrinkage)).alias("effect")
     for predictors in EFFECTS:
-        table = model.predict(cells).groupBy(*predictors).agg((unexplained / (F.sum("pings") + shrinkage)).alias("effect"))
+        table = model.predict(cells).groupBy(*predictors).agg(effect)
         model = EffectsModel(model.mean, (*model.effects, checkpoint(table)))
     return model
 

@@ -4,14 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.features import FEATURES, LABEL
-from kerbline.operators.grouping import with_totals
-from kerbline.operators.sequences import with_position
 from kerbline.schema import LINE_DAY
 from kerbline.session import checkpoint
 
 TEST_PERCENT = 30
 SEED = 42
-# The leading bits of the hash cut all examples into 4,096 even slices, which are ranked in parallel.
+# The leading bits of the hash cut all examples into 4,096 even slices.
 _SLICE_BITS = 12
 
 
@@ -19,28 +17,30 @@ def _shuffle_key(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *LINE_DAY)
 
 
-def _is_test(position: Column, size: Column, test_percent: int) -> Column:
-    """Whether a position lies in the first ``test_percent`` of ``size``, rounded up, in whole-number arithmetic."""
-    return (position.cast("bigint") - 1) * 100 < size * test_percent
-
-
 def split_each_line(examples: DataFrame, test_percent: int = TEST_PERCENT, seed: int = SEED) -> DataFrame:
     """Add ``is_test``, which is true for that share of each line's examples, rounded up."""
     line = Window.partitionBy("line_id")
-    position = F.row_number().over(line.orderBy(_shuffle_key(seed), "service_date"))
-    return examples.withColumn("is_test", _is_test(position, F.count("*").over(line), test_percent))
+    earlier = F.row_number().over(line.orderBy(_shuffle_key(seed), "service_date")) - 1
+    return examples.withColumn("is_test", earlier * 100 < F.count("*").over(line) * test_percent)
 
 
 def split_all(examples: DataFrame, test_percent: int = TEST_PERCENT, seed: int = SEED) -> DataFrame:
-    """Add ``is_test``, which is true for that share of all examples, rounded up."""
-    shuffled = checkpoint(examples.withColumn("shuffle_key", _shuffle_key(seed)))
-    ranked = with_position(
-        with_totals(shuffled, size=F.count("*")),
-        keys=(),
-        order=("shuffle_key", *LINE_DAY),
-        slice_by=F.shiftright("shuffle_key", 64 - _SLICE_BITS),
-    )
-    return ranked.select(*examples.columns, _is_test(F.col("position"), F.col("size"), test_percent).alias("is_test"))
+    """Add ``is_test``, which is true for that share of all examples, rounded up. The result is cheap to read again.
+
+    The examples are never sorted as a whole. The sizes of the slices show in which one the hold-out ends, and only
+    that slice is searched for its last example.
+    """
+    examples = checkpoint(examples)
+    place = F.array(_shuffle_key(seed), "line_id", F.unix_date("service_date"))
+    in_slice = F.shiftright(_shuffle_key(seed), 64 - _SLICE_BITS)
+    sizes = sorted(examples.groupBy(in_slice).count().collect())
+    wanted = (sum(size for _, size in sizes) * test_percent + 99) // 100
+    for number, size in sizes:
+        if 0 < wanted <= size:
+            ending = examples.where(in_slice == number).orderBy(place).limit(wanted)
+            return examples.withColumn("is_test", place <= F.lit(ending.agg(F.max(place)).first()[0]))
+        wanted -= size
+    return examples.withColumn("is_test", F.lit(wanted > 0))
 
 
 def assemble(split: DataFrame) -> DataFrame:

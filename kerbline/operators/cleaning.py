@@ -3,8 +3,7 @@
 * :func:`to_typed` only reads the fields as their types.
 * :func:`to_valid` first drops rows that hold the null marker. It needs no shuffle, and is the input of analyses
   whose result does not change when a ping is repeated.
-* :func:`to_clean` also counts repeated rows once, for analyses that count or average pings. It shuffles only the
-  columns in use; a job that uses all of them is faster with ``to_typed(clean_text(raw))``, which gives the same rows.
+* :func:`to_clean` also counts repeated rows once, for analyses that count or average pings.
 """
 
 from collections.abc import Sequence
@@ -65,9 +64,14 @@ def to_clean(raw: DataFrame) -> DataFrame:
     return to_valid(with_fingerprint(raw.select(*FIELDS))).dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT)
 
 
-def blank_lines_as_zero(raw: DataFrame) -> DataFrame:
-    """Count pings without a line, such as those of buses out of service, as line 0."""
-    return raw.withColumn("line_id", blank_to_zero("line_id"))
+def to_clean_whole_rows(raw: DataFrame) -> DataFrame:
+    """The same rows as :func:`to_clean`, found by their full text. That is faster for a job that uses every column."""
+    return to_typed(clean_text(raw))
+
+
+def to_typed_with_line_zero(raw: DataFrame) -> DataFrame:
+    """Typed pings in which a blank line, such as that of a bus out of service, is line 0."""
+    return to_typed(raw.withColumn("line_id", blank_to_zero("line_id")))
 
 
 def on_lines(raw: DataFrame, lines: Sequence[int] | None) -> DataFrame:

@@ -41,7 +41,8 @@ def _autocorrelations(points: DataFrame, keys: Sequence[str], value: str, max_la
 def _bartlett_bands() -> Column:
     """The 95% band of each autocorrelation in ``r``, given those at smaller lags."""
     squares = F.transform("r", lambda r: r * r)
-    return F.transform("r", lambda _, index: _Z_95 * F.sqrt((1 + 2 * array_sum(F.slice(squares, 1, index))) / F.col("n")))
+    squares_before = F.transform("r", lambda _, index: array_sum(F.slice(squares, 1, index)))
+    return F.transform(squares_before, lambda total: _Z_95 * F.sqrt((1 + 2 * total) / F.col("n")))
 
 
 def _white_noise_band() -> Column:

@@ -1,27 +1,24 @@
-"""Connected components and shortest paths. Each pass is checkpointed, so plans stay short and survive lost executors."""
+"""Connected components and shortest paths. Each pass is checkpointed, so that a lost executor costs at most one."""
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.operators.grouping import attach, with_group_totals
 from kerbline.session import checkpoint
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Attach the greater neighbours of every node to the least of the node and its neighbours."""
-    least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    """Link the greater neighbours of every node to the least of the node and its neighbours."""
+    least = edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
+    return attach(edges, least, ["low"], "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach every node and its lesser neighbours to the least of them."""
+    """Link every node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(_least_neighbours(edges), "high").select(moved.alias("high"), F.col("least").alias("low"))
+    return with_group_totals(edges, ["high"], least=F.min("low")).select(moved, "least").toDF("high", "low")
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -37,8 +34,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     This alternates large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond",
     2014). The edges never grow in number, and a chain takes a logarithmic number of passes.
     """
-    edges = pairs.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    edges = checkpoint(edges.distinct())
+    edges = checkpoint(pairs.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     while not _is_star_forest(edges):
         edges = checkpoint(_small_star(_large_star(edges)).distinct())
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))

@@ -22,6 +22,21 @@ def with_totals(rows: DataFrame, **totals: Column) -> DataFrame:
     return rows.withColumn("_totals", summary.scalar()).select(*rows.columns, "_totals.*")
 
 
+def attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a table that has one row per group onto the rows of those groups. Null keys match each other.
+
+    The keys are joined as one struct. On plain keys an aggregated side would keep its own partitioning, and adaptive
+    execution could then not split the rows of a hot key between tasks.
+    """
+    group = F.struct(*keys).alias("_group")
+    return rows.select("*", group).join(per_group.select("*", group).drop(*keys), "_group", how).drop("_group")
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregates over each group to all of its rows, without gathering the group as a window would."""
+    return attach(rows, rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items())), keys)
+
+
 def summarise_histogram(histogram: DataFrame, keys: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
     """Each group's ``count``, exact ``median`` and further aggregates, from one ``count`` per distinct ``value``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.stats import pearson
 from kerbline.functions.times import MICROS_PER_SECOND
 from kerbline.operators.graphs import shortest_distances
-from kerbline.operators.grouping import summarise_histogram
+from kerbline.operators.grouping import summarise_histogram, with_group_totals
 from kerbline.operators.journeys import arrivals, runs
 from kerbline.schema import LINE_DAY, LINE_STOP_DAY
 from kerbline.session import checkpoint
@@ -38,13 +38,13 @@ def meeting_lines(line_stops: DataFrame, tile_lines: int = TILE_LINES) -> DataFr
     Every pair that meets at a stop belongs to the result, so none can be skipped. To spread the work of a hub, its
     lines are dealt into groups of about ``tile_lines``, and each two groups are matched under a join key of their own.
     """
-    groups = line_stops.groupBy("stop_id").count().where(F.col("count") > 1)
-    groups = groups.select("stop_id", F.ceil(F.col("count") / tile_lines).alias("groups"))
-    dealt = line_stops.join(groups, "stop_id").select(
+    shared = with_group_totals(line_stops, ["stop_id"], lines=F.count("*")).where(F.col("lines") > 1)
+    groups = F.ceil(F.col("lines") / tile_lines)
+    dealt = shared.select(
         "stop_id",
         "line_id",
-        F.pmod(F.xxhash64("line_id"), F.col("groups")).alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("other"),
+        F.pmod(F.xxhash64("line_id"), groups).alias("own"),
+        F.explode(F.sequence(F.lit(0), groups - 1)).alias("other"),
     )
     left = dealt.selectExpr("stop_id", "line_id AS line_a", "own AS group_a", "other AS group_b")
     right = dealt.selectExpr("stop_id", "line_id AS line_b", "other AS group_a", "own AS group_b")

@@ -2,22 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.parsing import blank_to_null, parse_as, parse_epoch_micros
 from kerbline.functions.stats import pearson
 from kerbline.functions.times import MICROS_PER_SECOND, date_label, format_ctime, utc_date
 from kerbline.operators.cleaning import FINGERPRINT, with_fingerprint
+from kerbline.operators.grouping import with_group_totals
 from kerbline.schema import FIELD_TYPES, FIELDS, NULL_MARKER, TEXT_FIELDS
 from kerbline.session import checkpoint
 
 
-def _with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the number of rows with the same key, by a join, which spreads a large group where a window cannot."""
-    return rows.join(rows.groupBy(key).agg(F.count("*").alias(name)), key)
-
-
 def _name_fields(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace ``pos``, the index into ``fields`` by which values were grouped, with the name of that ``field``."""
     return rows.withColumn("pos", F.lit(list(fields))[F.col("pos")]).withColumnRenamed("pos", "field")
@@ -38,13 +34,13 @@ def records_per_line(raw: DataFrame) -> DataFrame:
     """``records`` per file and line id as written, with the file's number of ``active_lines``."""
     line_id = blank_to_null("line_id").alias("line_id")
     counts = raw.groupBy("file_name", line_id).agg(F.count("*").alias("records"))
-    return _with_group_size(checkpoint(counts), "file_name", "active_lines")
+    return with_group_totals(checkpoint(counts), ["file_name"], active_lines=F.count("*"))
 
 
 def category_levels(raw: DataFrame, fields: Sequence[str] = ("operator", "direction")) -> DataFrame:
     """Each distinct text of the given fields as a ``level``, with the field's number of ``levels``."""
-    values = raw.unpivot([], list(fields), "field", "level")
-    return _with_group_size(values.withColumn("level", blank_to_null("level")).distinct(), "field", "levels")
+    values = raw.unpivot([], list(fields), "field", "level").withColumn("level", blank_to_null("level"))
+    return with_group_totals(values.distinct(), ["field"], levels=F.count("*"))
 
 
 def field_quality(raw: DataFrame) -> DataFrame:

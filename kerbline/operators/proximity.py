@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.geo import earth_centred, great_circle_metres
 from kerbline.operators.graphs import connected_components
-from kerbline.operators.grouping import least_per_group
+from kerbline.operators.grouping import attach, least_per_group, with_group_totals
 from kerbline.session import checkpoint
 
 CELL_CAPACITY = 64
@@ -74,12 +74,12 @@ def _candidates(searches: DataFrame, keys: Sequence[str], spots: DataFrame, side
         spots = spots.withColumn("cell", _cell(side))
         crowded = spots.groupBy("cell").count().where(F.col("count") > limit)
         is_last_level = crowded.isEmpty()
-        sparse = spots if is_last_level else spots.join(crowded, "cell", "left_anti")
+        sparse = spots if is_last_level else attach(spots, crowded, ["cell"], "left_anti")
         pairs = searches.join(sparse.select("cell", F.struct("site", "lon", "lat").alias("spot")), "cell")
         found.append(pairs.select(*keys, "spot.site", _metres_to_site().alias("metres")))
         if is_last_level:
             return reduce(DataFrame.union, found)
-        spots = checkpoint(spots.join(crowded, "cell", "left_semi").drop("cell"))
+        spots = checkpoint(attach(spots, crowded, ["cell"], "left_semi").drop("cell"))
         nearest_seen = F.min(_metres_to_site()).over(Window.partitionBy(*keys)) + _SLACK_METRES
         entered = _enter_parts(searches, spots, side).withColumn("reach", F.least("reach", nearest_seen))
         side /= _DIVISIONS
@@ -96,7 +96,7 @@ def nearest_sites(points: DataFrame, sites: DataFrame, radius: float, capacity:
     searches = _surrounding_cells(points.select(*position).distinct().withColumns(earth_centred()), radius)
     in_range = _candidates(searches, position, spots, 2 * radius, capacity).where(F.col("metres") <= radius)
     nearest = least_per_group(in_range, position, ("metres", "site"))
-    return points.join(nearest, position, "left").select(*points.columns, "site", "metres")
+    return attach(points, nearest, position, "left").select(*points.columns, "site", "metres")
 
 
 def cluster_sites(sites: DataFrame, radius: float, capacity: int = CELL_CAPACITY) -> DataFrame:
@@ -107,8 +107,7 @@ def cluster_sites(sites: DataFrame, radius: float, capacity: int = CELL_CAPACITY
     """
     side = 2 * radius / _DIVISIONS
     placed = sites.withColumns(earth_centred()).withColumn("cell", _cell(side))
-    leaders = placed.groupBy("cell").agg(F.min("site").alias("node"))
-    members = checkpoint(placed.join(leaders, "cell").drop("cell"))
+    members = checkpoint(with_group_totals(placed, ["cell"], node=F.min("site")).drop("cell"))
     spots = members.groupBy("node", "lon", "lat", *_AXES).agg(F.min("site").alias("site"))
     searches = (
         _enter_parts(_surrounding_cells(spots.drop("site"), radius), spots, 2 * radius)
@@ -116,8 +115,7 @@ def cluster_sites(sites: DataFrame, radius: float, capacity: int = CELL_CAPACITY
         .where(F.col("node") < F.col("other"))
         .drop("spot")
     )
-    links = _candidates(searches, ("lon", "lat", "node", "other"), spots, side, capacity).where(F.col("metres") <= radius)
-    roots = connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
+    candidates = _candidates(searches, ("lon", "lat", "node", "other"), spots, side, capacity)
+    roots = connected_components(candidates.where(F.col("metres") <= radius).selectExpr("node AS a", "other AS b"))
     clustered = members.join(roots, "node", "left").select("site", F.coalesce("root", "node").alias("cluster_id"))
-    sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return clustered.join(sizes, "cluster_id").select("site", "cluster_id", "cluster_size")
+    return with_group_totals(clustered, ["cluster_id"], cluster_size=F.count("*"))

@@ -1,9 +1,9 @@
 """Ordered work within groups that may be too large for one task.
 
 A window over a line, stop or vehicle puts that whole group in one task, and one such key can hold a large share of
-all pings. These operators cut each group into *slices* along its order, ten minutes of pings by default, and run
-the window within each slice. A second window, over one row per slice, carries the result across the cuts.
-The outcome is that of one window over the whole group. Keys must not be null.
+all pings. These operators cut each group into *slices* of ten minutes, and run the window within each slice. A second
+window, over one row per slice, carries the result across the cuts. The outcome is that of one window over the whole
+group. The ``order`` must begin with ``ts``, and neither ``ts`` nor the keys may be null.
 """
 
 from collections.abc import Sequence
@@ -16,10 +16,9 @@ from kerbline.functions.times import period_number
 SLICE_SECONDS = 600
 
 
-def _sliced(rows: DataFrame, slice_by: Column | None = None) -> DataFrame:
+def _sliced(rows: DataFrame) -> DataFrame:
     """Add ``_slice``. It is declared not null, or a join would add a filter to one side and so shuffle it again."""
-    value = period_number("ts", SLICE_SECONDS) if slice_by is None else slice_by
-    return rows.withColumn("_slice", F.coalesce(value, F.lit(0)))
+    return rows.withColumn("_slice", F.coalesce(period_number("ts", SLICE_SECONDS), F.lit(0)))
 
 
 def _total_before(value: Column, keys: Sequence[str]) -> Column:
@@ -33,7 +32,7 @@ def with_next(
 ) -> DataFrame:
     """Add ``next``, a struct of the ``columns`` of the following row in the group, or null for its last row.
 
-    ``order`` must begin with ``ts``. ``keep`` filters the result; giving it here drops most rows a shuffle earlier.
+    ``keep`` filters the result; giving it here drops most rows a shuffle earlier.
     """
     keep = F.lit(True) if keep is None else keep
     values = F.struct(*columns)
@@ -53,16 +52,11 @@ def with_next(
     )
 
 
-def with_position(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column | None = None
-) -> DataFrame:
-    """Add ``position``, which numbers the rows of each group from 1, as a bigint.
-
-    ``order`` must begin with ``ts``, or ``slice_by`` must be a value that never falls along ``order``.
-    """
+def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``position``, which numbers the rows of each group from 1, as a bigint."""
     slice_keys = [*keys, "_slice"]
     rank = F.row_number().over(Window.partitionBy(*slice_keys).orderBy(*order))
-    ranked = _sliced(rows, slice_by).withColumn("_rank", rank)
+    ranked = _sliced(rows).withColumn("_rank", rank)
     # Sizes are taken from the ranks, so that both sides of the join read the same shuffle.
     sizes = ranked.groupBy(*slice_keys).agg(F.max("_rank").alias("_size"))
     offsets = sizes.select(*slice_keys, _total_before(F.col("_size"), keys).alias("_offset"))
@@ -72,8 +66,8 @@ def with_position(
 def with_run_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Column) -> DataFrame:
     """Keep the rows that have a ``state``, and add ``run``, which numbers the runs of each group from 1.
 
-    A run is a longest stretch of consecutive rows with the same state; a null state ends it. ``order`` must begin
-    with ``ts``, and rows that tie in it must have the same state.
+    A run is a longest stretch of consecutive rows with the same state; a null state ends it. Rows that tie in
+    ``order`` must have the same state.
     """
     slice_keys = [*keys, "_slice"]
     within = Window.partitionBy(*slice_keys).orderBy(*order)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.flags import is_standing
 from kerbline.functions.geo import has_valid_position
 from kerbline.operators.departures import departures, reaching_delay
-from kerbline.operators.grouping import least_per_group, with_totals
+from kerbline.operators.grouping import least_per_group, with_group_totals, with_totals
 from kerbline.operators.proximity import cluster_sites, nearest_sites
 from kerbline.session import checkpoint
 
@@ -48,10 +48,9 @@ def fill_locations(pings: DataFrame) -> DataFrame:
         .groupBy(*_LINE_STOP)
         .agg(F.min("fix").alias("own"))
     )
-    by_any_line = line_stops.groupBy("stop_id").agg(F.min("own").alias("shared"))
     fix = F.coalesce("own", "shared")
     source = F.when(F.col("own").isNotNull(), "own").when(F.col("shared").isNotNull(), "other_line").otherwise("none")
-    return line_stops.join(by_any_line, "stop_id").select(
+    return with_group_totals(line_stops, ["stop_id"], shared=F.min("own")).select(
         *_LINE_STOP, fix["lon"].alias("lon"), fix["lat"].alias("lat"), source.alias("source")
     )
 
@@ -67,12 +66,14 @@ def busiest_stops(pings: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The stops with at least ``min_share`` of all standing pings, of which there are at most ``1 / min_share``."""
     standing = pings.where(is_standing()).dropna(subset=["stop_id"])
     counts = standing.groupBy("stop_id").agg(F.count("*").alias("standing_pings"))
-    return with_totals(counts, total=F.sum("standing_pings")).where(F.col("standing_pings") >= min_share * F.col("total"))
+    is_busy = F.col("standing_pings") >= min_share * F.col("total")
+    return with_totals(counts, total=F.sum("standing_pings")).where(is_busy)
 
 
 def _sites(pings: DataFrame) -> DataFrame:
     """Each stop at its earliest plausible position, whatever the line."""
-    return locate_stops(pings.where(is_standing() & has_valid_position()), ["stop_id"]).withColumnRenamed("stop_id", "site")
+    located = locate_stops(pings.where(is_standing() & has_valid_position()), ["stop_id"])
+    return located.withColumnRenamed("stop_id", "site")
 
 
 def match_nearest_stop(pings: DataFrame, max_metres: float = 200.0) -> DataFrame:

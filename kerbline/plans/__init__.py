@@ -1,5 +1,5 @@
 """The batch jobs. Each takes a session and a source, picks the cleaning that it needs, and returns its result.
 
-A source is a folder of Parquet tables or paths of text files; see :mod:`kerbline.sources.inputs`. Jobs with an
+A source is a folder of Parquet tables or paths of text files; see :mod:`kerbline.inputs`. Jobs with an
 ``output`` parameter write on the way, to a scratch folder if it is not given.
 """

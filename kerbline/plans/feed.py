@@ -2,42 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.inputs import Paths, load_pings, load_records
 from kerbline.operators import deliveries, profiling
 from kerbline.operators.records import complete_pings, split_records
 from kerbline.sources.feed import list_daily_files, read_csv_records, read_records
-from kerbline.sources.inputs import Source, load_pings, load_records
 
 DEFAULT_OPERATOR = "RD"
 
 
-def scan_pings(spark: SparkSession, source: Source) -> DataFrame:
+def scan_pings(spark: SparkSession, source: Paths) -> DataFrame:
     """Split every record into the 15 named text fields; ``field_count`` shows which records are malformed."""
     return split_records(load_records(spark, source)).drop("raw_text")
 
 
-def count_operators(spark: SparkSession, source: Source) -> DataFrame:
+def count_operators(spark: SparkSession, source: Paths) -> DataFrame:
     """Count the files, the complete records and the distinct operator codes of a whole folder."""
     return deliveries.operator_census(load_records(spark, source))
 
 
-def operator_match_counts(spark: SparkSession, source: Source, operator: str = DEFAULT_OPERATOR) -> DataFrame:
-    """Count each file's records, and those whose operator field contains a code, as joint services like ``BQ/RD`` do."""
+def operator_match_counts(spark: SparkSession, source: Paths, operator: str = DEFAULT_OPERATOR) -> DataFrame:
+    """Count each file's records, and those whose operator field contains a code, as in the joint ``BQ/RD``."""
     return deliveries.operator_matches(load_records(spark, source), operator)
 
 
-def file_record_counts(spark: SparkSession, source: Source) -> DataFrame:
+def file_record_counts(spark: SparkSession, source: Paths) -> DataFrame:
     """Count each daily file as lines of text and as CSV records; a gap between the counts reveals blank lines."""
     files = list_daily_files(spark, source)
     return deliveries.record_counts(read_records(spark, files), read_csv_records(spark, files))
 
 
-def scan_first_days(spark: SparkSession, source: Source, days: int = 8) -> DataFrame:
+def scan_first_days(spark: SparkSession, source: Paths, days: int = 8) -> DataFrame:
     """Report the records and the span of time in the first daily files by name. The other files are not opened."""
     chosen = list_daily_files(spark, source)[:days]
     return deliveries.file_coverage(read_records(spark, chosen), [file.name for file in chosen])
 
 
-def union_days(spark: SparkSession, source: Source, delivered: str | None = None) -> DataFrame:
+def union_days(spark: SparkSession, source: Paths, delivered: str | None = None) -> DataFrame:
     """Put stored pings and newly ``delivered`` records together, and count rows and repeats per day.
 
     Without ``delivered``, the records are those of the source, such as the ``ping_files`` table beside ``pings``.

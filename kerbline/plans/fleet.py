@@ -2,30 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.inputs import Source, load_clean, load_valid
 from kerbline.operators import fleet
-from kerbline.operators.cleaning import to_clean, to_valid
 from kerbline.session import output_path
-from kerbline.sources.inputs import Source, load_pings
 
 
 def operator_influence(spark: SparkSession, source: Source) -> DataFrame:
     """Measure each operator's weight in the network by its number of distinct vehicles."""
-    return fleet.fleet_sizes(to_valid(load_pings(spark, source)))
+    return fleet.fleet_sizes(load_valid(spark, source))
 
 
 def operator_latency(spark: SparkSession, source: Source) -> DataFrame:
     """Compute the mean delay of each operator across the network."""
-    return fleet.operator_delays(to_clean(load_pings(spark, source)))
+    return fleet.operator_delays(load_clean(spark, source))
 
 
 def operator_daily_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Report the fleet, lines, delay and congestion of each operator, per day and, under a null date, overall."""
-    return fleet.scorecard(to_clean(load_pings(spark, source)))
+    return fleet.scorecard(load_clean(spark, source))
 
 
 def approx_operator_fleet(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store a small sketch per operator and day, and estimate daily and overall vehicles and journeys from those."""
     path = output_path(spark, output, "sketches")
-    sketches = fleet.fleet_sketches(to_valid(load_pings(spark, source)))
+    sketches = fleet.fleet_sketches(load_valid(spark, source))
     sketches.write.parquet(path)
     return fleet.fleet_estimates(spark.read.schema(sketches.schema).parquet(path))

@@ -2,36 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.inputs import Source, load_clean, load_valid
 from kerbline.operators import journeys, network
-from kerbline.operators.cleaning import to_clean, to_valid
-from kerbline.sources.inputs import Source, load_pings
 
 
 def stop_visits(spark: SparkSession, source: Source) -> DataFrame:
     """Turn each vehicle's standing pings into stop visits, with dwell time and the delay on arriving and leaving."""
-    return journeys.stop_visits(to_clean(load_pings(spark, source)))
+    return journeys.stop_visits(load_clean(spark, source))
 
 
 def journey_summaries(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise every journey: when it ran, the stops it served, the congestion it met, and its delays."""
-    return journeys.journey_summaries(to_clean(load_pings(spark, source)))
+    return journeys.journey_summaries(load_clean(spark, source))
 
 
 def segment_travel_times(spark: SparkSession, source: Source) -> DataFrame:
     """Find where lines lose time: travel time and delay gained between consecutively served stops."""
-    return journeys.segment_times(to_valid(load_pings(spark, source)))
+    return journeys.segment_times(load_valid(spark, source))
 
 
 def vehicle_daily_distance(spark: SparkSession, source: Source) -> DataFrame:
     """Measure every vehicle's daily distance and mean speed, leaving out jumps in position and silences."""
-    return journeys.daily_distances(to_clean(load_pings(spark, source)))
+    return journeys.daily_distances(load_clean(spark, source))
 
 
 def fastest_stop_times(spark: SparkSession, source: Source, origin_line: int = 747) -> DataFrame:
     """Find the least riding time from one line's stops to every stop of the network, on links that buses drove."""
-    return network.riding_times(to_valid(load_pings(spark, source)), origin_line)
+    return network.riding_times(load_valid(spark, source), origin_line)
 
 
 def shared_stop_delay_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """Find whether lines that share stops run late on the same days."""
-    return network.shared_stop_correlations(to_clean(load_pings(spark, source)))
+    return network.shared_stop_correlations(load_clean(spark, source))

@@ -7,23 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.incremental import delays, pings
-from kerbline.operators.cleaning import to_clean
+from kerbline.inputs import Paths, load_clean, load_delay_series, load_pings
 from kerbline.operators.delays import daily_delays
 from kerbline.operators.series import to_series
 from kerbline.session import output_path
 from kerbline.sources.feed import list_daily_files, read_records
-from kerbline.sources.inputs import Source, load_delay_series, load_pings
 from kerbline.sources.store import Store
 
 
-def _load_new_files(store: Store, source: Source, files_per_batch: int | None) -> None:
+def _load_new_files(store: Store, source: Paths, files_per_batch: int | None) -> None:
     waiting = [file for file in list_daily_files(store.spark, source) if file.name not in store.finished_inputs]
     for files in batched(waiting, files_per_batch or len(waiting) or 1):
         with store.batch([file.name for file in files]) as batch:
             pings.ingest_records(batch, read_records(store.spark, files))
 
 
-def ingest_daily_files(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def ingest_daily_files(spark: SparkSession, source: Paths, output: str | None = None) -> DataFrame:
     """Load daily files into a clean, typed ping table, quarantine the other records, and account for every one."""
     store = Store(spark, output_path(spark, output, "pings"))
     _load_new_files(store, source, files_per_batch=None)
@@ -31,7 +30,7 @@ def ingest_daily_files(spark: SparkSession, source: Source, output: str | None =
 
 
 def resume_file_ingest(
-    spark: SparkSession, source: Source, output: str | None = None, files_per_batch: int = 7
+    spark: SparkSession, source: Paths, output: str | None = None, files_per_batch: int = 7
 ) -> DataFrame:
     """Load the daily files that are not finished yet, a few per commit, and describe the stored days."""
     store = Store(spark, output_path(spark, output, "pings"))
@@ -39,7 +38,7 @@ def resume_file_ingest(
     return pings.day_accounts(store)
 
 
-def upsert_daily_delays(spark: SparkSession, source: Source, output: str | None = None, batches: int = 3) -> DataFrame:
+def upsert_daily_delays(spark: SparkSession, source: Paths, output: str | None = None, batches: int = 3) -> DataFrame:
     """Apply the new files, in name order, to a table of daily line delays; late pings correct their own days.
 
     The backlog is worked off in up to ``batches`` commits, so a stop loses no more than one of them.
@@ -54,10 +53,10 @@ def upsert_daily_delays(spark: SparkSession, source: Source, output: str | None
 
 
 def merge_delay_series(
-    spark: SparkSession, source: Source, output: str | None = None, archive: str | None = None
+    spark: SparkSession, source: Paths, output: str | None = None, archive: str | None = None
 ) -> DataFrame:
     """Extend the ``archive`` of delay series with the daily means of new pings, which win where both have a day."""
     store = Store(spark, output_path(spark, output, "series"))
-    measured = daily_delays(to_clean(load_pings(spark, source))).dropna(subset=["avg_delay"])
+    measured = daily_delays(load_clean(spark, source)).dropna(subset=["avg_delay"])
     delays.extend_series(store, to_series(load_delay_series(spark, archive or source)), measured)
     return delays.stored_series(store)

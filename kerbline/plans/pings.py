@@ -1,34 +1,32 @@
 """Jobs whose result is the pings themselves: cleaned, typed, selected, ordered or gathered in lists."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.inputs import Lines, Paths, Source, load_clean, load_pings, load_typed
 from kerbline.operators import histories
-from kerbline.operators.cleaning import clean_text, on_lines, text_fields, to_clean, to_typed
+from kerbline.operators.cleaning import clean_text, text_fields, to_clean, to_clean_whole_rows
 from kerbline.plans.feed import DEFAULT_OPERATOR
 from kerbline.schema import LINE_DAY, LINE_STOP_DAY
 from kerbline.session import output_path
-from kerbline.sources.inputs import Source, load_pings
 
 
-def clean_pings(spark: SparkSession, source: Source) -> DataFrame:
+def clean_pings(spark: SparkSession, source: Paths) -> DataFrame:
     """Drop the rows in which a field is the text ``null``, then drop repeats. The fields stay text."""
     return clean_text(load_pings(spark, source))
 
 
-def typed_pings(spark: SparkSession, source: Source, lines: Sequence[int] | None = None) -> DataFrame:
+def typed_pings(spark: SparkSession, source: Source, lines: Lines = None) -> DataFrame:
     """Give the clean pings their types and a service date. A value that cannot be read becomes null."""
-    return to_typed(clean_text(on_lines(load_pings(spark, source), lines)))
+    return load_typed(spark, source, lines, to_clean_whole_rows)
 
 
-def operator_pings(spark: SparkSession, source: Source, operator: str = DEFAULT_OPERATOR) -> DataFrame:
+def operator_pings(spark: SparkSession, source: Paths, operator: str = DEFAULT_OPERATOR) -> DataFrame:
     """Extract the raw pings whose operator is exactly the given code, repeats included."""
     return text_fields(load_pings(spark, source).where(F.col("operator") == operator))
 
 
-def register_views(spark: SparkSession, source: Source) -> None:
+def register_views(spark: SparkSession, source: Paths) -> None:
     """Offer the source to SQL as the views ``raw_pings`` (text, as delivered) and ``clean_pings`` (typed)."""
     raw = load_pings(spark, source)
     text_fields(raw).createOrReplaceTempView("raw_pings")
@@ -36,7 +34,7 @@ def register_views(spark: SparkSession, source: Source) -> None:
 
 
 def sql_view(
-    spark: SparkSession, source: Source, sql: str = f"SELECT * FROM raw_pings WHERE operator = '{DEFAULT_OPERATOR}'"
+    spark: SparkSession, source: Paths, sql: str = f"SELECT * FROM raw_pings WHERE operator = '{DEFAULT_OPERATOR}'"
 ) -> DataFrame:
     """Run Spark SQL on the views ``raw_pings`` and ``clean_pings``; by default, extract one operator's pings."""
     register_views(spark, source)
@@ -46,21 +44,21 @@ def sql_view(
 def sort_by_time(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Export every line's numbered ping history as Parquet files that, in name order, ascend by line and position."""
     path = output_path(spark, output, "histories")
-    numbered = histories.line_histories(to_clean(load_pings(spark, source)))
+    numbered = histories.line_histories(load_clean(spark, source))
     numbered.orderBy("line_id", "position").write.parquet(path)
     return spark.read.schema(numbered.schema).parquet(path)
 
 
 def collect_by_line(spark: SparkSession, source: Source) -> DataFrame:
     """Gather each line's delay readings of a day into one list in time order."""
-    return histories.reading_lists(to_clean(load_pings(spark, source)), LINE_DAY, ["delay"])
+    return histories.reading_lists(load_clean(spark, source), LINE_DAY, ["delay"])
 
 
 def collect_by_line_stop(spark: SparkSession, source: Source) -> DataFrame:
     """Gather each line's readings at a stop on a day into one list in time order."""
-    return histories.reading_lists(to_clean(load_pings(spark, source)), LINE_STOP_DAY, ["at_stop", "delay"])
+    return histories.reading_lists(load_clean(spark, source), LINE_STOP_DAY, ["at_stop", "delay"])
 
 
 def collect_line_pages(spark: SparkSession, source: Source, page_seconds: int = 600) -> DataFrame:
     """Gather each line's delay readings into one list per ten minutes, for lines whose day is too large for a row."""
-    return histories.reading_pages(to_clean(load_pings(spark, source)), ["line_id"], ["delay"], page_seconds)
+    return histories.reading_pages(load_clean(spark, source), ["line_id"], ["delay"], page_seconds)

@@ -2,41 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.inputs import Paths, Source, load_clean, load_pings, load_typed
 from kerbline.operators import profiling
-from kerbline.operators.cleaning import clean_text, to_clean, to_typed
-from kerbline.sources.inputs import Source, load_pings
+from kerbline.operators.cleaning import to_clean_whole_rows
 
 
-def active_lines(spark: SparkSession, source: Source) -> DataFrame:
+def active_lines(spark: SparkSession, source: Paths) -> DataFrame:
     """List the line ids that occur in the raw pings, as they are written."""
     return profiling.active_lines(load_pings(spark, source))
 
 
-def records_per_line(spark: SparkSession, source: Source) -> DataFrame:
+def records_per_line(spark: SparkSession, source: Paths) -> DataFrame:
     """List the lines that are active in each daily file, and count the raw records of each."""
     return profiling.records_per_line(load_pings(spark, source))
 
 
-def category_levels(spark: SparkSession, source: Source) -> DataFrame:
+def category_levels(spark: SparkSession, source: Paths) -> DataFrame:
     """List and count the distinct raw values of the two categorical fields, operator and direction."""
     return profiling.category_levels(load_pings(spark, source))
 
 
-def field_quality_report(spark: SparkSession, source: Source) -> DataFrame:
+def field_quality_report(spark: SparkSession, source: Paths) -> DataFrame:
     """Count the blank, null-marked, unreadable and readable values of every field in each daily file."""
     return profiling.field_quality(load_pings(spark, source))
 
 
-def ping_time_labels(spark: SparkSession, source: Source) -> DataFrame:
+def ping_time_labels(spark: SparkSession, source: Paths) -> DataFrame:
     """Convert each distinct epoch time in the feed to a timestamp and to the labels that the reports use."""
     return profiling.time_labels(load_pings(spark, source))
 
 
 def describe_pings(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise every field of the clean pings: count, mean, standard deviation and range."""
-    return profiling.describe(to_typed(clean_text(load_pings(spark, source))))
+    return profiling.describe(load_typed(spark, source, prepare=to_clean_whole_rows))
 
 
 def delay_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Correlate delay with every numeric field of the clean pings, to look for predictors."""
-    return profiling.delay_correlations(to_clean(load_pings(spark, source)))
+    return profiling.delay_correlations(load_clean(spark, source))

@@ -6,51 +6,52 @@ The source is archived line features, unless a job says that it starts from ping
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.inputs import Paths, Source, load_clean, load_line_features
 from kerbline.models import forests, line_forests, linear, ping_delays, splits
 from kerbline.models.forests import MAX_DEPTH, TREES
 from kerbline.models.splits import SEED, TEST_PERCENT
 from kerbline.operators import features
-from kerbline.operators.cleaning import to_clean
 from kerbline.operators.series import TRAIN_POINTS
 from kerbline.schema import LINE_FEATURES, column_names
 from kerbline.session import output_path
 from kerbline.sources.csv_files import save_and_reload
-from kerbline.sources.inputs import Source, load_line_features, load_pings
 
 
-def _examples(spark: SparkSession, source: Source) -> DataFrame:
+def _examples(spark: SparkSession, source: Paths) -> DataFrame:
     return features.to_examples(load_line_features(spark, source))
 
 
 def daily_line_features(spark: SparkSession, source: Source) -> DataFrame:
     """Build the regression input from pings: congestion count, stop count and mean delay per line and day."""
-    return features.daily_features(to_clean(load_pings(spark, source)))
+    return features.daily_features(load_clean(spark, source))
 
 
-def reload_feature_file(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def reload_feature_file(spark: SparkSession, source: Paths, output: str | None = None) -> DataFrame:
     """Save the features as five-column CSV and reload them typed, with the textual time stamp as a time and a date."""
     path = output_path(spark, output, "features")
     return features.type_archive(save_and_reload(load_line_features(spark, source), path, LINE_FEATURES))
 
 
-def train_test_split(spark: SparkSession, source: Source, test_percent: int = TEST_PERCENT, seed: int = SEED) -> DataFrame:
+def train_test_split(
+    spark: SparkSession, source: Paths, test_percent: int = TEST_PERCENT, seed: int = SEED
+) -> DataFrame:
     """Assemble feature vectors and labels, and split each line's examples in a repeatable shuffle."""
     return splits.assemble(splits.split_each_line(_examples(spark, source), test_percent, seed))
 
 
-def linear_regression_fit(spark: SparkSession, source: Source) -> DataFrame:
+def linear_regression_fit(spark: SparkSession, source: Paths) -> DataFrame:
     """Fit a separate linear model of daily delay to every line."""
     return linear.fit_each_line(_examples(spark, source))
 
 
 def linear_regression_score(
-    spark: SparkSession, source: Source, test_percent: int = TEST_PERCENT, seed: int = SEED
+    spark: SparkSession, source: Paths, test_percent: int = TEST_PERCENT, seed: int = SEED
 ) -> DataFrame:
     """Predict daily delay with one linear model for all lines, scored on a hold-out."""
     return linear.score_pooled(splits.split_all(_examples(spark, source), test_percent, seed))
 
 
-def regression_cross_validation(spark: SparkSession, source: Source) -> DataFrame:
+def regression_cross_validation(spark: SparkSession, source: Paths) -> DataFrame:
     """Test for every line whether its counts predict delay better than its mean, leaving out one day at a time."""
     return linear.cross_validate(_examples(spark, source))
 
@@ -65,7 +66,7 @@ def regression_from_pings(spark: SparkSession, source: Source, output: str | Non
 
 def random_forest_regression(
     spark: SparkSession,
-    source: Source,
+    source: Paths,
     trees: int = TREES,
     max_depth: int = MAX_DEPTH,
     test_percent: int = TEST_PERCENT,
@@ -76,22 +77,25 @@ def random_forest_regression(
 
 
 def line_random_forests(
-    spark: SparkSession, source: Source, trees: int = TREES, test_percent: int = TEST_PERCENT, seed: int = SEED
+    spark: SparkSession, source: Paths, trees: int = TREES, test_percent: int = TEST_PERCENT, seed: int = SEED
 ) -> DataFrame:
     """Train a separate random forest for every line, and score each on its own hold-out."""
     split = splits.split_each_line(_examples(spark, source), test_percent, seed)
     return line_forests.score_line_forests(split, trees, seed=seed)
 
 
-def score_with_forest(spark: SparkSession, source: Source, model: str) -> DataFrame:
+def score_with_forest(spark: SparkSession, source: Paths, model: str) -> DataFrame:
     """Load the forest saved at ``model``, and predict the delay of every feature row, labelled or not."""
     return forests.predict(PipelineModel.load(model), forests.scorable_rows(load_line_features(spark, source)))
 
 
 def score_saved_forest(
-    spark: SparkSession, source: Source, output: str | None = None, trees: int = TREES, max_depth: int = MAX_DEPTH
+    spark: SparkSession, source: Paths, output: str | None = None, trees: int = TREES, max_depth: int = MAX_DEPTH
 ) -> DataFrame:
-    """Train a forest on all labelled rows, save it as ``model``, and write what the saved one predicts as ``scores``."""
+    """Train and save a forest on all labelled rows, and score every row with the saved copy.
+
+    Writes ``model`` and the Parquet table ``scores``, and fails if saving changed any prediction.
+    """
     folder = output_path(spark, output, "forest")
     trained = forests.train_forest(forests.scorable_rows(load_line_features(spark, source)), trees, max_depth)
     trained.save(f"{folder}/model")
@@ -104,4 +108,4 @@ def score_saved_forest(
 
 def ping_delay_model(spark: SparkSession, source: Source, train_days: int = TRAIN_POINTS) -> DataFrame:
     """Learn from pings to predict a ping's delay by its line, stop, hour and congestion, and score it on later days."""
-    return ping_delays.score_later_days(to_clean(load_pings(spark, source)), train_days)
+    return ping_delays.score_later_days(load_clean(spark, source), train_days)

@@ -1,29 +1,27 @@
 """Jobs that put the stops on the map. Locating a stop uses every ping that can: a null marker elsewhere is no harm."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.inputs import Lines, Source, load_typed, load_valid
 from kerbline.operators import stops
-from kerbline.operators.cleaning import blank_lines_as_zero, on_lines, to_typed, to_valid
+from kerbline.operators.cleaning import to_typed_with_line_zero
 from kerbline.schema import STOP_LOCATIONS
 from kerbline.session import output_path
 from kerbline.sources.csv_files import save_and_reload
-from kerbline.sources.inputs import Source, load_pings
 
 
-def stop_locations(spark: SparkSession, source: Source, lines: Sequence[int] | None = None) -> DataFrame:
+def stop_locations(spark: SparkSession, source: Source, lines: Lines = None) -> DataFrame:
     """Locate every stop of every line at the first ping of a bus standing there. A blank line counts as line 0."""
-    return stops.locate_stops(to_typed(on_lines(blank_lines_as_zero(load_pings(spark, source)), lines)))
+    return stops.locate_stops(load_typed(spark, source, lines, to_typed_with_line_zero))
 
 
-def stop_bounding_box(spark: SparkSession, source: Source, lines: Sequence[int] | None = None) -> DataFrame:
+def stop_bounding_box(spark: SparkSession, source: Source, lines: Lines = None) -> DataFrame:
     """Find the extent of the located stops, which a map of them has to cover."""
     return stops.bounding_box(stop_locations(spark, source, lines))
 
 
 def stop_map_points(
-    spark: SparkSession, source: Source, output: str | None = None, lines: Sequence[int] | None = None
+    spark: SparkSession, source: Source, output: str | None = None, lines: Lines = None
 ) -> DataFrame:
     """Save the stop locations as CSV, and give the saved points with their bounding box, ready to be drawn."""
     path = output_path(spark, output, "stops")
@@ -32,24 +30,24 @@ def stop_map_points(
 
 def fill_stop_locations(spark: SparkSession, source: Source) -> DataFrame:
     """Locate the stops where a line never halts from the other lines that halt there."""
-    return stops.fill_locations(to_typed(blank_lines_as_zero(load_pings(spark, source))))
+    return stops.fill_locations(load_typed(spark, source, prepare=to_typed_with_line_zero))
 
 
 def stop_delay_map(spark: SparkSession, source: Source) -> DataFrame:
     """Put each stop's mean delay at departure on the map, over all lines and days."""
-    return stops.delay_map(to_valid(load_pings(spark, source)))
+    return stops.delay_map(load_valid(spark, source))
 
 
 def match_nearest_stop(spark: SparkSession, source: Source, max_metres: float = 200.0) -> DataFrame:
     """Recover the pings that have no stop id, by matching each to the nearest located stop."""
-    return stops.match_nearest_stop(to_typed(load_pings(spark, source)), max_metres)
+    return stops.match_nearest_stop(load_typed(spark, source), max_metres)
 
 
 def stop_clusters(spark: SparkSession, source: Source, max_metres: float = 50.0) -> DataFrame:
     """Merge the stops that lie within a short walk of each other into places."""
-    return stops.stop_clusters(to_typed(load_pings(spark, source)), max_metres)
+    return stops.stop_clusters(load_typed(spark, source), max_metres)
 
 
 def approx_busiest_stops(spark: SparkSession, source: Source, min_share: float = 0.0015) -> DataFrame:
     """Find the stops where buses stand most. The pings are not cleaned, which trades some accuracy for speed."""
-    return stops.busiest_stops(to_typed(load_pings(spark, source)), min_share)
+    return stops.busiest_stops(load_typed(spark, source), min_share)

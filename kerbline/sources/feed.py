@@ -85,13 +85,11 @@ def write_daily_files(records: DataFrame, folder: str) -> None:
 
     Readers drop a byte order mark from the start of a part, so a record that has its own gets a second one there.
     """
-    first_rows = records.groupBy("file_name").agg(F.min("row_no").alias("first_row_no"))
-    ordered = (
-        records.join(first_rows, "file_name")
-        .orderBy("file_name", "row_no")
-        .withColumn("opens_task", F.monotonically_increasing_id() % _IDS_PER_TASK == 0)
-    )
-    opens_part = F.col("opens_task") | (F.col("row_no") == F.col("first_row_no"))
-    mark = F.when(opens_part & F.col("raw_text").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
-    lines = ordered.select("file_name", F.concat(mark, "raw_text").alias("raw_text"))
+    is_marked, place = F.col("raw_text").startswith(_BYTE_ORDER_MARK), F.struct("file_name", "row_no")
+    # One entry per daily file, as in any listing of the folder.
+    openings = records.groupBy("file_name").agg(F.min("row_no").alias("row_no")).agg(F.collect_list(place)).scalar()
+    ordered = records.orderBy("file_name", "row_no").withColumn("index", F.monotonically_increasing_id())
+    opens_part = (F.col("index") % _IDS_PER_TASK == 0) | F.array_contains(openings, place)
+    signature = F.when(is_marked & opens_part, _BYTE_ORDER_MARK).otherwise("")
+    lines = ordered.select("file_name", F.concat(signature, "raw_text").alias("raw_text"))
     lines.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("file_name").text(folder)

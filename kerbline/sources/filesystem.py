@@ -50,6 +50,10 @@ class FileSystem:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def is_folder(self, path: str) -> bool:
+        system, located = self._locate(path)
+        return system.isDirectory(located)
+
     def require_absent(self, path: str) -> None:
         """Raise if ``path`` exists, so that a job fails before it does any work."""
         if self.exists(path):
@@ -68,10 +72,6 @@ class FileSystem:
         found = (Entry(status.getPath().toString(), status.isDirectory()) for status in system.listStatus(located))
         return sorted((entry for entry in found if not entry.name.startswith(("_", "."))), key=lambda e: e.name)
 
-    def make_folder(self, path: str) -> None:
-        system, located = self._locate(path)
-        system.mkdirs(located)
-
     def make_temporary_folder(self, parent: str, prefix: str) -> str:
         """Make a folder with a new name under ``parent``. It is removed when the application exits."""
         path = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")

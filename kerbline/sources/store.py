@@ -13,11 +13,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbline.schema import column_names
 from kerbline.session import checkpoint
-from kerbline.sources.filesystem import FileSystem, literal_path
+from kerbline.sources.filesystem import Entry, FileSystem, literal_path
+
+COMMITS = "commits"
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,12 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which these rows would lie."""
-        return {row[0] for row in rows.select(self.partition).distinct().select(F.col(self.partition).cast("string")).collect()}
+        return {str(row[0]) for row in rows.select(self.partition).distinct().collect()}
+
+
+def _value_of(folder: Entry) -> str:
+    """The value in the name of a folder ``<column>=<value>``."""
+    return folder.name.partition("=")[2]
 
 
 class Store:
@@ -46,8 +52,8 @@ class Store:
         self.finished_inputs: set[str] = set()
         self._commits = 0
         self._batches: dict[str, dict[str, list[str]]] = {}
-        if self.files.exists(f"{root}/commits"):
-            for entry in self.files.entries(f"{root}/commits"):
+        if self.files.exists(f"{root}/{COMMITS}"):
+            for entry in self.files.entries(f"{root}/{COMMITS}"):
                 self._apply(json.loads(self.files.read_text(entry.path)))
 
     def _apply(self, commit: dict) -> None:
@@ -58,7 +64,8 @@ class Store:
             for value in change["partitions"]:
                 live[value] = [*([] if change["replaces"] else live.get(value, [])), commit["batch"]]
 
-    def _scan(self, table: Table, folders: Sequence[tuple[str, str]]) -> DataFrame:
+    def read_folders(self, table: Table, folders: Sequence[tuple[str, str]]) -> DataFrame:
+        """The rows in folders given as ``(batch, partition)``, whether committed or not."""
         base = f"{self.root}/{table.name}"
         if not folders:
             return self.spark.createDataFrame([], table.schema).limit(0)
@@ -69,19 +76,32 @@ class Store:
         """A table, or only some of its partitions. The others are not even listed."""
         live = self._batches.get(table.name, {})
         wanted = [value for value in live if partitions is None or value in partitions]
-        return self._scan(table, [(batch, value) for value in wanted for batch in live[value]])
+        return self.read_folders(table, [(batch, value) for value in wanted for batch in live[value]])
 
     def read_beside(self, table: Table, rows: DataFrame) -> DataFrame:
         """The partitions of a table in which ``rows`` would lie."""
         return self.read(table, table.partitions_of(rows) if self._batches.get(table.name) else ())
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The folders of a table that later batches replaced or that were never committed.
+
+        They only take up space, and can be cleared out while no job is running on the store.
+        """
+        base, live = f"{self.root}/{table.name}", self._batches.get(table.name, {})
+        return [
+            partition.path
+            for batch in (self.files.entries(base) if self.files.exists(base) else ())
+            for partition in self.files.entries(batch.path)
+            if _value_of(batch) not in live.get(_value_of(partition), ())
+        ]
+
     @contextmanager
     def batch(self, inputs: Collection[str] = ()) -> Iterator["Batch"]:
         """Commit the writes of a block, and record ``inputs`` as finished, unless the block raises."""
         batch = Batch(self, f"b{self._commits + 1:08d}-{uuid.uuid4().hex[:12]}")
         yield batch
         commit = {"batch": batch.name, "inputs": sorted(inputs), "tables": batch.changes}
-        self.files.publish_text(f"{self.root}/commits/{self._commits + 1:08d}.json", json.dumps(commit))
+        self.files.publish_text(f"{self.root}/{COMMITS}/{self._commits + 1:08d}.json", json.dumps(commit))
         self._apply(commit)
 
 
@@ -95,20 +115,23 @@ class Batch:
     def _write(self, table: Table, rows: DataFrame, replaces: bool) -> DataFrame:
         folder = f"{self.store.root}/{table.name}/batch={self.name}"
         # Rebalancing gathers a small partition in one file and still splits a large one between tasks.
-        rows.select(*table.columns).hint("rebalance", table.partition).write.partitionBy(table.partition).parquet(folder)
-        partitions = [entry.name.partition("=")[2] for entry in self.store.files.entries(folder)]
+        balanced = rows.select(*table.columns).hint("rebalance", table.partition)
+        balanced.write.partitionBy(table.partition).parquet(folder)
+        partitions = list(map(_value_of, self.store.files.entries(folder)))
         self.changes[table.name] = {"partitions": partitions, "replaces": replaces}
-        return self.store._scan(table, [(self.name, value) for value in partitions])
+        return self.store.read_folders(table, [(self.name, value) for value in partitions])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as read back, so that further work need not compute them again."""
         return self._write(table, rows, replaces=False)
 
-    def merge(self, table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(stored, changes)``. The others stay as they are."""
+    def upsert(self, table: Table, changes: DataFrame, key: Sequence[str]) -> None:
+        """Insert rows in place of any stored rows with the same key. Only the partitions they touch are rewritten."""
         changes = checkpoint(changes)
-        self._write(table, combine(self.store.read_beside(table, changes), changes), replaces=True)
+        unchanged = self.store.read_beside(table, changes).join(changes, list(key), "left_anti")
+        self._write(table, unchanged.unionByName(changes), replaces=True)
 
-    def upsert(self, table: Table, changes: DataFrame, key: Sequence[str]) -> None:
-        """Insert rows, in place of any stored rows with the same key."""
-        self.merge(table, changes, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new))
+    def accumulate(self, table: Table, parts: DataFrame, add_up: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert by addition: ``add_up`` merges rows with the same key, first the new ones and then the stored too."""
+        changes = checkpoint(add_up(parts))
+        self._write(table, add_up(self.store.read_beside(table, changes).unionByName(changes)), replaces=True)

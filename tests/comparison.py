@@ -30,7 +30,8 @@ def _plain_type(kind: pa.DataType) -> pa.DataType:
     return kind
 
 
-def _in_standard_form(table: pa.Table) -> pa.Table:
+def _in_standard_form(result: DataFrame | pa.Table) -> pa.Table:
+    table = result if isinstance(result, pa.Table) else result.toArrow()
     table = table.cast(pa.schema([(field.name, _plain_type(field.type)) for field in table.schema]))
     sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
     exact_first = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
@@ -39,7 +40,7 @@ def _in_standard_form(table: pa.Table) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Doubles may differ by rounding; everything else must be equal."""
-    left, right = (_in_standard_form(side if isinstance(side, pa.Table) else side.toArrow()) for side in (actual, expected))
+    left, right = _in_standard_form(actual), _in_standard_form(expected)
     assert left.schema == right.schema, f"{left.schema}\nis not\n{right.schema}"
     assert left.num_rows == right.num_rows, f"{left.num_rows} rows instead of {right.num_rows}"
     for field in left.schema:

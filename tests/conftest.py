@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ def spark():
     """A session far from UTC, since no result may depend on the session's time zone."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.ui.enabled", "false")
@@ -39,6 +41,19 @@ def spark_settings(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Start some work for every ``job_name`` that the module's selected tests have, and give the futures by name.
+
+    Jobs on small input mostly wait for planning, so running several at once makes the suite much shorter.
+    """
+    selected = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(test.callspec.params["job_name"] for test in selected if "job_name" in test.fixturenames)
+    pool = ThreadPoolExecutor(6)
+    yield lambda work: {name: pool.submit(work, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def network_tables() -> str:
     """A month of a small bus network."""

@@ -14,7 +14,8 @@ from kerbline.schema import DELAY_SERIES, FIELDS, LINE_FEATURES, RAW_PINGS
 NEW_YEAR = 1_735_689_600
 DAY = 86_400
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64()}
-_USUAL_PING = dict(zip(FIELDS, ",747,0,07470001,2025-01-01,1,RD,0,-33.49,46.48,10,747001,101,7,0".split(","), strict=True))
+_USUAL_RECORD = ",747,0,07470001,2025-01-01,1,RD,0,-33.49,46.48,10,747001,101,7,0"
+_USUAL_PING = dict(zip(FIELDS, _USUAL_RECORD.split(","), strict=True))
 
 
 def ping(seconds: float = 0, file_name: str = "pings.20250101.csv", **fields) -> tuple:
@@ -64,8 +65,8 @@ def csv_lines(folder: Path) -> list[str]:
 
 
 def _arrow_table(rows: Sequence[tuple], schema: str) -> pa.Table:
-    columns = [column.split() for column in schema.split(",")]
-    return pa.table({name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (name, kind) in enumerate(columns)})
+    fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
 
 
 def write_tables(folder: Path, pings=(), records=(), series=(), features=()) -> str:
@@ -85,7 +86,8 @@ _ANY_FIELD_DIRT = (None, "", "null", "NULL", " null", " ", "n/a", "１", "1\x00"
 _WHOLE_DIRT = ("+1", " 1\t", "01", "1.0", "1e1", "2", "-1", "2147483647", "-2147483648", "2147483648")
 _ID_DIRT = (*_WHOLE_DIRT, "0747", "0", "9223372036854775807", "-9223372036854775808", "9223372036854775808")
 _DEGREES_DIRT = ("0", "-0.0", "999", "90", "-180", "1e2", ".5", "5.", "1e999", "Infinity", " 46.48 ")
-_TEXT_DIRT = ("rd", "RD ", "BQ/RD", "ＲＤ", "é", "é", "\U0001f68c", "～", '"RD', "a\\", "R,D", "R\nD", "R\r\n", "x" * 5000)
+_TEXT_DIRT = ("rd", "RD ", "BQ/RD", "ＲＤ", "\u00e9", "e\u0301", "\U0001f68c", "～")
+_TEXT_DIRT += ('"RD', "a\\", "R,D", "R\nD", "R\r\n", "x" * 5000)
 _FIELD_DIRT = {
     "ts": ("1.73569E+15", "1735689600000000.7", " 1735689600000000", "0", "-0.5", "9E15", "8999999999999999"),
     **dict.fromkeys(("line_id", "vehicle_journey_id", "block_id", "vehicle_id", "stop_id"), _ID_DIRT),
@@ -93,7 +95,8 @@ _FIELD_DIRT = {
     **dict.fromkeys(("lon", "lat"), _DEGREES_DIRT),
     **dict.fromkeys(("journey_pattern_id", "timeframe", "operator"), _TEXT_DIRT),
 }
-_FILE_NAMES = (*(f"pings.2025010{day}.csv" for day in range(1, 7)), "Late copy+1 [50%25].csv", "_resent", "0007", "a/b:c")
+_FILE_NAMES = tuple(f"pings.2025010{day}.csv" for day in range(1, 7))
+_FILE_NAMES += ("Late copy+1 [50%25].csv", "_resent", "0007", "a/b:c")
 
 
 def _awkward_pings(chance: random.Random, count: int) -> list[tuple]:
@@ -116,7 +119,9 @@ def _awkward_pings(chance: random.Random, count: int) -> list[tuple]:
         }
         if fields["line_id"] == 747:
             fields["stop_id"] = stop % 3 + 1
-        fields |= {name: chance.choice(_ANY_FIELD_DIRT + _FIELD_DIRT[name]) for name in FIELDS if chance.random() < 0.04}
+        for name in FIELDS:
+            if chance.random() < 0.04:
+                fields[name] = chance.choice(_ANY_FIELD_DIRT + _FIELD_DIRT[name])
         seconds = chance.randint(0, 5) * DAY + 20 * chance.randint(-70, 70) + chance.choice((0, 0, 0, 0.25))
         rows.append(ping(seconds, chance.choice(_FILE_NAMES), **fields))
     repeats = [(*row[:-1], chance.choice(_FILE_NAMES)) for row in chance.choices(rows, k=count // 5) + rows[:1] * 50]
@@ -146,7 +151,8 @@ def _awkward_features(chance: random.Random) -> list[tuple]:
             (103, day, 3 * day + 1, chance.gauss(0, 60), first_seen(day)),
             (104, int(day == 9), day, 7.0 if day == 20 else 0.0, first_seen(day)),
         ]
-    times = (None, "", "null", "Dec-01", "Sun Dec 32 05:00:00 2024", "Sat Feb 29 05:00:00 2025", "sun dec  1 05:00:00 2024")
+    times = (None, "", "null", "Dec-01", "Sun Dec 32 05:00:00 2024", "Sat Feb 29 05:00:00 2025")
+    times += ("sun dec  1 05:00:00 2024", "Sunday Dec  1 05:00:00 2024", "Sun Dec  1 05:00:00 24")
     times += ("Sun Dec  1 24:00:00 2024", "Sun Dec  1 05:00:60 2024", " Sun Dec  1 05:00:00 2024", first_seen(1) + "\n")
     times += ("Mon  Nov 03   23:59:59 2024", "Thu Feb 29 00:00:00 2024", 'Sun, "Dec"', "Sun Dec  1 05:00:00 0000")
     rows += [(31, 1, 2, chance.gauss(0, 60), time) for time in times]

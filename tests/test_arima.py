@@ -49,7 +49,8 @@ def test_a_fit_does_not_depend_on_the_other_series_in_its_batch(method):
 
 def test_likelihood_fits_are_maxima_of_the_exact_likelihood(spark):
     delays = 50 + np.cumsum(3 + 20 * simulate([0.6], [0.3], 60))
-    for fit in arima.fit_by_likelihood(series_frame(spark, {1: delays}), [(1, 1, 1), (2, 1, 0), (0, 1, 2)], 5).collect():
+    orders = [(1, 1, 1), (2, 1, 0), (0, 1, 2)]
+    for fit in arima.fit_by_likelihood(series_frame(spark, {1: delays}), orders, days=5).collect():
         constant, ar, ma = np.split(fit.coefficients, [1, 1 + fit.p])
         estimate = np.concatenate([constant / (1 - ar.sum()), ar, ma])
         likelihood, changes = dense_model(np.diff(delays), estimate[0], ar, ma, steps=5)
@@ -64,7 +65,8 @@ def test_likelihood_fits_are_maxima_of_the_exact_likelihood(spark):
 def test_the_likelihood_of_a_random_walk_is_the_closed_form(spark):
     series = series_frame(spark, {1: 40 * simulate([], [], 22)})
     general, closed = arima.fit_by_likelihood(series, [(0, 1, 0)]).first(), baselines.fit_random_walks(series).first()
-    assert [*general.coefficients, general.variance, general.aic] == pytest.approx([closed.drift, closed.variance, closed.aic])
+    assert general.coefficients == pytest.approx([closed.drift])
+    assert (general.variance, general.aic) == pytest.approx((closed.variance, closed.aic))
 
 
 def test_series_that_cannot_be_fitted_are_reported(spark):

@@ -1,5 +1,5 @@
+from kerbline.inputs import load_pings
 from kerbline.operators.cleaning import clean_text, to_clean, to_typed
-from kerbline.sources.inputs import load_pings
 from tests.comparison import assert_same_rows
 from tests.samples import ping, raw_frame
 

@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from kerbline.inputs import load_records
 from kerbline.plans import delays, feed, forecasts, pings, regressions
 from kerbline.sources.csv_files import SINGLE_FILE_NAME, save_and_reload, write_csv, write_single_csv
 from kerbline.sources.feed import list_daily_files, read_csv_records, write_daily_files
-from kerbline.sources.inputs import load_records
 from tests.comparison import assert_same_rows
 from tests.samples import DAY, NEW_YEAR, csv_lines, record, write_files
 

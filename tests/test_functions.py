@@ -34,7 +34,8 @@ def test_doubles_must_be_finite_decimals(spark):
 
 def test_epoch_times_keep_every_microsecond_within_their_range(spark):
     readable = {"1735689600000001": 1735689600000001, "1.73569E+15": 1735690000000000, "7.9": 7, "0": 0, "-0": 0}
-    expected = readable | {"8999999999999999": 9 * 10**15 - 1} | dict.fromkeys(["9E15", "9" + "0" * 15, "-0.5", "1e999"])
+    unreadable = ["9E15", "9" + "0" * 15, "-0.5", "1e999"]
+    expected = readable | {"8999999999999999": 9 * 10**15 - 1} | dict.fromkeys(unreadable)
     assert evaluate(spark, F.unix_micros(parse_epoch_micros("value")), expected) == expected
 
 
@@ -44,7 +45,8 @@ def test_blanks(spark):
 
 
 def test_labels_are_those_of_the_c_library_in_utc(spark):
-    seconds = [0, 951_868_799, 1_735_689_599, 1_735_689_600, 8_999_999_999, *range(1_700_000_000, 1_740_000_000, 999_983)]
+    seconds = [0, 951_868_799, 1_735_689_599, 1_735_689_600, 8_999_999_999]
+    seconds += range(1_700_000_000, 1_740_000_000, 999_983)
     ts = F.timestamp_micros(F.col("value") * 1_000_000 + 999_999)
     labels = F.struct(format_ctime(ts), utc_date(ts), utc_hour(ts), F.unix_seconds(parse_ctime(format_ctime(ts))))
     for second, found in evaluate(spark, labels, seconds, "bigint").items():

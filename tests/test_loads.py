@@ -58,6 +58,8 @@ def test_a_late_ping_corrects_its_day_and_other_days_are_not_rewritten(spark, tm
     days = delays.stored_daily_delays(store).orderBy("service_date").drop("line_id", "service_date")
     assert days.collect() == [(2, 15.0, "2.csv"), (1, None, "1.csv")]
     assert [len(list(tmp_path.glob(f"daily_delays/*/service_date=2025-01-0{day}"))) for day in (1, 2)] == [2, 1]
+    (replaced,) = store.unused_folders(delays.DAILY_DELAYS)
+    assert "batch=b00000001" in replaced and replaced.endswith("2025-01-01")
 
 
 def test_stopped_upserts_resume_with_other_batches(spark, awkward_tables, tmp_path):

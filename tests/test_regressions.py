@@ -9,19 +9,20 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from kerbline.inputs import load_line_features
 from kerbline.models import forests, linear, ping_delays, splits
 from kerbline.models.line_forests import forest_predictions
 from kerbline.operators.cleaning import to_clean
 from kerbline.operators.features import FEATURES, to_examples
 from kerbline.plans import regressions
-from kerbline.sources.inputs import load_line_features
 from tests.comparison import assert_same_rows
 from tests.samples import DAY, first_seen, ping, raw_frame, write_tables
 
 
 def examples_of(spark, rows):
     dated = [(1, date(2024, 12, 1) + timedelta(day), *row) for day, row in enumerate(rows)]
-    return spark.createDataFrame(dated, "line_id long, service_date date, congestions long, stops long, avg_delay double")
+    schema = "line_id bigint, service_date date, congestions bigint, stops bigint, avg_delay double"
+    return spark.createDataFrame(dated, schema)
 
 
 def root_mean_square(errors) -> float:
@@ -49,7 +50,8 @@ def test_each_line_is_split_without_favouring_any_dates(spark, network_tables):
 def test_the_pooled_model_is_that_of_mllib(spark, network_tables):
     scored = regressions.linear_regression_score(spark, network_tables)
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(scored)
-    model = LinearRegression(labelCol="avg_delay", predictionCol="mllib", solver="normal").fit(vectors.where("NOT is_test"))
+    estimator = LinearRegression(labelCol="avg_delay", predictionCol="mllib", solver="normal")
+    model = estimator.fit(vectors.where("NOT is_test"))
     rows = model.transform(vectors).drop("features").toPandas()
     assert rows.prediction.to_numpy() == pytest.approx(rows.mllib.to_numpy())
     assert rows.test_rmse.unique() == pytest.approx([root_mean_square((rows.avg_delay - rows.mllib)[rows.is_test])])
@@ -116,7 +118,8 @@ def grow_tree(features, labels, queries, min_leaf) -> np.ndarray:
 @pytest.mark.parametrize("min_leaf", [1, 4])
 def test_trees_grown_together_are_those_grown_one_by_one(min_leaf):
     random = np.random.default_rng(4)
-    features, labels, samples = random.integers(0, 12, (40, 2)) * 1.0, random.normal(size=40), random.choice(30, (7, 30))
+    features, labels = random.integers(0, 12, (40, 2)) * 1.0, random.normal(size=40)
+    samples = random.choice(30, (7, 30))
     first = features[:, :1]
     expected = np.mean([grow_tree(first[sample], labels[sample], first, min_leaf) for sample in samples], axis=0)
     assert forest_predictions(first, labels, samples, min_leaf) == pytest.approx(expected)

@@ -31,7 +31,8 @@ def events() -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def rows(spark, events):
-    return spark.createDataFrame(events, "key int, second int, flag int").withColumn("ts", F.timestamp_seconds("second"))
+    plain = spark.createDataFrame(events, "key int, second int, flag int")
+    return plain.withColumn("ts", F.timestamp_seconds("second"))
 
 
 @pytest.mark.parametrize("keep", ["true", "flag = 1 AND next.flag = 0", "next IS NULL"])

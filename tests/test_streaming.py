@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbline.functions.flags import is_congested
+from kerbline.inputs import load_pings
 from kerbline.operators.cleaning import to_clean
 from kerbline.operators.departures import departure_counts
 from kerbline.operators.journeys import latest_reports
 from kerbline.schema import LINE_DAY
-from kerbline.sources.inputs import load_pings
 from kerbline.sources.store import Store
 from kerbline.streaming import jobs, live_tables
 from kerbline.streaming.sources import stream_pings
@@ -28,7 +28,8 @@ def daily_delays(clean):
 
 def congested_windows(clean):
     last_start = F.floor(F.unix_seconds("ts") / 300) * 300
-    starts = clean.dropna(subset=list(LINE_DAY)).select("*", F.explode(F.sequence(last_start - 600, last_start, F.lit(300))))
+    three_starts = F.explode(F.sequence(last_start - 600, last_start, F.lit(300)))
+    starts = clean.dropna(subset=list(LINE_DAY)).select("*", three_starts)
     windows = starts.groupBy("line_id", F.timestamp_seconds("col").alias("window_start"))
     counts = windows.agg(F.count("*").alias("pings"), F.count_if(is_congested()).alias("congested_pings"))
     return counts.where("congested_pings > 0")
