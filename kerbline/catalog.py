@@ -93,6 +93,7 @@ JOBS = {
         Job(departures.stop_reaching_delay, LINE_STOP_DAY),
         Job(departures.top_busy_lines, ("service_date", "position")),
         Job(departures.stop_headways, LINE_STOP_DAY),
+        Job(departures.line_punctuality, LINE_DAY),
         Job(congestion.congestion_times, ("line_id", "ts")),
         Job(congestion.congestion_episodes, ("line_id", "start_ts")),
         Job(congestion.congestion_hotspots, ("cell_x", "cell_y")),
@@ -111,6 +112,7 @@ JOBS = {
         Job(journeys.stop_visits, (*VEHICLE_DAY, "visit_no")),
         Job(journeys.journey_summaries, JOURNEY),
         Job(journeys.segment_travel_times, ("line_id", "from_stop", "to_stop")),
+        Job(journeys.route_delay_profile, ("line_id", "direction", "position")),
         Job(journeys.vehicle_daily_distance, VEHICLE_DAY),
         Job(journeys.fastest_stop_times, ("seconds", "stop_id")),
         Job(journeys.shared_stop_delay_correlation, ("line_a", "line_b")),
@@ -118,6 +120,7 @@ JOBS = {
         Job(forecasts.chronological_split, LINE_DAY),
         Job(forecasts.rolling_delay_stats, LINE_DAY),
         Job(forecasts.delay_anomalies, LINE_DAY),
+        Job(forecasts.delay_stationarity, ("line_id", "d")),
         Job(forecasts.delay_acf, ("line_id", "lag")),
         Job(forecasts.delay_pacf, ("line_id", "lag")),
         Job(forecasts.suggest_arima_order, ("line_id", "d")),
@@ -129,6 +132,7 @@ JOBS = {
         Job(forecasts.walk_forward_backtest, ("line_id", "d")),
         Job(forecasts.arima_grid_search, _LINE_ORDER),
         Job(forecasts.arima_likelihood_fit, _LINE_ORDER),
+        Job(forecasts.best_arima_forecast, ("line_id", "step")),
         Job(forecasts.forecast_from_pings),
         Job(regressions.daily_line_features, LINE_DAY, column_names(LINE_FEATURES)),
         Job(regressions.reload_feature_file),

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from kerbline.incremental.pings import PINGS, stored_pings
 from kerbline.operators.cleaning import on_lines, to_clean, to_typed, to_valid
-from kerbline.operators.records import complete_pings
-from kerbline.schema import DELAY_SERIES, LINE_FEATURES, RAW_PINGS
+from kerbline.operators.records import complete_pings, split_records
+from kerbline.schema import DELAY_SERIES, FIELDS, LINE_FEATURES, RAW_PINGS
 from kerbline.sources.csv_files import read_csv
 from kerbline.sources.feed import list_daily_files, read_records
 from kerbline.sources.filesystem import FileSystem
@@ -45,10 +45,23 @@ def load_records(spark: SparkSession, source: Paths) -> DataFrame:
     return read_records(spark, list_daily_files(spark, source)) if table is None else table
 
 
-def load_pings(spark: SparkSession, source: Paths) -> DataFrame:
-    """Raw pings, 15 text fields and ``file_name``: the ``pings`` table, or the complete records of daily files."""
+def load_pings(spark: SparkSession, source: Paths, complete_only: bool = True) -> DataFrame:
+    """Raw pings, 15 text fields and ``file_name``: the ``pings`` table, or the complete records of daily files.
+
+    Without ``complete_only``, the fields of shorter and longer records are taken by position too.
+    """
     table = _table(spark, source, "pings", f"{RAW_PINGS}, file_name string")
-    return complete_pings(load_records(spark, source)) if table is None else table
+    if table is not None:
+        return table
+    records = load_records(spark, source)
+    return complete_pings(records) if complete_only else split_records(records).select(*FIELDS, "file_name")
+
+
+def ping_file_names(spark: SparkSession, source: Paths) -> set[str]:
+    """The daily files that the raw pings came in. Text files are only listed."""
+    if _holds(spark, source, "pings.parquet") or _holds(spark, source, "ping_files.parquet"):
+        return {row.file_name for row in load_pings(spark, source).select("file_name").distinct().collect()}
+    return {file.name for file in list_daily_files(spark, source)}
 
 
 def load_typed(

@@ -17,6 +17,7 @@ from kerbline.functions.stats import array_sum, finite, varies
 from kerbline.models import arma
 from kerbline.models.baselines import FORECAST_DAYS
 from kerbline.operators.series import TRAIN_POINTS, numbered, with_differences
+from kerbline.session import checkpoint
 
 # The estimators travel with the tasks, so executors need NumPy and pandas but not this package.
 cloudpickle.register_pickle_by_value(arma)
@@ -37,8 +38,9 @@ def _in_date_order(value: Column) -> Column:
     return F.sort_array(F.collect_list(dated))["value"]
 
 
-def _training_sets(series: DataFrame, max_degree: int, train_points: int | None) -> DataFrame:
+def _training_sets(series: DataFrame, orders: Sequence[Order], train_points: int | None) -> DataFrame:
     """Per line and ``d``: the standardised d-th differences of its training points, and what it takes to undo that."""
+    max_degree = max(d for _, d, _ in orders)
     degrees = F.array(*(f"difference_{degree}" for degree in range(max_degree + 1)))
     is_training = F.lit(True) if train_points is None else F.col("position") <= train_points
     difference = F.when(is_training, F.col("difference"))
@@ -48,6 +50,7 @@ def _training_sets(series: DataFrame, max_degree: int, train_points: int | None)
         .groupBy("line_id", "d")
         .agg(
             F.count_if(is_training).cast("int").alias("points"),
+            F.max("service_date").alias("last_date"),
             _in_date_order(difference).alias("values"),
             F.avg(difference).alias("centre"),
             F.when(varies(difference), F.stddev_pop(difference)).otherwise(0.0).alias("scale"),
@@ -94,18 +97,20 @@ def _integrate(differences: Column) -> Column:
     return F.aggregate(F.reverse(F.slice("last_differences", 1, F.col("d"))), differences, running_sum)
 
 
-def _fit_orders(sets: DataFrame, orders: Sequence[Order], method: str) -> DataFrame:
-    """Fit each training set at every order of its ``d``, and state the results in seconds of delay."""
+def _spread(sets: DataFrame) -> DataFrame:
+    """A fit costs far more than the size of its row suggests, so the training sets are dealt to all cores."""
+    return sets.repartition(sets.sparkSession.sparkContext.defaultParallelism, F.xxhash64("line_id", "d"))
+
+
+def _with_orders(sets: DataFrame, orders: Sequence[Order]) -> DataFrame:
+    """Each training set once for every order of its ``d``, with that order's ``p`` and ``q``."""
     grid = ", ".join(f"struct({p}, {d}, {q})" for p, d, q in orders)
-    # A fit costs far more than its row's size suggests, so the rows are spread over all cores.
-    tasks = sets.sparkSession.sparkContext.defaultParallelism
-    fits = (
-        sets.repartition(tasks, "line_id", "d")
-        .selectExpr("*", f"inline(array({grid})) AS (p, degree, q)")
-        .where(F.col("degree") == F.col("d"))
-        .sortWithinPartitions("p", "q", "d")
-        .withColumn("fit", _estimate(method))
-    )
+    return _spread(sets).selectExpr("*", f"inline(array({grid})) AS (p, degree, q)").where("degree = d")
+
+
+def _fit(sets: DataFrame, method: str) -> DataFrame:
+    """Fit each training set at its ``p`` and ``q``, and state the results in seconds of delay."""
+    fits = sets.sortWithinPartitions("p", "q", "d").withColumn("fit", _estimate(method))
     fit, centre, scale = F.col("fit"), F.col("centre"), F.col("scale")
     # Without AR and MA terms the model is the mean of the differences, which even a constant series has.
     is_mean = (F.col("p") == 0) & (F.col("q") == 0)
@@ -151,8 +156,8 @@ def search_orders(
         return F.sqrt(array_sum(F.zip_with("actual", forecast, lambda a, b: (a - b) * (a - b))) / F.col("steps"))
 
     orders = _checked(orders)
-    sets = _training_sets(series, max(d for _, d, _ in orders), train_points).withColumn("steps", F.size("actual"))
-    scored = _fit_orders(sets.where(F.col("steps") > 0), orders, method).select(
+    sets = _training_sets(series, orders, train_points).withColumn("steps", F.size("actual"))
+    scored = _fit(_with_orders(sets.where(F.col("steps") > 0), orders), method).select(
         *_MODEL_KEY,
         F.col("steps").alias("test_points"),
         "fitted",
@@ -172,8 +177,33 @@ def fit_by_likelihood(series: DataFrame, orders: Sequence[Order], days: int = FO
     improving when it stopped. AIC values are comparable between orders of the same ``d``.
     """
     orders = _checked(orders)
-    sets = _training_sets(series, max(d for _, d, _ in orders), train_points=None).withColumn("steps", F.lit(days))
+    sets = _training_sets(series, orders, train_points=None).withColumn("steps", F.lit(days))
     aic = F.expr("2 * (p + q + 2) - 2 * log_likelihood AS aic")
-    return _fit_orders(sets, orders, "likelihood").select(
+    return _fit(_with_orders(sets, orders), "likelihood").select(
         *_MODEL_KEY, "points", "fitted", "converged", "coefficients", "variance", "log_likelihood", aic, "forecast"
     )
+
+
+def forecast_at_best_orders(
+    series: DataFrame, train_points: int = TRAIN_POINTS, days: int = FORECAST_DAYS, method: str = "regression"
+) -> DataFrame:
+    """Fit each line's best order of the search to its whole series, and forecast the days after its last.
+
+    ``holdout_rmse`` is the error by which the order was chosen, so it flatters the forecast.
+    """
+    series = checkpoint(series)
+    search = search_orders(series, SEARCH_GRID, train_points, method)
+    best = search.where("is_best").select(*_MODEL_KEY, F.col("rmse").alias("holdout_rmse"))
+    sets = _training_sets(series, SEARCH_GRID, train_points=None).withColumn("steps", F.lit(days))
+    step = F.col("index") + 1
+    return (
+        _fit(_spread(sets.join(best, ["line_id", "d"])), method)
+        .select("*", F.posexplode("forecast").alias("index", "delay"))
+        .select(
+            *_MODEL_KEY,
+            "holdout_rmse",
+            step.alias("step"),
+            F.date_add("last_date", step).alias("forecast_date"),
+            F.col("delay").alias("forecast"),
+        )
+    )

@@ -25,8 +25,11 @@ _PREDICTIONS = "line_id bigint, service_date date, avg_delay double, is_test boo
 
 
 def _best_splits(node: np.ndarray, value: np.ndarray, label: np.ndarray, min_leaf: int) -> np.ndarray:
-    """For each node, the greatest fall in squared error from a cut on one feature, and that cut's threshold."""
-    order = np.lexsort((value, node))
+    """For each node, the greatest fall in squared error from a cut on one feature, and that cut's threshold.
+
+    The rows come in ascending order of ``value``.
+    """
+    order = np.argsort(node.astype(np.min_scalar_type(len(node))), kind="stable")
     node, value, label = node[order], value[order], label[order]
     sizes = np.bincount(node)
     starts = np.cumsum(sizes) - sizes
@@ -37,9 +40,10 @@ def _best_splits(node: np.ndarray, value: np.ndarray, label: np.ndarray, min_lea
     following = np.roll(value, -1)
     can_cut = (np.minimum(left, right) >= min_leaf) & (following > value)
     gain = np.where(can_cut, left_sum**2 * sizes[node] / np.maximum(left * right, 1), 0.0)
-    best = np.lexsort((-gain, node))[starts]
-    midpoint = np.minimum((value + following) / 2, np.nextafter(following, -np.inf))
-    return np.array([gain[best], np.where(gain[best] > 0, midpoint[best], np.inf)])
+    leaders = np.flatnonzero(~(gain < np.maximum.reduceat(gain, starts)[node]))
+    best = leaders[np.searchsorted(leaders, starts)]
+    midpoint = np.minimum((value[best] + following[best]) / 2, np.nextafter(following[best], -np.inf))
+    return np.array([gain[best], np.where(gain[best] > 0, midpoint, np.inf)])
 
 
 def forest_predictions(
@@ -52,9 +56,10 @@ def forest_predictions(
     trees, rows = len(samples), len(labels)
     node = np.repeat(np.arange(trees), rows).reshape(trees, rows)
     drawn_features, drawn_labels = features[samples.ravel()], labels[samples.ravel()]
+    by_feature = [(values.argsort(kind="stable"), np.sort(values)) for values in drawn_features.T]
     while True:
         drawn_node = np.take_along_axis(node, samples, axis=1).ravel()
-        splits = [_best_splits(drawn_node, values, drawn_labels, min_leaf) for values in drawn_features.T]
+        splits = [_best_splits(drawn_node[order], value, drawn_labels[order], min_leaf) for order, value in by_feature]
         gains, thresholds = np.stack(splits, axis=1)
         chosen = gains.argmax(axis=0)
         goes_right = features[np.arange(rows), chosen[node]] > np.choose(chosen, thresholds)[node]
@@ -71,7 +76,7 @@ def score_line_forests(split: DataFrame, trees: int = TREES, min_examples: int =
     """
 
     def score(line: pd.DataFrame) -> pd.DataFrame:
-        line = line.sort_values("service_date")
+        line = line.drop(columns="examples").sort_values("service_date")
         training = np.flatnonzero(~line["is_test"].to_numpy())
         random = np.random.default_rng([seed, int(line["line_id"].iloc[0]) % 2**64])
         features = np.column_stack([line.pop(name) for name in FEATURES]).astype(float)
@@ -81,15 +86,15 @@ def score_line_forests(split: DataFrame, trees: int = TREES, min_examples: int =
         return line.assign(prediction=forest_predictions(features, line[LABEL].to_numpy(), samples))
 
     line = Window.partitionBy("line_id")
-    # Training costs far more than the examples' size suggests, so the lines are spread over all cores.
+    # Training costs far more than the examples' size suggests, so the lines are spread over all cores. The second
+    # key adds no groups, but without it Spark would keep the few partitions that the split has by line.
     tasks = split.sparkSession.sparkContext.defaultParallelism
     test_error = squared_error(LABEL, F.when(F.col("is_test"), F.col("prediction")))
     return (
         split.withColumn("examples", F.count("*").over(line))
         .where(F.col("examples") >= min_examples)
-        .drop("examples")
-        .repartition(tasks, "line_id")
-        .groupBy("line_id")
+        .repartition(tasks, "line_id", "examples")
+        .groupBy("line_id", "examples")
         .applyInPandas(score, _PREDICTIONS)
         .withColumn("test_rmse", F.sqrt(F.avg(test_error).over(line)))
     )

@@ -1,13 +1,13 @@
 """Least squares of daily delay on congestion and stop counts, with an intercept and no regularisation.
 
 With two features the normal equations have a closed form in the means and covariances. So a fit is one aggregation,
-whether for one model or for one per line.
+whether for one model or for one per line. A line has at most one example per day, which bounds its windows.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.stats import rmse, varies
+from kerbline.functions.stats import rmse
 from kerbline.operators.features import FEATURES, LABEL
 from kerbline.operators.grouping import with_totals
 
@@ -23,23 +23,28 @@ _PRODUCTS = ("xx", "zz", "xz", "xy", "zy")
 
 
 def _moments() -> dict[str, Column]:
-    """The aggregates that a fit needs: the number of examples, three means and five covariances."""
-    means = {f"mean_{letter}": F.avg(name) for letter, name in _COLUMNS.items()}
-    covariances = {a + b: F.covar_pop(_COLUMNS[a], _COLUMNS[b]) for a, b in _PRODUCTS}
-    return {"examples": F.count("*"), **means, **covariances}
-
-
-def _are_distinct(xx: Column, zz: Column, xz: Column, max_squared_correlation: float) -> Column:
-    return xz * xz <= max_squared_correlation * xx * zz
-
-
-def _solution(is_determined: Column) -> dict[str, Column]:
-    """The coefficients, from the columns of :func:`_moments`."""
-    xx, zz, xz, xy, zy = map(F.col, _PRODUCTS)
-    determinant = F.when(is_determined, xx * zz - xz * xz)
-    per_x, per_z = F.try_divide(xy * zz - zy * xz, determinant), F.try_divide(zy * xx - xy * xz, determinant)
-    intercept = F.col("mean_y") - per_x * F.col("mean_x") - per_z * F.col("mean_z")
-    return dict(zip(_COEFFICIENTS, (intercept, per_x, per_z), strict=True))
+    """The aggregates that a fit needs: a count, three means, five covariances and the ranges of the features."""
+    return {
+        "examples": F.count("*"),
+        **{f"mean_{letter}": F.avg(name) for letter, name in _COLUMNS.items()},
+        **{a + b: F.covar_pop(_COLUMNS[a], _COLUMNS[b]) for a, b in _PRODUCTS},
+        **{f"min_{letter}": F.min(_COLUMNS[letter]) for letter in "xz"},
+        **{f"max_{letter}": F.max(_COLUMNS[letter]) for letter in "xz"},
+    }
+
+
+def _solve(moments: DataFrame, max_squared_correlation: float, min_examples: int = 3) -> DataFrame:
+    """Add the coefficients to rows of :func:`_moments`; null unless both features vary, and not as one."""
+    is_determined = f"""
+        examples >= {min_examples} AND min_x < max_x AND min_z < max_z
+        AND xz * xz <= {max_squared_correlation}D * xx * zz
+    """
+    determinant = f"CASE WHEN {is_determined} THEN xx * zz - xz * xz END"
+    return moments.selectExpr(
+        "*",
+        f"try_divide(xy * zz - zy * xz, {determinant}) AS congestions_coef",
+        f"try_divide(zy * xx - xy * xz, {determinant}) AS stops_coef",
+    ).selectExpr("*", "mean_y - congestions_coef * mean_x - stops_coef * mean_z AS intercept")
 
 
 def _prediction() -> Column:
@@ -48,10 +53,8 @@ def _prediction() -> Column:
 
 def fit_pooled(examples: DataFrame) -> DataFrame:
     """One row with the coefficients of one model for all lines; null if the examples do not determine it."""
-    both_vary = (varies("congestions") & varies("stops")).alias("both_vary")
-    moments = examples.agg(both_vary, *(moment.alias(name) for name, moment in _moments().items()))
-    is_determined = F.col("both_vary") & _are_distinct(F.col("xx"), F.col("zz"), F.col("xz"), _COLLINEAR)
-    return moments.withColumns(_solution(is_determined)).select(*_COEFFICIENTS)
+    moments = examples.agg(*(moment.alias(name) for name, moment in _moments().items()))
+    return _solve(moments, _COLLINEAR).select(*_COEFFICIENTS)
 
 
 def score_pooled(split: DataFrame) -> DataFrame:
@@ -62,62 +65,57 @@ def score_pooled(split: DataFrame) -> DataFrame:
     return with_totals(scored, test_rmse=rmse(LABEL, F.when(F.col("is_test"), F.col("prediction"))))
 
 
-def _with_line_models(examples: DataFrame, min_examples: int, max_squared_correlation: float) -> DataFrame:
-    """Every example with its line's moments and coefficients. A line has at most one example per day."""
-    line = Window.partitionBy("line_id")
-    ranges = {f"{bound.__name__}_{name}": bound(name) for name in FEATURES for bound in (F.min, F.max)}
-    is_determined = (
-        (F.col("examples") >= min_examples)
-        & (F.col("min_congestions") < F.col("max_congestions"))
-        & (F.col("min_stops") < F.col("max_stops"))
-        & _are_distinct(F.col("xx"), F.col("zz"), F.col("xz"), max_squared_correlation)
-    )
-    summaries = {name: aggregate.over(line) for name, aggregate in (_moments() | ranges).items()}
-    return examples.withColumns(summaries).withColumns(_solution(is_determined))
-
-
 def fit_each_line(examples: DataFrame, min_examples: int = 4) -> DataFrame:
     """Per line: its number of examples, its coefficients and their ``rmse`` on those same examples.
 
     The model is null if there are too few examples, a feature is constant, or the features are nearly collinear.
     """
+    line = Window.partitionBy("line_id")
+    moments = examples.withColumns({name: moment.over(line) for name, moment in _moments().items()})
     return (
-        _with_line_models(examples, min_examples, MAX_SQUARED_CORRELATION)
+        _solve(moments, MAX_SQUARED_CORRELATION, min_examples)
         .groupBy("line_id", "examples", *_COEFFICIENTS)
         .agg(rmse(LABEL, _prediction()).alias("rmse"))
     )
 
 
-def _is_determined_without_row() -> Column:
-    """Whether a line's other examples still have two varying features that are not nearly collinear."""
-    n, line = F.col("examples"), Window.partitionBy("line_id")
-    off = {letter: F.col(name) - F.col(f"mean_{letter}") for letter, name in _COLUMNS.items()}
-    xx, zz, xz = (F.col(a + b) - F.try_divide(off[a] * off[b], n - 1) for a, b in _PRODUCTS[:3])
-    is_determined = _are_distinct(xx, zz, xz, MAX_SQUARED_CORRELATION)
-    for name in FEATURES:
-        for bound in ("min", "max"):
-            is_at_bound = (F.col(name) == F.col(f"{bound}_{name}")).cast("int")
-            is_determined &= F.sum(is_at_bound).over(line) - is_at_bound < n - 1
-    return is_determined
+def _with_moments_of_others(examples: DataFrame) -> DataFrame:
+    """Add the moments of a line's other examples to each, by pooling the days before it with those after it."""
+
+    def side(order: Column) -> Column:
+        frame = Window.partitionBy("line_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.struct(*(moment.over(frame).alias(name) for name, moment in _moments().items()))
+
+    def weighted(name: str) -> str:
+        return f"coalesce(share * before.{name}, 0) + coalesce((1 - share) * after.{name}, 0)"
+
+    def gap(letter: str) -> str:
+        return f"coalesce(before.mean_{letter} - after.mean_{letter}, 0)"
+
+    sides = examples.withColumns({"before": side(F.asc("service_date")), "after": side(F.desc("service_date"))})
+    return sides.selectExpr("*", "try_divide(before.examples, before.examples + after.examples) AS share").selectExpr(
+        *examples.columns,
+        "before.examples + after.examples AS examples",
+        *(f"{weighted('mean_' + letter)} AS mean_{letter}" for letter in _COLUMNS),
+        *(f"{weighted(a + b)} + share * (1 - share) * {gap(a)} * {gap(b)} AS {a}{b}" for a, b in _PRODUCTS),
+        *(f"least(before.min_{letter}, after.min_{letter}) AS min_{letter}" for letter in "xz"),
+        *(f"greatest(before.max_{letter}, after.max_{letter}) AS max_{letter}" for letter in "xz"),
+    )
 
 
 def cross_validate(examples: DataFrame, min_examples: int = 5) -> DataFrame:
     """Per line: the leave-one-out errors of predicting its mean and of the linear model.
 
-    No model is fitted again. An example's error under a fit without it is its residual under the full fit, divided by
-    one minus its leverage (Allen, 1974). ``linear_rmse`` is null if any of those fits is not determined.
+    Every fit without one example comes from two running aggregates, so examples are never paired with each other.
+    ``linear_rmse`` is null if any of those fits is not determined.
     """
-    n, xx, zz, xz = map(F.col, ("examples", "xx", "zz", "xz"))
-    x, z, y = (F.col(name) - F.col(f"mean_{letter}") for letter, name in _COLUMNS.items())
-    leverage = (1 + F.try_divide(zz * x * x - 2 * xz * x * z + xx * z * z, xx * zz - xz * xz)) / n
-    errors = _with_line_models(examples, min_examples, _COLLINEAR).where(n >= min_examples).select(
-        "line_id",
-        "examples",
-        F.try_divide(y * n, n - 1).alias("mean_error"),
-        F.try_divide(F.col(LABEL) - _prediction(), 1 - leverage).alias("linear_error"),
-        _is_determined_without_row().alias("is_determined"),
-    )
-    return errors.groupBy("line_id", "examples").agg(
-        rmse("mean_error", F.lit(0.0)).alias("mean_rmse"),
-        F.when(F.every("is_determined"), rmse("linear_error", F.lit(0.0))).alias("linear_rmse"),
+    return (
+        _solve(_with_moments_of_others(examples), MAX_SQUARED_CORRELATION)
+        .groupBy("line_id")
+        .agg(
+            F.count("*").alias("examples"),
+            rmse(LABEL, "mean_y").alias("mean_rmse"),
+            F.when(F.count("intercept") == F.count("*"), rmse(LABEL, _prediction())).alias("linear_rmse"),
+        )
+        .where(F.col("examples") >= min_examples)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.stats import array_sum, varies
-from kerbline.operators.series import with_differences
+from kerbline.operators.series import by_degree
 
 MAX_LAG = 15
 # The two-sided 95% point of the normal distribution.
@@ -93,16 +93,10 @@ def suggest_orders(series: DataFrame, max_degree: int = 2, max_order: int = 4, m
     def last_lag(significant: Column) -> Column:
         return F.array_max(F.transform(significant, lambda is_set, index: F.when(is_set, index + 1).otherwise(0)))
 
-    degrees = F.array(*(f"difference_{degree}" for degree in range(max_degree + 1)))
-    differences = (
-        with_differences(series, max_degree)
-        .select("line_id", "service_date", F.posexplode(degrees).alias("d", "difference"))
-        .dropna(subset=["difference"])
-    )
     p = last_lag(F.transform(_partial_autocorrelations(), lambda partial: F.abs(partial) > _white_noise_band()))
     q = last_lag(F.zip_with("r", _bartlett_bands(), lambda r, band: F.abs(r) > band))
     return (
-        _autocorrelations(differences, ["line_id", "d"], "difference", max_order)
+        _autocorrelations(by_degree(series, max_degree), ["line_id", "d"], "difference", max_order)
         .where(F.col("n") >= min_points)
         .select("line_id", "d", "n", p.alias("p"), q.alias("q"))
     )

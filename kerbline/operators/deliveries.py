@@ -46,9 +46,8 @@ def operator_matches(records: DataFrame, code: str) -> DataFrame:
 
 def file_coverage(records: DataFrame, file_names: Sequence[str]) -> DataFrame:
     """Per named file: its ``position`` in the list, its complete records, and their first and last time."""
-    listed = records.sparkSession.createDataFrame(
-        [(name, position) for position, name in enumerate(file_names, start=1)], "file_name string, position int"
-    )
+    names = records.sparkSession.tvf.posexplode(F.lit(list(file_names)).cast("array<string>"))
+    listed = names.selectExpr("col AS file_name", "pos + 1 AS position")
     spans = (
         complete_pings(records)
         .select("file_name", parse_epoch_micros("ts").alias("ts"))

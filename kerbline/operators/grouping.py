@@ -40,8 +40,8 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
 def summarise_histogram(histogram: DataFrame, keys: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
     """Each group's ``count``, exact ``median`` and further aggregates, from one ``count`` per distinct ``value``.
 
-    The median of an even number of values is the mean of the middle two. Only distinct values are sorted, and the
-    sort can spill, whereas the built-in ``median`` holds them all in memory.
+    The median of an even number of values is the mean of the middle two. A task sorts only a group's distinct values,
+    such as the seconds that a delay can take, and can spill them; the built-in ``median`` holds them in memory.
     """
     group = Window.partitionBy(*keys).orderBy(value)
     through = F.sum("count").over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))

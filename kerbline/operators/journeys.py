@@ -1,14 +1,17 @@
 """What single vehicles did: their stop visits, journeys, runs between stops and distance driven."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.flags import is_congested, is_standing
 from kerbline.functions.geo import great_circle_metres, has_valid_position
 from kerbline.functions.times import MICROS_PER_SECOND, micros_between
-from kerbline.operators.grouping import greatest_per_group, least_per_group, summarise_histogram
+from kerbline.operators.grouping import greatest_per_group, least_per_group, summarise_histogram, with_group_totals
 from kerbline.operators.sequences import with_next, with_run_number
 from kerbline.schema import JOURNEY, VEHICLE_DAY
+from kerbline.session import checkpoint
 
 
 def stop_visits(pings: DataFrame) -> DataFrame:
@@ -49,9 +52,9 @@ def journey_summaries(pings: DataFrame) -> DataFrame:
     )
 
 
-def arrivals(pings: DataFrame) -> DataFrame:
+def arrivals(pings: DataFrame, journey: Sequence[str] = JOURNEY) -> DataFrame:
     """The first standing ping of each journey at each stop. Repeated pings change nothing."""
-    keys = (*JOURNEY, "stop_id")
+    keys = (*journey, "stop_id")
     return least_per_group(pings.where(is_standing()).dropna(subset=[*keys, "ts"]), keys, ("ts", "delay"))
 
 
@@ -86,6 +89,26 @@ def segment_times(pings: DataFrame) -> DataFrame:
     )
 
 
+def route_profiles(pings: DataFrame) -> DataFrame:
+    """The stops of each line and direction in running order, with their arrivals and the mean delay on arriving.
+
+    The feed has no timetable, so stops are ordered by ``avg_elapsed_seconds``, their mean time after the first arrival
+    of a journey. A journey counts for the direction of each of its pings.
+    """
+    route, trip = ("line_id", "direction"), (*JOURNEY, "direction")
+    arrived = with_group_totals(checkpoint(arrivals(pings, trip)), trip, start_ts=F.min("ts"))
+    along_route = Window.partitionBy(*route).orderBy("avg_elapsed_seconds", "stop_id")
+    return (
+        arrived.groupBy(*route, "stop_id")
+        .agg(
+            F.count("*").alias("arrivals"),
+            (F.avg(micros_between("start_ts", "ts")) / MICROS_PER_SECOND).alias("avg_elapsed_seconds"),
+            F.avg("delay").alias("avg_arrival_delay"),
+        )
+        .withColumn("position", F.row_number().over(along_route))
+    )
+
+
 def daily_distances(pings: DataFrame, max_gap_seconds: int = 120, max_speed: float = 40.0) -> DataFrame:
     """Metres driven and mean speed per vehicle and day, over the hops between consecutive clean positions.
 

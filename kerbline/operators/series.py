@@ -7,11 +7,14 @@ pings or archive rows the line has. Windows count points: missing days are not f
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kerbline.functions.stats import pearson
 from kerbline.operators.features import type_archive
 from kerbline.schema import LINE_DAY
 
 ROLLING_POINTS = 7
 TRAIN_POINTS = 22
+# The 5% critical value of the Dickey-Fuller test with a constant, as weights of 1, 1/n, 1/n^2, 1/n^3 (MacKinnon, 2010).
+_DICKEY_FULLER_5_PERCENT = (-2.86154, -2.8903, -4.234, -40.04)
 
 
 def in_date_order() -> WindowSpec:
@@ -44,6 +47,13 @@ def with_differences(series: DataFrame, max_degree: int) -> DataFrame:
     return series
 
 
+def by_degree(series: DataFrame, max_degree: int) -> DataFrame:
+    """The differenced series as rows ``(line_id, service_date, d, difference)``, for ``d`` from 0 to ``max_degree``."""
+    degrees = F.array(*(f"difference_{degree}" for degree in range(max_degree + 1)))
+    wide = with_differences(series, max_degree)
+    return wide.select(*LINE_DAY, F.posexplode(degrees).alias("d", "difference")).dropna()
+
+
 def chronological_split(series: DataFrame, train_points: int = TRAIN_POINTS) -> DataFrame:
     """Mark each line's first points as the ``subset`` ``train`` and all later ones as ``test``."""
     subset = F.when(F.col("position") <= train_points, "train").otherwise("test")
@@ -73,6 +83,28 @@ def anomalies(series: DataFrame, points: int = ROLLING_POINTS, threshold: float
     )
 
 
+def dickey_fuller(series: DataFrame, max_degree: int = 2, min_changes: int = 10) -> DataFrame:
+    """The Dickey-Fuller test with a constant, per line and degree ``d`` of differencing.
+
+    Each change is regressed on the value before it, and ``statistic`` is the slope's t value. Below the 5%
+    ``critical_value`` the series is drawn back to a mean, and so counts as ``stationary``. A series that leaves no
+    error to measure, such as a straight line, has no statistic.
+    """
+    previous = F.lag("difference").over(Window.partitionBy("line_id", "d").orderBy("service_date"))
+    changes = by_degree(series, max_degree).withColumn("previous", previous).dropna()
+    r, n = F.col("r"), F.col("changes")
+    statistic = F.when(F.abs(r) < 1 - 1e-12, r * F.sqrt((n - 2) / (1 - r * r)))
+    critical_value = sum(weight / F.pow(n, power) for power, weight in enumerate(_DICKEY_FULLER_5_PERCENT))
+    return (
+        changes.withColumn("change", F.col("difference") - F.col("previous"))
+        .groupBy("line_id", "d")
+        .agg(F.count("*").alias("changes"), pearson("previous", "change").alias("r"))
+        .where(n >= min_changes)
+        .select("line_id", "d", "changes", statistic.alias("statistic"), critical_value.alias("critical_value"))
+        .withColumn("stationary", F.col("statistic") < F.col("critical_value"))
+    )
+
+
 def align(series: DataFrame, features: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Two versions of the series side by side, with a ``status`` that says where they agree, differ or have gaps."""
     left, right = F.col("series_delay"), F.col("feature_delay")

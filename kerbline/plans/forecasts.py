@@ -48,6 +48,11 @@ def delay_anomalies(
     return series.anomalies(_series(spark, source), points, threshold)
 
 
+def delay_stationarity(spark: SparkSession, source: Paths) -> DataFrame:
+    """Test whether each line's daily delay is stationary, as it is and after differencing, to choose ARIMA's d."""
+    return series.dickey_fuller(_series(spark, source))
+
+
 def delay_acf(spark: SparkSession, source: Paths, max_lag: int = MAX_LAG) -> DataFrame:
     """Compute the autocorrelation of every line's daily delay by lag, with its 95% band."""
     return correlograms.acf(_series(spark, source), max_lag)
@@ -107,6 +112,17 @@ def arima_likelihood_fit(
     return arima.fit_by_likelihood(_series(spark, source), orders, days)
 
 
+def best_arima_forecast(
+    spark: SparkSession,
+    source: Paths,
+    train_points: int = TRAIN_POINTS,
+    days: int = FORECAST_DAYS,
+    method: str = "regression",
+) -> DataFrame:
+    """Forecast the coming days of every line with the ARIMA order that did best on its held-out days."""
+    return arima.forecast_at_best_orders(_series(spark, source), train_points, days, method)
+
+
 def forecast_from_pings(
     spark: SparkSession, source: Source, output: str | None = None, days: int = FORECAST_DAYS
 ) -> DataFrame:

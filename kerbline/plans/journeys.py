@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.inputs import Source, load_clean, load_valid
+from kerbline.inputs import Lines, Source, load_clean, load_valid
 from kerbline.operators import journeys, network
 
 
@@ -21,6 +21,11 @@ def segment_travel_times(spark: SparkSession, source: Source) -> DataFrame:
     return journeys.segment_times(load_valid(spark, source))
 
 
+def route_delay_profile(spark: SparkSession, source: Source, lines: Lines = None) -> DataFrame:
+    """Put each line's stops in running order, and show how delay builds up along the route."""
+    return journeys.route_profiles(load_valid(spark, source, lines))
+
+
 def vehicle_daily_distance(spark: SparkSession, source: Source) -> DataFrame:
     """Measure every vehicle's daily distance and mean speed, leaving out jumps in position and silences."""
     return journeys.daily_distances(load_clean(spark, source))

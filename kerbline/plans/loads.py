@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.incremental import delays, pings
-from kerbline.inputs import Paths, load_clean, load_delay_series, load_pings
+from kerbline.inputs import Paths, load_clean, load_delay_series, load_pings, ping_file_names
 from kerbline.operators.delays import daily_delays
 from kerbline.operators.series import to_series
 from kerbline.session import output_path
@@ -45,7 +45,7 @@ def upsert_daily_delays(spark: SparkSession, source: Paths, output: str | None =
     """
     store = Store(spark, output_path(spark, output, "delays"))
     raw = load_pings(spark, source)
-    waiting = sorted({row.file_name for row in raw.select("file_name").distinct().collect()} - store.finished_inputs)
+    waiting = sorted(ping_file_names(spark, source) - store.finished_inputs)
     for names in batched(waiting, math.ceil(len(waiting) / batches) or 1):
         with store.batch(names) as batch:
             delays.update_daily_delays(batch, raw.where(F.col("file_name").isin(*names)))

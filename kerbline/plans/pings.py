@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.inputs import Lines, Paths, Source, load_clean, load_pings, load_typed
 from kerbline.operators import histories
-from kerbline.operators.cleaning import clean_text, text_fields, to_clean, to_clean_whole_rows
+from kerbline.operators.cleaning import clean_text, text_fields, to_clean_whole_rows
 from kerbline.plans.feed import DEFAULT_OPERATOR
 from kerbline.schema import LINE_DAY, LINE_STOP_DAY
 from kerbline.session import output_path
@@ -23,14 +23,13 @@ def typed_pings(spark: SparkSession, source: Source, lines: Lines = None) -> Dat
 
 def operator_pings(spark: SparkSession, source: Paths, operator: str = DEFAULT_OPERATOR) -> DataFrame:
     """Extract the raw pings whose operator is exactly the given code, repeats included."""
-    return text_fields(load_pings(spark, source).where(F.col("operator") == operator))
+    return text_fields(load_pings(spark, source, complete_only=False).where(F.col("operator") == operator))
 
 
 def register_views(spark: SparkSession, source: Paths) -> None:
     """Offer the source to SQL as the views ``raw_pings`` (text, as delivered) and ``clean_pings`` (typed)."""
-    raw = load_pings(spark, source)
-    text_fields(raw).createOrReplaceTempView("raw_pings")
-    to_clean(raw).createOrReplaceTempView("clean_pings")
+    text_fields(load_pings(spark, source, complete_only=False)).createOrReplaceTempView("raw_pings")
+    load_clean(spark, source).createOrReplaceTempView("clean_pings")
 
 
 def sql_view(

@@ -22,6 +22,7 @@ _SHARED = (
     "dated_archives",
     "series_points",
     "labelled_days",
+    "differenced_points",
     "autocorrelations",
     "partial_autocorrelations",
 )

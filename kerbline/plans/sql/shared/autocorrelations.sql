@@ -1,13 +1,7 @@
 -- The autocorrelation and its band by lag, for the d-th differences of each line that are not constant.
-WITH differences AS (
-    SELECT line_id, d, position, [avg_delay, once, once - lag(once) OVER (PARTITION BY line_id, d ORDER BY position)][d + 1] AS y
-    FROM (SELECT *, avg_delay - lag(avg_delay) OVER (PARTITION BY line_id ORDER BY position) AS once FROM series_points),
-        unnest([0, 1, 2]) AS degrees (d)
-),
-centred AS (
+WITH centred AS (
     SELECT line_id, d, position, y - avg(y) OVER whole AS e, count(*) OVER whole AS n
-    FROM differences
-    WHERE y IS NOT NULL
+    FROM differenced_points
     WINDOW whole AS (PARTITION BY line_id, d)
     QUALIFY min(y) OVER whole < max(y) OVER whole
 ),

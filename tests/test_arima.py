@@ -1,11 +1,14 @@
 """The ARIMA estimators against simulated series, dense Gaussian algebra and the closed forms."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kerbline.models import arima, arma, baselines
 from kerbline.operators import correlograms
+from kerbline.operators.series import dickey_fuller
 from kerbline.plans import forecasts
 from tests.samples import series_frame
 
@@ -108,6 +111,24 @@ def test_likelihood_fits_of_the_network_mostly_converge(spark, network_tables):
     assert fits.agg(F.count_if("converged") / F.count("*")).first()[0] > 0.85
 
 
+def test_the_best_order_is_fitted_again_on_the_whole_series(spark):
+    noisy = 30 + 50 * simulate([0.5], [], 31)
+    series = series_frame(spark, {1: [2.0 * day for day in range(31)], 2: noisy, 3: [1.0] * 5})
+    rows = arima.forecast_at_best_orders(series, days=3).orderBy("line_id", "step").collect()
+    assert [(row.line_id, row.forecast_date.day) for row in rows] == list(product((1, 2), (1, 2, 3)))
+    assert [row.forecast for row in rows[:3]] == [62, 64, 66]
+    padded = series_frame(spark, {2: [*noisy, 0, 0, 0]})
+    expected = arima.search_orders(padded, [rows[3][1:4]], train_points=31).first().forecast
+    assert [row.forecast for row in rows[3:]] == pytest.approx(expected)
+
+
+def test_one_random_walk_in_twenty_passes_for_stationary_but_nearly_all_their_differences_do(spark):
+    walks = np.random.default_rng(7).normal(size=(1_000, 31)).cumsum(axis=1)
+    shares = dickey_fuller(series_frame(spark, dict(enumerate(walks)))).toPandas().groupby("d").stationary.mean()
+    assert shares[0] == pytest.approx(0.05, abs=0.02)
+    assert shares[1] > 0.95
+
+
 @pytest.mark.parametrize("options", [{"orders": []}, {"orders": [(1, -1, 0)]}, {"method": "guess"}])
 def test_bad_options_are_refused(spark, options):
     with pytest.raises(ValueError):

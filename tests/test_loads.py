@@ -1,5 +1,7 @@
 """Stores end up the same however their input is batched, repeated or interrupted. The bad records are made up."""
 
+import gzip
+
 import pytest
 
 from kerbline.incremental import delays, pings
@@ -69,6 +71,15 @@ def test_stopped_upserts_resume_with_other_batches(spark, awkward_tables, tmp_pa
     assert_same_rows(resumed, run_sql(statement("upsert_daily_delays"), awkward_tables))
 
 
+@pytest.mark.parametrize("job", [loads.upsert_daily_delays, loads.resume_file_ingest])
+def test_finished_files_are_not_opened_again(spark, tmp_path, job):
+    folder, root = write_files(tmp_path / "feed", {}), str(tmp_path / "store")
+    (tmp_path / "feed" / "1.csv.gz").write_bytes(gzip.compress(record(0).encode()))
+    job(spark, folder, root)
+    write_files(tmp_path / "feed", {"1.csv.gz": ["not gzip, so reading it would fail"], "2.csv": [record(20)]})
+    assert job(spark, folder, root).first().pings == 2
+
+
 def test_merging_the_same_pings_again_changes_nothing(spark, awkward_tables, tmp_path):
     once = loads.merge_delay_series(spark, awkward_tables, str(tmp_path))
     assert_same_rows(loads.merge_delay_series(spark, awkward_tables, str(tmp_path)), once)

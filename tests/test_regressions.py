@@ -65,6 +65,17 @@ def test_examples_that_fit_many_models_give_none(spark, features):
     assert tuple(linear.fit_pooled(examples).first()) == (None, None, None)
 
 
+def test_leaving_out_a_huge_outlier_loses_no_precision(spark):
+    rows = np.random.default_rng(8).integers(0, 99, (9, 3))
+    rows[4, 0] = 10**9
+    design, errors = np.column_stack([np.ones(9), rows[:, :2]]), []
+    for held in range(9):
+        solution = np.linalg.lstsq(np.delete(design, held, axis=0), np.delete(rows[:, 2], held))[0]
+        errors.append(rows[held, 2] - design[held] @ solution)
+    examples = examples_of(spark, [(x, z, float(y)) for x, z, y in rows.tolist()])
+    assert linear.cross_validate(examples).first().linear_rmse == pytest.approx(root_mean_square(errors))
+
+
 def test_the_forest_beats_the_mean_on_held_out_days(spark, network_tables):
     rows = regressions.random_forest_regression(spark, network_tables).toPandas()
     test, labels = rows[rows.is_test], rows[~rows.is_test].avg_delay

@@ -9,7 +9,7 @@ from kerbline.inputs import load_clean
 from kerbline.operators import departures as departure_operators
 from kerbline.operators.cleaning import to_typed
 from kerbline.operators.sequences import with_next, with_position, with_run_number
-from kerbline.plans import delays, departures, fleet, journeys, loads, pings, stops
+from kerbline.plans import delays, departures, fleet, forecasts, journeys, loads, pings, regressions, stops
 from kerbline.schema import LINE_STOP_DAY
 from tests.samples import DAY, NEW_YEAR, ping, raw_frame, record, write_files
 
@@ -56,6 +56,11 @@ def test_a_store_is_read_only_for_the_columns_and_days_in_use(spark, tmp_path):
     assert plan.count("- Exchange ") == 1
 
 
+@pytest.mark.parametrize("job", [regressions.line_random_forests, forecasts.arima_grid_search])
+def test_model_fits_are_spread_over_all_cores_however_small_their_input(spark, awkward_tables, job):
+    assert f"{spark.sparkContext.defaultParallelism}), REPARTITION_BY_NUM" in plan_as_run(job(spark, awkward_tables))
+
+
 def largest_share(rows) -> float:
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(F.to_json(F.struct("*")))).collect()]
     return max(sizes) / sum(sizes)
