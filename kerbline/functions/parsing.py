@@ -1,8 +1,8 @@
 """Turn the feed's text into typed values. Text that cannot be read becomes null and never fails a job.
 
 A pattern guards every cast. Spark's casts alone accept too much (``NaN``, ``1.5f``, control characters), and they
-reject a value by raising and catching an exception, which is far slower than a failed match. Every function takes
-the name of a column.
+reject a value by raising and catching an exception, which is far slower than a failed match. The parsers take the
+name of a column.
 """
 
 from pyspark.sql import Column
@@ -18,6 +18,11 @@ _PLAIN_EPOCH = r"\A[0-8]\d{15}\z"
 _EPOCH_LIMIT = "9E15"
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value for ``select``. The optimizer copies a plain expression into every later filter that uses it."""
+    return F.explode(F.array(value))
+
+
 def blank_to_null(name: str) -> Column:
     """Null in place of empty text."""
     return F.expr(f"nullif({name}, '')")

@@ -19,6 +19,7 @@ from kerbline.session import checkpoint
 
 # The predictors of each effect, from the most general to the most specific.
 EFFECTS = (("is_weekend", "hour"), ("congestion",), ("line_id",), ("line_id", "direction", "stop_id"))
+_PREDICTORS = tuple(dict.fromkeys(name for effect in EFFECTS for name in effect))
 # An effect that rests on this many pings is halved.
 SHRINKAGE_PINGS = 200
 _SATURDAY = 5
@@ -42,18 +43,19 @@ class EffectsModel:
 
 def to_cells(pings: DataFrame) -> DataFrame:
     """Reduce clean pings to the count, mean and variance of delay per day and combination of predictors."""
-    predictors = dict.fromkeys(name for effect in EFFECTS for name in effect)
     return (
         pings.dropna(subset=["ts", "line_id", "delay"])
         .withColumns({"is_weekend": F.weekday("service_date") >= _SATURDAY, "hour": utc_hour("ts")})
-        .groupBy("service_date", *predictors)
+        .groupBy("service_date", *_PREDICTORS)
         .agg(F.count("*").alias("pings"), F.sum("delay").alias("delay_sum"), F.var_pop("delay").alias("variance"))
         .withColumn("delay", F.col("delay_sum") / F.col("pings"))
     )
 
 
 def fit_effects(cells: DataFrame, shrinkage: int = SHRINKAGE_PINGS) -> EffectsModel:
-    """Fit the effects one after the other."""
+    """Fit the effects one after the other, on the totals of all days."""
+    totals = (F.sum(name).alias(name) for name in ("pings", "delay_sum"))
+    cells = checkpoint(cells.groupBy(*_PREDICTORS).agg(*totals))
     model = EffectsModel(cells.agg(F.sum("delay_sum") / F.sum("pings")).first()[0])
     unexplained = F.sum(F.col("delay_sum") - F.col("pings") * F.col("prediction"))
     effect = (unexplained / (F.sum("pings") + shrinkage)).alias("effect")

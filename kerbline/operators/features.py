@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.flags import is_congested
+from kerbline.functions.parsing import computed_once
 from kerbline.functions.stats import finite
-from kerbline.functions.times import parse_ctime, utc_date
-from kerbline.operators.congestion import congestion_instants
-from kerbline.operators.delays import daily_delays
-from kerbline.operators.departures import STOP_ORDER, departure_counts
+from kerbline.functions.times import format_ctime, parse_ctime, utc_date
+from kerbline.operators.departures import STOP_ORDER, is_departure
 from kerbline.operators.grouping import greatest_per_group
+from kerbline.operators.sequences import with_next
 from kerbline.schema import LINE_DAY, LINE_STOP_DAY
-from kerbline.session import checkpoint
 
 FEATURES = ("congestions", "stops")
 LABEL = "avg_delay"
@@ -18,23 +18,25 @@ LABEL = "avg_delay"
 
 def daily_features(pings: DataFrame) -> DataFrame:
     """Congestion instants, stop departures, mean delay and first report per line and day, from clean pings."""
-    pings = checkpoint(pings.select(*LINE_STOP_DAY, *STOP_ORDER, "congestion").dropna(subset=["ts", "line_id"]))
-    congestions = congestion_instants(pings).groupBy(*LINE_DAY).agg(F.count("*").alias("congestions"))
-    stops = departure_counts(pings).withColumnRenamed("departures", "stops")
+    rows = pings.select(*LINE_STOP_DAY, *STOP_ORDER, "congestion").dropna(subset=["ts", "line_id"])
     return (
-        daily_delays(pings)
-        .join(congestions, list(LINE_DAY), "left")
-        .join(stops, list(LINE_DAY), "left")
-        .fillna(0, subset=list(FEATURES))
-        .select(*LINE_DAY, *FEATURES, LABEL, "first_seen")
+        with_next(rows, LINE_STOP_DAY, STOP_ORDER, ["at_stop"])
+        .groupBy(*LINE_DAY)
+        .agg(
+            F.count_distinct(F.when(is_congested(), F.col("ts"))).alias("congestions"),
+            F.count_if(is_departure() & F.isnotnull("stop_id")).alias("stops"),
+            F.avg("delay").alias(LABEL),
+            F.min("ts").alias("first_seen"),
+        )
+        .withColumn("first_seen", format_ctime("first_seen"))
     )
 
 
 def type_archive(archive: DataFrame) -> DataFrame:
     """Archived rows with ``first_seen`` read as ``first_ts`` and ``service_date``, and only finite delays."""
     return (
-        archive.withColumns({LABEL: finite(F.col(LABEL)), "first_ts": parse_ctime(F.col("first_seen"))})
-        .withColumn("service_date", utc_date("first_ts"))
+        archive.withColumn("first_ts", computed_once(parse_ctime(F.col("first_seen"))))
+        .withColumns({LABEL: finite(F.col(LABEL)), "service_date": utc_date("first_ts")})
         .drop("first_seen")
     )
 

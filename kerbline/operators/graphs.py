@@ -1,6 +1,8 @@
 """Connected components and shortest paths. Each pass is checkpointed, so that a lost executor costs at most one."""
 
-import numpy as np
+import heapq
+from collections import defaultdict
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,17 +43,21 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
 
 def _relax_blocks(links: DataFrame, distances: DataFrame) -> DataFrame:
-    """The distances that can be reached from the given ones on the links of each single block."""
+    """The distances that can be reached from the given ones on the links of any one block."""
 
     def relax(block: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(np.concatenate([block["source"], block["target"]]))
-        source, target = np.split(codes, 2)
-        cost = block["cost"].to_numpy()
-        best = np.full(len(nodes), np.inf)
-        best[source] = block["distance"].fillna(np.inf)
-        while (shorter := best[source] + cost < best[target]).any():
-            np.minimum.at(best, target[shorter], best[source[shorter]] + cost[shorter])
-        return pd.DataFrame({"node": nodes, "distance": best})[np.isfinite(best)]
+        links_from, settled = defaultdict(list), {}
+        for source, target, cost in zip(block["source"], block["target"], block["cost"], strict=True):
+            links_from[source].append((target, cost))
+        starts = block.dropna(subset="distance")
+        waiting = sorted(set(zip(starts["distance"], starts["source"], strict=True)))
+        while waiting:
+            distance, node = heapq.heappop(waiting)
+            if node not in settled:
+                settled[node] = distance
+                for target, cost in links_from[node]:
+                    heapq.heappush(waiting, (distance + cost, target))
+        return pd.DataFrame({"node": settled.keys(), "distance": settled.values()})
 
     started = links.join(distances.withColumnRenamed("node", "source"), "source", "left")
     return started.groupBy("block").applyInPandas(relax, "node bigint, distance double")
@@ -61,7 +67,7 @@ def shortest_distances(links: DataFrame, origins: DataFrame, block_links: int =
     """``(node, distance)`` for every node that an origin reaches over links ``(route, source, target, cost)``.
 
     Costs must not be negative. The links are cut into blocks of about ``block_links``, which keep a route's links
-    together. Each pass runs Bellman-Ford to its end within every block and then exchanges the distances that fell.
+    together. Each pass runs Dijkstra's algorithm within every block and then exchanges the distances that fell.
     So passes are only needed where a path changes blocks, not for every link (Tian et al., "From 'Think Like a
     Vertex' to 'Think Like a Graph'", 2013).
     """

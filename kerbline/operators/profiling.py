@@ -92,28 +92,29 @@ def daily_overlap(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 def _number_or_text(name: str) -> str:
     """A field as ``text``, or as the sum of a ``high`` and a ``low`` double, since one cannot hold every 64-bit id."""
     if name in TEXT_FIELDS:
-        return f"struct(double(NULL) AS high, double(NULL) AS low, {name} AS text)"
+        return f"struct(double(NULL) AS high, double(NULL) AS low, coalesce({name}, '') AS text)"
     low = f"{name} % {1 << 32}" if FIELD_TYPES[name] == "bigint" else name
-    return f"struct(double({name} - {low}) AS high, double({low}) AS low, string(NULL) AS text)"
+    return f"struct(double({name} - {low}) AS high, double({low}) AS low, '' AS text)"
 
 
 def describe(pings: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation and range of every field but the time, in one pass over typed pings."""
     fields = FIELDS[1:]
     values = pings.select(F.posexplode(F.array(*(F.expr(_number_or_text(name)) for name in fields))))
-    number = F.col("high") + F.col("low")
+    number, is_present = F.col("high") + F.col("low"), F.isnotnull("low") | (F.col("text") != "")
     statistics = {
         "mean": F.avg("high") + F.avg("low"),
         "stddev": F.stddev_samp(number),
         "min_value": F.min(number),
         "max_value": F.max(number),
     }
-    # The range of a text is taken over its distinct values, which keeps the large aggregation a hash aggregation.
-    # A number field is one group in both steps.
+    # The range of a text is taken over its distinct values, which keeps the large aggregation a hash aggregation
+    # on keys that are never null. A number field is one group in both steps.
     summaries = (
         _with_every_field(values.select("pos", "col.*"), fields)
         .groupBy("pos", "text")
-        .agg((F.count("low") + F.count("text")).alias("n"), *(value.alias(name) for name, value in statistics.items()))
+        .agg(F.count_if(is_present).alias("n"), *(value.alias(name) for name, value in statistics.items()))
+        .withColumn("text", blank_to_null("text"))
         .groupBy("pos")
         .agg(
             F.sum("n").alias("n"),

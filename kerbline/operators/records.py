@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.functions.parsing import computed_once
 from kerbline.schema import FIELDS
 
 
 def split_records(records: DataFrame) -> DataFrame:
     """Add ``field_count`` and the first 15 fields as unchanged text; fields that a record lacks are null."""
-    # Exploding a one-element array splits each line once. After a plain select, the optimizer would copy the
-    # split into every later filter on a field.
-    fields = F.explode(F.array(F.split("raw_text", ",", -1))).alias("fields")
+    fields = computed_once(F.split("raw_text", ",", -1)).alias("fields")
     named = (f"get(fields, {index}) AS {name}" for index, name in enumerate(FIELDS))
     return records.select("*", fields).selectExpr(*records.columns, "size(fields) AS field_count", *named)
 

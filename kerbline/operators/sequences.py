@@ -52,15 +52,22 @@ def with_next(
     )
 
 
-def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``position``, which numbers the rows of each group from 1, as a bigint."""
+def with_position(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], look_ahead: Sequence[str] = ()
+) -> DataFrame:
+    """Add each row's ``position`` in its group, from 1, and the next row's ``look_ahead`` columns as ``next_*``."""
     slice_keys = [*keys, "_slice"]
-    rank = F.row_number().over(Window.partitionBy(*slice_keys).orderBy(*order))
-    ranked = _sliced(rows).withColumn("_rank", rank)
+    within = Window.partitionBy(*slice_keys).orderBy(*order)
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    inside = (F.lead(name).over(within).alias(f"_inside_{name}") for name in look_ahead)
+    ranked = _sliced(rows).select("*", F.row_number().over(within).alias("_rank"), *inside)
     # Sizes are taken from the ranks, so that both sides of the join read the same shuffle.
-    sizes = ranked.groupBy(*slice_keys).agg(F.max("_rank").alias("_size"))
-    offsets = sizes.select(*slice_keys, _total_before(F.col("_size"), keys).alias("_offset"))
-    return ranked.join(offsets, slice_keys).select(*rows.columns, (F.col("_offset") + F.col("_rank")).alias("position"))
+    heads = (F.min(F.when(F.col("_rank") == 1, F.col(name))).alias(name) for name in look_ahead)
+    slices = ranked.groupBy(*slice_keys).agg(F.max("_rank").alias("_size"), *heads)
+    beyond = (F.lead(name).over(across).alias(f"_beyond_{name}") for name in look_ahead)
+    carried = slices.select(*slice_keys, "_size", _total_before(F.col("_size"), keys).alias("_offset"), *beyond)
+    following = (f"if(_rank < _size, _inside_{name}, _beyond_{name}) AS next_{name}" for name in look_ahead)
+    return ranked.join(carried, slice_keys).selectExpr(*rows.columns, "_offset + _rank AS position", *following)
 
 
 def with_run_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Column) -> DataFrame:

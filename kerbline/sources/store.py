@@ -44,7 +44,7 @@ def _value_of(folder: Entry) -> str:
 
 
 class Store:
-    """The committed state of the tables under one folder, as of when it was opened or last written."""
+    """The committed state of the tables under one folder, as of when it was opened, refreshed or last written."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
@@ -52,8 +52,13 @@ class Store:
         self.finished_inputs: set[str] = set()
         self._commits = 0
         self._batches: dict[str, dict[str, list[str]]] = {}
-        if self.files.exists(f"{root}/{COMMITS}"):
-            for entry in self.files.entries(f"{root}/{COMMITS}"):
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Take in the commits that were made since the store was opened."""
+        folder = f"{self.root}/{COMMITS}"
+        if self.files.exists(folder):
+            for entry in self.files.entries(folder)[self._commits :]:
                 self._apply(json.loads(self.files.read_text(entry.path)))
 
     def _apply(self, commit: dict) -> None:
@@ -87,6 +92,7 @@ class Store:
 
         They only take up space, and can be cleared out while no job is running on the store.
         """
+        self.refresh()
         base, live = f"{self.root}/{table.name}", self._batches.get(table.name, {})
         return [
             partition.path

@@ -10,10 +10,13 @@ from tests import samples
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session far from UTC, since no result may depend on the session's time zone."""
+    """A session far from UTC, since no result may depend on the session's time zone, and tuned for tiny jobs."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.ui.enabled", "false")

@@ -1,4 +1,4 @@
-import heapq
+import math
 import random
 from collections import Counter
 from itertools import combinations, pairwise
@@ -17,16 +17,12 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     assert sorted(map(tuple, roots)) == sorted(expected.items())
 
 
-def dijkstra(links: list[tuple], origins: list[int]) -> dict[int, float]:
-    settled, waiting = {}, [(0.0, origin) for origin in sorted(origins)]
-    while waiting:
-        distance, node = heapq.heappop(waiting)
-        if node not in settled:
-            settled[node] = distance
-            for _, source, target, cost in links:
-                if source == node:
-                    heapq.heappush(waiting, (distance + cost, target))
-    return settled
+def bellman_ford(links: list[tuple], origins: list[int]) -> dict[int, float]:
+    best = dict.fromkeys(origins, 0.0)
+    for _, source, target, cost in links * len(links):
+        if source in best:
+            best[target] = min(best.get(target, math.inf), best[source] + cost)
+    return best
 
 
 @pytest.mark.parametrize("block_links", [1_000, 40], ids=["one block", "several blocks"])
@@ -41,7 +37,7 @@ def test_shortest_distances(spark, block_links):
         spark.createDataFrame([(origin,) for origin in origins], "node bigint"),
         block_links,
     )
-    assert sorted(map(tuple, found.collect())) == sorted(dijkstra(links, origins).items())
+    assert sorted(map(tuple, found.collect())) == sorted(bellman_ford(links, origins).items())
 
 
 def test_lines_meet_once_per_stop_however_a_hub_is_tiled(spark):

@@ -51,7 +51,7 @@ def test_only_one_of_two_writers_commits(spark, tmp_path):
 
 
 def test_a_late_ping_corrects_its_day_and_other_days_are_not_rewritten(spark, tmp_path):
-    store = Store(spark, str(tmp_path))
+    store, opened_earlier = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first = [ping(0, "1.csv", delay=10), ping(DAY, "1.csv", delay=None)]
     late = [ping(20, "2.csv", delay=20), ping(DAY, "2.csv", delay=None)]
     for delivery in (first, late, late):
@@ -60,7 +60,7 @@ def test_a_late_ping_corrects_its_day_and_other_days_are_not_rewritten(spark, tm
     days = delays.stored_daily_delays(store).orderBy("service_date").drop("line_id", "service_date")
     assert days.collect() == [(2, 15.0, "2.csv"), (1, None, "1.csv")]
     assert [len(list(tmp_path.glob(f"daily_delays/*/service_date=2025-01-0{day}"))) for day in (1, 2)] == [2, 1]
-    (replaced,) = store.unused_folders(delays.DAILY_DELAYS)
+    (replaced,) = opened_earlier.unused_folders(delays.DAILY_DELAYS)
     assert "batch=b00000001" in replaced and replaced.endswith("2025-01-01")
 
 

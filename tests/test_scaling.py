@@ -31,8 +31,9 @@ def columns_read(plan: str) -> set[str]:
         (delays.daily_line_avg_delay, 2),
         (fleet.operator_influence, 2),
         (departures.busy_lines, 4),
-        (departures.ping_sequence, 4),
+        (departures.adjacent_pairs, 4),
         (journeys.stop_visits, 5),
+        (regressions.daily_line_features, 5),
     ],
 )
 def test_pings_are_scanned_once_and_stay_in_the_jvm(spark, spark_settings, awkward_tables, job, shuffles):

@@ -45,6 +45,8 @@ def test_next_row(rows, keep):
 def test_positions(rows):
     expected = rows.withColumn("position", F.row_number().over(whole_group()).cast("bigint"))
     assert_same_rows(with_position(rows, ["key"], ORDER), expected)
+    looking_ahead = expected.withColumn("next_flag", F.lead("flag").over(whole_group()))
+    assert_same_rows(with_position(rows, ["key"], ORDER, look_ahead=["flag"]), looking_ahead)
 
 
 def test_runs(rows, events):
