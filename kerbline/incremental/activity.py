@@ -9,7 +9,7 @@ from kerbline.incremental.pings import FINGERPRINT_COLUMNS, append_unseen
 from kerbline.operators.cleaning import to_valid
 from kerbline.operators.departures import departure_counts, stop_pings
 from kerbline.operators.grouping import attach
-from kerbline.schema import LINE_DAY
+from kerbline.schema import LINE_DAY, LINE_STOP_DAY
 from kerbline.sources.store import Batch, Store, Table
 
 STOP_PINGS = Table(
@@ -17,7 +17,9 @@ STOP_PINGS = Table(
     "line_id bigint, stop_id bigint, ts timestamp, vehicle_id bigint, at_stop int, delay int, service_date date",
     partition="service_date",
 )
-BUSY_LINES = Table("busy_lines", "line_id bigint, service_date date, departures bigint", partition="service_date")
+STOP_DEPARTURES = Table(
+    "stop_departures", "line_id bigint, stop_id bigint, departures bigint, service_date date", partition="service_date"
+)
 
 WINDOWED_PINGS = Table(
     "windowed_pings",
@@ -41,14 +43,19 @@ _VEHICLE_BUCKETS = 8
 
 
 def update_busy_lines(batch: Batch, raw: DataFrame) -> None:
-    """Count the departures of every line and day that the raw pings touch again, from old and new pings together.
+    """Count the departures of each line, stop and day that the raw pings touch again, from old and new pings together.
 
     A late ping can fall between two stored ones and make or undo a departure, so counts cannot simply be added.
     """
     fresh = batch.append(STOP_PINGS, stop_pings(to_valid(raw)))
-    touched = fresh.select(*LINE_DAY).distinct()
-    earlier = attach(batch.store.read_beside(STOP_PINGS, fresh), touched, LINE_DAY, "left_semi")
-    batch.upsert(BUSY_LINES, departure_counts(earlier.unionByName(fresh)), LINE_DAY)
+    touched = fresh.select(*LINE_STOP_DAY).distinct()
+    earlier = attach(batch.store.read_beside(STOP_PINGS, fresh), touched, LINE_STOP_DAY, "left_semi")
+    batch.upsert(STOP_DEPARTURES, departure_counts(earlier.unionByName(fresh), keys=LINE_STOP_DAY), LINE_STOP_DAY)
+
+
+def stored_busy_lines(store: Store) -> DataFrame:
+    """``departures`` per line and day, summed over the stored counts of its stops."""
+    return store.read(STOP_DEPARTURES).groupBy(*LINE_DAY).agg(F.sum("departures").alias("departures"))
 
 
 def _add_up_windows(parts: DataFrame) -> DataFrame:
@@ -82,8 +89,3 @@ def update_vehicle_status(batch: Batch, latest: DataFrame) -> None:
 def stored_vehicle_status(store: Store) -> DataFrame:
     """The latest report of every vehicle."""
     return store.read(VEHICLE_STATUS).drop("bucket")
-
-
-def stored_busy_lines(store: Store) -> DataFrame:
-    """``departures`` per line and day."""
-    return store.read(BUSY_LINES)

@@ -1,6 +1,8 @@
 WITH everything AS (
     FROM (
-        UNPIVOT (SELECT COLUMNS('^(line|vehicle|block|stop)_|direction|congestion|delay|at_stop')::BIGINT FROM tidy_pings)
+        UNPIVOT (
+            SELECT COLUMNS('^(line|vehicle|block|stop)_|direction|congestion|delay|at_stop')::BIGINT FROM tidy_pings
+        )
         ON COLUMNS(*) INTO NAME field VALUE whole
     )
     UNION ALL BY NAME

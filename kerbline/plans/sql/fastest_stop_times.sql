@@ -8,7 +8,8 @@ WITH RECURSIVE arrivals AS (
 links AS (
     SELECT from_stop, to_stop, median(duration::DOUBLE) AS cost
     FROM (
-        SELECT stop_id AS from_stop, lead(stop_id) OVER journey AS to_stop, lead(micros) OVER journey - micros AS duration
+        SELECT stop_id AS from_stop, lead(stop_id) OVER journey AS to_stop,
+            lead(micros) OVER journey - micros AS duration
         FROM arrivals
         WINDOW journey AS (PARTITION BY timeframe, line_id, vehicle_id, vehicle_journey_id ORDER BY micros, stop_id)
     )

@@ -4,7 +4,8 @@ WITH arrived AS (
     WHERE timeframe IS NOT NULL AND line_id IS NOT NULL AND vehicle_id IS NOT NULL AND vehicle_journey_id IS NOT NULL
         AND direction IS NOT NULL AND at_stop = 1 AND ts IS NOT NULL AND stop_id IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY timeframe, line_id, vehicle_id, vehicle_journey_id, direction, stop_id ORDER BY ts, delay NULLS FIRST
+        PARTITION BY timeframe, line_id, vehicle_id, vehicle_journey_id, direction, stop_id
+        ORDER BY ts, delay NULLS FIRST
     ) = 1
 )
 SELECT *, row_number() OVER (PARTITION BY line_id, direction ORDER BY avg_elapsed_seconds, stop_id)::INT AS position

@@ -7,7 +7,8 @@ WITH centred AS (
 ),
 by_lag AS (
     SELECT line_id, d, n, a.position - b.position AS k,
-        sum(a.e * b.e) / first_value(sum(a.e * b.e)) OVER (PARTITION BY line_id, d ORDER BY a.position - b.position) AS r
+        sum(a.e * b.e)
+            / first_value(sum(a.e * b.e)) OVER (PARTITION BY line_id, d ORDER BY a.position - b.position) AS r
     FROM centred AS a JOIN centred AS b USING (line_id, d, n)
     WHERE a.position - b.position BETWEEN 0 AND 15
     GROUP BY line_id, d, n, a.position - b.position

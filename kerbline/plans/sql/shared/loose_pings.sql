@@ -5,7 +5,8 @@ SELECT
     TRY_CAST(regexp_extract(t.direction, '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS INT) AS direction,
     nullif(t.journey_pattern_id, '') AS journey_pattern_id,
     nullif(t.timeframe, '') AS timeframe,
-    TRY_CAST(regexp_extract(t.vehicle_journey_id, '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS BIGINT) AS vehicle_journey_id,
+    TRY_CAST(regexp_extract(t.vehicle_journey_id, '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS BIGINT)
+        AS vehicle_journey_id,
     nullif(t.operator, '') AS operator,
     TRY_CAST(regexp_extract(t.congestion, '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS INT) AS congestion,
     CASE WHEN isfinite(t.lon_number) THEN t.lon_number END AS lon,
