@@ -71,15 +71,25 @@ def _estimate(method: str) -> Column:
     @F.pandas_udf(_FIT)
     def estimate(values: pd.Series, p: pd.Series, q: pd.Series, steps: pd.Series) -> pd.DataFrame:
         columns = {name: np.full(len(values), None) for name in fields}
-        points = [0 if row is None else len(row) for row in values]
+
+        def fill(rows: np.ndarray, ar_terms: int, ma_terms: int) -> None:
+            try:
+                with np.errstate(all="ignore"):
+                    fit = estimator(np.stack(values.iloc[rows]), ar_terms, ma_terms, steps.iloc[rows].max())
+            except np.linalg.LinAlgError:
+                # Narrow the failure down to its series, which stays without a fit.
+                for half in np.array_split(rows, 2) if len(rows) > 1 else ():
+                    fill(half, ar_terms, ma_terms)
+                return
+            for name, result in zip(fields, fit, strict=True):
+                columns[name][rows] = np.fromiter(result, object, len(rows))
+
         # Series of one length and order are fitted together, as far ahead as the furthest of them needs.
+        points = [0 if row is None else len(row) for row in values]
         shapes = pd.DataFrame({"p": p, "q": q, "points": points, "months_ahead": steps // 31})
         for (ar_terms, ma_terms, length, _), rows in shapes.groupby(list(shapes)).indices.items():
             if length > ar_terms + ma_terms + 1:
-                with np.errstate(all="ignore"):
-                    fit = estimator(np.stack(values.iloc[rows]), ar_terms, ma_terms, steps.iloc[rows].max())
-                for name, result in zip(fields, fit, strict=True):
-                    columns[name][rows] = np.fromiter(result, object, len(rows))
+                fill(rows, ar_terms, ma_terms)
         return pd.DataFrame(columns)
 
     return estimate("values", "p", "q", "steps")
@@ -148,8 +158,9 @@ def search_orders(
 ) -> DataFrame:
     """Fit every order to each line's training points, score it on the later ones, and mark the line's best.
 
-    ``rmse`` scores the whole forecast, and ``rmse_repeated`` its first value held for all test points. A fit that
-    fails has ``fitted`` false and no results. ``method`` is ``regression`` or the much slower ``likelihood``.
+    ``coefficients`` holds the constant, then the AR and MA terms. ``rmse`` scores the whole forecast, and
+    ``rmse_repeated`` its first value held for all test points. A fit that fails, as AR and MA terms do on a constant
+    series, has ``fitted`` false and no results. ``method`` is ``regression`` or the much slower ``likelihood``.
     """
 
     def error_of(forecast: Column) -> Column:

@@ -80,6 +80,18 @@ def test_series_that_cannot_be_fitted_are_reported(spark):
     assert all((fit.forecast is None) == (fit.coefficients is None) == (not fit.fitted) for fit in fits)
 
 
+def test_a_series_that_breaks_the_algebra_fails_alone(spark, monkeypatch):
+    def fragile(values, p, q, steps):
+        if (values[:, 0] > 4).any():
+            raise np.linalg.LinAlgError
+        return arma.fit_by_regression(values, p, q, steps)
+
+    monkeypatch.setitem(arma.ESTIMATORS, "regression", fragile)
+    lines = {line: simulate([], [], 23, seed=line) for line in range(40)} | {40: [99.0, *[0.0] * 22]}
+    fits = arima.search_orders(series_frame(spark, lines), [(1, 0, 0)]).collect()
+    assert [fit.line_id for fit in fits if not fit.fitted] == [40] and len(fits) == 41
+
+
 @pytest.mark.parametrize("method", arma.ESTIMATORS)
 def test_every_forecast_of_the_search_follows_its_own_model(spark, method):
     delays = 30 + 50 * simulate([0.5], [], 31)
