@@ -9,6 +9,7 @@ from kerbline.incremental.pings import FINGERPRINT_COLUMNS, append_unseen
 from kerbline.operators.cleaning import to_valid
 from kerbline.operators.departures import departure_counts, stop_pings
 from kerbline.operators.grouping import attach
+from kerbline.operators.journeys import latest_reports
 from kerbline.schema import LINE_DAY, LINE_STOP_DAY
 from kerbline.sources.store import Batch, Store, Table
 
@@ -80,10 +81,13 @@ def congested_windows(store: Store) -> DataFrame:
     return store.read(CONGESTION_WINDOWS).where(F.col("congested_pings") > 0).drop("window_date")
 
 
-def update_vehicle_status(batch: Batch, latest: DataFrame) -> None:
-    """Store these reports in place of the earlier ones of the same vehicles."""
-    bucket = F.pmod(F.hash("vehicle_id"), F.lit(_VEHICLE_BUCKETS))
-    batch.upsert(VEHICLE_STATUS, latest.withColumn("bucket", bucket), ["vehicle_id"])
+def _latest_by_bucket(pings: DataFrame) -> DataFrame:
+    return latest_reports(pings).withColumn("bucket", F.pmod(F.hash("vehicle_id"), F.lit(_VEHICLE_BUCKETS)))
+
+
+def update_vehicle_status(batch: Batch, raw: DataFrame) -> None:
+    """Keep, for each vehicle in the raw pings, the later of its stored report and its latest new one."""
+    batch.accumulate(VEHICLE_STATUS, to_valid(raw), _latest_by_bucket)
 
 
 def stored_vehicle_status(store: Store) -> DataFrame:

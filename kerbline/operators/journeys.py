@@ -134,6 +134,6 @@ def daily_distances(pings: DataFrame, max_gap_seconds: int = 120, max_speed: flo
 
 
 def latest_reports(pings: DataFrame) -> DataFrame:
-    """The latest ping of every vehicle, from a table or a stream. Repeats and arrival order change nothing."""
+    """The latest ping of every vehicle. Repeats and arrival order change nothing."""
     status = ("ts", "line_id", "stop_id", "delay", "lon", "lat")
     return greatest_per_group(pings.dropna(subset=["ts", "vehicle_id"]), ["vehicle_id"], status)

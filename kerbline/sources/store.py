@@ -137,7 +137,7 @@ class Batch:
         unchanged = self.store.read_beside(table, changes).join(changes, list(key), "left_anti")
         self._write(table, unchanged.unionByName(changes), replaces=True)
 
-    def accumulate(self, table: Table, parts: DataFrame, add_up: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert by addition: ``add_up`` merges rows with the same key, first the new ones and then the stored too."""
-        changes = checkpoint(add_up(parts))
-        self._write(table, add_up(self.store.read_beside(table, changes).unionByName(changes)), replaces=True)
+    def accumulate(self, table: Table, parts: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert through ``combine``, which leaves one row per key: first among the new rows, then with the stored."""
+        changes = checkpoint(combine(parts))
+        self._write(table, combine(self.store.read_beside(table, changes).unionByName(changes)), replaces=True)

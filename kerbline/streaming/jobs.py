@@ -6,7 +6,8 @@ Run again with the same ``output``, it goes on where it stopped.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.streaming import live_tables
+from kerbline.incremental import activity, delays, pings
+from kerbline.streaming.sinks import follow
 from kerbline.streaming.sources import stream_pings, stream_records
 
 
@@ -14,7 +15,8 @@ def stream_clean_pings(
     spark: SparkSession, source: str, output: str, files_per_batch: int | None = None, interval: str | None = None
 ) -> DataFrame:
     """Parse, validate, deduplicate and store pings as daily files land, and quarantine the other records."""
-    return live_tables.CLEAN_PINGS.follow(stream_records(spark, source, files_per_batch), output, interval)
+    records = stream_records(spark, source, files_per_batch)
+    return pings.stored_pings(follow(records, pings.ingest_records, output, interval))
 
 
 def stream_daily_line_delay(
@@ -27,7 +29,7 @@ def stream_daily_line_delay(
 ) -> DataFrame:
     """Keep each line's daily ping count and mean delay current."""
     raw = stream_pings(spark, source, file_format, files_per_batch)
-    return live_tables.DAILY_DELAYS.follow(raw, output, interval).drop("last_file")
+    return delays.stored_daily_delays(follow(raw, delays.update_daily_delays, output, interval)).drop("last_file")
 
 
 def stream_busy_lines(
@@ -40,7 +42,7 @@ def stream_busy_lines(
 ) -> DataFrame:
     """Keep each line's daily stop departures current, revising them when pings come out of order."""
     raw = stream_pings(spark, source, file_format, files_per_batch)
-    return live_tables.BUSY_LINES.follow(raw, output, interval)
+    return activity.stored_busy_lines(follow(raw, activity.update_busy_lines, output, interval))
 
 
 def stream_congestion_windows(
@@ -53,7 +55,7 @@ def stream_congestion_windows(
 ) -> DataFrame:
     """Keep each line's congestion current, in windows of 15 minutes that start every 5."""
     raw = stream_pings(spark, source, file_format, files_per_batch)
-    return live_tables.CONGESTION_WINDOWS.follow(raw, output, interval)
+    return activity.congested_windows(follow(raw, activity.update_congestion_windows, output, interval))
 
 
 def stream_vehicle_status(
@@ -66,4 +68,4 @@ def stream_vehicle_status(
 ) -> DataFrame:
     """Keep every vehicle's latest line, stop, position and delay; an older ping never replaces a newer one."""
     raw = stream_pings(spark, source, file_format, files_per_batch)
-    return live_tables.VEHICLE_STATUS.follow(raw, output, interval)
+    return activity.stored_vehicle_status(follow(raw, activity.update_vehicle_status, output, interval))

@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbline.functions.flags import is_congested
+from kerbline.incremental.activity import stored_busy_lines, update_busy_lines
 from kerbline.inputs import load_pings
 from kerbline.operators.cleaning import to_clean
 from kerbline.operators.departures import departure_counts
 from kerbline.operators.journeys import latest_reports
 from kerbline.schema import LINE_DAY
 from kerbline.sources.store import Store
-from kerbline.streaming import jobs, live_tables
+from kerbline.streaming import jobs
+from kerbline.streaming.sinks import start_updates
 from kerbline.streaming.sources import stream_pings
 from tests.comparison import assert_same_rows
 from tests.interruptions import stop_at
@@ -63,7 +65,7 @@ def test_a_stream_that_is_stopped_twice_equals_one_batch(spark, landing, tmp_pat
 def test_late_pings_make_and_undo_departures_while_the_stream_runs(spark, tmp_path):
     folder, root = write_files(tmp_path / "landing", {}), str(tmp_path / "store")
     arrivals = [(record(0, at_stop=1), 0), (record(2_000, at_stop=0), 1), (record(1_000, at_stop=""), 0)]
-    query = live_tables.BUSY_LINES.start(stream_pings(spark, folder), root, interval="100 milliseconds")
+    query = start_updates(stream_pings(spark, folder), update_busy_lines, root, interval="100 milliseconds")
     try:
         for number, (line, departures) in enumerate(arrivals):
             write_files(tmp_path, {"arriving": [line]})
@@ -71,7 +73,7 @@ def test_late_pings_make_and_undo_departures_while_the_stream_runs(spark, tmp_pa
             os.utime(tmp_path / "arriving", (months_ago, months_ago))
             (tmp_path / "arriving").rename(f"{folder}/{number}.csv")
             query.processAllAvailable()
-            assert live_tables.BUSY_LINES.read(Store(spark, root)).first().departures == departures
+            assert stored_busy_lines(Store(spark, root)).first().departures == departures
     finally:
         query.stop()
 
