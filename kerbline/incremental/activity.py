@@ -7,7 +7,7 @@ from kerbline.functions.flags import is_congested
 from kerbline.functions.times import utc_date
 from kerbline.incremental.pings import FINGERPRINT_COLUMNS, append_unseen
 from kerbline.operators.cleaning import to_valid
-from kerbline.operators.departures import departure_counts, stop_pings
+from kerbline.operators.departures import departure_counts, to_distinct_stop_pings
 from kerbline.operators.grouping import attach
 from kerbline.operators.journeys import latest_reports
 from kerbline.schema import LINE_DAY, LINE_STOP_DAY
@@ -48,7 +48,7 @@ def update_busy_lines(batch: Batch, raw: DataFrame) -> None:
 
     A late ping can fall between two stored ones and make or undo a departure, so counts cannot simply be added.
     """
-    fresh = batch.append(STOP_PINGS, stop_pings(to_valid(raw)))
+    fresh = batch.append(STOP_PINGS, to_distinct_stop_pings(raw))
     touched = fresh.select(*LINE_STOP_DAY).distinct()
     earlier = attach(batch.store.read_beside(STOP_PINGS, fresh), touched, LINE_STOP_DAY, "left_semi")
     batch.upsert(STOP_DEPARTURES, departure_counts(earlier.unionByName(fresh), keys=LINE_STOP_DAY), LINE_STOP_DAY)

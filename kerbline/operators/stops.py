@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.flags import is_standing
 from kerbline.functions.geo import has_valid_position
-from kerbline.operators.departures import departures, reaching_delay
+from kerbline.operators.departures import reaching_delay
 from kerbline.operators.grouping import least_per_group, with_group_totals, with_totals
 from kerbline.operators.proximity import cluster_sites, nearest_sites
 from kerbline.session import checkpoint
@@ -55,9 +55,9 @@ def fill_locations(pings: DataFrame) -> DataFrame:
     )
 
 
-def delay_map(pings: DataFrame) -> DataFrame:
+def delay_map(departed: DataFrame, pings: DataFrame) -> DataFrame:
     """Position, departures and mean delay at departure of each stop that a bus left, over all lines and days."""
-    delays = reaching_delay(departures(pings), ("stop_id",))
+    delays = reaching_delay(departed, ["stop_id"])
     positions = locate_stops(pings.dropna(subset=["line_id"]), ["stop_id"])
     return delays.join(positions, "stop_id", "left").select("stop_id", "lon", "lat", "departures", "avg_reaching_delay")
 

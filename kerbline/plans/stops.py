@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.inputs import Lines, Source, load_typed, load_valid
 from kerbline.operators import stops
 from kerbline.operators.cleaning import to_typed_with_line_zero
+from kerbline.plans.departures import stop_departures
 from kerbline.schema import STOP_LOCATIONS
 from kerbline.session import output_path
 from kerbline.sources.csv_files import save_and_reload
@@ -35,7 +36,7 @@ def fill_stop_locations(spark: SparkSession, source: Source) -> DataFrame:
 
 def stop_delay_map(spark: SparkSession, source: Source) -> DataFrame:
     """Put each stop's mean delay at departure on the map, over all lines and days."""
-    return stops.delay_map(load_valid(spark, source))
+    return stops.delay_map(stop_departures(spark, source), load_valid(spark, source))
 
 
 def match_nearest_stop(spark: SparkSession, source: Source, max_metres: float = 200.0) -> DataFrame:

@@ -55,6 +55,7 @@ def test_a_store_is_read_only_for_the_columns_and_days_in_use(spark, tmp_path):
     assert columns_read(plan) == {"operator", "delay", "batch", "service_date"}
     assert re.search(r"PartitionFilters: \[[^]]*service_date", plan)
     assert plan.count("- Exchange ") == 1
+    assert plan_as_run(departures.stop_departures(spark, store)).count("- Exchange ") == 2
 
 
 @pytest.mark.parametrize("job", [regressions.line_random_forests, forecasts.arima_grid_search])
@@ -84,3 +85,8 @@ def test_a_single_group_is_shared_between_tasks(spark, spark_settings, operator)
         {"ts": F.expr(f"string(({NEW_YEAR} + second) * 1000000)"), "at_stop": F.expr("string(second % 2)")}
     )
     assert largest_share(operator(to_typed(raw))) < 0.25
+
+
+def test_a_flood_of_copies_is_gone_before_any_window(spark):
+    flood = raw_frame(spark, [ping(), ping(block_id=2)] * 5_000)
+    assert departure_operators.to_distinct_stop_pings(flood).count() == 1
