@@ -1,6 +1,7 @@
 """Connected components and shortest paths. Each pass is checkpointed, so that a lost executor costs at most one."""
 
 import heapq
+import math
 from collections import defaultdict
 
 import pandas as pd
@@ -42,50 +43,57 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _relax_blocks(links: DataFrame, distances: DataFrame) -> DataFrame:
-    """The distances that can be reached from the given ones on the links of any one block."""
+def _in_blocks(links: DataFrame, places: DataFrame, block_links: int) -> DataFrame:
+    """Add ``block``, which gathers about ``block_links`` links whose sources are close in the order of ``place``."""
+    links = checkpoint(links)
+    blocks = links.count() // block_links + 1
+    if blocks == 1:
+        return links.withColumn("block", F.lit(0))
+    placed = attach(links, places.withColumnRenamed("node", "source"), ["source"], "left")
+    ranges = placed.repartitionByRange(blocks, "place", "source", "target")
+    return checkpoint(ranges.select(*links.columns, F.spark_partition_id().alias("block")))
+
+
+def _relax_blocks(links: DataFrame, known: DataFrame) -> DataFrame:
+    """The shorter distances that the links of any one block offer, from the nodes whose distance ``fell``."""
 
     def relax(block: pd.DataFrame) -> pd.DataFrame:
-        links_from, settled = defaultdict(list), {}
+        reached, fallen = block.dropna(subset="distance"), block[block["fell"]]
+        best, offers = dict(zip(reached["source"], reached["distance"], strict=True)), {}
+        waiting = sorted(set(zip(fallen["distance"], fallen["source"], strict=True)))
+        links_from = defaultdict(list)
         for source, target, cost in zip(block["source"], block["target"], block["cost"], strict=True):
             links_from[source].append((target, cost))
-        starts = block.dropna(subset="distance")
-        waiting = sorted(set(zip(starts["distance"], starts["source"], strict=True)))
         while waiting:
             distance, node = heapq.heappop(waiting)
-            if node not in settled:
-                settled[node] = distance
-                for target, cost in links_from[node]:
+            for target, cost in links_from.pop(node, ()):
+                if distance + cost < best.get(target, math.inf):
+                    best[target] = offers[target] = distance + cost
                     heapq.heappush(waiting, (distance + cost, target))
-        return pd.DataFrame({"node": settled.keys(), "distance": settled.values()})
+        return pd.DataFrame(offers.items(), columns=["node", "distance"])
 
-    started = links.join(distances.withColumnRenamed("node", "source"), "source", "left")
+    started = attach(links, known.withColumnRenamed("node", "source"), ["source"], "left").fillna({"fell": False})
     return started.groupBy("block").applyInPandas(relax, "node bigint, distance double")
 
 
-def shortest_distances(links: DataFrame, origins: DataFrame, block_links: int = 100_000) -> DataFrame:
-    """``(node, distance)`` for every node that an origin reaches over links ``(route, source, target, cost)``.
+def shortest_distances(
+    links: DataFrame, origins: DataFrame, places: DataFrame, block_links: int = 100_000
+) -> DataFrame:
+    """``(node, distance)`` for every node that an origin reaches over links ``(source, target, cost)``.
 
-    Costs must not be negative. The links are cut into blocks of about ``block_links``, which keep a route's links
-    together. Each pass runs Dijkstra's algorithm within every block and then exchanges the distances that fell.
-    So passes are only needed where a path changes blocks, not for every link (Tian et al., "From 'Think Like a
-    Vertex' to 'Think Like a Graph'", 2013).
+    Costs must not be negative. The links are cut into blocks of bounded size. Each pass runs Dijkstra's algorithm
+    within every block and then exchanges the distances that fell. So a pass is only needed where a path changes
+    blocks, not for every link (Tian et al., "From 'Think Like a Vertex' to 'Think Like a Graph'", 2013). ``places``
+    holds ``(node, place)``, in whose order neighbours should lie close; it affects the passes but not the result.
     """
-    links = checkpoint(links)
-    blocks = links.count() // block_links + 1
-    links = checkpoint(
-        links.repartitionByRange(blocks, "route", "source", "target").select(
-            "source", "target", "cost", F.spark_partition_id().alias("block")
-        )
-    )
+    links = _in_blocks(links, places, block_links)
     known = checkpoint(origins.distinct().select("node", F.lit(0.0).alias("distance"), F.lit(True).alias("fell")))
-    while not (frontier := known.where("fell").drop("fell")).isEmpty():
-        offers = _relax_blocks(links, frontier).withColumn("settled", F.lit(None).cast("double"))
-        before = known.select("node", "distance", F.col("distance").alias("settled"))
+    while not known.where("fell").isEmpty():
+        before = known.select("node", "distance", F.col("distance").alias("earlier"))
         best = F.min("distance")
         known = checkpoint(
-            before.unionByName(offers)
+            before.unionByName(_relax_blocks(links, known), allowMissingColumns=True)
             .groupBy("node")
-            .agg(best.alias("distance"), (~best.eqNullSafe(F.min("settled"))).alias("fell"))
+            .agg(best.alias("distance"), (~best.eqNullSafe(F.min("earlier"))).alias("fell"))
         )
     return known.drop("fell")

@@ -8,6 +8,7 @@ from kerbline.functions.times import MICROS_PER_SECOND
 from kerbline.operators.graphs import shortest_distances
 from kerbline.operators.grouping import summarise_histogram, with_group_totals
 from kerbline.operators.journeys import arrivals, runs
+from kerbline.operators.stops import stop_sites
 from kerbline.schema import LINE_DAY, LINE_STOP_DAY
 from kerbline.session import checkpoint
 
@@ -22,12 +23,12 @@ def riding_times(pings: DataFrame, origin_line: int) -> DataFrame:
     """
     arrived = checkpoint(arrivals(pings))
     link = ("from_stop", "to_stop")
-    histogram = runs(arrived).groupBy(*link, "micros").agg(F.count("*").alias("count"), F.min("line_id").alias("route"))
-    links = summarise_histogram(histogram, link, "micros", F.min("route").alias("route")).selectExpr(
-        "route", "from_stop AS source", "to_stop AS target", "median AS cost"
-    )
+    medians = summarise_histogram(runs(arrived).groupBy(*link, "micros").count(), link, "micros")
+    links = medians.selectExpr("from_stop AS source", "to_stop AS target", "median AS cost")
+    # Bands a quarter of a degree high, each taken from west to east, keep neighbouring stops together.
+    places = stop_sites(pings).selectExpr("site AS node", "struct(floor(lat * 4), lon) AS place")
     origins = arrived.where(F.col("line_id") == origin_line).select(F.col("stop_id").alias("node"))
-    return shortest_distances(links, origins).select(
+    return shortest_distances(links, origins, places).select(
         F.col("node").alias("stop_id"), (F.col("distance") / MICROS_PER_SECOND).alias("seconds")
     )
 

@@ -70,8 +70,8 @@ def busiest_stops(pings: DataFrame, min_share: float = 0.0015) -> DataFrame:
     return with_totals(counts, total=F.sum("standing_pings")).where(is_busy)
 
 
-def _sites(pings: DataFrame) -> DataFrame:
-    """Each stop at its earliest plausible position, whatever the line."""
+def stop_sites(pings: DataFrame) -> DataFrame:
+    """Each stop as a ``site``, at its earliest plausible position, whatever the line."""
     located = locate_stops(pings.where(is_standing() & has_valid_position()), ["stop_id"])
     return located.withColumnRenamed("stop_id", "site")
 
@@ -84,9 +84,9 @@ def match_nearest_stop(pings: DataFrame, max_metres: float = 200.0) -> DataFrame
         .dropna()
         .distinct()
     )
-    return nearest_sites(strays, _sites(pings), max_metres).withColumnRenamed("site", "nearest_stop")
+    return nearest_sites(strays, stop_sites(pings), max_metres).withColumnRenamed("site", "nearest_stop")
 
 
 def stop_clusters(pings: DataFrame, max_metres: float = 50.0) -> DataFrame:
     """Group the stops that chains of walks of at most ``max_metres`` connect. The least stop names its cluster."""
-    return cluster_sites(_sites(pings), max_metres).withColumnRenamed("site", "stop_id")
+    return cluster_sites(stop_sites(pings), max_metres).withColumnRenamed("site", "stop_id")

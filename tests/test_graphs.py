@@ -19,7 +19,7 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
 
 def bellman_ford(links: list[tuple], origins: list[int]) -> dict[int, float]:
     best = dict.fromkeys(origins, 0.0)
-    for _, source, target, cost in links * len(links):
+    for source, target, cost in links * len(links):
         if source in best:
             best[target] = min(best.get(target, math.inf), best[source] + cost)
     return best
@@ -29,12 +29,13 @@ def bellman_ford(links: list[tuple], origins: list[int]) -> dict[int, float]:
 def test_shortest_distances(spark, block_links):
     chance, base = random.Random(2), 2**62
     routes = [chance.sample(range(base, base + 120), 25) for _ in range(6)]
-    links = [(route, *link, chance.randint(0, 9) / 2) for route, stops in enumerate(routes) for link in pairwise(stops)]
-    links.append((9, 1, routes[0][0], 1.0))
+    links = [(*link, chance.randint(0, 9) / 2) for stops in routes for link in pairwise(stops)]
+    links.append((1, routes[0][0], 1.0))
     origins = [routes[0][0], routes[0][0], 2]
     found = shortest_distances(
-        spark.createDataFrame(links, "route int, source bigint, target bigint, cost double"),
+        spark.createDataFrame(links, "source bigint, target bigint, cost double"),
         spark.createDataFrame([(origin,) for origin in origins], "node bigint"),
+        spark.createDataFrame(list(zip(routes[0], range(25), strict=True)), "node bigint, place int"),
         block_links,
     )
     assert sorted(map(tuple, found.collect())) == sorted(bellman_ford(links, origins).items())
