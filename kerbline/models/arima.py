@@ -1,7 +1,7 @@
 """ARIMA of any order for every line. Each pair of a line and an order is one row.
 
-Spark differences and standardises the series, pairs them with the orders, restores the forecasts to seconds of delay,
-and scores them. Only the estimation runs in Python, on Arrow batches. The input is daily delay series.
+Spark differences and standardises the series, pairs them with the orders, and scores and ranks the forecasts. Only
+estimating and forecasting run in Python, on Arrow batches. The input is daily delay series.
 """
 
 from collections.abc import Sequence
@@ -58,53 +58,43 @@ def _training_sets(series: DataFrame, orders: Sequence[Order], train_points: int
             _in_date_order(F.when(~is_training, F.col("avg_delay"))).alias("actual"),
         )
     )
-    standardised = F.transform("values", lambda value: (value - F.col("centre")) / F.col("scale"))
-    return sets.withColumn("values", F.when(finite(F.col("scale")) > 0, standardised))
+    scale = F.col("scale")
+    standardised = F.transform("values", lambda value: F.try_divide(value - F.col("centre"), scale))
+    return sets.withColumn("scale", finite(scale)).withColumn("values", standardised)
 
 
 def _estimate(method: str) -> Column:
-    """The fit of each row's ``values`` at its order, forecast for its ``steps``; all null where there is none."""
+    """The fit of each training set at its order, with delays forecast for its ``steps``; null where there is none."""
     if method not in arma.ESTIMATORS:
         raise ValueError(f"method must be one of {sorted(arma.ESTIMATORS)}")
-    estimator, fields = arma.ESTIMATORS[method], arma.Fit._fields
+    estimator = arma.ESTIMATORS[method]
+
+    def fit_alike(sets: pd.DataFrame, p: int, d: int, q: int) -> list[pd.DataFrame]:
+        """Fit series of one length together, as far ahead as the furthest of them needs."""
+        values, steps = np.nan_to_num(np.stack(sets["values"])), sets["steps"].max()
+        try:
+            fit = (estimator if p + q else arma.fit_by_regression)(values, p, q, steps)
+        except np.linalg.LinAlgError:
+            # Narrow the failure down to its series, which stays without a fit.
+            return fit_alike(sets[::2], p, d, q) + fit_alike(sets[1::2], p, d, q) if len(sets) > 1 else []
+        forecast = sets[["centre"]].to_numpy() + sets[["scale"]].fillna(0).to_numpy() * fit.forecast
+        for last in np.stack(sets["last_differences"]).T[:d][::-1]:
+            forecast = last[:, None] + forecast.cumsum(axis=1)
+        results = fit._replace(forecast=forecast)._asdict()
+        return [pd.DataFrame({name: list(result) for name, result in results.items()}, sets.index)]
 
     @F.pandas_udf(_FIT)
-    def estimate(values: pd.Series, p: pd.Series, q: pd.Series, steps: pd.Series) -> pd.DataFrame:
-        columns = {name: np.full(len(values), None) for name in fields}
+    def estimate(sets: pd.DataFrame) -> pd.DataFrame:
+        points, terms = sets["values"].map(len), sets["p"] + sets["q"]
+        # Without AR and MA terms the model is the mean of the differences, which even a constant series has.
+        can_fit = (points > 0) & (terms == 0) | (points > terms + 1) & (sets["scale"] > 0)
+        alike = sets[can_fit].groupby(["p", "d", "q", points, sets["steps"] // 31])
+        with np.errstate(all="ignore"):
+            fits = [fit for shape, group in alike for fit in fit_alike(group, *shape[:3])]
+        results = (pd.concat(fits) if fits else pd.DataFrame(columns=arma.Fit._fields)).reindex(sets.index)
+        return results.astype(object).where(results.notna(), None)
 
-        def fill(rows: np.ndarray, ar_terms: int, ma_terms: int) -> None:
-            try:
-                with np.errstate(all="ignore"):
-                    fit = estimator(np.stack(values.iloc[rows]), ar_terms, ma_terms, steps.iloc[rows].max())
-            except np.linalg.LinAlgError:
-                # Narrow the failure down to its series, which stays without a fit.
-                for half in np.array_split(rows, 2) if len(rows) > 1 else ():
-                    fill(half, ar_terms, ma_terms)
-                return
-            for name, result in zip(fields, fit, strict=True):
-                columns[name][rows] = np.fromiter(result, object, len(rows))
-
-        # Series of one length and order are fitted together, as far ahead as the furthest of them needs.
-        points = [0 if row is None else len(row) for row in values]
-        shapes = pd.DataFrame({"p": p, "q": q, "points": points, "months_ahead": steps // 31})
-        for (ar_terms, ma_terms, length, _), rows in shapes.groupby(list(shapes)).indices.items():
-            if length > ar_terms + ma_terms + 1:
-                fill(rows, ar_terms, ma_terms)
-        return pd.DataFrame(columns)
-
-    return estimate("values", "p", "q", "steps")
-
-
-def _integrate(differences: Column) -> Column:
-    """Turn future d-th differences into future delays, by one running sum for each degree of differencing."""
-
-    def add(sums: Column, change: Column) -> Column:
-        return F.array_append(sums, F.element_at(sums, -1) + change)
-
-    def running_sum(changes: Column, start: Column) -> Column:
-        return F.slice(F.aggregate(changes, F.array(start), add), 2, F.col("steps"))
-
-    return F.aggregate(F.reverse(F.slice("last_differences", 1, F.col("d"))), differences, running_sum)
+    return estimate(F.struct("values", "centre", "scale", "last_differences", "p", "d", "q", "steps"))
 
 
 def _spread(sets: DataFrame) -> DataFrame:
@@ -121,25 +111,20 @@ def _with_orders(sets: DataFrame, orders: Sequence[Order]) -> DataFrame:
 def _fit(sets: DataFrame, method: str) -> DataFrame:
     """Fit each training set at its ``p`` and ``q``, and state the results in seconds of delay."""
     fits = sets.sortWithinPartitions("p", "q", "d").withColumn("fit", _estimate(method))
-    fit, centre, scale = F.col("fit"), F.col("centre"), F.col("scale")
-    # Without AR and MA terms the model is the mean of the differences, which even a constant series has.
-    is_mean = (F.col("p") == 0) & (F.col("q") == 0)
-    constant = (centre + scale * fit["mean"]) * (1 - array_sum(fit["ar"]))
-    coefficients = F.when(is_mean, F.array(centre)).otherwise(F.concat(F.array(constant), fit["ar"], fit["ma"]))
-    ahead = F.transform(F.slice(fit["forecast"], 1, F.col("steps")), lambda value: centre + scale * value)
-    forecast = _integrate(F.when(is_mean, F.array_repeat(centre, "steps")).otherwise(ahead))
-    is_sound = F.forall(F.concat("coefficients", "forecast"), lambda value: finite(value).isNotNull())
+    fit, scale = F.col("fit"), F.col("scale")
+    constant = (F.col("centre") + F.coalesce(scale * fit["mean"], F.lit(0.0))) * (1 - array_sum(fit["ar"]))
     results = {
-        "coefficients": F.col("coefficients"),
-        "forecast": F.col("forecast"),
-        "variance": F.when(scale == 0, 0.0).otherwise(fit["variance"] * scale * scale),
+        "coefficients": F.concat(F.array(constant), fit["ar"], fit["ma"]),
+        "forecast": F.slice(fit["forecast"], 1, F.col("steps")),
+        "variance": fit["variance"] * scale * scale,
         "log_likelihood": fit["log_likelihood"] - F.size("values") * F.log(scale),
-        "converged": is_mean | fit["converged"],
+        "converged": fit["converged"],
     }
+    is_sound = F.forall(F.concat("coefficients", "forecast"), lambda value: finite(value).isNotNull())
     return (
-        fits.withColumns({"coefficients": coefficients, "forecast": forecast})
+        fits.withColumns(results)
         .withColumn("fitted", F.coalesce(is_sound, F.lit(False)))
-        .withColumns({name: F.when(F.col("fitted"), result) for name, result in results.items()})
+        .withColumns({name: F.when(F.col("fitted"), F.col(name)) for name in results})
     )
 
 

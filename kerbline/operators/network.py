@@ -54,7 +54,7 @@ def meeting_lines(line_stops: DataFrame, tile_lines: int = TILE_LINES) -> DataFr
     tasks = line_stops.sparkSession.sparkContext.defaultParallelism
     return (
         left.repartition(tasks, *tile)
-        .join(right, tile)
+        .join(right.repartition(tasks, *tile), tile)
         .where(F.col("line_a") < F.col("line_b"))
         .groupBy("line_a", "line_b")
         .agg(F.count("*").alias("shared_stops"))
