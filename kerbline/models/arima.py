@@ -23,6 +23,7 @@ from kerbline.session import checkpoint
 cloudpickle.register_pickle_by_value(arma)
 
 Order = tuple[int, int, int]
+# The 75 orders (p, d, q) with p and q up to 4 and d up to 2.
 SEARCH_GRID: tuple[Order, ...] = tuple(product(range(5), range(3), range(5)))
 
 _MODEL_KEY = ("line_id", "p", "d", "q")

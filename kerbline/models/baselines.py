@@ -9,6 +9,7 @@ from kerbline.functions.stats import rmse, squared_error, varies
 from kerbline.operators.series import TRAIN_POINTS, in_date_order, lagged, numbered, with_differences
 from kerbline.schema import LINE_DAY
 
+# Forecasts reach as far as the hold-out of a full month.
 FORECAST_DAYS = 9
 
 

@@ -20,6 +20,7 @@ from kerbline.operators.features import FEATURES, LABEL
 # The tree code travels with the tasks, so executors need NumPy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The fewest drawn examples in a leaf; trees have no limit on their depth.
 MIN_LEAF = 3
 _PREDICTIONS = "line_id bigint, service_date date, avg_delay double, is_test boolean, prediction double"
 

@@ -7,6 +7,7 @@ from kerbline.operators.features import FEATURES, LABEL
 from kerbline.schema import LINE_DAY
 from kerbline.session import checkpoint
 
+# The share of examples that is held out, and the seed of every shuffle and bootstrap.
 TEST_PERCENT = 30
 SEED = 42
 # The leading bits of the hash cut all examples into 4,096 even slices.

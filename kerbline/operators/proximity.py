@@ -17,6 +17,7 @@ from kerbline.operators.graphs import connected_components
 from kerbline.operators.grouping import attach, least_per_group, with_group_totals
 from kerbline.session import checkpoint
 
+# A cell with more sites than this is divided; none of them is left out.
 CELL_CAPACITY = 64
 _AXES = ("x", "y", "z")
 # A power of two, so that the smaller cells nest exactly in floating point.

@@ -11,7 +11,9 @@ from kerbline.functions.stats import pearson
 from kerbline.operators.features import type_archive
 from kerbline.schema import LINE_DAY
 
+# A rolling window spans a week.
 ROLLING_POINTS = 7
+# The days of a month that models are trained on, which leaves nine to test them.
 TRAIN_POINTS = 22
 # The 5% critical value of the Dickey-Fuller test with a constant, as weights of 1, 1/n, 1/n^2, 1/n^3 (MacKinnon, 2010).
 _DICKEY_FULLER_5_PERCENT = (-2.86154, -2.8903, -4.234, -40.04)

@@ -7,6 +7,7 @@ from kerbline.operators import deliveries, profiling
 from kerbline.operators.records import complete_pings, split_records
 from kerbline.sources.feed import list_daily_files, read_csv_records, read_records
 
+# The operator code that is looked for unless another is given.
 DEFAULT_OPERATOR = "RD"
 
 

@@ -46,15 +46,23 @@ def list_daily_files(spark: SparkSession, paths: str | Sequence[str]) -> list[Da
 
 
 def _unescape(text: Column) -> Column:
-    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def daily_file_name() -> Column:
-    """The daily file that a row was read from. Spark reports paths with URL escapes, on top of those in a name."""
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    in_parts = _unescape(_unescape(F.substr(folder, F.lit(len(_PARTS_PREFIX) + 1))))
-    plain = _unescape(F.col("_metadata.file_name"))
-    return F.when(folder.startswith(_PARTS_PREFIX), in_parts).otherwise(plain).alias("file_name")
+    """The daily file that a row was read from. Spark reports paths with URL escapes, on top of those in a name.
+
+    This runs for every row, so cheap tests pick the one form that a path needs.
+    """
+    path, plain = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    folder = F.regexp_extract(path, f"/{_PARTS_PREFIX}([^/]*+)/", 1)
+    in_parts = F.when(path.contains("%"), _unescape(_unescape(folder))).otherwise(folder)
+    return (
+        F.when(path.contains(f"/{_PARTS_PREFIX}"), in_parts)
+        .when(plain.contains("%"), _unescape(plain))
+        .otherwise(plain)
+        .alias("file_name")
+    )
 
 
 def _scan(reader: DataFrameReader, files: Sequence[DailyFile]) -> DataFrame:
