@@ -64,6 +64,7 @@ JOBS = {
         Job(feed.operator_match_counts, ("file_name",)),
         Job(feed.file_record_counts, ("file_name",)),
         Job(feed.scan_first_days, ("position",)),
+        Job(feed.restore_daily_files),
         Job(feed.union_days, ("service_date",)),
         Job(pings.clean_pings),
         Job(pings.typed_pings),

@@ -32,6 +32,10 @@ def _holds(spark: SparkSession, source: Source, name: str) -> bool:
     return isinstance(source, str) and files.is_folder(source) and files.exists(f"{source}/{name}")
 
 
+def _is_store(spark: SparkSession, source: Source) -> bool:
+    return _holds(spark, source, COMMITS) and _holds(spark, source, PINGS.name)
+
+
 def _table(spark: SparkSession, source: Paths, name: str, schema: str) -> DataFrame | None:
     """The named table, if the source is a folder that has it."""
     if not _holds(spark, source, f"{name}.parquet"):
@@ -41,6 +45,8 @@ def _table(spark: SparkSession, source: Paths, name: str, schema: str) -> DataFr
 
 def load_records(spark: SparkSession, source: Paths) -> DataFrame:
     """Unparsed records ``(file_name, row_no, raw_text)``: the ``ping_files`` table, or the lines of daily files."""
+    if _is_store(spark, source):
+        raise ValueError(f"{source} is a store of clean pings, but this job needs the feed as it was delivered")
     table = _table(spark, source, "ping_files", "file_name string, row_no bigint, raw_text string")
     return read_records(spark, list_daily_files(spark, source)) if table is None else table
 
@@ -70,7 +76,7 @@ def load_typed(
     """Typed pings of the chosen ``lines``, or of all. Raw pings go through ``prepare``, by default just typing."""
     if isinstance(source, DataFrame):
         pings = source
-    elif _holds(spark, source, PINGS.name) and _holds(spark, source, COMMITS):
+    elif _is_store(spark, source):
         pings = stored_pings(Store(spark, source))
     else:
         pings = prepare(load_pings(spark, source))

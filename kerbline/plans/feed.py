@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.inputs import Paths, load_pings, load_records
 from kerbline.operators import deliveries, profiling
 from kerbline.operators.records import complete_pings, split_records
-from kerbline.sources.feed import list_daily_files, read_csv_records, read_records
+from kerbline.session import output_path
+from kerbline.sources.feed import list_daily_files, read_csv_records, read_records, write_daily_files
+from kerbline.sources.filesystem import FileSystem
 
 # The operator code that is looked for unless another is given.
 DEFAULT_OPERATOR = "RD"
@@ -38,6 +40,14 @@ def scan_first_days(spark: SparkSession, source: Paths, days: int = 8) -> DataFr
     return deliveries.file_coverage(read_records(spark, chosen), [file.name for file in chosen])
 
 
+def restore_daily_files(spark: SparkSession, source: Paths, output: str | None = None) -> DataFrame:
+    """Write archived records to a new folder as daily files, to load them again, and return the lines as read back."""
+    folder = output_path(spark, output, "feed")
+    FileSystem(spark).require_absent(folder)
+    write_daily_files(load_records(spark, source), folder)
+    return load_records(spark, folder).drop("row_no")
+
+
 def union_days(spark: SparkSession, source: Paths, delivered: str | None = None) -> DataFrame:
     """Put stored pings and newly ``delivered`` records together, and count rows and repeats per day.
 
