@@ -46,6 +46,11 @@ class FileSystem:
         located = self._path_class(path)
         return located.getFileSystem(self._conf), located
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and root, so that it means the same on every executor."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
     def exists(self, path: str) -> bool:
         system, located = self._locate(path)
         return system.exists(located)
