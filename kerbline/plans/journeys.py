@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.inputs import Lines, Source, load_clean, load_valid
-from kerbline.operators import journeys, network
+from kerbline.operators import journeys, network, routes
 
 
 def stop_visits(spark: SparkSession, source: Source) -> DataFrame:
@@ -23,7 +23,7 @@ def segment_travel_times(spark: SparkSession, source: Source) -> DataFrame:
 
 def route_delay_profile(spark: SparkSession, source: Source, lines: Lines = None) -> DataFrame:
     """Put each line's stops in running order, and show how delay builds up along the route."""
-    return journeys.route_profiles(load_valid(spark, source, lines))
+    return routes.route_profiles(load_valid(spark, source, lines))
 
 
 def vehicle_daily_distance(spark: SparkSession, source: Source) -> DataFrame:
