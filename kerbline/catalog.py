@@ -73,7 +73,7 @@ JOBS = {
         Job(pings.sort_by_time),
         Job(pings.collect_by_line, LINE_DAY),
         Job(pings.collect_by_line_stop, LINE_STOP_DAY),
-        Job(pings.collect_line_pages, ("line_id", "page_start")),
+        Job(pings.collect_line_pages, ("line_id", "page")),
         Job(profiles.active_lines, _LINE),
         Job(profiles.records_per_line, ("file_name", "line_id")),
         Job(profiles.category_levels, ("field", "level")),

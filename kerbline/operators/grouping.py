@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.operators.sequences import with_running_sum
+
 
 def least_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The keys and ``order`` columns of each group's first row in that order, nulls first."""
@@ -40,16 +42,10 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
 def summarise_histogram(histogram: DataFrame, keys: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
     """Each group's ``count``, exact ``median`` and further aggregates, from one ``count`` per distinct ``value``.
 
-    The median of an even number of values is the mean of the middle two. A task sorts only a group's distinct values,
-    such as the seconds that a delay can take, and can spill them; the built-in ``median`` holds them in memory.
+    The median of an even number of values is the mean of the middle two. A group's distinct values are sorted by
+    as many tasks as they need; the built-in ``median`` holds them in the memory of one.
     """
-    group = Window.partitionBy(*keys).orderBy(value)
-    through = F.sum("count").over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("count").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    past_half = F.col("_past_half")
+    counted = with_group_totals(with_running_sum(histogram, keys, [value], "count"), keys, _all=F.sum("count"))
+    past_half = 2 * F.col("running_sum") - F.col("_all")
     lower, upper = (F.min(F.when(side, F.col(value))).cast("double") for side in (past_half >= 0, past_half > 0))
-    return (
-        histogram.withColumn("_past_half", 2 * through - total)
-        .groupBy(*keys)
-        .agg(F.sum("count").alias("count"), ((lower + upper) / 2).alias("median"), *aggregates)
-    )
+    return counted.groupBy(*keys).agg(F.sum("count").alias("count"), ((lower + upper) / 2).alias("median"), *aggregates)

@@ -1,12 +1,13 @@
-"""The clean pings of each line in time order, as numbered rows or as daily lists."""
+"""The clean pings of each line in time order, as numbered rows or as lists."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.times import period_number
-from kerbline.operators.sequences import SLICE_SECONDS, with_position
+from kerbline.operators.sequences import with_position
+
+PAGE_READINGS = 1_000
 
 
 def line_histories(pings: DataFrame) -> DataFrame:
@@ -16,27 +17,23 @@ def line_histories(pings: DataFrame) -> DataFrame:
     return with_position(rows, ["line_id"], order).select("line_id", "position", *order)
 
 
-def reading_pages(
-    pings: DataFrame, keys: Sequence[str], values: Sequence[str], seconds: int = SLICE_SECONDS
-) -> DataFrame:
-    """A sorted list of ``(ts, *values)`` per group and period of ``seconds``, which starts at ``page_start``."""
-    page_start = F.timestamp_seconds(period_number("ts", seconds) * seconds).alias("page_start")
+def _readings(values: Sequence[str]) -> list[Column]:
+    return [F.count("*").alias("pings"), F.sort_array(F.collect_list(F.struct("ts", *values))).alias("readings")]
+
+
+def reading_pages(pings: DataFrame, keys: Sequence[str], values: Sequence[str], size: int = PAGE_READINGS) -> DataFrame:
+    """Each group's sorted ``(ts, *values)`` in lists of ``size``, numbered by ``page``. The last holds the rest."""
+    order = ("ts", *values)
     return (
-        pings.dropna(subset=["ts", *keys])
-        .groupBy(*keys, page_start)
-        .agg(F.count("*").alias("pings"), F.sort_array(F.collect_list(F.struct("ts", *values))).alias("readings"))
+        with_position(pings.select(*keys, *order).dropna(subset=["ts", *keys]), keys, order)
+        .groupBy(*keys, F.expr(f"(position - 1) DIV {size} + 1").alias("page"))
+        .agg(F.min("ts").alias("page_start"), *_readings(values))
     )
 
 
 def reading_lists(pings: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One sorted list of ``(ts, *values)`` per group. The keys should include the day.
 
-    The pages of a list are gathered and sorted in parallel and then only put end to end. The finished list still has
-    to fit in one row; where a group is too large for that, use :func:`reading_pages`.
+    The list has to fit in one row; where a group is too large for that, use :func:`reading_pages`.
     """
-    pages = F.collect_list(F.struct("page_start", "readings"))
-    return (
-        reading_pages(pings, keys, values)
-        .groupBy(*keys)
-        .agg(F.sum("pings").alias("pings"), F.flatten(F.sort_array(pages)["readings"]).alias("readings"))
-    )
+    return pings.dropna(subset=["ts", *keys]).groupBy(*keys).agg(*_readings(values))

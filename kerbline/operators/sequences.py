@@ -1,102 +1,103 @@
 """Ordered work within groups that may be too large for one task.
 
 A window over a line, stop or vehicle puts that whole group in one task, and one such key can hold a large share of
-all pings. These operators cut each group into *slices* of ten minutes, and run the window within each slice. A second
-window, over one row per slice, carries the result across the cuts. The outcome is that of one window over the whole
-group. The ``order`` must begin with ``ts``, and neither ``ts`` nor the keys may be null.
+all pings, even at a single instant. These operators draw a few rows per task at random as *cuts*. In the order of the
+keys and ``order`` columns the cuts divide all rows into *slices* of similar size, and the window runs within each
+slice. A slice begins with its cut, so the row after a slice is known without looking at the next one, and sums are
+carried over in one row per cut. The outcome is that of one window over the whole group, and the rows are shuffled
+once. Nulls come first, and null keys make a group like any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbline.functions.times import period_number
+from kerbline.session import checkpoint, task_count
 
-SLICE_SECONDS = 600
+_CUTS_PER_TASK = 8
 
 
-def _sliced(rows: DataFrame) -> DataFrame:
-    """Add ``_slice``. It is declared not null, or a join would add a filter to one side and so shuffle it again."""
-    return rows.withColumn("_slice", F.coalesce(period_number("ts", SLICE_SECONDS), F.lit(0)))
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, WindowSpec]:
+    """Add ``_slice``, and as ``_beyond`` the next cut if it is of the same group. Also gives the window of a slice."""
+    # The numbers let a flood of equal rows be cut too. The checkpoint keeps them, and so the cuts, from changing.
+    rows = checkpoint(rows.withColumn("_number", F.monotonically_increasing_id()))
+    place = F.struct(*keys, *(name for name in order if name not in keys), "_number")
+    wanted = _CUTS_PER_TASK * task_count(rows.sparkSession)
+    halvings = wanted.bit_length()
+    drawn = rows.where(F.pmod(F.xxhash64("_number"), F.lit(rows.count() // wanted + 1)) == 0)
+    cuts = drawn.orderBy(F.xxhash64("_number")).limit(2**halvings - 1).agg(F.sort_array(F.collect_list(place))).scalar()
 
+    rows, passed = rows.withColumns({"_place": place, "_slice": F.lit(0)}), F.col("_slice")
+    for step in (2**power for power in reversed(range(halvings))):
+        is_past = F.get(cuts, passed + step - 1) <= F.col("_place")
+        rows = rows.withColumn("_slice", passed + F.when(is_past, step).otherwise(0))
+    in_group = F.struct(*(f"_beyond.{name}" for name in keys)) == F.struct(*keys)
+    rows = rows.withColumn("_beyond", F.get(cuts, passed)).withColumn("_beyond", F.when(in_group, F.col("_beyond")))
+    return rows.drop("_place", "_number"), Window.partitionBy("_slice", *keys).orderBy(*order)
 
-def _total_before(value: Column, keys: Sequence[str]) -> Column:
-    """The sum of a per-slice value over the earlier slices of the group."""
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
+def _with_following(sliced: DataFrame, within: WindowSpec, columns: Sequence[str]) -> DataFrame:
+    beyond = F.when(F.col("_beyond").isNotNull(), F.struct(*(f"_beyond.{name}" for name in columns)))
+    following = F.coalesce(F.lead(F.struct(*columns)).over(within), "_following")
+    return sliced.withColumn("_following", beyond).withColumn("next", following)
 
-def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], keep: Column | None = None
-) -> DataFrame:
-    """Add ``next``, a struct of the ``columns`` of the following row in the group, or null for its last row.
 
-    ``keep`` filters the result; giving it here drops most rows a shuffle earlier.
-    """
-    keep = F.lit(True) if keep is None else keep
-    values = F.struct(*columns)
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    head = F.first(values).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ends_slice = F.col("next").isNull()
-    # The last rows of a group's slices meet in one lane, each with its slice's first values. All other rows are
-    # finished, and pass through in the lane of their own slice.
-    across = Window.partitionBy(*keys, "_lane").orderBy("_slice")
-    return (
-        _sliced(rows)
-        .withColumns({"next": F.lead(values).over(within), "_head": head})
-        .where(ends_slice | keep)
-        .withColumns({"_lane": F.when(~ends_slice, F.col("_slice")), "_head": F.when(ends_slice, F.col("_head"))})
-        .select(*rows.columns, F.coalesce("next", F.lead("_head").over(across)).alias("next"))
-        .where(keep)
+def _with_total(
+    sliced: DataFrame, within: WindowSpec, keys: Sequence[str], add_value: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add ``_total``, the sum up to each row of the ``_value`` that ``add_value`` gives the rows of a slice."""
+    group = F.struct(*keys).alias("_group")
+    carried = (
+        add_value(sliced.where("_beyond IS NOT NULL"))
+        .groupBy(group, (F.col("_slice") + 1).alias("_slice"))
+        .agg(F.sum("_value").alias("_carried"))
+        .withColumn("_carried", F.sum("_carried").over(Window.partitionBy("_group").orderBy("_slice")))
     )
+    so_far = F.sum("_value").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # There is at most one carried sum for each cut.
+    started = sliced.select("*", group).join(F.broadcast(carried), ["_group", "_slice"], "left")
+    return add_value(started).withColumn("_total", so_far + F.zeroifnull("_carried"))
+
+
+def _extended(order: Sequence[str], columns: Sequence[str]) -> list[str]:
+    """Columns that are looked ahead at settle any remaining ties, so that a cut holds their values."""
+    return list(dict.fromkeys([*order, *columns]))
+
+
+def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``next``, a struct of the ``columns`` of the following row in the group, or null for its last row."""
+    return _with_following(*_sliced(rows, keys, _extended(order, columns)), columns).select(*rows.columns, "next")
 
 
 def with_position(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], look_ahead: Sequence[str] = ()
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the next row's ``look_ahead`` columns as ``next_*``."""
-    slice_keys = [*keys, "_slice"]
-    within = Window.partitionBy(*slice_keys).orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    inside = (F.lead(name).over(within).alias(f"_inside_{name}") for name in look_ahead)
-    ranked = _sliced(rows).select("*", F.row_number().over(within).alias("_rank"), *inside)
-    # Sizes are taken from the ranks, so that both sides of the join read the same shuffle.
-    heads = (F.min(F.when(F.col("_rank") == 1, F.col(name))).alias(name) for name in look_ahead)
-    slices = ranked.groupBy(*slice_keys).agg(F.max("_rank").alias("_size"), *heads)
-    beyond = (F.lead(name).over(across).alias(f"_beyond_{name}") for name in look_ahead)
-    carried = slices.select(*slice_keys, "_size", _total_before(F.col("_size"), keys).alias("_offset"), *beyond)
-    following = (f"if(_rank < _size, _inside_{name}, _beyond_{name}) AS next_{name}" for name in look_ahead)
-    return ranked.join(carried, slice_keys).selectExpr(*rows.columns, "_offset + _rank AS position", *following)
+    sliced, within = _sliced(rows, keys, _extended(order, look_ahead))
+    counted = _with_total(sliced, within, keys, lambda part: part.withColumn("_value", F.lit(1)))
+    counted = _with_following(counted, within, look_ahead) if look_ahead else counted
+    following = (f"next.{name} AS next_{name}" for name in look_ahead)
+    return counted.selectExpr(*rows.columns, "_total AS position", *following)
+
+
+def with_running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Add ``running_sum``, the sum of a column without nulls over the group's rows up to and including each."""
+    sliced, within = _sliced(rows, keys, _extended(order, [value]))
+    summed = _with_total(sliced, within, keys, lambda part: part.withColumn("_value", F.col(value)))
+    return summed.selectExpr(*rows.columns, "_total AS running_sum")
 
 
 def with_run_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Column) -> DataFrame:
     """Keep the rows that have a ``state``, and add ``run``, which numbers the runs of each group from 1.
 
-    A run is a longest stretch of consecutive rows with the same state; a null state ends it. Rows that tie in
-    ``order`` must have the same state.
+    A run is a longest stretch of consecutive rows with the same state; a null state ends it.
     """
-    slice_keys = [*keys, "_slice"]
-    within = Window.partitionBy(*slice_keys).orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    in_run = F.col("_state").isNotNull()
-    starts_run = in_run & ~F.col("_state").eqNullSafe(F.lag("_state").over(within))
-    marked = (
-        _sliced(rows)
-        .withColumn("_state", state)
-        .withColumns({"_starts": starts_run.cast("int"), "_rank": F.row_number().over(within)})
-    )
-    slices = marked.groupBy(*slice_keys).agg(
-        F.sum("_starts").alias("_runs"),
-        F.min_by("_state", "_rank").alias("_first"),
-        F.max_by("_state", "_rank").alias("_last"),
-    )
-    continues_run = F.coalesce(F.col("_first") == F.lag("_last").over(across), F.lit(False))
-    offset = _total_before(F.col("_runs") - F.col("_continues"), keys) - F.col("_continues")
-    offsets = slices.withColumn("_continues", continues_run.cast("int")).select(*slice_keys, offset.alias("_offset"))
-    return (
-        marked.withColumn("_run", F.sum("_starts").over(within))
-        .where(in_run)
-        .join(offsets, slice_keys)
-        .select(*rows.columns, (F.col("_offset") + F.col("_run")).alias("run"))
-    )
+    sliced, within = _sliced(rows.withColumn("_state", state), keys, [*order, "_state"])
+    ends_run = F.expr("int(_state IS NOT NULL AND NOT _state <=> next._state)")
+
+    def mark_ends(part: DataFrame) -> DataFrame:
+        return _with_following(part, within, ["_state"]).withColumn("_value", ends_run)
+
+    ended = _with_total(sliced, within, keys, mark_ends)
+    return ended.where("_state IS NOT NULL").selectExpr(*rows.columns, "_total - _value + 1 AS run")

@@ -58,6 +58,6 @@ def collect_by_line_stop(spark: SparkSession, source: Source) -> DataFrame:
     return histories.reading_lists(load_clean(spark, source), LINE_STOP_DAY, ["at_stop", "delay"])
 
 
-def collect_line_pages(spark: SparkSession, source: Source, page_seconds: int = 600) -> DataFrame:
-    """Gather each line's delay readings into one list per ten minutes, for lines whose day is too large for a row."""
-    return histories.reading_pages(load_clean(spark, source), ["line_id"], ["delay"], page_seconds)
+def collect_line_pages(spark: SparkSession, source: Source, page_readings: int = histories.PAGE_READINGS) -> DataFrame:
+    """Gather each line's delay readings into lists of a fixed length, for lines whose day is too large for a row."""
+    return histories.reading_pages(load_clean(spark, source), ["line_id"], ["delay"], page_readings)

@@ -44,6 +44,11 @@ def output_path(spark: SparkSession, output: str | None, purpose: str) -> str:
     return output or f"{scratch_folder(spark, purpose)}/{purpose}"
 
 
+def task_count(spark: SparkSession) -> int:
+    """The tasks for work that the size of its input says little about: those of a shuffle, and one per core at least."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from a copy in the shared folder, which outlives any executor."""
     shared_folder(rows.sparkSession)

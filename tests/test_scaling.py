@@ -11,12 +11,30 @@ from kerbline.operators.cleaning import to_typed
 from kerbline.operators.sequences import with_next, with_position, with_run_number
 from kerbline.plans import delays, departures, fleet, forecasts, journeys, loads, pings, regressions, stops
 from kerbline.schema import LINE_STOP_DAY
+from kerbline.session import task_count
 from tests.samples import DAY, NEW_YEAR, ping, raw_frame, record, write_files
 
 
-def plan_as_run(result) -> str:
-    result.toArrow()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def executed_nodes(node) -> list[str]:
+    """The nodes of a plan as it ran, from the top down. Subqueries, which here only fetch a few rows, are left out."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return executed_nodes(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return executed_nodes(node.plan())
+    children = (node.children().apply(index) for index in range(node.children().size()))
+    return [f"- {node.simpleString(100)}", *(line for child in children for line in executed_nodes(child))]
+
+
+def plan_as_run(job, spark, *arguments) -> str:
+    """The plan of a job's result, followed by those of the checkpoints that it made on the way."""
+    frames, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "checkpoint", lambda rows: frames.append(rows) or checkpoint(rows))
+        frames.append(job(spark, *arguments))
+    frames[-1].toArrow()
+    plans = (frame._jdf.queryExecution().executedPlan() for frame in reversed(frames))
+    return "\n".join(line for plan in plans for line in executed_nodes(plan))
 
 
 def columns_read(plan: str) -> set[str]:
@@ -30,37 +48,39 @@ def columns_read(plan: str) -> set[str]:
         (stops.stop_locations, 1),
         (delays.daily_line_avg_delay, 2),
         (fleet.operator_influence, 2),
-        (departures.busy_lines, 4),
+        (departures.busy_lines, 2),
         (departures.adjacent_pairs, 4),
         (journeys.stop_visits, 5),
-        (regressions.daily_line_features, 5),
+        (regressions.daily_line_features, 4),
+        (journeys.vehicle_daily_distance, 3),
+        (departures.stop_headways, 3),
     ],
 )
 def test_pings_are_scanned_once_and_stay_in_the_jvm(spark, spark_settings, awkward_tables, job, shuffles):
     spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = plan_as_run(job(spark, awkward_tables))
+    plan = plan_as_run(job, spark, awkward_tables)
     assert plan.count("FileScan") == 1
     assert plan.count("- Exchange ") == shuffles
     assert not re.search("SinglePartition|Python|Pandas|Cartesian|NestedLoop", plan)
 
 
 def test_a_record_is_split_only_once(spark, tmp_path):
-    assert plan_as_run(departures.busy_lines(spark, write_files(tmp_path, {"1.csv": [record()]}))).count("split(") == 1
+    assert plan_as_run(departures.busy_lines, spark, write_files(tmp_path, {"1.csv": [record()]})).count("split(") == 1
 
 
 def test_a_store_is_read_only_for_the_columns_and_days_in_use(spark, tmp_path):
     store = str(tmp_path / "store")
     loads.ingest_daily_files(spark, write_files(tmp_path / "feed", {"1.csv": [record(), record(DAY)]}), store)
-    plan = plan_as_run(fleet.operator_latency(spark, load_clean(spark, store).where("service_date = '2025-01-02'")))
+    plan = plan_as_run(fleet.operator_latency, spark, load_clean(spark, store).where("service_date = '2025-01-02'"))
     assert columns_read(plan) == {"operator", "delay", "batch", "service_date"}
     assert re.search(r"PartitionFilters: \[[^]]*service_date", plan)
     assert plan.count("- Exchange ") == 1
-    assert plan_as_run(departures.stop_departures(spark, store)).count("- Exchange ") == 2
+    assert plan_as_run(departures.stop_departures, spark, store).count("- Exchange ") == 1
 
 
 @pytest.mark.parametrize("job", [regressions.line_random_forests, forecasts.arima_grid_search])
 def test_model_fits_are_spread_over_all_cores_however_small_their_input(spark, awkward_tables, job):
-    assert f"{spark.sparkContext.defaultParallelism}), REPARTITION_BY_NUM" in plan_as_run(job(spark, awkward_tables))
+    assert f"{task_count(spark)}), REPARTITION_BY_NUM" in plan_as_run(job, spark, awkward_tables)
 
 
 def largest_share(rows) -> float:
@@ -71,22 +91,29 @@ def largest_share(rows) -> float:
 @pytest.mark.parametrize(
     "operator",
     [
-        lambda rows: with_next(rows, LINE_STOP_DAY, ["ts"], ["ts"]),
-        lambda rows: with_position(rows, LINE_STOP_DAY, ["ts"]),
-        lambda rows: with_run_number(rows, LINE_STOP_DAY, ["ts"], F.col("at_stop")),
+        lambda rows: with_next(rows, LINE_STOP_DAY, ["ts", "vehicle_id"], ["ts"]),
+        lambda rows: with_position(rows, LINE_STOP_DAY, ["ts", "vehicle_id"]),
+        lambda rows: with_run_number(rows, LINE_STOP_DAY, ["ts", "vehicle_id"], F.col("at_stop")),
         departure_operators.departures,
     ],
     ids=["next", "position", "runs", "departures"],
 )
-def test_a_single_group_is_shared_between_tasks(spark, spark_settings, operator):
+@pytest.mark.parametrize(
+    ("second", "vehicle"), [("n", "1"), ("0", "n"), ("0", "n DIV 50")], ids=["all day", "one instant", "ties"]
+)
+def test_a_single_group_is_shared_between_tasks(spark, spark_settings, operator, second, vehicle):
     spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    all_day = raw_frame(spark, [ping()]).selectExpr("*", f"explode(sequence(0L, {DAY - 1}, 5)) AS second")
-    raw = all_day.withColumns(
-        {"ts": F.expr(f"string(({NEW_YEAR} + second) * 1000000)"), "at_stop": F.expr("string(second % 2)")}
-    )
+    many = raw_frame(spark, [ping()]).selectExpr("*", f"explode(sequence(0L, {DAY - 1}, 5)) AS n")
+    fields = {"ts": f"({NEW_YEAR} + {second}) * 1000000L", "vehicle_id": vehicle, "at_stop": "n % 2"}
+    raw = many.withColumns({name: F.expr(value).cast("string") for name, value in fields.items()})
     assert largest_share(operator(to_typed(raw))) < 0.25
 
 
-def test_a_flood_of_copies_is_gone_before_any_window(spark):
+def test_even_a_flood_of_one_row_is_shared_between_tasks(spark, spark_settings):
+    spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert largest_share(with_position(to_typed(raw_frame(spark, [ping()] * 10_000)), LINE_STOP_DAY, ["ts"])) < 0.25
+
+
+def test_a_flood_of_copies_is_stored_once(spark):
     flood = raw_frame(spark, [ping(), ping(block_id=2)] * 5_000)
     assert departure_operators.to_distinct_stop_pings(flood).count() == 1

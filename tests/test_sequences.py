@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.grouping import summarise_histogram
-from kerbline.operators.sequences import SLICE_SECONDS, with_next, with_position, with_run_number
+from kerbline.operators.sequences import with_next, with_position, with_run_number, with_running_sum
 from tests.comparison import assert_same_rows
 
 ORDER = ("ts", "flag")
@@ -21,12 +21,12 @@ def whole_group():
 
 @pytest.fixture(scope="module")
 def events() -> list[tuple]:
-    """A dense group with ties, a sparse one with empty slices, a run across many slices, and a single row."""
+    """A dense group with ties, a sparse one, a run across many slices, a single row, and a flood of one row."""
     chance = random.Random(3)
     dense = [(1, 100 * chance.randint(0, 60), chance.choice((None, 0, 1, 1, 1))) for _ in range(200)]
-    sparse = [(2, chance.randint(0, 99 * SLICE_SECONDS), chance.choice((None, 1, 1, 2))) for _ in range(60)]
-    steady = [(3, step * SLICE_SECONDS // 2, 1) for step in range(9)]
-    return [*dense, *sparse, *steady, (4, 0, 1)]
+    sparse = [(2, chance.randint(0, 60_000), chance.choice((None, 1, 1, 2))) for _ in range(60)]
+    steady = [(3, step * 300, 1) for step in range(40)]
+    return [*dense, *sparse, *steady, (4, 0, 1), *[(5, 7, 1)] * 60]
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +39,7 @@ def rows(spark, events):
 def test_next_row(rows, keep):
     expected = rows.withColumn("next", F.lead(F.struct(*ORDER)).over(whole_group())).where(keep)
     flat = ("key", "ts", "flag", "next.ts AS next_ts", "next.flag AS next_flag")
-    assert_same_rows(with_next(rows, ["key"], ORDER, ORDER, F.expr(keep)).selectExpr(*flat), expected.selectExpr(*flat))
+    assert_same_rows(with_next(rows, ["key"], ORDER, ORDER).where(keep).selectExpr(*flat), expected.selectExpr(*flat))
 
 
 def test_positions(rows):
@@ -49,6 +49,12 @@ def test_positions(rows):
     assert_same_rows(with_position(rows, ["key"], ORDER, look_ahead=["flag"]), looking_ahead)
 
 
+def test_running_sums_with_a_null_key(rows):
+    so_far = Window.partitionBy("flag").orderBy("ts", "key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    expected = rows.withColumn("running_sum", F.sum("key").over(so_far))
+    assert_same_rows(with_running_sum(rows, ["flag"], ["ts"], "key"), expected)
+
+
 def test_runs(rows, events):
     in_order = sorted(events, key=lambda event: (*event[:2], -1 if event[2] is None else event[2]))
     expected = []
@@ -64,4 +70,4 @@ def test_medians_from_a_histogram(rows, events):
     for key, count, median in found:
         seconds = [event[1] for event in events if event[0] == key]
         assert (count, median) == (len(seconds), statistics.median(seconds))
-    assert len(found) == 4
+    assert len(found) == 5
