@@ -1,18 +1,16 @@
 """Results as headerless CSV: always with a declared schema, times in UTC, and never on top of an existing path."""
 
-import logging
+import shutil
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from kerbline.sources.filesystem import FileSystem
-
-_LOG = logging.getLogger(__name__)
+from kerbline.sources.task_files import BUFFER_BYTES, create_file, open_file
 
 SINGLE_FILE_NAME = "result.csv"
-MAX_SINGLE_FILE_BYTES = 1 << 30
 
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, **_TIMES}
@@ -38,23 +36,30 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.select(*map(_as_csv_value, rows.schema)).write.mode("errorifexists").options(**_DIALECT).csv(path)
 
 
-def write_single_csv(rows: DataFrame, path: str, max_bytes: int = MAX_SINGLE_FILE_BYTES) -> None:
-    """Write a folder that holds one CSV file. The folder appears only once it is complete.
+def _concatenate(spark: SparkSession, parts: list[str], path: str) -> None:
+    """Have an executor stream the bytes of ``parts`` into one file, through a small buffer."""
+
+    def copy(_row: Row) -> None:
+        with create_file(path) as target:
+            for part in parts:
+                with open_file(part) as source:
+                    shutil.copyfileobj(source, target, BUFFER_BYTES)
+
+    spark.range(1, numPartitions=1).foreach(copy)
+
+
+def write_single_csv(rows: DataFrame, path: str) -> None:
+    """Write a folder that holds one CSV file, whatever its size. The folder appears only once it is complete.
 
-    The rows are computed, sorted and formatted in parallel, and only the finished bytes are joined. That last step
-    is serial, so a result above ``max_bytes`` is left as its ordered parts.
+    The rows are computed, sorted and formatted in parallel, and only the finished bytes are joined.
     """
     files = FileSystem(rows.sparkSession)
     files.require_absent(path)
     with files.draft_folder(beside=path) as draft:
-        parts, joined = f"{draft}/parts", f"{draft}/joined"
+        parts, joined = f"{draft}/parts", files.qualified(f"{draft}/joined")
         write_csv(rows, parts)
-        if files.size(parts) <= max_bytes:
-            files.concatenate([part.path for part in files.entries(parts)], f"{joined}/{SINGLE_FILE_NAME}")
-            files.publish(joined, path)
-        else:
-            _LOG.warning("%s is larger than %d bytes and is written in parts", path, max_bytes)
-            files.publish(parts, path)
+        _concatenate(rows.sparkSession, [part.path for part in files.entries(parts)], f"{joined}/{SINGLE_FILE_NAME}")
+        files.publish(joined, path)
 
 
 def save_and_reload(rows: DataFrame, path: str, schema: str | None = None) -> DataFrame:

@@ -9,8 +9,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 @dataclass(frozen=True)
 class Entry:
@@ -64,11 +62,6 @@ class FileSystem:
         if self.exists(path):
             raise FileExistsError(f"{path} already exists")
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        system, located = self._locate(path)
-        return system.getContentSummary(located).getLength()
-
     def entries(self, path: str) -> list[Entry]:
         """What a folder holds, in name order and without hidden entries. A file lists itself."""
         system, located = self._locate(path)
@@ -116,12 +109,3 @@ class FileSystem:
         system, located = self._locate(path)
         with closing(system.open(located)) as stream:
             return bytes(stream.readAllBytes()).decode()
-
-    def concatenate(self, parts: list[str], path: str) -> None:
-        """Create the file ``path`` from the bytes of ``parts``, streamed through a small buffer."""
-        system, located = self._locate(path)
-        with closing(system.create(located, False)) as target:
-            for part in parts:
-                part_system, part_located = self._locate(part)
-                with closing(part_system.open(part_located)) as source:
-                    self._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, target, _COPY_BUFFER_BYTES)

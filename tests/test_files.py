@@ -81,13 +81,14 @@ def test_csv_keeps_every_value(spark, awkward_tables, tmp_path):
     assert_same_rows(save_and_reload(typed, str(tmp_path / "pings")), typed)
 
 
-@pytest.mark.parametrize(("max_bytes", "is_joined"), [(10**6, True), (100, False)])
-def test_sorted_parts_are_joined_unless_too_large(spark, spark_settings, tmp_path, max_bytes, is_joined):
+@pytest.mark.parametrize(("write", "is_joined"), [(write_single_csv, True), (write_csv, False)])
+def test_sorted_parts_are_joined_unless_parts_are_asked_for(spark, spark_settings, tmp_path, write, is_joined):
     spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    write_single_csv(spark.range(500).orderBy(F.desc("id")), str(tmp_path / "out"), max_bytes)
-    assert ([part.name for part in (tmp_path / "out").glob("*.csv")] == [SINGLE_FILE_NAME]) == is_joined
-    assert csv_lines(tmp_path / "out") == [str(number) for number in reversed(range(500))]
-    assert [entry.name for entry in tmp_path.iterdir()] == ["out"]
+    folder = tmp_path / "out 100%"
+    write(spark.range(400_000).orderBy(F.desc("id")), str(folder))
+    assert ([part.name for part in folder.glob("*.csv")] == [SINGLE_FILE_NAME]) == is_joined
+    assert csv_lines(folder) == [str(number) for number in reversed(range(400_000))]
+    assert list(tmp_path.iterdir()) == [folder]
 
 
 def test_nothing_is_written_over_and_a_failed_write_leaves_nothing(spark, tmp_path):
