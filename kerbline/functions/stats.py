@@ -30,10 +30,26 @@ def varies(values: Column | str) -> Column:
     return F.min(values) < F.max(values)
 
 
+def _within_one(r: Column) -> Column:
+    return F.when(F.abs(r) <= 1, r).otherwise(F.signum(r))
+
+
 def pearson(x: str, y: str) -> Column:
     """Pearson's r of two columns that are null in the same rows; null if either is constant.
 
     The built-in ``corr`` raises on a constant column in ANSI mode.
     """
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(varies(x) & varies(y), F.when(F.abs(r) <= 1, r).otherwise(F.signum(r)))
+    return F.when(varies(x) & varies(y), _within_one(r))
+
+
+def array_pearson(x: Column, y: Column) -> Column:
+    """Pearson's r of two arrays of the same length, without nulls; null if either is constant."""
+
+    def co_moment(a: Column, b: Column) -> Column:
+        # Measuring from the first value keeps large sums from cancelling each other.
+        a, b = (F.transform(values, lambda value: value - values[0]) for values in (a, b))
+        return array_sum(F.zip_with(a, b, lambda p, q: p * q)) - array_sum(a) * array_sum(b) / F.size(x)
+
+    r = F.try_divide(co_moment(x, y), F.sqrt(co_moment(x, x) * co_moment(y, y)))
+    return F.when((F.array_min(x) < F.array_max(x)) & (F.array_min(y) < F.array_max(y)), _within_one(r))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from kerbline.operators.grouping import attach, with_group_totals
 from kerbline.session import checkpoint
 
+_LEAST_BLOCKS = 4
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the greater neighbours of every node to the least of the node and its neighbours."""
@@ -44,11 +46,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
 
 def _in_blocks(links: DataFrame, places: DataFrame, block_links: int) -> DataFrame:
-    """Add ``block``, which gathers about ``block_links`` links whose sources are close in the order of ``place``."""
+    """Add ``block``, which gathers up to about ``block_links`` links whose sources are close by ``place``."""
     links = checkpoint(links)
-    blocks = links.count() // block_links + 1
-    if blocks == 1:
-        return links.withColumn("block", F.lit(0))
+    blocks = links.count() // block_links + _LEAST_BLOCKS
     placed = attach(links, places.withColumnRenamed("node", "source"), ["source"], "left")
     ranges = placed.repartitionByRange(blocks, "place", "source", "target")
     return checkpoint(ranges.select(*links.columns, F.spark_partition_id().alias("block")))

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.stats import pearson
+from kerbline.functions.parsing import computed_once
+from kerbline.functions.stats import array_pearson
 from kerbline.functions.times import MICROS_PER_SECOND
 from kerbline.operators.graphs import shortest_distances
-from kerbline.operators.grouping import summarise_histogram, with_group_totals
+from kerbline.operators.grouping import attach, summarise_histogram, with_group_totals
 from kerbline.operators.journeys import arrivals, runs
 from kerbline.operators.stops import stop_sites
 from kerbline.schema import LINE_DAY, LINE_STOP_DAY
-from kerbline.session import checkpoint
+from kerbline.session import checkpoint, task_count
 
 TILE_LINES = 256
 
@@ -51,7 +52,7 @@ def meeting_lines(line_stops: DataFrame, tile_lines: int = TILE_LINES) -> DataFr
     right = dealt.selectExpr("stop_id", "line_id AS line_b", "other AS group_a", "own AS group_b")
     tile = ["stop_id", "group_a", "group_b"]
     # The join's input is small beside its output, so the number of tasks is fixed rather than sized by the input.
-    tasks = line_stops.sparkSession.sparkContext.defaultParallelism
+    tasks = task_count(line_stops.sparkSession)
     return (
         left.repartition(tasks, *tile)
         .join(right.repartition(tasks, *tile), tile)
@@ -70,13 +71,15 @@ def shared_stop_correlations(pings: DataFrame, min_days: int = 3) -> DataFrame:
     )
     pairs = meeting_lines(stop_days.select("line_id", "stop_id").dropna().distinct())
     daily = stop_days.groupBy(*LINE_DAY).agg((F.sum("delay_sum") / F.sum("pings")).alias("delay"))
-    days_a = daily.selectExpr("line_id AS line_a", "service_date", "delay AS delay_a")
-    days_b = daily.selectExpr("line_id AS line_b", "service_date", "delay AS delay_b")
-    days = F.count("delay_b")
+    by_day = daily.groupBy("line_id").agg(F.map_from_entries(F.collect_list(F.struct("service_date", "delay"))))
+    for side in "ab":
+        pairs = attach(pairs, by_day.toDF(f"line_{side}", f"delays_{side}"), [f"line_{side}"])
+    shared_days = F.sort_array(F.array_intersect(F.map_keys("delays_a"), F.map_keys("delays_b")))
+    correlation = F.when(F.col("days") >= min_days, array_pearson(F.col("a"), F.col("b")))
     return (
-        pairs.join(days_a, "line_a")
-        .join(days_b, ["line_b", "service_date"], "left")
-        .withColumn("delay_a", F.when(F.col("delay_b").isNotNull(), F.col("delay_a")))
-        .groupBy("line_a", "line_b", "shared_stops")
-        .agg(days.alias("days"), F.when(days >= min_days, pearson("delay_a", "delay_b")).alias("correlation"))
+        pairs.withColumn("shared_days", computed_once(shared_days))
+        .withColumn("a", computed_once(F.transform("shared_days", lambda day: F.col("delays_a")[day])))
+        .withColumn("b", computed_once(F.transform("shared_days", lambda day: F.col("delays_b")[day])))
+        .withColumn("days", F.size("shared_days").cast("bigint"))
+        .select("line_a", "line_b", "shared_stops", "days", correlation.alias("correlation"))
     )

@@ -5,8 +5,11 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from kerbline.operators import graphs
 from kerbline.operators.graphs import connected_components, shortest_distances
 from kerbline.operators.network import meeting_lines
+from kerbline.plans.journeys import fastest_stop_times
+from tests.samples import ping, write_tables
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
@@ -25,7 +28,7 @@ def bellman_ford(links: list[tuple], origins: list[int]) -> dict[int, float]:
     return best
 
 
-@pytest.mark.parametrize("block_links", [1_000, 40], ids=["one block", "several blocks"])
+@pytest.mark.parametrize("block_links", [1_000, 40], ids=["fewest blocks", "small blocks"])
 def test_shortest_distances(spark, block_links):
     chance, base = random.Random(2), 2**62
     routes = [chance.sample(range(base, base + 120), 25) for _ in range(6)]
@@ -41,6 +44,20 @@ def test_shortest_distances(spark, block_links):
     assert sorted(map(tuple, found.collect())) == sorted(bellman_ford(links, origins).items())
 
 
+def test_even_a_small_network_is_searched_by_several_tasks(spark, tmp_path, monkeypatch):
+    blocks, relax = set(), graphs._relax_blocks
+
+    def note_blocks(links, known):
+        blocks.update(row.block for row in links.collect())
+        return relax(links, known)
+
+    monkeypatch.setattr(graphs, "_relax_blocks", note_blocks)
+    feeder = [ping(60 * stop, line_id=15, stop_id=stop, at_stop=1, lon=stop / 100) for stop in range(1, 8)]
+    tables = write_tables(tmp_path, pings=[ping(stop_id=1, at_stop=1, lon=0.01), *feeder])
+    assert sorted(fastest_stop_times(spark, tables).collect()) == [(stop, 60.0 * (stop - 1)) for stop in range(1, 8)]
+    assert len(blocks) > 1
+
+
 def test_lines_meet_once_per_stop_however_a_hub_is_tiled(spark):
     lines_at = {1: range(40), 2: range(35, 45), 3: [7], 4: [7, 8]}
     rows = [(line, stop) for stop, lines in lines_at.items() for line in lines]
