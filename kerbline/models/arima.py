@@ -17,7 +17,7 @@ from kerbline.functions.stats import array_sum, finite, varies
 from kerbline.models import arma
 from kerbline.models.baselines import FORECAST_DAYS
 from kerbline.operators.series import TRAIN_POINTS, numbered, with_differences
-from kerbline.session import checkpoint
+from kerbline.session import checkpoint, task_count
 
 # The estimators travel with the tasks, so executors need NumPy and pandas but not this package.
 cloudpickle.register_pickle_by_value(arma)
@@ -100,7 +100,7 @@ def _estimate(method: str) -> Column:
 
 def _spread(sets: DataFrame) -> DataFrame:
     """A fit costs far more than the size of its row suggests, so the training sets are dealt to all cores."""
-    return sets.repartition(sets.sparkSession.sparkContext.defaultParallelism, F.xxhash64("line_id", "d"))
+    return sets.repartition(task_count(sets.sparkSession), F.xxhash64("line_id", "d"))
 
 
 def _with_orders(sets: DataFrame, orders: Sequence[Order]) -> DataFrame:
@@ -109,8 +109,11 @@ def _with_orders(sets: DataFrame, orders: Sequence[Order]) -> DataFrame:
     return _spread(sets).selectExpr("*", f"inline(array({grid})) AS (p, degree, q)").where("degree = d")
 
 
-def _fit(sets: DataFrame, method: str) -> DataFrame:
-    """Fit each training set at its ``p`` and ``q``, and state the results in seconds of delay."""
+def _fit(sets: DataFrame, method: str, keep_unconverged: bool = False) -> DataFrame:
+    """Fit each training set at its ``p`` and ``q``, and state the results in seconds of delay.
+
+    A search that did not converge counts as a failed fit, unless the caller reports ``converged`` itself.
+    """
     fits = sets.sortWithinPartitions("p", "q", "d").withColumn("fit", _estimate(method))
     fit, scale = F.col("fit"), F.col("scale")
     constant = (F.col("centre") + F.coalesce(scale * fit["mean"], F.lit(0.0))) * (1 - array_sum(fit["ar"]))
@@ -124,7 +127,7 @@ def _fit(sets: DataFrame, method: str) -> DataFrame:
     is_sound = F.forall(F.concat("coefficients", "forecast"), lambda value: finite(value).isNotNull())
     return (
         fits.withColumns(results)
-        .withColumn("fitted", F.coalesce(is_sound, F.lit(False)))
+        .withColumn("fitted", F.coalesce(is_sound & (F.col("converged") | F.lit(keep_unconverged)), F.lit(False)))
         .withColumns({name: F.when(F.col("fitted"), F.col(name)) for name in results})
     )
 
@@ -146,7 +149,8 @@ def search_orders(
 
     ``coefficients`` holds the constant, then the AR and MA terms. ``rmse`` scores the whole forecast, and
     ``rmse_repeated`` its first value held for all test points. A fit that fails, as AR and MA terms do on a constant
-    series, has ``fitted`` false and no results. ``method`` is ``regression`` or the much slower ``likelihood``.
+    series, or that does not converge, has ``fitted`` false and no results. ``method`` is ``regression`` or the much
+    slower ``likelihood``.
     """
 
     def error_of(forecast: Column) -> Column:
@@ -176,7 +180,7 @@ def fit_by_likelihood(series: DataFrame, orders: Sequence[Order], days: int = FO
     orders = _checked(orders)
     sets = _training_sets(series, orders, train_points=None).withColumn("steps", F.lit(days))
     aic = F.expr("2 * (p + q + 2) - 2 * log_likelihood AS aic")
-    return _fit(_with_orders(sets, orders), "likelihood").select(
+    return _fit(_with_orders(sets, orders), "likelihood", keep_unconverged=True).select(
         *_MODEL_KEY, "points", "fitted", "converged", "coefficients", "variance", "log_likelihood", aic, "forecast"
     )
 
@@ -186,7 +190,8 @@ def forecast_at_best_orders(
 ) -> DataFrame:
     """Fit each line's best order of the search to its whole series, and forecast the days after its last.
 
-    ``holdout_rmse`` is the error by which the order was chosen, so it flatters the forecast.
+    ``holdout_rmse`` is the error by which the order was chosen, so it flatters the forecast. A line needs more than
+    ``train_points`` points to have one. If its refit fails, it gets a single row with ``fitted`` false and no forecast.
     """
     series = checkpoint(series)
     search = search_orders(series, SEARCH_GRID, train_points, method)
@@ -195,10 +200,11 @@ def forecast_at_best_orders(
     step = F.col("index") + 1
     return (
         _fit(_spread(sets.join(best, ["line_id", "d"])), method)
-        .select("*", F.posexplode("forecast").alias("index", "delay"))
+        .select("*", F.posexplode_outer("forecast").alias("index", "delay"))
         .select(
             *_MODEL_KEY,
             "holdout_rmse",
+            "fitted",
             step.alias("step"),
             F.date_add("last_date", step).alias("forecast_date"),
             F.col("delay").alias("forecast"),

@@ -9,7 +9,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-_MAX_ROOT = 0.98
+# Where the largest root of an explosive estimate is put.
+_DAMPED_ROOT = 0.98
+# A likelihood search that is still climbing after so many steps has not converged, and says so.
 _MAX_ITERATIONS = 100
 _TOLERANCE = 1e-7
 _NUDGE = 1e-6
@@ -45,10 +47,10 @@ def _companion(weights: np.ndarray, size: int) -> np.ndarray:
 
 
 def _damped(weights: np.ndarray) -> np.ndarray:
-    """Autoregressive weights, with their roots drawn inside the unit circle where they lie beyond it."""
+    """Autoregressive weights, unchanged if all roots lie inside the unit circle, and otherwise scaled so they do."""
     count = weights.shape[1]
-    largest = np.abs(np.linalg.eigvals(_companion(weights, count))).max(axis=1, initial=_MAX_ROOT, keepdims=True)
-    return weights * (_MAX_ROOT / largest) ** np.arange(1, count + 1)
+    largest = np.abs(np.linalg.eigvals(_companion(weights, count))).max(axis=1, initial=0, keepdims=True)
+    return weights * np.where(largest < 1, 1, _DAMPED_ROOT / np.maximum(largest, 1)) ** np.arange(1, count + 1)
 
 
 def _gaussian_log_likelihood(variance: np.ndarray, points: int) -> np.ndarray:
@@ -85,10 +87,10 @@ def _stable_weights(free: np.ndarray) -> np.ndarray:
 
 
 def _free_values(weights: np.ndarray) -> np.ndarray:
-    """The inverse of :func:`_stable_weights`."""
+    """The inverse of :func:`_stable_weights`, kept off the flat ends of tanh so that a search can start there."""
     partials = weights[:, :0]
     while weights.shape[1]:
-        weights, last = weights[:, :-1], weights[:, -1:].clip(-_MAX_ROOT, _MAX_ROOT)
+        weights, last = weights[:, :-1], weights[:, -1:].clip(-_DAMPED_ROOT, _DAMPED_ROOT)
         weights, partials = (weights + last * weights[:, ::-1]) / (1 - last**2), np.hstack([last, partials])
     return np.arctanh(partials)
 

@@ -16,19 +16,20 @@ TREES = 100
 # Depth bounds the model that is sent to every task: a tree has fewer than 2 ** (depth + 1) nodes.
 MAX_DEPTH = 6
 _SPLIT_BINS = 64
+_EXAMPLES_PER_TASK = 200_000
 
 
 def _output_stage(prediction: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")
 
 
-def _placed_by_value(rows: DataFrame) -> DataFrame:
+def _placed_by_value(rows: DataFrame, count: int) -> DataFrame:
     """The same rows, in partitions and an order that only their values decide. Copies of a row are dealt out in lots.
 
     Bootstrap samples are drawn by a row's place. So the forest is the same for any order of the input, and a lost
     partition is rebuilt as it was.
     """
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, count // _EXAMPLES_PER_TASK)
     return (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))
@@ -48,8 +49,8 @@ def train_forest(
     Predictions are held to the range of the labels, which rounding or a tree with an empty sample could leave.
     """
     labelled = examples.select(*FEATURES, LABEL).dropna()
-    low, high = labelled.agg(F.min(LABEL), F.max(LABEL)).first()
-    if low is None:
+    count, low, high = labelled.agg(F.count("*"), F.min(LABEL), F.max(LABEL)).first()
+    if not count:
         return PipelineModel([_output_stage("CAST(NULL AS DOUBLE)")])
     forest = RandomForestRegressor(
         labelCol=LABEL,
@@ -65,7 +66,7 @@ def train_forest(
         forest,
         _output_stage(f"least(greatest(forest_mean, {low!r}D), {high!r}D)"),
     ]
-    return Pipeline(stages=stages).fit(_placed_by_value(labelled))
+    return Pipeline(stages=stages).fit(_placed_by_value(labelled, count))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

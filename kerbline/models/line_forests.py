@@ -16,6 +16,7 @@ from kerbline.functions.stats import squared_error
 from kerbline.models.forests import TREES
 from kerbline.models.splits import SEED
 from kerbline.operators.features import FEATURES, LABEL
+from kerbline.session import task_count
 
 # The tree code travels with the tasks, so executors need NumPy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -89,7 +90,7 @@ def score_line_forests(split: DataFrame, trees: int = TREES, min_examples: int =
     line = Window.partitionBy("line_id")
     # Training costs far more than the examples' size suggests, so the lines are spread over all cores. The second
     # key adds no groups, but without it Spark would keep the few partitions that the split has by line.
-    tasks = split.sparkSession.sparkContext.defaultParallelism
+    tasks = task_count(split.sparkSession)
     test_error = squared_error(LABEL, F.when(F.col("is_test"), F.col("prediction")))
     return (
         split.withColumn("examples", F.count("*").over(line))

@@ -119,7 +119,10 @@ def best_arima_forecast(
     days: int = FORECAST_DAYS,
     method: str = "regression",
 ) -> DataFrame:
-    """Forecast the coming days of every line with the ARIMA order that did best on its held-out days."""
+    """Forecast each line's coming days with the ARIMA order that did best on its held-out days.
+
+    Lines with no more than ``train_points`` days have none held out, and get no rows.
+    """
     return arima.forecast_at_best_orders(_series(spark, source), train_points, days, method)
 
 

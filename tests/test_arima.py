@@ -155,3 +155,24 @@ def test_partial_autocorrelations_solve_the_yule_walker_equations(spark):
     expected = [np.linalg.solve(toeplitz[:lag, :lag], r[1 : lag + 1])[-1] for lag in range(1, 16)]
     found = correlograms.pacf(series_frame(spark, {1: 1e4 + 3 * values})).orderBy("lag").collect()
     assert [row.pacf for row in found] == pytest.approx(expected)
+
+
+def test_only_explosive_weights_are_damped():
+    weights = np.array([[0.5], [0.995], [-0.999], [1.0], [-1.4]])
+    np.testing.assert_allclose(arma._damped(weights), [[0.5], [0.995], [-0.999], [0.98], [-0.98]])
+
+
+def test_an_unconverged_fit_is_marked_and_cannot_win_the_search(spark, monkeypatch):
+    monkeypatch.setattr(arma, "_MAX_ITERATIONS", 1)
+    series = series_frame(spark, {1: 50 * np.sin(np.arange(30)) + np.random.default_rng(1).normal(size=30)})
+    orders = [(0, 0, 0), (2, 0, 0)]
+    search = arima.search_orders(series, orders, method="likelihood").orderBy("p")
+    assert search.select("fitted", "is_best", F.isnull("rmse")).collect() == [(True, True, False), (False, False, True)]
+    fits = arima.fit_by_likelihood(series, orders).orderBy("p")
+    assert fits.select("fitted", "converged").collect() == [(True, True), (True, False)]
+
+
+def test_a_failed_refit_is_reported_and_a_short_line_is_left_out(spark):
+    overflows_at_the_end = [*range(22), 1.7e308, 1.7e308]
+    rows = arima.forecast_at_best_orders(series_frame(spark, {1: overflows_at_the_end, 2: range(22)}))
+    assert rows.select("line_id", "fitted", "step", "forecast").collect() == [(1, False, None, None)]
