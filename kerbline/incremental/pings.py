@@ -15,7 +15,6 @@ and a copy is found however late it comes.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.parsing import parse_epoch_micros
 from kerbline.operators.cleaning import FINGERPRINT, has_null_marker, to_typed, to_valid, with_fingerprint
 from kerbline.operators.records import is_complete, split_records
 from kerbline.schema import LINE_DAY, TYPED_PINGS, column_names
@@ -26,59 +25,67 @@ FINGERPRINT_COLUMNS = ", ".join(f"{half} bigint" for half in FINGERPRINT)
 PINGS = Table("pings", f"{TYPED_PINGS}, file_name string, {FINGERPRINT_COLUMNS}", partition="service_date")
 # Equal records of one file with one verdict share a row, and ``copies`` counts them.
 QUARANTINE = Table(
-    "quarantine", "file_name string, raw_text string, copies bigint, verdict string", partition="verdict"
+    "quarantine",
+    f"file_name string, raw_text string, copies bigint, {FINGERPRINT_COLUMNS}, verdict string",
+    partition="verdict",
 )
 VERDICTS = ("malformed", "null_text", "duplicate", "bad_time", "stored")
 
 
-def judge_records(records: DataFrame, seen: DataFrame) -> DataFrame:
-    """``(file_name, raw_text, verdict, copies)`` for records, given the distinct fingerprints ``seen`` before them."""
+def parse_records(records: DataFrame) -> DataFrame:
+    """The distinct records of each file, typed, with their ``count`` and their ``own`` verdict, repeats aside."""
     texts = with_fingerprint(split_records(records.groupBy("file_name", "raw_text").count()))
-    own_verdict = (
-        F.when(~is_complete(), "malformed")
-        .when(has_null_marker(), "null_text")
-        .when(parse_epoch_micros("ts").isNull(), "bad_time")
-        .otherwise("stored")
-    )
-    # After the count above, a text has at most one row per file.
+    flaw = F.when(~is_complete(), "malformed").when(has_null_marker(), "null_text")
+    own_verdict = F.coalesce("own", F.when(F.col("ts").isNull(), "bad_time").otherwise("stored"))
+    return to_typed(texts.withColumn("own", flaw)).withColumn("own", own_verdict)
+
+
+def judge_records(parsed: DataFrame, seen: DataFrame) -> DataFrame:
+    """Parsed records by ``verdict``, with their ``copies``, given the distinct fingerprints ``seen`` before them."""
+    # A text has at most one row per file.
     first_file = F.min("file_name").over(Window.partitionBy(*FINGERPRINT, "raw_text"))
     is_original = (F.col("file_name") == first_file) & F.col("seen").isNull()
     is_never_a_duplicate = F.col("own").isin("malformed", "null_text")
     originals = F.when(is_never_a_duplicate, F.col("count")).otherwise(is_original.cast("bigint"))
     verdicts = F.create_map("own", "originals", F.lit("duplicate"), F.col("count") - F.col("originals"))
     return (
-        texts.select("file_name", "raw_text", "count", *FINGERPRINT, own_verdict.alias("own"))
-        .join(seen.select(*FINGERPRINT, F.lit(True).alias("seen")), list(FINGERPRINT), "left")
+        parsed.join(seen.select(*FINGERPRINT, F.lit(True).alias("seen")), list(FINGERPRINT), "left")
         .withColumn("originals", originals)
-        .select("file_name", "raw_text", F.explode(verdicts).alias("verdict", "copies"))
+        .select(*parsed.columns, F.explode(verdicts).alias("verdict", "copies"))
         .where(F.col("copies") > 0)
     )
 
 
 def ingest_records(batch: Batch, records: DataFrame) -> None:
-    """Store the new, sound records as typed pings, and quarantine the rest."""
-    stored = batch.store.read_beside(PINGS, to_typed(split_records(records)))
-    undated = with_fingerprint(split_records(batch.store.read(QUARANTINE, ["bad_time"])))
-    judged = checkpoint(judge_records(records, stored.select(*FINGERPRINT).union(undated.select(*FINGERPRINT))))
+    """Store the new, sound records as typed pings, and quarantine the rest. The records are read and parsed once."""
+    parsed = checkpoint(parse_records(records))
+    days = {row[0] for row in parsed.where("own IN ('stored', 'bad_time')").select("service_date").distinct().collect()}
+    stored = batch.store.read(PINGS, {str(day) for day in days if day})
+    untimed = batch.store.read(QUARANTINE, ["bad_time"] if None in days else [])
+    judged = checkpoint(judge_records(parsed, stored.select(*FINGERPRINT).union(untimed.select(*FINGERPRINT))))
     is_stored = F.col("verdict") == "stored"
-    batch.append(PINGS, to_typed(with_fingerprint(split_records(judged.where(is_stored)))))
+    batch.append(PINGS, judged.where(is_stored))
     batch.append(QUARANTINE, judged.where(~is_stored))
 
 
 def append_unseen(batch: Batch, table: Table, raw: DataFrame) -> DataFrame:
     """Append and return the valid pings with a line and day that a table lacks, once each, under their first file."""
-    pings = to_valid(with_fingerprint(raw))
-    values = (F.min(name).alias(name) for name in table.columns if name not in FINGERPRINT)
-    distinct = pings.groupBy(*FINGERPRINT).agg(*values).dropna(subset=list(LINE_DAY))
-    stored = batch.store.read_beside(table, to_typed(raw))
-    return batch.append(table, distinct.join(stored, list(FINGERPRINT), "left_anti"))
+    values = [name for name in table.columns if name != "file_name"]
+    pings = checkpoint(to_valid(with_fingerprint(raw)).select(*values, "file_name")).dropna(subset=list(LINE_DAY))
+    distinct = pings.groupBy(*values).agg(F.min("file_name").alias("file_name"))
+    return batch.append(table, distinct.join(batch.store.read_beside(table, pings), list(FINGERPRINT), "left_anti"))
 
 
 def stored_pings(store: Store) -> DataFrame:
-    """The stored pings, which are clean pings for any operator."""
+    """The clean pings that have a time."""
     return store.read(PINGS).select(*column_names(TYPED_PINGS))
 
 
+def untimed_pings(store: Store) -> DataFrame:
+    """The clean pings that are in quarantine for lack of a time. Reports that need no time count them too."""
+    return to_typed(split_records(store.read(QUARANTINE, ["bad_time"]))).select(*column_names(TYPED_PINGS))
+
+
 def file_accounts(store: Store) -> DataFrame:
     """Per file: its records, and how many got each verdict, counted in the two tables themselves."""
     stored = store.read(PINGS).selectExpr("file_name", "'stored' AS verdict", "1L AS copies")

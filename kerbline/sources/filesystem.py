@@ -87,7 +87,12 @@ class FileSystem:
         try:
             yield draft
         finally:
-            system.delete(located, True)
+            self.remove(draft)
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder with all that it holds. Only for folders that the caller made under a new name of its own."""
+        system, located = self._locate(folder)
+        system.delete(located, True)
 
     def publish(self, draft: str, path: str) -> None:
         """Give a finished draft its final name, which must still be free."""

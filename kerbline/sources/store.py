@@ -2,12 +2,14 @@
 
 A batch writes to folders of its own, ``<table>/batch=<id>/<column>=<value>``, and then publishes one small file in
 ``commits/`` that names its inputs and the partitions that it extended or replaced. Readers only follow commits, so a
-batch that was stopped is invisible and can simply be run again. Nothing is ever overwritten or deleted. A store
-takes one writer at a time.
+batch that was stopped is invisible and can simply be run again. Now and then a snapshot sums up the commits, so
+that opening a store reads only the latest few. Nothing is ever overwritten. A writer removes only what it wrote itself
+and has long since replaced. A store takes one writer at a time.
 """
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,6 +21,10 @@ from kerbline.session import checkpoint
 from kerbline.sources.filesystem import Entry, FileSystem, literal_path
 
 COMMITS = "commits"
+SNAPSHOTS = "snapshots"
+SNAPSHOT_EVERY = 32
+# A replaced partition stays for so many commits, for the readers that opened the store before.
+GRACE_COMMITS = 8
 
 
 @dataclass(frozen=True)
@@ -49,26 +55,59 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self.files = FileSystem(spark)
-        self.finished_inputs: set[str] = set()
-        self._commits = 0
-        self._batches: dict[str, dict[str, list[str]]] = {}
+        snapshots = self.files.entries(f"{root}/{SNAPSHOTS}") if self.files.exists(f"{root}/{SNAPSHOTS}") else []
+        state = json.loads(self.files.read_text(snapshots[-1].path)) if snapshots else {}
+        self.finished_inputs: set[str] = set(state.get("inputs", ()))
+        self.stream_positions: dict[str, int] = state.get("streams", {})
+        self._commits: int = state.get("commits", 0)
+        self._batches: dict[str, dict[str, list[str]]] = state.get("tables", {})
+        self._own_folders: set[str] = set()
+        self._replaced_folders: deque[set[str]] = deque()
         self.refresh()
 
+    def _next_commit(self) -> str:
+        return f"{self.root}/{COMMITS}/{self._commits + 1:08d}.json"
+
     def refresh(self) -> None:
         """Take in the commits that were made since the store was opened."""
-        folder = f"{self.root}/{COMMITS}"
-        if self.files.exists(folder):
-            for entry in self.files.entries(folder)[self._commits :]:
-                self._apply(json.loads(self.files.read_text(entry.path)))
+        while self.files.exists(self._next_commit()):
+            self._apply(json.loads(self.files.read_text(self._next_commit())))
 
     def _apply(self, commit: dict) -> None:
         self._commits += 1
         self.finished_inputs.update(commit["inputs"])
+        self.stream_positions.update(commit.get("streams", {}))
         for name, change in commit["tables"].items():
             live = self._batches.setdefault(name, {})
             for value in change["partitions"]:
                 live[value] = [*([] if change["replaces"] else live.get(value, [])), commit["batch"]]
 
+    def _write_snapshot(self) -> None:
+        state = {
+            "commits": self._commits,
+            "inputs": sorted(self.finished_inputs),
+            "streams": self.stream_positions,
+            "tables": self._batches,
+        }
+        self.files.publish_text(f"{self.root}/{SNAPSHOTS}/{self._commits:08d}.json", json.dumps(state))
+
+    def batch_folder(self, table: str, batch: str) -> str:
+        return f"{self.root}/{table}/batch={batch}"
+
+    def _remove_own_replaced_folders(self, batch: "Batch") -> None:
+        self._own_folders.update(self.batch_folder(table, batch.name) for table in batch.changes)
+        live = {
+            self.batch_folder(table, name)
+            for table, partitions in self._batches.items()
+            for names in partitions.values()
+            for name in names
+        }
+        self._replaced_folders.append(self._own_folders - live)
+        self._own_folders &= live
+        if len(self._replaced_folders) > GRACE_COMMITS:
+            for folder in self._replaced_folders.popleft():
+                self.files.remove(folder)
+
     def read_folders(self, table: Table, folders: Sequence[tuple[str, str]]) -> DataFrame:
         """The rows in folders given as ``(batch, partition)``, whether committed or not."""
         base = f"{self.root}/{table.name}"
@@ -102,13 +141,16 @@ class Store:
         ]
 
     @contextmanager
-    def batch(self, inputs: Collection[str] = ()) -> Iterator["Batch"]:
-        """Commit the writes of a block, and record ``inputs`` as finished, unless the block raises."""
+    def batch(self, inputs: Collection[str] = (), streams: dict[str, int] | None = None) -> Iterator["Batch"]:
+        """Commit the writes of a block, unless it raises, with the ``inputs`` finished and the ``streams`` advanced."""
         batch = Batch(self, f"b{self._commits + 1:08d}-{uuid.uuid4().hex[:12]}")
         yield batch
-        commit = {"batch": batch.name, "inputs": sorted(inputs), "tables": batch.changes}
-        self.files.publish_text(f"{self.root}/{COMMITS}/{self._commits + 1:08d}.json", json.dumps(commit))
+        commit = {"batch": batch.name, "inputs": sorted(inputs), "streams": streams or {}, "tables": batch.changes}
+        self.files.publish_text(self._next_commit(), json.dumps(commit))
         self._apply(commit)
+        if self._commits % SNAPSHOT_EVERY == 0:
+            self._write_snapshot()
+        self._remove_own_replaced_folders(batch)
 
 
 class Batch:
@@ -119,7 +161,7 @@ class Batch:
         self.changes: dict[str, dict] = {}
 
     def _write(self, table: Table, rows: DataFrame, replaces: bool) -> DataFrame:
-        folder = f"{self.store.root}/{table.name}/batch={self.name}"
+        folder = self.store.batch_folder(table.name, self.name)
         # Rebalancing gathers a small partition in one file and still splits a large one between tasks.
         balanced = rows.select(*table.columns).hint("rebalance", table.partition)
         balanced.write.partitionBy(table.partition).parquet(folder)

@@ -5,6 +5,7 @@ grow without end. The store is the state instead: repeats and late pings are set
 micro-batch touches, and all other days stay on disk.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -19,18 +20,22 @@ def start_updates(stream: DataFrame, update: Update, root: str, interval: str |
     """Start or resume the updates of the store at ``root``: every ``interval``, or until the input is caught up.
 
     The stream's checkpoint lies inside the store. After a stop, Spark offers the last micro-batch again under the
-    same number, and it is skipped if the store has committed it.
+    same number, and it is skipped if the store has committed it. Those numbers mean nothing to another checkpoint, so
+    if the checkpoint was lost the stream fails rather than skip or repeat any pings.
     """
-    store = Store(stream.sparkSession, root)
+    store, checkpoint = Store(stream.sparkSession, root), f"{root}/checkpoint"
 
     def apply(rows: DataFrame, number: int) -> None:
-        name = f"micro-batch {number}"
-        if name not in store.finished_inputs:
-            with store.batch([name]) as batch:
+        query_id = json.loads(store.files.read_text(f"{checkpoint}/metadata"))["id"]
+        committed = store.stream_positions.get(query_id, -1)
+        if store.stream_positions.keys() - {query_id} or not committed <= number <= committed + 1:
+            raise RuntimeError(f"{checkpoint} does not match the store's commits; restore it or start a new store")
+        if number > committed:
+            with store.batch(streams={query_id: number}) as batch:
                 update(batch, rows)
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint")
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).start()
 
 

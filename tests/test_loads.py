@@ -5,10 +5,13 @@ import gzip
 import pytest
 
 from kerbline.incremental import delays, pings
+from kerbline.operators.cleaning import FINGERPRINT
 from kerbline.plans import loads, reports
 from kerbline.plans.sql import statement
+from kerbline.sources import store as stores
 from kerbline.sources.csv_files import read_result
-from kerbline.sources.store import Store
+from kerbline.sources.filesystem import FileSystem
+from kerbline.sources.store import Store, Table
 from tests.comparison import assert_same_rows, run_sql
 from tests.interruptions import files_in, stop_at
 from tests.samples import DAY, ping, raw_frame, record, write_files
@@ -25,7 +28,7 @@ def test_every_record_is_stored_or_quarantined_and_a_second_run_changes_nothing(
     folder, root = write_files(tmp_path / "feed", FILES), tmp_path / "store"
     assert set(loads.ingest_daily_files(spark, folder, str(root)).collect()) == ACCOUNTS
     assert len(list(root.glob("pings/*/service_date=2025-01-0[123]"))) == 3
-    marked = Store(spark, str(root)).read(pings.QUARANTINE, ["null_text"])
+    marked = Store(spark, str(root)).read(pings.QUARANTINE, ["null_text"]).drop(*FINGERPRINT)
     assert marked.collect() == [("1.csv", record(stop_id="null"), 2, "null_text")]
     before = files_in(root)
     assert set(loads.ingest_daily_files(spark, folder, str(root)).collect()) == ACCOUNTS
@@ -99,3 +102,42 @@ def test_a_stopped_report_run_redoes_only_what_is_missing(spark, awkward_tables,
         assert_same_rows(read_result(spark, str(tmp_path / report.name), schema), expected)
         assert manifest[report.name] == expected.num_rows
     assert reports.run_all_reports(spark, "a source that is no longer needed", str(tmp_path)).count() == 6
+
+
+def test_a_long_run_keeps_few_copies_and_a_reopened_store_reads_few_commits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "SNAPSHOT_EVERY", 5)
+    monkeypatch.setattr(stores, "GRACE_COMMITS", 1)
+    table = Table("latest", "value int, bucket int", partition="bucket")
+
+    def write(store: Store, value: int) -> None:
+        with store.batch([f"input {value}"]) as batch:
+            batch.upsert(table, spark.sql(f"SELECT {value} AS value, 0 AS bucket"), ["bucket"])
+
+    write(Store(spark, str(tmp_path)), 1)
+    long_run = Store(spark, str(tmp_path))
+    for value in range(2, 7):
+        write(long_run, value)
+    # The first copy belongs to an earlier run, so it is not this one's to remove.
+    assert sorted(int(path.name[7:15]) for path in tmp_path.glob("latest/batch=*")) == [1, 5, 6]
+
+    opened, read_text = [], FileSystem.read_text
+    monkeypatch.setattr(FileSystem, "read_text", lambda files, path: opened.append(path) or read_text(files, path))
+    reopened = Store(spark, str(tmp_path))
+    assert [path.split("/")[-2:] for path in opened] == [["snapshots", "00000005.json"], ["commits", "00000006.json"]]
+    assert reopened.read(table).collect() == [(6, 0)] and len(reopened.finished_inputs) == 6
+
+
+def test_a_batch_is_read_once_and_untimed_records_are_looked_up_only_for_untimed_ones(spark, tmp_path):
+    reads, store = spark.sparkContext.accumulator(0), Store(spark, str(tmp_path))
+
+    def ingest(text: str) -> None:
+        counted = spark.sparkContext.parallelize([("1.csv", text)], 1).map(lambda row: reads.add(1) or row)
+        with store.batch() as batch:
+            pings.ingest_records(batch, spark.createDataFrame(counted, "file_name string, raw_text string"))
+
+    ingest(record(0))
+    ingest(record(ts="?"))
+    (untimed,) = tmp_path.glob("quarantine/*/verdict=bad_time/*.parquet")
+    untimed.write_text("not Parquet, so reading it would fail")
+    ingest(record(20))
+    assert reads.value == 3 and pings.stored_pings(store).count() == 2

@@ -1,6 +1,7 @@
 """Every live table equals the batch result, after shuffled arrivals and stops on both sides of a commit."""
 
 import os
+import shutil
 import time
 
 import pyarrow.parquet as pq
@@ -58,7 +59,8 @@ def test_a_stream_that_is_stopped_twice_equals_one_batch(spark, landing, tmp_pat
         with stop_at("00000002.json", after_commit):
             job(spark, landing, str(tmp_path), files_per_batch=1)
     table = job(spark, landing, str(tmp_path), files_per_batch=1)
-    assert len(Store(spark, str(tmp_path)).finished_inputs) == 3
+    assert list(Store(spark, str(tmp_path)).stream_positions.values()) == [2]
+    assert len(list(tmp_path.glob("commits/*.json"))) == 3
     assert_same_rows(table, IN_ONE_BATCH[job](to_clean(load_pings(spark, landing))))
 
 
@@ -83,3 +85,14 @@ def test_pings_may_land_as_parquet(spark, awkward_tables, tmp_path):
     raw.repartition(2).write.parquet(str(tmp_path / "landing"))
     table = jobs.stream_vehicle_status(spark, str(tmp_path / "landing"), str(tmp_path / "store"), "parquet", 1)
     assert_same_rows(table, latest_reports(to_clean(raw)))
+
+
+def test_a_store_without_its_checkpoint_refuses_to_go_on(spark, tmp_path):
+    folder, copy = write_files(tmp_path / "landing", {"1.csv": [record(0)]}), tmp_path / "copy"
+    jobs.stream_daily_line_delay(spark, folder, str(tmp_path / "store"))
+    shutil.copytree(tmp_path / "store", copy, ignore=shutil.ignore_patterns("checkpoint"))
+    write_files(tmp_path / "landing", {"2.csv": [record(20), record(40)]})
+    for _ in range(2):
+        with pytest.raises(Exception, match="does not match the store's commits"):
+            jobs.stream_daily_line_delay(spark, folder, str(copy))
+    assert jobs.stream_daily_line_delay(spark, folder, str(tmp_path / "store")).first().pings == 3
