@@ -84,6 +84,7 @@ JOBS = {
         Job(delays.daily_line_avg_delay, LINE_DAY),
         Job(delays.line_avg_delay, ("file_name", "line_id")),
         Job(delays.line_delay_series),
+        Job(delays.series_from_delay_report),
         Job(delays.delay_by_weekday_hour, ("line_id", "day_label", "hour_of_day")),
         Job(delays.approx_delay_quantiles, _LINE),
         Job(departures.ping_sequence, (*LINE_STOP_DAY, "position")),

@@ -5,10 +5,8 @@ import inspect
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from kerbline.catalog import JOBS, Job
-from kerbline.inputs import Lines, Source, load_clean
+from kerbline.inputs import Lines, OnDates, Source
 from kerbline.models.arima import Order
 from kerbline.session import build_session
 
@@ -27,6 +25,7 @@ _OPTION_KINDS = {
     float: {"type": float},
     str: {},
     str | None: {},
+    date | None: {"type": date.fromisoformat},
     Lines: {"type": int, "nargs": "+"},
     Sequence[Order]: {"type": _order, "nargs": "+", "metavar": "P,D,Q"},
 }
@@ -37,7 +36,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("source", nargs=1 if source.annotation is str else "+", help="input folder or files")
     if source.annotation == Source:
         days = {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")}
-        command.add_argument("--dates", **days, help="use only the clean pings of these service dates")
+        command.add_argument("--dates", **days, help="use only the pings of these service dates")
     for option in options:
         is_required = option.default is option.empty
         default = {"required": True} if is_required else {"default": option.default, "help": "default: %(default)s"}
@@ -66,7 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(f"kerbline {name}")
     source = paths[0] if len(paths) == 1 else paths
     if dates:
-        source = load_clean(spark, source).where(F.col("service_date").between(*dates))
+        source = OnDates(source, *dates)
     if output:
         JOBS[name].export(spark, source, output, in_parts, **options)
     else:

@@ -1,8 +1,9 @@
-"""Dates and English labels in UTC, whatever the session's time zone and the machine's locale."""
+"""Dates and English labels in UTC or a named zone, whatever the session's time zone and the machine's locale."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UTC = "UTC"
 MICROS_PER_SECOND = 1_000_000
 _SECONDS_PER_HOUR = 3_600
 _SECONDS_PER_DAY = 86_400
@@ -26,11 +27,22 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(period_number(ts, _SECONDS_PER_DAY).cast("int"))
 
 
+def utc_midnight(date: Column | str) -> Column:
+    """The timestamp at which a UTC date begins."""
+    return F.timestamp_seconds(F.unix_date(date).cast("bigint") * _SECONDS_PER_DAY)
+
+
 def utc_hour(ts: Column | str) -> Column:
     """The UTC hour of a timestamp, from 0 to 23."""
     return F.pmod(period_number(ts, _SECONDS_PER_HOUR), F.lit(24)).cast("int")
 
 
+def local_clock(ts: Column | str, time_zone: str) -> Column:
+    """What the clocks of a named zone show at a timestamp, cut to seconds, as a time without a zone."""
+    in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.unix_seconds(ts) * F.expr("INTERVAL 1 SECOND")
+    return F.convert_timezone(F.lit(UTC), F.lit(time_zone), in_utc)
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Whole microseconds from one timestamp to another."""
     return F.unix_micros(end) - F.unix_micros(start)

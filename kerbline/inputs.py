@@ -3,27 +3,46 @@
 * a folder of Parquet tables: ``pings.parquet``, ``ping_files.parquet``, ``delay_series.parquet`` and
   ``line_features.parquet``, or those of them that the job needs;
 * one or more paths of headerless text files, or of folders of them;
-* for jobs on typed pings, the store that an ingest job wrote, or a DataFrame of clean pings. These are neither parsed
-  nor deduplicated again, and only the columns and days in use are read.
+* for jobs on clean pings, the store that an ingest job wrote. It gives the same result as its feed, but is neither
+  parsed nor deduplicated again, and only the columns and days in use are read;
+* for jobs on typed pings, a DataFrame of them, which is taken as it is; or any such source within :class:`OnDates`.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.incremental.pings import PINGS, stored_pings
+from kerbline.functions.times import parse_ctime
+from kerbline.incremental.pings import QUARANTINE, stored_pings, untimed_pings
 from kerbline.operators.cleaning import on_lines, to_clean, to_typed, to_valid
-from kerbline.operators.records import complete_pings, split_records
-from kerbline.schema import DELAY_SERIES, FIELDS, LINE_FEATURES, RAW_PINGS
-from kerbline.sources.csv_files import read_csv
+from kerbline.operators.records import complete_pings, is_complete, split_records
+from kerbline.schema import DELAY_SERIES, FIELDS, LINE_FEATURES, RAW_PINGS, column_names
+from kerbline.sources.csv_files import read_csv, require_shape
 from kerbline.sources.feed import list_daily_files, read_records
 from kerbline.sources.filesystem import FileSystem
 from kerbline.sources.store import COMMITS, Store
 
 Paths = str | Sequence[str]
-Source = Paths | DataFrame
 Lines = Sequence[int] | None
+Prepare = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class OnDates:
+    """The pings of a source whose service date is from ``first`` to ``last``. A job still cleans them its own way."""
+
+    source: Paths | DataFrame
+    first: date
+    last: date
+
+    def choose(self, pings: DataFrame) -> DataFrame:
+        return pings.where(F.col("service_date").between(self.first, self.last))
+
+
+Source = Paths | DataFrame | OnDates
 
 
 def _holds(spark: SparkSession, source: Source, name: str) -> bool:
@@ -33,7 +52,13 @@ def _holds(spark: SparkSession, source: Source, name: str) -> bool:
 
 
 def _is_store(spark: SparkSession, source: Source) -> bool:
-    return _holds(spark, source, COMMITS) and _holds(spark, source, PINGS.name)
+    return _holds(spark, source, COMMITS) and _holds(spark, source, QUARANTINE.name)
+
+
+def is_text(spark: SparkSession, source: Source) -> bool:
+    """Whether a source of pings consists of text files."""
+    others = ("pings.parquet", "ping_files.parquet", COMMITS)
+    return isinstance(source, str | Sequence) and not any(_holds(spark, source, name) for name in others)
 
 
 def _table(spark: SparkSession, source: Paths, name: str, schema: str) -> DataFrame | None:
@@ -43,6 +68,11 @@ def _table(spark: SparkSession, source: Paths, name: str, schema: str) -> DataFr
     return spark.read.schema(schema).parquet(f"{source}/{name}.parquet")
 
 
+def only_lines(rows: DataFrame, lines: Lines) -> DataFrame:
+    """The typed rows of the chosen lines, or of all lines if there is no choice."""
+    return rows if lines is None else rows.where(F.col("line_id").isin(list(lines)))
+
+
 def load_records(spark: SparkSession, source: Paths) -> DataFrame:
     """Unparsed records ``(file_name, row_no, raw_text)``: the ``ping_files`` table, or the lines of daily files."""
     if _is_store(spark, source):
@@ -65,41 +95,61 @@ def load_pings(spark: SparkSession, source: Paths, complete_only: bool = True) -
 
 def ping_file_names(spark: SparkSession, source: Paths) -> set[str]:
     """The daily files that the raw pings came in. Text files are only listed."""
-    if _holds(spark, source, "pings.parquet") or _holds(spark, source, "ping_files.parquet"):
-        return {row.file_name for row in load_pings(spark, source).select("file_name").distinct().collect()}
-    return {file.name for file in list_daily_files(spark, source)}
+    if is_text(spark, source):
+        return {file.name for file in list_daily_files(spark, source)}
+    return {row.file_name for row in load_pings(spark, source).select("file_name").distinct().collect()}
+
 
+def load_typed(spark: SparkSession, source: Source, lines: Lines = None, prepare: Prepare = to_typed) -> DataFrame:
+    """Typed pings of the chosen ``lines``, or of all. Raw pings go through ``prepare``, by default just typing.
 
-def load_typed(
-    spark: SparkSession, source: Source, lines: Lines = None, prepare: Callable[[DataFrame], DataFrame] = to_typed
-) -> DataFrame:
-    """Typed pings of the chosen ``lines``, or of all. Raw pings go through ``prepare``, by default just typing."""
-    if isinstance(source, DataFrame):
-        pings = source
-    elif _is_store(spark, source):
-        pings = stored_pings(Store(spark, source))
-    else:
-        pings = prepare(load_pings(spark, source))
-    return pings if lines is None else pings.where(F.col("line_id").isin(list(lines)))
+    A store is refused, since it no longer holds the pings as they were delivered.
+    """
+    if isinstance(source, OnDates):
+        return source.choose(load_typed(spark, source.source, lines, prepare))
+    if is_text(spark, source):
+        records = split_records(load_records(spark, source).where("trim(raw_text) != ''"))
+        require_shape(records, is_complete(), source, f"pings of {len(FIELDS)} fields")
+    return only_lines(source if isinstance(source, DataFrame) else prepare(load_pings(spark, source)), lines)
+
+
+def load_cleaned(spark: SparkSession, source: Source, lines: Lines, clean: Prepare) -> DataFrame:
+    """Like :func:`load_typed` for a way to ``clean`` pings. A store serves too, with its pings that have no time."""
+    if isinstance(source, OnDates):
+        return source.choose(load_cleaned(spark, source.source, lines, clean))
+    if _is_store(spark, source):
+        store = Store(spark, source)
+        source = stored_pings(store).unionByName(untimed_pings(store))
+    return load_typed(spark, source, lines, clean)
 
 
 def load_valid(spark: SparkSession, source: Source, lines: Lines = None) -> DataFrame:
     """Typed pings without a null marker. There may be repeats."""
-    return load_typed(spark, source, lines, to_valid)
+    return load_cleaned(spark, source, lines, to_valid)
+
+
+def load_clean(spark: SparkSession, source: Source, lines: Lines = None, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Typed pings without a null marker, once each.
+
+    Other ``lines`` and ``fields`` are left out before repeats are looked for, so name only those in use.
+    """
+    return load_cleaned(spark, source, lines, lambda raw: to_clean(on_lines(raw, lines), fields))
 
 
-def load_clean(spark: SparkSession, source: Source, lines: Lines = None) -> DataFrame:
-    """Typed pings without a null marker, once each. Other lines are left out before repeats are looked for."""
-    return load_typed(spark, source, lines, lambda raw: to_clean(on_lines(raw, lines)))
+def _load_archive(spark: SparkSession, source: Paths, name: str, schema: str) -> DataFrame:
+    rows = _table(spark, source, name, schema)
+    if rows is None:
+        rows = read_csv(spark, source, schema)
+        shape = f"rows of {', '.join(column_names(schema))}"
+        require_shape(rows, parse_ctime(F.col("first_seen")).isNotNull(), source, shape)
+    return rows
 
 
-def load_delay_series(spark: SparkSession, source: Paths) -> DataFrame:
+def load_delay_series(spark: SparkSession, source: Paths, lines: Lines = None) -> DataFrame:
     """Archived daily delays: the ``delay_series`` table, or three-column CSV."""
-    table = _table(spark, source, "delay_series", DELAY_SERIES)
-    return read_csv(spark, source, DELAY_SERIES) if table is None else table
+    return only_lines(_load_archive(spark, source, "delay_series", DELAY_SERIES), lines)
 
 
-def load_line_features(spark: SparkSession, source: Paths) -> DataFrame:
+def load_line_features(spark: SparkSession, source: Paths, lines: Lines = None) -> DataFrame:
     """Archived daily features: the ``line_features`` table, or five-column CSV."""
-    table = _table(spark, source, "line_features", LINE_FEATURES)
-    return read_csv(spark, source, LINE_FEATURES) if table is None else table
+    return only_lines(_load_archive(spark, source, "line_features", LINE_FEATURES), lines)

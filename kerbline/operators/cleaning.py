@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.parsing import blank_to_null, blank_to_zero, parse_as, parse_whole
-from kerbline.functions.times import utc_date
+from kerbline.functions.times import UTC, local_clock, utc_date
 from kerbline.schema import FIELD_TYPES, FIELDS, NULL_MARKER
 
 FINGERPRINT = ("fingerprint_high", "fingerprint_low")
@@ -59,9 +59,13 @@ def to_valid(raw: DataFrame) -> DataFrame:
     return to_typed(drop_null_markers(raw))
 
 
-def to_clean(raw: DataFrame) -> DataFrame:
-    """Typed pings without a null marker, one for each distinct row of text."""
-    return to_valid(with_fingerprint(raw.select(*FIELDS))).dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT)
+def to_clean(raw: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Typed pings without a null marker, one for each distinct row of text. Only the given ``fields`` are shuffled.
+
+    They follow from the fingerprint, but grouping by them too keeps this a hash aggregation that filters can pass.
+    """
+    distinct = to_valid(with_fingerprint(raw)).select(*FINGERPRINT, *fields).distinct().drop(*FINGERPRINT)
+    return distinct.withColumn("service_date", utc_date("ts")) if "ts" in fields else distinct
 
 
 def to_clean_whole_rows(raw: DataFrame) -> DataFrame:
@@ -77,3 +81,8 @@ def to_typed_with_line_zero(raw: DataFrame) -> DataFrame:
 def on_lines(raw: DataFrame, lines: Sequence[int] | None) -> DataFrame:
     """The raw pings of the chosen lines, or of all lines if there is no choice."""
     return raw if lines is None else raw.where(parse_whole("line_id").isin(list(lines)))
+
+
+def in_time_zone(pings: DataFrame, time_zone: str) -> DataFrame:
+    """Typed pings whose ``service_date`` is their date in a named zone, such as ``America/St_Johns``."""
+    return pings if time_zone == UTC else pings.withColumn("service_date", local_clock("ts", time_zone).cast("date"))

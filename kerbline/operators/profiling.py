@@ -10,7 +10,7 @@ from kerbline.functions.stats import pearson
 from kerbline.functions.times import MICROS_PER_SECOND, date_label, format_ctime, utc_date
 from kerbline.operators.cleaning import FINGERPRINT, with_fingerprint
 from kerbline.operators.grouping import with_group_totals
-from kerbline.schema import FIELD_TYPES, FIELDS, NULL_MARKER, TEXT_FIELDS
+from kerbline.schema import FIELD_TYPES, FIELDS, NULL_MARKER, NUMBER_FIELDS, TEXT_FIELDS
 from kerbline.session import checkpoint
 
 
@@ -128,13 +128,14 @@ def describe(pings: DataFrame) -> DataFrame:
 
 def delay_correlations(pings: DataFrame) -> DataFrame:
     """Pearson's r between delay and every numeric field, over the typed pings that have both; times are seconds."""
-    fields = [name for name in FIELDS if name not in TEXT_FIELDS]
-    numbers = pings.withColumn("ts", F.unix_micros("ts") / MICROS_PER_SECOND).select(
-        "delay", F.posexplode(F.array(*fields).cast("array<double>"))
+    numbers = (
+        pings.dropna(subset=["delay"])
+        .withColumn("ts", F.unix_micros("ts") / MICROS_PER_SECOND)
+        .select("delay", F.posexplode(F.array(*NUMBER_FIELDS).cast("array<double>")))
     )
     correlations = (
-        _with_every_field(numbers.dropna(), fields)
+        _with_every_field(numbers.dropna(), NUMBER_FIELDS)
         .groupBy("pos")
         .agg(F.count("col").alias("pairs"), pearson("col", "delay").alias("correlation"))
     )
-    return _name_fields(correlations, fields)
+    return _name_fields(correlations, NUMBER_FIELDS)

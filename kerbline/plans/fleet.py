@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.inputs import Source, load_clean, load_valid
 from kerbline.operators import fleet
+from kerbline.schema import DELAY_FIELDS
 from kerbline.session import output_path
 
 
@@ -14,12 +15,14 @@ def operator_influence(spark: SparkSession, source: Source) -> DataFrame:
 
 def operator_latency(spark: SparkSession, source: Source) -> DataFrame:
     """Compute the mean delay of each operator across the network."""
-    return fleet.operator_delays(load_clean(spark, source))
+    pings = load_clean(spark, source, fields=("operator", "delay"))
+    return fleet.operator_delays(pings)
 
 
 def operator_daily_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Report the fleet, lines, delay and congestion of each operator, per day and, under a null date, overall."""
-    return fleet.scorecard(load_clean(spark, source))
+    pings = load_clean(spark, source, fields=(*DELAY_FIELDS, "operator", "vehicle_id", "congestion", "at_stop"))
+    return fleet.scorecard(pings)
 
 
 def approx_operator_fleet(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -1,20 +1,21 @@
 """Jobs on the daily delay series of every line: diagnostics, forecasts, and how well the forecasts do.
 
-The source is archived delay series, except for :func:`forecast_from_pings`.
+The source is archived delay series, except for :func:`forecast_from_pings`. Every job takes a choice of ``lines``,
+and covers all by default.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.inputs import Paths, Source, load_clean, load_delay_series, load_line_features
+from kerbline.inputs import Lines, Paths, Source, load_clean, load_delay_series, load_line_features
 from kerbline.models import arima, baselines
 from kerbline.models.baselines import FORECAST_DAYS
 from kerbline.operators import correlograms, series
 from kerbline.operators.correlograms import MAX_LAG
 from kerbline.operators.delays import daily_delays
 from kerbline.operators.series import ROLLING_POINTS, TRAIN_POINTS
-from kerbline.schema import DELAY_SERIES, column_names
+from kerbline.schema import DELAY_FIELDS, DELAY_SERIES, column_names
 from kerbline.session import output_path
 from kerbline.sources.csv_files import save_and_reload
 
@@ -22,94 +23,113 @@ from kerbline.sources.csv_files import save_and_reload
 SMALL_ORDERS = ((0, 1, 0), (1, 0, 0), (1, 0, 1), (0, 1, 1), (2, 1, 1))
 
 
-def _series(spark: SparkSession, source: Paths) -> DataFrame:
-    return series.to_series(load_delay_series(spark, source))
+def _series(spark: SparkSession, source: Paths, lines: Lines) -> DataFrame:
+    return series.to_series(load_delay_series(spark, source, lines))
 
 
-def align_series(spark: SparkSession, source: Paths, features: str | None = None) -> DataFrame:
+def align_series(spark: SparkSession, source: Paths, features: str | None = None, lines: Lines = None) -> DataFrame:
     """Put the delays of the series archive and the ``features`` archive side by side, to show gaps and conflicts."""
-    return series.align(_series(spark, source), series.to_series(load_line_features(spark, features or source)))
+    from_features = series.to_series(load_line_features(spark, features or source, lines))
+    return series.align(_series(spark, source, lines), from_features)
 
 
-def chronological_split(spark: SparkSession, source: Paths, train_points: int = TRAIN_POINTS) -> DataFrame:
+def chronological_split(
+    spark: SparkSession, source: Paths, train_points: int = TRAIN_POINTS, lines: Lines = None
+) -> DataFrame:
     """Split every line's series in time order into training and test days."""
-    return series.chronological_split(_series(spark, source), train_points)
+    return series.chronological_split(_series(spark, source, lines), train_points)
 
 
-def rolling_delay_stats(spark: SparkSession, source: Paths, points: int = ROLLING_POINTS) -> DataFrame:
+def rolling_delay_stats(
+    spark: SparkSession, source: Paths, points: int = ROLLING_POINTS, lines: Lines = None
+) -> DataFrame:
     """Compute the rolling mean and standard deviation of every line's daily delay, to see whether it is stationary."""
-    return series.rolling_stats(_series(spark, source), points)
+    return series.rolling_stats(_series(spark, source, lines), points)
 
 
 def delay_anomalies(
-    spark: SparkSession, source: Paths, points: int = ROLLING_POINTS, threshold: float = 3.0
+    spark: SparkSession, source: Paths, points: int = ROLLING_POINTS, threshold: float = 3.0, lines: Lines = None
 ) -> DataFrame:
     """Find the days on which a line's mean delay broke away from its own rolling statistics."""
-    return series.anomalies(_series(spark, source), points, threshold)
+    return series.anomalies(_series(spark, source, lines), points, threshold)
 
 
-def delay_stationarity(spark: SparkSession, source: Paths) -> DataFrame:
+def delay_stationarity(spark: SparkSession, source: Paths, lines: Lines = None) -> DataFrame:
     """Test whether each line's daily delay is stationary, as it is and after differencing, to choose ARIMA's d."""
-    return series.dickey_fuller(_series(spark, source))
+    return series.dickey_fuller(_series(spark, source, lines))
 
 
-def delay_acf(spark: SparkSession, source: Paths, max_lag: int = MAX_LAG) -> DataFrame:
+def delay_acf(spark: SparkSession, source: Paths, max_lag: int = MAX_LAG, lines: Lines = None) -> DataFrame:
     """Compute the autocorrelation of every line's daily delay by lag, with its 95% band."""
-    return correlograms.acf(_series(spark, source), max_lag)
+    return correlograms.acf(_series(spark, source, lines), max_lag)
 
 
-def delay_pacf(spark: SparkSession, source: Paths, max_lag: int = MAX_LAG) -> DataFrame:
+def delay_pacf(spark: SparkSession, source: Paths, max_lag: int = MAX_LAG, lines: Lines = None) -> DataFrame:
     """Compute the partial autocorrelation of every line's daily delay by lag, with its 95% band."""
-    return correlograms.pacf(_series(spark, source), max_lag)
+    return correlograms.pacf(_series(spark, source, lines), max_lag)
 
 
-def suggest_arima_order(spark: SparkSession, source: Paths) -> DataFrame:
+def suggest_arima_order(spark: SparkSession, source: Paths, lines: Lines = None) -> DataFrame:
     """Read the ARIMA orders p and q off each line's correlograms, for each degree of differencing."""
-    return correlograms.suggest_orders(_series(spark, source))
+    return correlograms.suggest_orders(_series(spark, source, lines))
 
 
-def naive_forecast(spark: SparkSession, source: Paths) -> DataFrame:
+def naive_forecast(spark: SparkSession, source: Paths, lines: Lines = None) -> DataFrame:
     """Forecast each day's delay as that of the day before: the baseline that a model has to beat."""
-    return baselines.with_forecast_errors(baselines.naive_forecasts(_series(spark, source)))
+    return baselines.with_forecast_errors(baselines.naive_forecasts(_series(spark, source, lines)))
 
 
-def forecast_error(spark: SparkSession, source: Paths) -> DataFrame:
+def forecast_error(spark: SparkSession, source: Paths, lines: Lines = None) -> DataFrame:
     """Score the naive forecast of every line by its mean squared error and the root of that."""
-    return baselines.forecast_errors(baselines.naive_forecasts(_series(spark, source)))
+    return baselines.forecast_errors(baselines.naive_forecasts(_series(spark, source, lines)))
 
 
-def arima_fit(spark: SparkSession, source: Paths, train_points: int = TRAIN_POINTS) -> DataFrame:
+def arima_fit(spark: SparkSession, source: Paths, train_points: int = TRAIN_POINTS, lines: Lines = None) -> DataFrame:
     """Fit ARIMA(0,1,0), a random walk with drift, to every line's training days, and report its AIC."""
-    return baselines.fit_random_walks(_series(spark, source), train_points)
+    return baselines.fit_random_walks(_series(spark, source, lines), train_points)
 
 
-def arima_forecast(spark: SparkSession, source: Paths, train_points: int = TRAIN_POINTS) -> DataFrame:
+def arima_forecast(
+    spark: SparkSession, source: Paths, train_points: int = TRAIN_POINTS, lines: Lines = None
+) -> DataFrame:
     """Forecast every line's held-out days with ARIMA(0,1,0), and score the forecast."""
-    return baselines.score_random_walks(_series(spark, source), train_points)
+    return baselines.score_random_walks(_series(spark, source, lines), train_points)
 
 
-def forecast_comparison(spark: SparkSession, source: Paths, train_points: int = TRAIN_POINTS) -> DataFrame:
+def forecast_comparison(
+    spark: SparkSession, source: Paths, train_points: int = TRAIN_POINTS, lines: Lines = None
+) -> DataFrame:
     """Compare the naive forecast with ARIMA(0,1,0) for every line, on the same held-out days."""
-    return baselines.compare_forecasts(_series(spark, source), train_points)
+    return baselines.compare_forecasts(_series(spark, source, lines), train_points)
 
 
-def walk_forward_backtest(spark: SparkSession, source: Paths, train_points: int = TRAIN_POINTS) -> DataFrame:
+def walk_forward_backtest(
+    spark: SparkSession, source: Paths, train_points: int = TRAIN_POINTS, lines: Lines = None
+) -> DataFrame:
     """Backtest ARIMA(0,d,0) for d from 0 to 2 on every line, fitting again before each held-out day."""
-    return baselines.walk_forward(_series(spark, source), train_points)
+    return baselines.walk_forward(_series(spark, source, lines), train_points)
 
 
 def arima_grid_search(
-    spark: SparkSession, source: Paths, train_points: int = TRAIN_POINTS, method: str = "regression"
+    spark: SparkSession,
+    source: Paths,
+    train_points: int = TRAIN_POINTS,
+    method: str = "regression",
+    lines: Lines = None,
 ) -> DataFrame:
     """Try 75 ARIMA orders on every line, by ``regression`` or ``likelihood``, and mark the least hold-out error."""
-    return arima.search_orders(_series(spark, source), train_points=train_points, method=method)
+    return arima.search_orders(_series(spark, source, lines), train_points=train_points, method=method)
 
 
 def arima_likelihood_fit(
-    spark: SparkSession, source: Paths, orders: Sequence[arima.Order] = SMALL_ORDERS, days: int = FORECAST_DAYS
+    spark: SparkSession,
+    source: Paths,
+    orders: Sequence[arima.Order] = SMALL_ORDERS,
+    days: int = FORECAST_DAYS,
+    lines: Lines = None,
 ) -> DataFrame:
     """Fit ARIMA of any orders to every line by maximum likelihood, with coefficients, AIC and forecasts."""
-    return arima.fit_by_likelihood(_series(spark, source), orders, days)
+    return arima.fit_by_likelihood(_series(spark, source, lines), orders, days)
 
 
 def best_arima_forecast(
@@ -118,19 +138,20 @@ def best_arima_forecast(
     train_points: int = TRAIN_POINTS,
     days: int = FORECAST_DAYS,
     method: str = "regression",
+    lines: Lines = None,
 ) -> DataFrame:
     """Forecast each line's coming days with the ARIMA order that did best on its held-out days.
 
     Lines with no more than ``train_points`` days have none held out, and get no rows.
     """
-    return arima.forecast_at_best_orders(_series(spark, source), train_points, days, method)
+    return arima.forecast_at_best_orders(_series(spark, source, lines), train_points, days, method)
 
 
 def forecast_from_pings(
-    spark: SparkSession, source: Source, output: str | None = None, days: int = FORECAST_DAYS
+    spark: SparkSession, source: Source, output: str | None = None, days: int = FORECAST_DAYS, lines: Lines = None
 ) -> DataFrame:
     """Go from raw pings to a delay forecast per line. Writes the CSV folders ``delay_series`` and ``forecasts``."""
     folder = output_path(spark, output, "forecasts")
-    daily = daily_delays(load_clean(spark, source)).select(*column_names(DELAY_SERIES)).dropna()
+    daily = daily_delays(load_clean(spark, source, lines, DELAY_FIELDS)).select(*column_names(DELAY_SERIES)).dropna()
     saved = series.to_series(save_and_reload(daily, f"{folder}/delay_series"))
     return save_and_reload(baselines.extend_random_walks(saved, days), f"{folder}/forecasts")

@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.inputs import Lines, Source, load_clean, load_valid
 from kerbline.operators import journeys, network, routes
+from kerbline.schema import DELAY_FIELDS, JOURNEY, STOP_FIELDS
 
 
 def stop_visits(spark: SparkSession, source: Source) -> DataFrame:
     """Turn each vehicle's standing pings into stop visits, with dwell time and the delay on arriving and leaving."""
-    return journeys.stop_visits(load_clean(spark, source))
+    pings = load_clean(spark, source, fields=STOP_FIELDS)
+    return journeys.stop_visits(pings)
 
 
 def journey_summaries(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise every journey: when it ran, the stops it served, the congestion it met, and its delays."""
-    return journeys.journey_summaries(load_clean(spark, source))
+    pings = load_clean(spark, source, fields=(*JOURNEY, "ts", "delay", "stop_id", "at_stop", "congestion"))
+    return journeys.journey_summaries(pings)
 
 
 def segment_travel_times(spark: SparkSession, source: Source) -> DataFrame:
@@ -28,7 +31,8 @@ def route_delay_profile(spark: SparkSession, source: Source, lines: Lines = None
 
 def vehicle_daily_distance(spark: SparkSession, source: Source) -> DataFrame:
     """Measure every vehicle's daily distance and mean speed, leaving out jumps in position and silences."""
-    return journeys.daily_distances(load_clean(spark, source))
+    pings = load_clean(spark, source, fields=("ts", "vehicle_id", "lon", "lat"))
+    return journeys.daily_distances(pings)
 
 
 def fastest_stop_times(spark: SparkSession, source: Source, origin_line: int = 747) -> DataFrame:
@@ -38,4 +42,5 @@ def fastest_stop_times(spark: SparkSession, source: Source, origin_line: int = 7
 
 def shared_stop_delay_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """Find whether lines that share stops run late on the same days."""
-    return network.shared_stop_correlations(load_clean(spark, source))
+    pings = load_clean(spark, source, fields=(*DELAY_FIELDS, "stop_id"))
+    return network.shared_stop_correlations(pings)

@@ -10,6 +10,7 @@ from kerbline.incremental import delays, pings
 from kerbline.inputs import Paths, load_clean, load_delay_series, load_pings, ping_file_names
 from kerbline.operators.delays import daily_delays
 from kerbline.operators.series import to_series
+from kerbline.schema import DELAY_FIELDS
 from kerbline.session import output_path
 from kerbline.sources.feed import list_daily_files, read_records
 from kerbline.sources.store import Store
@@ -57,6 +58,6 @@ def merge_delay_series(
 ) -> DataFrame:
     """Extend the ``archive`` of delay series with the daily means of new pings, which win where both have a day."""
     store = Store(spark, output_path(spark, output, "series"))
-    measured = daily_delays(load_clean(spark, source)).dropna(subset=["avg_delay"])
+    measured = daily_delays(load_clean(spark, source, fields=DELAY_FIELDS)).dropna(subset=["avg_delay"])
     delays.extend_series(store, to_series(load_delay_series(spark, archive or source)), measured)
     return delays.stored_series(store)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.inputs import Lines, Paths, Source, load_clean, load_pings, load_typed
+from kerbline.inputs import Lines, Paths, Source, load_clean, load_cleaned, load_pings
 from kerbline.operators import histories
 from kerbline.operators.cleaning import clean_text, text_fields, to_clean_whole_rows
 from kerbline.plans.feed import DEFAULT_OPERATOR
-from kerbline.schema import LINE_DAY, LINE_STOP_DAY
+from kerbline.schema import DELAY_FIELDS, LINE_DAY, LINE_STOP_DAY
 from kerbline.session import output_path
 
 
@@ -18,7 +18,7 @@ def clean_pings(spark: SparkSession, source: Paths) -> DataFrame:
 
 def typed_pings(spark: SparkSession, source: Source, lines: Lines = None) -> DataFrame:
     """Give the clean pings their types and a service date. A value that cannot be read becomes null."""
-    return load_typed(spark, source, lines, to_clean_whole_rows)
+    return load_cleaned(spark, source, lines, to_clean_whole_rows)
 
 
 def operator_pings(spark: SparkSession, source: Paths, operator: str = DEFAULT_OPERATOR) -> DataFrame:
@@ -43,21 +43,23 @@ def sql_view(
 def sort_by_time(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Export every line's numbered ping history as Parquet files that, in name order, ascend by line and position."""
     path = output_path(spark, output, "histories")
-    numbered = histories.line_histories(load_clean(spark, source))
+    numbered = histories.line_histories(load_clean(spark, source, fields=(*DELAY_FIELDS, "vehicle_id", "stop_id")))
     numbered.orderBy("line_id", "position").write.parquet(path)
     return spark.read.schema(numbered.schema).parquet(path)
 
 
 def collect_by_line(spark: SparkSession, source: Source) -> DataFrame:
     """Gather each line's delay readings of a day into one list in time order."""
-    return histories.reading_lists(load_clean(spark, source), LINE_DAY, ["delay"])
+    return histories.reading_lists(load_clean(spark, source, fields=DELAY_FIELDS), LINE_DAY, ["delay"])
 
 
 def collect_by_line_stop(spark: SparkSession, source: Source) -> DataFrame:
     """Gather each line's readings at a stop on a day into one list in time order."""
-    return histories.reading_lists(load_clean(spark, source), LINE_STOP_DAY, ["at_stop", "delay"])
+    pings = load_clean(spark, source, fields=(*DELAY_FIELDS, "stop_id", "at_stop"))
+    return histories.reading_lists(pings, LINE_STOP_DAY, ["at_stop", "delay"])
 
 
 def collect_line_pages(spark: SparkSession, source: Source, page_readings: int = histories.PAGE_READINGS) -> DataFrame:
     """Gather each line's delay readings into lists of a fixed length, for lines whose day is too large for a row."""
-    return histories.reading_pages(load_clean(spark, source), ["line_id"], ["delay"], page_readings)
+    pings = load_clean(spark, source, fields=DELAY_FIELDS)
+    return histories.reading_pages(pings, ["line_id"], ["delay"], page_readings)

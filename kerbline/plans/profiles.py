@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.inputs import Paths, Source, load_clean, load_pings, load_typed
+from kerbline.inputs import Paths, Source, load_clean, load_cleaned, load_pings
 from kerbline.operators import profiling
 from kerbline.operators.cleaning import to_clean_whole_rows
+from kerbline.schema import NUMBER_FIELDS
 
 
 def active_lines(spark: SparkSession, source: Paths) -> DataFrame:
@@ -34,9 +35,10 @@ def ping_time_labels(spark: SparkSession, source: Paths) -> DataFrame:
 
 def describe_pings(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise every field of the clean pings: count, mean, standard deviation and range."""
-    return profiling.describe(load_typed(spark, source, prepare=to_clean_whole_rows))
+    return profiling.describe(load_cleaned(spark, source, None, to_clean_whole_rows))
 
 
 def delay_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Correlate delay with every numeric field of the clean pings, to look for predictors."""
-    return profiling.delay_correlations(load_clean(spark, source))
+    pings = load_clean(spark, source, fields=NUMBER_FIELDS)
+    return profiling.delay_correlations(pings)

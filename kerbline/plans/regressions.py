@@ -1,65 +1,71 @@
 """Jobs that predict delay: of a line's day from its congestion and stop counts, or of a single ping.
 
-The source is archived line features, unless a job says that it starts from pings.
+The source is archived line features, unless a job says that it starts from pings. Every job takes a choice of
+``lines``, and covers all by default.
 """
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.inputs import Paths, Source, load_clean, load_line_features
+from kerbline.inputs import Lines, Paths, Source, load_clean, load_line_features
 from kerbline.models import forests, line_forests, linear, ping_delays, splits
 from kerbline.models.forests import MAX_DEPTH, TREES
 from kerbline.models.splits import SEED, TEST_PERCENT
 from kerbline.operators import features
 from kerbline.operators.series import TRAIN_POINTS
-from kerbline.schema import LINE_FEATURES, column_names
+from kerbline.schema import DELAY_FIELDS, LINE_FEATURES, STOP_FIELDS, column_names
 from kerbline.session import output_path
 from kerbline.sources.csv_files import save_and_reload
 
 
-def _examples(spark: SparkSession, source: Paths) -> DataFrame:
-    return features.to_examples(load_line_features(spark, source))
+def _examples(spark: SparkSession, source: Paths, lines: Lines) -> DataFrame:
+    return features.to_examples(load_line_features(spark, source, lines))
 
 
-def daily_line_features(spark: SparkSession, source: Source) -> DataFrame:
+def daily_line_features(spark: SparkSession, source: Source, lines: Lines = None) -> DataFrame:
     """Build the regression input from pings: congestion count, stop count and mean delay per line and day."""
-    return features.daily_features(load_clean(spark, source))
+    pings = load_clean(spark, source, lines, fields=(*STOP_FIELDS, "congestion"))
+    return features.daily_features(pings)
 
 
-def reload_feature_file(spark: SparkSession, source: Paths, output: str | None = None) -> DataFrame:
+def reload_feature_file(
+    spark: SparkSession, source: Paths, output: str | None = None, lines: Lines = None
+) -> DataFrame:
     """Save the features as five-column CSV and reload them typed, with the textual time stamp as a time and a date."""
     path = output_path(spark, output, "features")
-    return features.type_archive(save_and_reload(load_line_features(spark, source), path, LINE_FEATURES))
+    return features.type_archive(save_and_reload(load_line_features(spark, source, lines), path, LINE_FEATURES))
 
 
 def train_test_split(
-    spark: SparkSession, source: Paths, test_percent: int = TEST_PERCENT, seed: int = SEED
+    spark: SparkSession, source: Paths, test_percent: int = TEST_PERCENT, seed: int = SEED, lines: Lines = None
 ) -> DataFrame:
     """Assemble feature vectors and labels, and split each line's examples in a repeatable shuffle."""
-    return splits.assemble(splits.split_each_line(_examples(spark, source), test_percent, seed))
+    return splits.assemble(splits.split_each_line(_examples(spark, source, lines), test_percent, seed))
 
 
-def linear_regression_fit(spark: SparkSession, source: Paths) -> DataFrame:
+def linear_regression_fit(spark: SparkSession, source: Paths, lines: Lines = None) -> DataFrame:
     """Fit a separate linear model of daily delay to every line."""
-    return linear.fit_each_line(_examples(spark, source))
+    return linear.fit_each_line(_examples(spark, source, lines))
 
 
 def linear_regression_score(
-    spark: SparkSession, source: Paths, test_percent: int = TEST_PERCENT, seed: int = SEED
+    spark: SparkSession, source: Paths, test_percent: int = TEST_PERCENT, seed: int = SEED, lines: Lines = None
 ) -> DataFrame:
     """Predict daily delay with one linear model for all lines, scored on a hold-out."""
-    return linear.score_pooled(splits.split_all(_examples(spark, source), test_percent, seed))
+    return linear.score_pooled(splits.split_all(_examples(spark, source, lines), test_percent, seed))
 
 
-def regression_cross_validation(spark: SparkSession, source: Paths) -> DataFrame:
+def regression_cross_validation(spark: SparkSession, source: Paths, lines: Lines = None) -> DataFrame:
     """Test for every line whether its counts predict delay better than its mean, leaving out one day at a time."""
-    return linear.cross_validate(_examples(spark, source))
+    return linear.cross_validate(_examples(spark, source, lines))
 
 
-def regression_from_pings(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def regression_from_pings(
+    spark: SparkSession, source: Source, output: str | None = None, lines: Lines = None
+) -> DataFrame:
     """Go from raw pings to a linear model per line. Writes the CSV folders ``line_features`` and ``coefficients``."""
     folder = output_path(spark, output, "regression")
-    daily = daily_line_features(spark, source).select(*column_names(LINE_FEATURES))
+    daily = daily_line_features(spark, source, lines).select(*column_names(LINE_FEATURES))
     models = linear.fit_each_line(features.to_examples(save_and_reload(daily, f"{folder}/line_features")))
     return save_and_reload(models.withColumnRenamed("examples", "days"), f"{folder}/coefficients")
 
@@ -71,41 +77,56 @@ def random_forest_regression(
     max_depth: int = MAX_DEPTH,
     test_percent: int = TEST_PERCENT,
     seed: int = SEED,
+    lines: Lines = None,
 ) -> DataFrame:
     """Predict daily delay with one random forest for all lines, scored on a hold-out against the mean."""
-    return forests.score_forest(splits.split_all(_examples(spark, source), test_percent, seed), trees, max_depth, seed)
+    split = splits.split_all(_examples(spark, source, lines), test_percent, seed)
+    return forests.score_forest(split, trees, max_depth, seed)
 
 
 def line_random_forests(
-    spark: SparkSession, source: Paths, trees: int = TREES, test_percent: int = TEST_PERCENT, seed: int = SEED
+    spark: SparkSession,
+    source: Paths,
+    trees: int = TREES,
+    test_percent: int = TEST_PERCENT,
+    seed: int = SEED,
+    lines: Lines = None,
 ) -> DataFrame:
     """Train a separate random forest for every line, and score each on its own hold-out."""
-    split = splits.split_each_line(_examples(spark, source), test_percent, seed)
+    split = splits.split_each_line(_examples(spark, source, lines), test_percent, seed)
     return line_forests.score_line_forests(split, trees, seed=seed)
 
 
-def score_with_forest(spark: SparkSession, source: Paths, model: str) -> DataFrame:
+def score_with_forest(spark: SparkSession, source: Paths, model: str, lines: Lines = None) -> DataFrame:
     """Load the forest saved at ``model``, and predict the delay of every feature row, labelled or not."""
-    return forests.predict(PipelineModel.load(model), forests.scorable_rows(load_line_features(spark, source)))
+    return forests.predict(PipelineModel.load(model), forests.scorable_rows(load_line_features(spark, source, lines)))
 
 
 def score_saved_forest(
-    spark: SparkSession, source: Paths, output: str | None = None, trees: int = TREES, max_depth: int = MAX_DEPTH
+    spark: SparkSession,
+    source: Paths,
+    output: str | None = None,
+    trees: int = TREES,
+    max_depth: int = MAX_DEPTH,
+    lines: Lines = None,
 ) -> DataFrame:
     """Train and save a forest on all labelled rows, and score every row with the saved copy.
 
     Writes ``model`` and the Parquet table ``scores``, and fails if saving changed any prediction.
     """
     folder = output_path(spark, output, "forest")
-    trained = forests.train_forest(forests.scorable_rows(load_line_features(spark, source)), trees, max_depth)
+    trained = forests.train_forest(forests.scorable_rows(load_line_features(spark, source, lines)), trees, max_depth)
     trained.save(f"{folder}/model")
-    scores = score_with_forest(spark, source, f"{folder}/model")
+    scores = score_with_forest(spark, source, f"{folder}/model", lines)
     scores.write.parquet(f"{folder}/scores")
     written = spark.read.schema(scores.schema).parquet(f"{folder}/scores")
     forests.require_same_predictions(trained, written)
     return written
 
 
-def ping_delay_model(spark: SparkSession, source: Source, train_days: int = TRAIN_POINTS) -> DataFrame:
+def ping_delay_model(
+    spark: SparkSession, source: Source, train_days: int = TRAIN_POINTS, lines: Lines = None
+) -> DataFrame:
     """Learn from pings to predict a ping's delay by its line, stop, hour and congestion, and score it on later days."""
-    return ping_delays.score_later_days(load_clean(spark, source), train_days)
+    pings = load_clean(spark, source, lines, fields=(*DELAY_FIELDS, "direction", "stop_id", "congestion"))
+    return ping_delays.score_later_days(pings, train_days)

@@ -20,6 +20,10 @@ FIELD_TYPES = {
 }
 FIELDS = tuple(FIELD_TYPES)
 TEXT_FIELDS = tuple(name for name, kind in FIELD_TYPES.items() if kind == "string")
+NUMBER_FIELDS = tuple(name for name in FIELDS if name not in TEXT_FIELDS)
+# The fields that daily delays depend on, and those that the sequence of pings at a stop does.
+DELAY_FIELDS = ("ts", "line_id", "delay")
+STOP_FIELDS = (*DELAY_FIELDS, "stop_id", "vehicle_id", "at_stop")
 
 # What the feed writes in a field whose value it has lost.
 NULL_MARKER = "null"

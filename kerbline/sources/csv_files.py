@@ -21,6 +21,12 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: str) -> Dat
     return spark.read.schema(schema).options(**_DIALECT).csv(path if isinstance(path, str) else list(path))
 
 
+def require_shape(rows: DataFrame, is_sound: Column, source: str | Sequence[str], expected: str) -> None:
+    """Raise if there are rows but none is sound, as when a job is given another's files. Stops at the first good one."""
+    if rows.where(is_sound).isEmpty() and not rows.isEmpty():
+        raise ValueError(f"{source} does not hold {expected}")
+
+
 def read_result(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read back what was written here. Quoted text may span lines, so each part is read by one task."""
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True, lineSep="\n").csv(path)

@@ -9,7 +9,7 @@ from kerbline.inputs import load_clean
 from kerbline.operators import departures as departure_operators
 from kerbline.operators.cleaning import to_typed
 from kerbline.operators.sequences import with_next, with_position, with_run_number
-from kerbline.plans import delays, departures, fleet, forecasts, journeys, loads, pings, regressions, stops
+from kerbline.plans import delays, departures, fleet, forecasts, journeys, loads, pings, profiles, regressions, stops
 from kerbline.schema import LINE_STOP_DAY
 from kerbline.session import task_count
 from tests.samples import DAY, NEW_YEAR, ping, raw_frame, record, write_files
@@ -64,6 +64,22 @@ def test_pings_are_scanned_once_and_stay_in_the_jvm(spark, spark_settings, awkwa
     assert not re.search("SinglePartition|Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [fleet.operator_latency, fleet.operator_daily_scorecard, journeys.journey_summaries, profiles.delay_correlations],
+)
+def test_repeats_are_found_by_hashing_and_after_the_filters(spark, awkward_tables, job):
+    plan = plan_as_run(job, spark, awkward_tables)
+    after_shuffle, _, before_shuffle = plan.partition("- Exchange hashpartitioning(fingerprint_high")
+    assert not re.search("SortAggregate.*fingerprint", plan)
+    assert "- Filter" in before_shuffle and "- Filter" not in after_shuffle
+
+
+def test_pairs_of_lines_are_not_multiplied_by_their_days(spark, awkward_tables):
+    plan = plan_as_run(journeys.shared_stop_delay_correlation, spark, awkward_tables)
+    assert not re.search("line_[ab].*service_date", plan)
+
+
 def test_a_record_is_split_only_once(spark, tmp_path):
     assert plan_as_run(departures.busy_lines, spark, write_files(tmp_path, {"1.csv": [record()]})).count("split(") == 1
 
