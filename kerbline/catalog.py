@@ -102,6 +102,8 @@ JOBS = {
         Job(fleet.operator_influence, ("operator",)),
         Job(fleet.operator_latency, ("operator",)),
         Job(fleet.operator_daily_scorecard, ("operator", "service_date")),
+        Job(fleet.peak_fleet, ("operator", "local_date")),
+        Job(fleet.operator_peak_fleet, ("operator", "local_date")),
         Job(fleet.approx_operator_fleet),
         Job(stops.stop_locations, _LINE_STOP),
         Job(stops.stop_bounding_box),
@@ -118,11 +120,16 @@ JOBS = {
         Job(journeys.vehicle_daily_distance, VEHICLE_DAY),
         Job(journeys.fastest_stop_times, ("seconds", "stop_id")),
         Job(journeys.shared_stop_delay_correlation, ("line_a", "line_b")),
+        Job(journeys.delay_attribution, (*LINE_DAY, "state")),
+        Job(journeys.knock_on_delays, _LINE),
+        Job(journeys.transfer_waits, ("stop_id", "from_line", "to_line")),
+        Job(journeys.arrival_time_model),
         Job(forecasts.align_series, LINE_DAY),
         Job(forecasts.chronological_split, LINE_DAY),
         Job(forecasts.rolling_delay_stats, LINE_DAY),
         Job(forecasts.delay_anomalies, LINE_DAY),
         Job(forecasts.delay_stationarity, ("line_id", "d")),
+        Job(forecasts.delay_decomposition, LINE_DAY),
         Job(forecasts.delay_acf, ("line_id", "lag")),
         Job(forecasts.delay_pacf, ("line_id", "lag")),
         Job(forecasts.suggest_arima_order, ("line_id", "d")),
@@ -141,6 +148,7 @@ JOBS = {
         Job(regressions.train_test_split, LINE_DAY),
         Job(regressions.linear_regression_fit, _LINE),
         Job(regressions.linear_regression_score, LINE_DAY),
+        Job(regressions.line_regression_holdout, LINE_DAY),
         Job(regressions.regression_cross_validation, _LINE),
         Job(regressions.regression_from_pings),
         Job(regressions.random_forest_regression, LINE_DAY),

@@ -7,7 +7,7 @@ whether for one model or for one per line. A line has at most one example per da
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.stats import rmse
+from kerbline.functions.stats import rmse, squared_error
 from kerbline.operators.features import FEATURES, LABEL
 from kerbline.operators.grouping import with_totals
 
@@ -22,14 +22,15 @@ _COLUMNS = dict(zip("xzy", (*FEATURES, LABEL), strict=True))
 _PRODUCTS = ("xx", "zz", "xz", "xy", "zy")
 
 
-def _moments() -> dict[str, Column]:
+def _moments(only: Column | None = None) -> dict[str, Column]:
     """The aggregates that a fit needs: a count, three means, five covariances and the ranges of the features."""
+    values = {letter: F.col(name) if only is None else F.when(only, F.col(name)) for letter, name in _COLUMNS.items()}
     return {
-        "examples": F.count("*"),
-        **{f"mean_{letter}": F.avg(name) for letter, name in _COLUMNS.items()},
-        **{a + b: F.covar_pop(_COLUMNS[a], _COLUMNS[b]) for a, b in _PRODUCTS},
-        **{f"min_{letter}": F.min(_COLUMNS[letter]) for letter in "xz"},
-        **{f"max_{letter}": F.max(_COLUMNS[letter]) for letter in "xz"},
+        "examples": F.count(values["y"]),
+        **{f"mean_{letter}": F.avg(value) for letter, value in values.items()},
+        **{a + b: F.covar_pop(values[a], values[b]) for a, b in _PRODUCTS},
+        **{f"min_{letter}": F.min(values[letter]) for letter in "xz"},
+        **{f"max_{letter}": F.max(values[letter]) for letter in "xz"},
     }
 
 
@@ -79,6 +80,24 @@ def fit_each_line(examples: DataFrame, min_examples: int = 4) -> DataFrame:
     )
 
 
+def score_each_line(split: DataFrame, min_examples: int = 10) -> DataFrame:
+    """Add the ``prediction`` of each line's own model, fitted outside ``is_test``, and the line's test errors.
+
+    ``test_rmse`` is the model's, and ``baseline_rmse`` that of the training mean. Lines with fewer than
+    ``min_examples`` have no rows, and a model is null where :func:`fit_each_line` says so.
+    """
+    line, is_test = Window.partitionBy("line_id"), F.col("is_test")
+
+    def test_error(prediction: str) -> Column:
+        return F.sqrt(F.avg(F.when(is_test, squared_error(LABEL, prediction))).over(line))
+
+    moments = {name: moment.over(line) for name, moment in _moments(~is_test).items()}
+    enough = split.withColumns({**moments, "days": F.count("*").over(line)}).where(F.col("days") >= min_examples)
+    errors = test_error("prediction").alias("test_rmse"), test_error("mean_y").alias("baseline_rmse")
+    predicted = _solve(enough, MAX_SQUARED_CORRELATION).withColumn("prediction", _prediction())
+    return predicted.select(*split.columns, "prediction", *errors)
+
+
 def _with_moments_of_others(examples: DataFrame) -> DataFrame:
     """Add the moments of a line's other examples to each, by pooling the days before it with those after it."""
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.flags import is_congested
+from kerbline.functions.times import UTC, local_clock
+from kerbline.operators.sequences import with_next, with_running_sum
 from kerbline.schema import JOURNEY
 
 # 2**14 buckets give a standard error of 0.8% in at most 16 KiB per sketch.
@@ -45,6 +47,31 @@ def scorecard(pings: DataFrame) -> DataFrame:
     )
 
 
+def peak_fleets(pings: DataFrame, time_zone: str = UTC, silence_seconds: int = 120) -> DataFrame:
+    """Per operator and local date: the most vehicles on the road at any ping, and when that was first reached.
+
+    A vehicle is on the road for ``silence_seconds`` after a ping. Each ping adds it to a running count, until its next
+    ping or that time is up, so pings are never paired with each other. Repeated pings change nothing.
+    """
+    vehicle = ("operator", "vehicle_id")
+    until = F.least("next.ts", F.col("ts") + F.expr(f"INTERVAL {silence_seconds} SECOND"))
+    changes = (
+        with_next(pings.select(*vehicle, "ts").dropna(), vehicle, ["ts"], ["ts"])
+        .withColumn("until", until)
+        .selectExpr("operator", "stack(2, ts, 1, until, -1) AS (ts, step)")
+        .groupBy("operator", "ts")
+        .agg(F.sum("step").alias("change"), (F.max("step") == 1).alias("has_ping"))
+    )
+    peak = F.min(F.struct(-F.col("running_sum"), "ts"))["ts"]
+    return (
+        with_running_sum(changes, ["operator"], ["ts"], "change")
+        .where("has_ping")
+        .groupBy("operator", local_clock("ts", time_zone).cast("date").alias("local_date"))
+        .agg(F.max("running_sum").alias("peak_vehicles"), peak.alias("peak_ts"))
+        .withColumn("peak_local_time", F.right(local_clock("peak_ts", time_zone).cast("string"), F.lit(8)))
+    )
+
+
 def fleet_sketches(pings: DataFrame) -> DataFrame:
     """HyperLogLog sketches of the vehicles and journeys per operator and day. Repeated pings change nothing."""
     on_journey = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in JOURNEY))

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.flags import is_congested, is_standing
+from kerbline.functions.flags import is_between_stops, is_congested, is_standing
 from kerbline.functions.geo import great_circle_metres, has_valid_position
-from kerbline.functions.times import MICROS_PER_SECOND, micros_between
+from kerbline.functions.stats import varies
+from kerbline.functions.times import MICROS_PER_SECOND, micros_between, utc_date
 from kerbline.operators.grouping import greatest_per_group, least_per_group, summarise_histogram
 from kerbline.operators.sequences import with_next, with_run_number
 from kerbline.schema import JOURNEY, VEHICLE_DAY
@@ -88,6 +89,56 @@ def segment_times(pings: DataFrame) -> DataFrame:
     )
 
 
+def delay_by_state(pings: DataFrame) -> DataFrame:
+    """Per line, day and state of its buses: the hops between clean pings, their time, and the delay won and lost.
+
+    A hop counts for the day and the state of its later ping.
+    """
+    order = ("ts", "delay", "at_stop", "congestion")
+    hops = (
+        with_next(pings.select(*JOURNEY, *order).dropna(subset=[*JOURNEY, "ts", "delay"]), JOURNEY, order, order)
+        .dropna(subset=["next"])
+        .withColumn("seconds", micros_between("ts", "next.ts") / MICROS_PER_SECOND)
+        .selectExpr("line_id", "seconds", "bigint(next.delay) - delay AS rise", "next.*")
+    )
+    is_running = is_between_stops() & (F.col("congestion") == 0)
+    state = F.when(is_standing(), "standing").when(is_congested(), "congested").when(is_running, "running")
+    return hops.groupBy("line_id", utc_date("ts").alias("service_date"), state.otherwise("unknown").alias("state")).agg(
+        F.count("*").alias("hops"),
+        F.sum("seconds").alias("seconds"),
+        F.expr("sum(greatest(rise, 0)) AS delay_gained"),
+        F.expr("sum(greatest(-rise, 0)) AS delay_recovered"),
+    )
+
+
+def turnarounds(pings: DataFrame) -> DataFrame:
+    """Per line: its buses' rest before a journey, and how much of the last one's delay they carry over.
+
+    Journeys of a vehicle that overlap in time make no turnaround. Repeated pings change nothing.
+    """
+    timed_delay = F.struct("ts", "delay")
+    spans = (
+        pings.dropna(subset=[*JOURNEY, "ts", "delay"])
+        .groupBy(*JOURNEY)
+        .agg(F.min(timed_delay).alias("start"), F.max(timed_delay).alias("end"))
+        .select(*JOURNEY, "start.*", "end")
+    )
+    order = ("ts", "line_id", "vehicle_journey_id")
+    layover = micros_between("end.ts", "next.ts") / MICROS_PER_SECOND
+    return (
+        with_next(spans, ("timeframe", "vehicle_id"), order, ("ts", "line_id", "delay"))
+        .where(layover >= 0)
+        .groupBy(F.col("next.line_id").alias("line_id"))
+        .agg(
+            F.count("*").alias("turnarounds"),
+            F.avg(layover).alias("avg_layover_seconds"),
+            F.avg("end.delay").alias("avg_inbound_delay"),
+            F.avg("next.delay").alias("avg_outbound_delay"),
+            F.when(varies("end.delay"), F.regr_slope("next.delay", "end.delay")).alias("carry_over"),
+        )
+    )
+
+
 def daily_distances(pings: DataFrame, max_gap_seconds: int = 120, max_speed: float = 40.0) -> DataFrame:
     """Metres driven and mean speed per vehicle and day, over the hops between consecutive clean positions.
 

@@ -7,7 +7,7 @@ pings or archive rows the line has. Windows count points: missing days are not f
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbline.functions.stats import pearson
+from kerbline.functions.stats import array_sum, pearson
 from kerbline.operators.features import type_archive
 from kerbline.schema import LINE_DAY
 
@@ -121,3 +121,22 @@ def align(series: DataFrame, features: DataFrame, tolerance: float = 1e-6) -> Da
         .join(features.withColumnRenamed("avg_delay", "feature_delay"), list(LINE_DAY), "full")
         .withColumn("status", status)
     )
+
+
+def decompose(series: DataFrame) -> DataFrame:
+    """Add ``trend``, ``seasonal`` and ``residual``: the classical additive decomposition with a weekly pattern.
+
+    Unlike the other windows here, the trend spans calendar days: it is the mean of the week around a point, and null
+    if a day of that week is missing. A line has a weekly pattern only if every weekday has a point with a trend.
+    """
+    week = Window.partitionBy("line_id").orderBy(F.unix_date("service_date")).rangeBetween(-3, 3)
+    trend = F.when(F.count("*").over(week) == 7, F.avg("avg_delay").over(week))
+    weekday, detrended = F.weekday("service_date"), F.col("avg_delay") - F.col("trend")
+    effects = (F.avg(F.when(weekday == day, detrended)).over(Window.partitionBy("line_id")) for day in range(7))
+    return (
+        series.withColumn("trend", trend)
+        .withColumn("effects", F.array(*effects))
+        .withColumn("seasonal", F.col("effects")[weekday] - array_sum(F.col("effects")) / 7)
+        .withColumn("residual", detrended - F.col("seasonal"))
+        .drop("effects")
+    )

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.functions.times import UTC
 from kerbline.inputs import Source, load_clean, load_valid
 from kerbline.operators import fleet
 from kerbline.schema import DELAY_FIELDS
 from kerbline.session import output_path
 
+# The time zone in which the network's operators plan their shifts.
+DEPOT_TIME_ZONE = "America/St_Johns"
+
 
 def operator_influence(spark: SparkSession, source: Source) -> DataFrame:
     """Measure each operator's weight in the network by its number of distinct vehicles."""
@@ -25,6 +29,16 @@ def operator_daily_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     return fleet.scorecard(pings)
 
 
+def peak_fleet(spark: SparkSession, source: Source, time_zone: str = UTC) -> DataFrame:
+    """Find the most buses that each operator has on the road at once, and when, for each day of a time zone."""
+    return fleet.peak_fleets(load_valid(spark, source), time_zone)
+
+
+def operator_peak_fleet(spark: SparkSession, source: Source) -> DataFrame:
+    """Run ``peak_fleet`` on the days and clocks of the network's depots."""
+    return peak_fleet(spark, source, DEPOT_TIME_ZONE)
+
+
 def approx_operator_fleet(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store a small sketch per operator and day, and estimate daily and overall vehicles and journeys from those."""
     path = output_path(spark, output, "sketches")

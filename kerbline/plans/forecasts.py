@@ -59,6 +59,11 @@ def delay_stationarity(spark: SparkSession, source: Paths, lines: Lines = None)
     return series.dickey_fuller(_series(spark, source, lines))
 
 
+def delay_decomposition(spark: SparkSession, source: Paths, lines: Lines = None) -> DataFrame:
+    """Split every line's daily delay into trend, weekly pattern and remainder, to see what there is to forecast."""
+    return series.decompose(_series(spark, source, lines))
+
+
 def delay_acf(spark: SparkSession, source: Paths, max_lag: int = MAX_LAG, lines: Lines = None) -> DataFrame:
     """Compute the autocorrelation of every line's daily delay by lag, with its 95% band."""
     return correlograms.acf(_series(spark, source, lines), max_lag)

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.inputs import Lines, Source, load_clean, load_valid
-from kerbline.operators import journeys, network, routes
+from kerbline.models import arrival_times
+from kerbline.operators import journeys, network, routes, transfers
+from kerbline.operators.series import TRAIN_POINTS
 from kerbline.schema import DELAY_FIELDS, JOURNEY, STOP_FIELDS
+from kerbline.session import output_path
+from kerbline.sources.csv_files import write_csv
 
 
 def stop_visits(spark: SparkSession, source: Source) -> DataFrame:
@@ -44,3 +48,34 @@ def shared_stop_delay_correlation(spark: SparkSession, source: Source) -> DataFr
     """Find whether lines that share stops run late on the same days."""
     pings = load_clean(spark, source, fields=(*DELAY_FIELDS, "stop_id"))
     return network.shared_stop_correlations(pings)
+
+
+def delay_attribution(spark: SparkSession, source: Source, lines: Lines = None) -> DataFrame:
+    """Show how much delay each line gains and recovers per day at stops, in congestion and running freely."""
+    return journeys.delay_by_state(load_clean(spark, source, lines, (*JOURNEY, "ts", "delay", "at_stop", "congestion")))
+
+
+def knock_on_delays(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure how much delay each line's buses bring along from their last journey, and how long they rest between."""
+    return journeys.turnarounds(load_valid(spark, source))
+
+
+def transfer_waits(spark: SparkSession, source: Source, max_wait_seconds: int = 3_600) -> DataFrame:
+    """Measure how often and after what wait passengers can change from one line to another at each shared stop."""
+    return transfers.transfer_waits(load_valid(spark, source), max_wait_seconds)
+
+
+def arrival_time_model(
+    spark: SparkSession, source: Source, output: str | None = None, train_days: int = TRAIN_POINTS
+) -> DataFrame:
+    """Predict at every stop how long a bus still needs to its last stop, for the days after those trained on.
+
+    Writes the Parquet table ``predictions``, and the CSV folder ``errors`` with their number and the mean absolute
+    error of the model and of the training median.
+    """
+    folder = output_path(spark, output, "arrivals")
+    predictions = arrival_times.predict_later_days(arrival_times.to_examples(load_valid(spark, source), train_days))
+    predictions.write.parquet(f"{folder}/predictions")
+    written = spark.read.schema(predictions.schema).parquet(f"{folder}/predictions")
+    write_csv(arrival_times.absolute_errors(written), f"{folder}/errors")
+    return written.drop("median_seconds")

@@ -55,6 +55,13 @@ def linear_regression_score(
     return linear.score_pooled(splits.split_all(_examples(spark, source, lines), test_percent, seed))
 
 
+def line_regression_holdout(
+    spark: SparkSession, source: Paths, test_percent: int = TEST_PERCENT, seed: int = SEED, lines: Lines = None
+) -> DataFrame:
+    """Fit a linear model for every line, and score it on the same hold-out as that line's random forest."""
+    return linear.score_each_line(splits.split_each_line(_examples(spark, source, lines), test_percent, seed))
+
+
 def regression_cross_validation(spark: SparkSession, source: Paths, lines: Lines = None) -> DataFrame:
     """Test for every line whether its counts predict delay better than its mean, leaving out one day at a time."""
     return linear.cross_validate(_examples(spark, source, lines))

@@ -14,6 +14,7 @@ _SHARED = (
     "text_pings",
     "loose_pings",
     "tidy_pings",
+    "journey_pings",
     "stop_sequence",
     "mixed_departures",
     "own_departures",

@@ -63,3 +63,9 @@ def network_tables() -> str:
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory) -> str:
     return samples.write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """Run a job on tables that hold just the given ``pings``, ``records``, ``series`` or ``features``."""
+    return lambda job, **rows: job(spark, samples.write_tables(tmp_path_factory.mktemp("tables"), **rows))
