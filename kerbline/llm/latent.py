@@ -128,7 +128,7 @@ class TfIdfRows:
         picks.ravel()[ranges(runs[:-1] * STRIDE, counts)] = by_column & 0xFFFFFFFF
         product, used = np.zeros((len(counts), matrix.shape[1]), np.float32), np.flatnonzero(counts)
         product[used] = np.add.reduceat(_sum_rows(halves, picks), runs[used])
-        return product
+        return self._idf * product
 
     def gram_times(self, matrix: np.ndarray) -> np.ndarray:
         """``A.T @ A @ matrix``."""
