@@ -30,14 +30,15 @@ _CAPACITY_UNITS = 100
 def fit_block_classifier(pages: DataFrame, training_pages: int = 2000) -> np.ndarray:
     """Adapt ``PRIOR_WEIGHTS`` to a crawl, on a sample of about ``training_pages`` pages drawn by hash.
 
-    Blocks that the markup marks clearly, such as those in ``article`` or ``nav``, serve as labels for pages that lack
-    such markup. Only a count for each of the 2,240 possible kinds of labelled block is collected.
+    Pages whose markup marks both content and boilerplate, as ``article`` and ``nav`` do, supply the labels for pages
+    that lack such markup. Only a count for each of the 2,240 possible kinds of labelled block is collected.
     """
 
     def count_blocks(batch: pa.RecordBatch) -> Columns:
         counts = Counter()
         for page in map(PageLayout, batch["html"].drop_null().to_pylist()):
-            counts.update(pair for pair in zip(page.features(), page.markings, strict=True) if pair[1] != UNMARKED)
+            if {CONTENT, BOILERPLATE} <= set(page.markings):
+                counts.update(pair for pair in zip(page.features(), page.markings, strict=True) if pair[1] != UNMARKED)
         return [[*map(int, features), int(marking == CONTENT)] for features, marking in counts], list(counts.values())
 
     share = training_pages / max(pages.count(), 1)

@@ -87,9 +87,9 @@ class PageLayout:
                 self._elements[block.element].tag in _PARAGRAPH_TAGS,
                 is_headline,
                 len(block.text) < _NOTICE_LENGTH and _NOTICE.search(block.text.lower()) is not None,
-                in_body[block.element],
+                in_body[block.element] and marking != BOILERPLATE,
             )
-            for block, is_headline in zip(self.blocks, self._is_headline, strict=True)
+            for block, is_headline, marking in zip(self.blocks, self._is_headline, self.markings, strict=True)
         ]
 
     def _tree_distance(self, a: int, b: int) -> int:
