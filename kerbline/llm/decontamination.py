@@ -66,10 +66,11 @@ class _ItemSearch:
             of_items = rows.gram_times(matrix) / len(self._passages)
             return corpus_gram_times(corpus, self._columns, matrix) + _ITEM_WEIGHT * of_items
 
-        _, basis = randomised_svd(
+        singular_values, directions = randomised_svd(
             gram_times, len(self._columns.terms), settings.rank, settings.svd_passes, settings.seed
         )
-        self._basis, self._lengths = basis.astype(np.float32), rows.lengths
+        # Dividing by the singular values keeps the few directions of frequent words from deciding every cosine.
+        self._basis, self._lengths = (directions / singular_values).astype(np.float32), rows.lengths
         # Scaled so that a passage's cosine with itself is 1, however much of it the latent space has lost.
         latent = rows.times(self._basis)
         self._probes = latent / np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-12)
