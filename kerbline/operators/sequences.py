@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kerbline.functions.parsing import computed_once
 from kerbline.session import checkpoint, task_count
 
 _CUTS_PER_TASK = 8
@@ -32,6 +33,7 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple
     for step in (2**power for power in reversed(range(halvings))):
         is_past = F.get(cuts, passed + step - 1) <= F.col("_place")
         rows = rows.withColumn("_slice", passed + F.when(is_past, step).otherwise(0))
+    rows = rows.withColumn("_slice", computed_once(passed))
     in_group = F.struct(*(f"_beyond.{name}" for name in keys)) == F.struct(*keys)
     rows = rows.withColumn("_beyond", F.get(cuts, passed)).withColumn("_beyond", F.when(in_group, F.col("_beyond")))
     return rows.drop("_place", "_number"), Window.partitionBy("_slice", *keys).orderBy(*order)
@@ -48,11 +50,13 @@ def _with_total(
 ) -> DataFrame:
     """Add ``_total``, the sum up to each row of the ``_value`` that ``add_value`` gives the rows of a slice."""
     group = F.struct(*keys).alias("_group")
+    through_slice = F.sum("_value").over(Window.partitionBy(*keys).orderBy("_slice"))
     carried = (
         add_value(sliced.where("_beyond IS NOT NULL"))
-        .groupBy(group, (F.col("_slice") + 1).alias("_slice"))
-        .agg(F.sum("_value").alias("_carried"))
-        .withColumn("_carried", F.sum("_carried").over(Window.partitionBy("_group").orderBy("_slice")))
+        .groupBy("_slice", *keys)
+        .agg(F.sum("_value").alias("_value"))
+        .withColumn("_carried", through_slice)
+        .select(group, (F.col("_slice") + 1).alias("_slice"), "_carried")
     )
     so_far = F.sum("_value").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     # There is at most one carried sum for each cut.

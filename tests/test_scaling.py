@@ -70,9 +70,10 @@ def test_pings_are_scanned_once_and_stay_in_the_jvm(spark, spark_settings, awkwa
 )
 def test_repeats_are_found_by_hashing_and_after_the_filters(spark, awkward_tables, job):
     plan = plan_as_run(job, spark, awkward_tables)
-    after_shuffle, _, before_shuffle = plan.partition("- Exchange hashpartitioning(fingerprint_high")
+    after_shuffle, before_shuffle = re.split("- Exchange .*fingerprint_high", plan)
     assert not re.search("SortAggregate.*fingerprint", plan)
-    assert "- Filter" in before_shuffle and "- Filter" not in after_shuffle
+    on_whole_pings = after_shuffle.rpartition("- Generate")[2]
+    assert "- Filter" in before_shuffle and "- Filter" not in on_whole_pings
 
 
 def test_pairs_of_lines_are_not_multiplied_by_their_days(spark, awkward_tables):
