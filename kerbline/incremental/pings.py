@@ -90,7 +90,7 @@ def file_accounts(store: Store) -> DataFrame:
     """Per file: its records, and how many got each verdict, counted in the two tables themselves."""
     stored = store.read(PINGS).selectExpr("file_name", "'stored' AS verdict", "1L AS copies")
     counts = (F.sum(F.when(F.col("verdict") == name, F.col("copies")).otherwise(0)).alias(name) for name in VERDICTS)
-    everything = stored.unionByName(store.read(QUARANTINE).drop("raw_text"))
+    everything = stored.unionByName(store.read(QUARANTINE).select(*stored.columns))
     return everything.groupBy("file_name").agg(F.sum("copies").alias("records"), *counts)
 
 

@@ -77,13 +77,13 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def score_forest(split: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED) -> DataFrame:
     """Add the ``prediction`` of a forest trained outside ``is_test``, its ``test_rmse``, and that of the mean."""
     is_test = F.col("is_test")
-    training = split.where(~is_test)
-    scored = predict(train_forest(training, trees, max_depth, seed), split)
-    training_mean = F.lit(training.agg(F.avg(LABEL)).first()[0]).cast("double")
+    scored = predict(train_forest(split.where(~is_test), trees, max_depth, seed), split)
+    test_labels = F.when(is_test, F.col(LABEL))
+    bias_of_mean = F.avg(F.when(~is_test, F.col(LABEL))) - F.avg(test_labels)
     return with_totals(
         checkpoint(scored),
         test_rmse=rmse(LABEL, F.when(is_test, F.col("prediction"))),
-        baseline_rmse=rmse(LABEL, F.when(is_test, training_mean)),
+        baseline_rmse=F.hypot(bias_of_mean, F.stddev_pop(test_labels)),
     )
 
 

@@ -8,8 +8,8 @@ from kerbline.operators import fleet
 from kerbline.schema import DELAY_FIELDS
 from kerbline.session import output_path
 
-# The time zone in which the network's operators plan their shifts.
-DEPOT_TIME_ZONE = "America/St_Johns"
+# The time zone of the standard report on peak fleets.
+REPORT_TIME_ZONE = "America/St_Johns"
 
 
 def operator_influence(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,8 +35,8 @@ def peak_fleet(spark: SparkSession, source: Source, time_zone: str = UTC) -> Dat
 
 
 def operator_peak_fleet(spark: SparkSession, source: Source) -> DataFrame:
-    """Run ``peak_fleet`` on the days and clocks of the network's depots."""
-    return peak_fleet(spark, source, DEPOT_TIME_ZONE)
+    """Run ``peak_fleet`` on the days and clocks of St. John's, for the standard report."""
+    return peak_fleet(spark, source, REPORT_TIME_ZONE)
 
 
 def approx_operator_fleet(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

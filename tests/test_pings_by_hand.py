@@ -127,8 +127,8 @@ def test_a_bus_counts_for_just_under_two_minutes_and_across_midnight(run):
     reports = [(0, 1), (120, 2), (DAY - 10, 1), (DAY - 5, 1), (DAY + 5, 2), (DAY + 114.5, 3), (DAY + 115, 4)]
     pings = [ping(seconds, vehicle_id=bus) for seconds, bus in reports]
     assert_rows(run(fleet.peak_fleet, pings=pings), [("RD", 1, 1, 0, "00:00:00"), ("RD", 2, 3, DAY + 114.5, "00:01:54")])
-    at_the_depots = [("RD", 31, 1, 0, "20:30:00"), ("RD", 1, 3, DAY + 114.5, "20:31:54")]
-    assert_rows(run(fleet.operator_peak_fleet, pings=pings), at_the_depots)
+    in_st_johns = [("RD", 31, 1, 0, "20:30:00"), ("RD", 1, 3, DAY + 114.5, "20:31:54")]
+    assert_rows(run(fleet.operator_peak_fleet, pings=pings), in_st_johns)
 
 
 def test_stops_are_placed_by_the_first_bus_that_stands_there(run):
