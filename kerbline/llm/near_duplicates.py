@@ -21,6 +21,7 @@ from kerbline.llm.signatures import HammingIndex, shingle_sets
 from kerbline.llm.tiles import Tile
 from kerbline.operators.graphs import connected_components
 from kerbline.operators.grouping import attach, with_group_totals
+from kerbline.session import task_count
 
 BLOCK_SHINGLES = 1 << 19
 # What a node weighs in a block besides its shingles. It bounds the nodes in a block, and so the pairs in a tile.
@@ -57,16 +58,12 @@ def _shared_keys(nodes: DataFrame, index: HammingIndex) -> DataFrame:
             yield keys.ravel(), np.repeat(batch["node"].to_numpy(), keys.shape[1])
 
     # Signatures are small and their keys many, so a file of them would be too much work for one task.
-    spread = nodes.select("node", "signature").repartition(_shuffle_partitions(nodes), "node")
+    spread = nodes.select("node", "signature").repartition(task_count(nodes.sparkSession), "node")
     keys = map_partitions(spread, list_keys, "key bigint, node bigint")
     buckets = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("greatest"))
     return keys.join(materialise(buckets.where("least < greatest"), "buckets"), "key")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _in_blocks(nodes: DataFrame, settings: _Settings) -> DataFrame:
     """Deal the nodes of each ``group`` by hash into ``n_blocks`` blocks of bounded weight, and add their ``block``."""
     weight = F.sum(F.col("n_shingles") + _NODE_WEIGHT)

@@ -80,3 +80,17 @@ def packed_token_ids(spark: SparkSession, folder: str, output: str | None = None
     return read_token_files(spark, files, as_bytes=True).selectExpr(
         "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
+
+
+QUERIES = (
+    main_texts,
+    archived_pages,
+    document_quality,
+    texts_without_repeats,
+    duplicate_components,
+    benchmark_leaks,
+    document_likelihoods,
+    piece_segmentations,
+    packed_token_ids,
+    nearest_embeddings,
+)
