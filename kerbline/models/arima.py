@@ -109,11 +109,8 @@ def _with_orders(sets: DataFrame, orders: Sequence[Order]) -> DataFrame:
     return _spread(sets).selectExpr("*", f"inline(array({grid})) AS (p, degree, q)").where("degree = d")
 
 
-def _fit(sets: DataFrame, method: str, keep_unconverged: bool = False) -> DataFrame:
-    """Fit each training set at its ``p`` and ``q``, and state the results in seconds of delay.
-
-    A search that did not converge counts as a failed fit, unless the caller reports ``converged`` itself.
-    """
+def _fit(sets: DataFrame, method: str) -> DataFrame:
+    """Fit each training set at its ``p`` and ``q``, and state the results in seconds of delay."""
     fits = sets.sortWithinPartitions("p", "q", "d").withColumn("fit", _estimate(method))
     fit, scale = F.col("fit"), F.col("scale")
     constant = (F.col("centre") + F.coalesce(scale * fit["mean"], F.lit(0.0))) * (1 - array_sum(fit["ar"]))
@@ -127,7 +124,7 @@ def _fit(sets: DataFrame, method: str, keep_unconverged: bool = False) -> DataFr
     is_sound = F.forall(F.concat("coefficients", "forecast"), lambda value: finite(value).isNotNull())
     return (
         fits.withColumns(results)
-        .withColumn("fitted", F.coalesce(is_sound & (F.col("converged") | F.lit(keep_unconverged)), F.lit(False)))
+        .withColumn("fitted", F.coalesce(is_sound, F.lit(False)))
         .withColumns({name: F.when(F.col("fitted"), F.col(name)) for name in results})
     )
 
@@ -149,8 +146,8 @@ def search_orders(
 
     ``coefficients`` holds the constant, then the AR and MA terms. ``rmse`` scores the whole forecast, and
     ``rmse_repeated`` its first value held for all test points. A fit that fails, as AR and MA terms do on a constant
-    series, or that does not converge, has ``fitted`` false and no results. ``method`` is ``regression`` or the much
-    slower ``likelihood``.
+    series, has ``fitted`` false and no results. ``method`` is ``regression`` or the much slower ``likelihood``, which
+    searches step by step and so adds ``converged``: false if the search was still improving when it stopped.
     """
 
     def error_of(forecast: Column) -> Column:
@@ -162,13 +159,15 @@ def search_orders(
         *_MODEL_KEY,
         F.col("steps").alias("test_points"),
         "fitted",
+        "converged",
         "coefficients",
         "forecast",
         error_of(F.col("forecast")).alias("rmse"),
         error_of(F.array_repeat(F.get("forecast", 0), "steps")).alias("rmse_repeated"),
     )
     by_error = Window.partitionBy("line_id").orderBy(F.asc_nulls_last("rmse"), "p", "d", "q")
-    return scored.withColumn("is_best", F.col("fitted") & (F.row_number().over(by_error) == 1))
+    ranked = scored.withColumn("is_best", F.col("fitted") & (F.row_number().over(by_error) == 1))
+    return ranked if method == "likelihood" else ranked.drop("converged")
 
 
 def fit_by_likelihood(series: DataFrame, orders: Sequence[Order], days: int = FORECAST_DAYS) -> DataFrame:
@@ -180,7 +179,7 @@ def fit_by_likelihood(series: DataFrame, orders: Sequence[Order], days: int = FO
     orders = _checked(orders)
     sets = _training_sets(series, orders, train_points=None).withColumn("steps", F.lit(days))
     aic = F.expr("2 * (p + q + 2) - 2 * log_likelihood AS aic")
-    return _fit(_with_orders(sets, orders), "likelihood", keep_unconverged=True).select(
+    return _fit(_with_orders(sets, orders), "likelihood").select(
         *_MODEL_KEY, "points", "fitted", "converged", "coefficients", "variance", "log_likelihood", aic, "forecast"
     )
 
@@ -192,10 +191,12 @@ def forecast_at_best_orders(
 
     ``holdout_rmse`` is the error by which the order was chosen, so it flatters the forecast. A line needs more than
     ``train_points`` points to have one. If its refit fails, it gets a single row with ``fitted`` false and no forecast.
+    ``converged`` is true only if both the fit that won the search and the refit did.
     """
     series = checkpoint(series)
     search = search_orders(series, SEARCH_GRID, train_points, method)
-    best = search.where("is_best").select(*_MODEL_KEY, F.col("rmse").alias("holdout_rmse"))
+    won_converged = F.col("converged") if "converged" in search.columns else F.lit(True)
+    best = search.where("is_best").select(*_MODEL_KEY, F.col("rmse").alias("holdout_rmse"), won_converged.alias("won"))
     sets = _training_sets(series, SEARCH_GRID, train_points=None).withColumn("steps", F.lit(days))
     step = F.col("index") + 1
     return (
@@ -205,6 +206,7 @@ def forecast_at_best_orders(
             *_MODEL_KEY,
             "holdout_rmse",
             "fitted",
+            (F.col("converged") & F.col("won")).alias("converged"),
             step.alias("step"),
             F.date_add("last_date", step).alias("forecast_date"),
             F.col("delay").alias("forecast"),

@@ -162,12 +162,13 @@ def test_only_explosive_weights_are_damped():
     np.testing.assert_allclose(arma._damped(weights), [[0.5], [0.995], [-0.999], [0.98], [-0.98]])
 
 
-def test_an_unconverged_fit_is_marked_and_cannot_win_the_search(spark, monkeypatch):
+def test_an_unconverged_fit_is_marked_wherever_it_appears(spark, monkeypatch):
     monkeypatch.setattr(arma, "_MAX_ITERATIONS", 1)
     series = series_frame(spark, {1: 50 * np.sin(np.arange(30)) + np.random.default_rng(1).normal(size=30)})
     orders = [(0, 0, 0), (2, 0, 0)]
     search = arima.search_orders(series, orders, method="likelihood").orderBy("p")
-    assert search.select("fitted", "is_best", F.isnull("rmse")).collect() == [(True, True, False), (False, False, True)]
+    assert search.select("converged", "is_best").collect() == [(True, False), (False, True)]
+    assert not arima.forecast_at_best_orders(series, method="likelihood").first().converged
     fits = arima.fit_by_likelihood(series, orders).orderBy("p")
     assert fits.select("fitted", "converged").collect() == [(True, True), (True, False)]
 
