@@ -14,7 +14,7 @@ _ONWARD = ("stop_id", "to_line")
 
 
 def _hoping_to_change(arrived: DataFrame, leaving: DataFrame, max_wait_seconds: int) -> DataFrame:
-    """Each arrival once for every other line that leaves its stop in the same period of the longest wait or the next."""
+    """Each arrival once for every other line that leaves its stop in that period of the longest wait, or the next."""
     period = period_number("ts", max(max_wait_seconds, 1))
     on_offer = leaving.select(*_ONWARD, F.explode(F.array(period - 1, period)).alias("period")).distinct()
     hoping = attach(arrived.withColumn("period", period), on_offer, ["stop_id", "period"])

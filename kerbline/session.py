@@ -45,7 +45,7 @@ def output_path(spark: SparkSession, output: str | None, purpose: str) -> str:
 
 
 def task_count(spark: SparkSession) -> int:
-    """The tasks for work that the size of its input says little about: those of a shuffle, and one per core at least."""
+    """The tasks for work that its input's size says little about: those of a shuffle, and at least one per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 

@@ -22,7 +22,7 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: str) -> Dat
 
 
 def require_shape(rows: DataFrame, is_sound: Column, source: str | Sequence[str], expected: str) -> None:
-    """Raise if there are rows but none is sound, as when a job is given another's files. Stops at the first good one."""
+    """Raise if there are rows but none is sound, as when a job is given another's files. Stops at a sound one."""
     if rows.where(is_sound).isEmpty() and not rows.isEmpty():
         raise ValueError(f"{source} does not hold {expected}")
 

@@ -126,7 +126,8 @@ def test_scorecard_totals_are_not_sums_of_days(run):
 def test_a_bus_counts_for_just_under_two_minutes_and_across_midnight(run):
     reports = [(0, 1), (120, 2), (DAY - 10, 1), (DAY - 5, 1), (DAY + 5, 2), (DAY + 114.5, 3), (DAY + 115, 4)]
     pings = [ping(seconds, vehicle_id=bus) for seconds, bus in reports]
-    assert_rows(run(fleet.peak_fleet, pings=pings), [("RD", 1, 1, 0, "00:00:00"), ("RD", 2, 3, DAY + 114.5, "00:01:54")])
+    in_utc = [("RD", 1, 1, 0, "00:00:00"), ("RD", 2, 3, DAY + 114.5, "00:01:54")]
+    assert_rows(run(fleet.peak_fleet, pings=pings), in_utc)
     in_st_johns = [("RD", 31, 1, 0, "20:30:00"), ("RD", 1, 3, DAY + 114.5, "20:31:54")]
     assert_rows(run(fleet.operator_peak_fleet, pings=pings), in_st_johns)
 
@@ -213,8 +214,8 @@ def test_turnarounds_belong_to_the_later_line_and_need_a_layover(run):
 
 
 def test_a_wait_of_nothing_or_of_exactly_an_hour_connects(run):
-    first_line = [row for trip, at in enumerate([0, 1, 3601, 3601, 3602]) for row in journey(trip, [(at, 7)], line_id=1)]
-    result = run(journeys.transfer_waits, pings=[*first_line, *journey(1, [(3590, 7), (3601, 7)], line_id=2)])
+    feeder = [row for trip, at in enumerate([0, 1, 3601, 3601, 3602]) for row in journey(trip, [(at, 7)], line_id=1)]
+    result = run(journeys.transfer_waits, pings=[*feeder, *journey(1, [(3590, 7), (3601, 7)], line_id=2)])
     assert_rows(result, [(7, 1, 2, 5, 3, 1200, 3600), (7, 2, 1, 1, 1, 11, 11)])
 
 

@@ -85,7 +85,7 @@ def test_linear_fits_need_four_examples_and_two_features_that_differ(run):
 
 
 def test_a_held_out_line_without_a_model_still_has_a_baseline(run):
-    features = [(line, 0, day, 5.0, first_seen(day)) for line, days in ((1, 10), (2, 9), (3, 10)) for day in range(days)]
+    features = [(line, 0, day, 5.0, first_seen(day)) for line, n in ((1, 10), (2, 9), (3, 10)) for day in range(n)]
     result = run(partial(regressions.line_regression_holdout, lines=[1, 2]), features=features)
     expected = [(1, is_test, None, None, 0) for is_test in [True] * 3 + [False] * 7]
     assert_rows(result.select("line_id", "is_test", "prediction", "test_rmse", "baseline_rmse"), expected)
