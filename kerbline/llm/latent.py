@@ -150,7 +150,7 @@ def corpus_gram_times(corpus: DataFrame, columns: TermColumns, matrix: np.ndarra
 def randomised_svd(
     gram_times: Callable[[np.ndarray], np.ndarray], n_columns: int, rank: int, passes: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The leading singular values and right singular vectors of a matrix, from ``passes`` products with its Gram matrix.
+    """A matrix's leading singular values and right singular vectors, from ``passes`` products with its Gram matrix.
 
     The last product gives a Nyström approximation, so one pass is enough (Tropp et al., "Fixed-Rank Approximation of
     a Positive-Semidefinite Matrix from Streaming Data", 2017). Each further pass sharpens the leading directions.

@@ -73,8 +73,8 @@ def _marking(tag: str, attributes: dict[str, str | None], in_article: bool) -> i
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    style = attributes.get("style")
-    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(style and _HIDING_STYLE.search(style))
+    is_styled_away = _HIDING_STYLE.search(attributes.get("style") or "") is not None
+    return is_styled_away or "hidden" in attributes or attributes.get("aria-hidden") == "true"
 
 
 class _BlockParser(HTMLParser):

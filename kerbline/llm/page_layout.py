@@ -1,11 +1,11 @@
-"""What a page's structure says about each of its blocks: features for a classifier, and which blocks belong together."""
+"""What a page's structure says about its blocks: features for a classifier, and which blocks belong together."""
 
 import re
 from collections.abc import Iterator
 
 from kerbline.llm.page_blocks import BOILERPLATE, CONTENT, UNMARKED, parse_blocks
 
-FEATURES = ("word_count_digits", "link_quarters", "ends_sentence", "is_paragraph", "is_headline", "is_notice", "in_body")
+FEATURES = ("log_words", "link_quarters", "ends_sentence", "is_paragraph", "is_headline", "is_notice", "in_body")
 _PARAGRAPH_TAGS = frozenset({"p", "blockquote", "pre"})
 _SENTENCE_ENDS = tuple(".!?…。\"”")
 # Wording that is typical of legal lines, consent banners and adverts.

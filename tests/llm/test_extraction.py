@@ -25,7 +25,8 @@ BODY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>Why now?</p><p>{SECOND}</p>"
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/news>All the news</a><li><a href=/about>About us</a></ul>"
 TEMPLATES = {
     "semantic": f"""<header><h1>The Paper</h1>{LINKS}</header><main><article>{BODY}<footer>Filed under traffic</footer>
-        </article><section id=comments><article><p>{OTHER * 9}</p></article></section></main><aside><p>{OTHER}</aside>""",
+        </article><section id=comments><article><p>{OTHER * 9}</p></article></section></main>
+        <aside><p>{OTHER}</aside>""",
     "classes": f"""<div class=topMenu>{LINKS}</div><div class="cookie-bar"><p>{OTHER}</p></div><div class=post-body>
         {BODY}<div class="ad slot">{OTHER}</div></div><div class=comment><p>{OTHER}</p></div>""",
     "no hints": f"""<div>{LINKS}</div><div>We use cookies to make this site better for you.</div><div>{BODY}</div>
@@ -83,8 +84,8 @@ def test_odd_pages(spark):
         "<div>" * 50_000 + FIRST: FIRST,
         f"<p>{FIRST}" * 30_000: "\n".join([FIRST] * 30_000),
     }
-    rows = frame(spark, [(None, None, page) for page in [*pages, *pages]], SCHEMAS["pages"]).selectExpr("*", "1 AS text")
-    found = extract_main_text(rows).select("html", "text", "given").collect()
+    rows = frame(spark, [(None, None, page) for page in [*pages, *pages]], SCHEMAS["pages"])
+    found = extract_main_text(rows.selectExpr("*", "1 AS text")).select("html", "text", "given").collect()
     assert len(found) == 2 * len(pages)
     assert all(text == pages[page] and given == "mine" for page, text, given in found)
 

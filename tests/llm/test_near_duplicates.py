@@ -14,8 +14,9 @@ from kerbline.llm.statements import DUPLICATE_COMPONENTS
 from tests.llm.samples import frame, plain_words, prose, words
 
 LONG = prose(random.Random(4), 300_000)
-ODD_ROWS = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS "), (5, "two\tWORDS "), (None, "two words")]
-ODD_ROWS += [(6, "É"), (7, "é"), (7, "é"), (7, "other"), (None, "nobody's"), (8, LONG), (9, f"{LONG} end")]
+ODD_ROWS = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS "), (5, "two\tWORDS ")]
+ODD_ROWS += [(None, "two words"), (6, "É"), (7, "é"), (7, "é"), (7, "other"), (None, "nobody's")]
+ODD_ROWS += [(8, LONG), (9, f"{LONG} end")]
 
 
 def brute_force(texts: list[str], percent: int) -> list[tuple]:
@@ -74,7 +75,8 @@ def test_odd_rows(spark):
     two_words = [(doc_id, 1, 4, doc_id == 4) for doc_id in (4, 5, 5, None)]
     single = [(doc_id, 1, doc_id, True) for doc_id in (6, 7, 7, 7, None)]
     long = [(8 + number, size, 8, kept) for number, size, _, kept in brute_force([LONG, f"{LONG} end"], 80)]
-    assert Counter(near_duplicate_groups(frame(spark, ODD_ROWS)).collect()) == Counter(blanks + two_words + single + long)
+    found = near_duplicate_groups(frame(spark, ODD_ROWS)).collect()
+    assert Counter(found) == Counter(blanks + two_words + single + long)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
