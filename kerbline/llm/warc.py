@@ -5,6 +5,7 @@ digest, so a page that makes up much of a crawl does not gather in one task.
 """
 
 import base64
+import hashlib
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -93,7 +94,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000,
     """Write a record with fresh headers for every row of ``(page_id, url, html)`` to a new folder of archives.
 
     Of the rows with the same payload of ``min_revisit_bytes`` or more, that with the largest ``page_id`` is the
-    response and the others revisit it. Smaller payloads are always stored, since a reference would save little.
+    response and the others revisit it. Smaller payloads are always stored, since a revisit would save little.
 
     Null html is an empty payload, and length is not limited. A null url is written as ``about:blank``, and characters
     that a URI cannot hold are percent-encoded. A null id counts as the smallest; among equal ids the largest url wins.
@@ -121,12 +122,15 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000,
 
 def _record_row(fields: dict[str, str], block: bytes, with_payload: bool) -> tuple:
     payload = block.partition(b"\r\n\r\n")[2]
+    digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:"))
+    if fields["warc-type"] == "response" and hashlib.sha1(payload).digest() != digest:
+        raise ValueError(f"the payload of record {fields['warc-record-id']} does not match its digest")
     return (
         fields["warc-record-id"],
         fields["warc-type"],
         int(fields["page-id"]) if "page-id" in fields else None,
         fields["warc-target-uri"],
-        base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex(),
+        digest.hex(),
         fields.get("warc-refers-to"),
         len(payload),
         payload if with_payload else None,
@@ -134,7 +138,10 @@ def _record_row(fields: dict[str, str], block: bytes, with_payload: bool) -> tup
 
 
 def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
-    """The response and revisit records that ``write_archives`` wrote. Without payloads, that column is null."""
+    """The response and revisit records that ``write_archives`` wrote. Without payloads, that column is null.
+
+    Every stored payload is checked against its digest, and a damaged one raises an error.
+    """
 
     def read_file(stream: pa.NativeFile, _records_before: int) -> Iterator[Columns]:
         rows, size = [], 0

@@ -77,6 +77,14 @@ def test_a_record_that_is_cut_short_is_refused():
         list(parse_records(io.BytesIO(cut)))
 
 
+def test_a_payload_that_was_tampered_with_is_refused(spark, tmp_path):
+    write_archives(frame(spark, PAGES[4:5], SCHEMAS["pages"]), str(tmp_path / "crawl"))
+    (archive,) = tmp_path.glob("crawl/*.warc.gz")
+    archive.write_bytes(gzip.compress(gzip.decompress(archive.read_bytes()).replace(b"xxx", b"xyx")))
+    with pytest.raises(Exception, match="does not match its digest"):
+        read_archives(spark, str(tmp_path / "crawl")).collect()
+
+
 @pytest.mark.parametrize("copies", [0, 9_000])
 def test_no_rows_or_a_flood_of_one(spark, tmp_path, copies):
     write_archives(frame(spark, PAGES[:1] * copies, SCHEMAS["pages"]), str(tmp_path / "crawl"))
