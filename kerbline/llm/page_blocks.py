@@ -37,6 +37,8 @@ _BOILERPLATE_WORDS = frozenset(
     reply search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget""".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Far beyond any character, and possibly too long for Python to read as a number.
+_ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -150,6 +152,6 @@ class _BlockParser(HTMLParser):
 def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks in page order, and the elements that they refer to, each after its parent."""
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html))
     parser.close()
     return parser.blocks, parser.elements

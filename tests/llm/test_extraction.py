@@ -81,6 +81,7 @@ def test_odd_pages(spark):
         "": "",
         f"<nav>{LINKS}</nav><footer>{OTHER}</footer>": "",
         f"{FIRST} <![odd <<>> </div></p><a>": f"{FIRST} >",
+        f"{FIRST}&#{'9' * 5_000};": f"{FIRST}\ufffd",
         "<div>" * 50_000 + FIRST: FIRST,
         f"<p>{FIRST}" * 30_000: "\n".join([FIRST] * 30_000),
     }
