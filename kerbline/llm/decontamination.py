@@ -1,4 +1,4 @@
-"""Finding benchmark items in a corpus, reworded ones too, by latent semantic retrieval.
+"""Finding benchmark items in a corpus, rewordings and excerpts too, by latent semantic retrieval.
 
 Documents and items are cut into passages. A randomised SVD of all their TF-IDF rows gives a latent space, in which
 every passage of the corpus is compared with those of the items. Close pairs are then checked on the terms themselves.

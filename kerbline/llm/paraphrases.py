@@ -1,4 +1,4 @@
-"""Deciding whether a stretch of terms repeats a benchmark item, word for word or reworded."""
+"""Deciding whether a stretch of terms repeats a benchmark item, word for word, reworded or in part."""
 
 import math
 from collections.abc import Sequence
@@ -25,6 +25,16 @@ class Pattern:
             unmatched = ((unmatched + matched) | (unmatched - matched)) & everything
         return self.size - unmatched.bit_count()
 
+    def shares_run(self, terms: Sequence[int], length: int) -> bool:
+        """Whether ``length`` consecutive terms are consecutive in the pattern too."""
+        for start in range(len(terms) - length + 1):
+            places, matched = self.masks.get(terms[start]), 1
+            while places and matched < length:
+                places, matched = places << 1 & self.masks.get(terms[start + matched], 0), matched + 1
+            if places:
+                return True
+        return False
+
 
 class Match(NamedTuple):
     lcs_share: float
@@ -43,15 +53,16 @@ class MatchRule:
     """The share of the answer's terms that must come in order, within the stretch or just after it."""
     min_terms: int = 10
     """Fewer common terms may be chance. They count only if they are the whole item, with nothing between them."""
+    excerpt_terms: int = 13
+    """So many of the item's terms in a row count, however small a share of it they are."""
 
     def best_match(self, item: Pattern, answer: Pattern, terms: list[int]) -> Match | None:
-        """The best of the stretches of ``terms`` that satisfy the rule."""
+        """The best of the stretches of ``terms`` that satisfy the rule, or else an excerpt among them."""
         width = item.size if item.size < self.min_terms else math.ceil(STRETCH * item.size)
         needed = max(self.share_with_answer * item.size, min(self.min_terms, item.size))
         reachable, best = item.common_length(terms), None
-        if reachable < needed:
-            return None
-        for start in (place for place, term in enumerate(terms) if term in item.masks):
+        starts = [place for place, term in enumerate(terms) if term in item.masks] if reachable >= needed else []
+        for start in starts:
             common = item.common_length(terms[start : start + width])
             if common >= needed:
                 answered = answer.common_length(terms[start : start + width + answer_room(answer)])
@@ -60,6 +71,8 @@ class MatchRule:
                     best = match
                 if common == reachable and match.has_answer:
                     break
+        if best is None and reachable >= self.excerpt_terms and item.shares_run(terms, self.excerpt_terms):
+            return Match(reachable / item.size, has_answer=False)
         return best
 
 

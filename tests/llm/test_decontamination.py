@@ -28,6 +28,8 @@ def test_the_common_subsequence_equals_that_of_the_full_table(one, other):
     for i, j in np.ndindex(len(one), len(other)):
         lengths[i + 1, j + 1] = max(lengths[i, j] + (one[i] == other[j]), lengths[i + 1, j], lengths[i, j + 1])
     assert Pattern(one).common_length(other) == lengths[-1, -1]
+    runs = [{tuple(terms[at : at + 4]) for at in range(len(terms) - 3)} for terms in (one, other)]
+    assert Pattern(one).shares_run(other, 4) == bool(runs[0] & runs[1])
 
 
 def test_the_distributed_svd_matches_that_of_the_dense_matrix(spark):
@@ -77,6 +79,14 @@ def test_a_loose_rewording_counts_only_with_the_answer(spark):
     assert sorted(matches.collect()) == [(1, [True]), (2, []), (3, [False])]
 
 
+def test_an_excerpt_of_a_long_item_counts_but_a_shared_phrase_does_not(spark):
+    chance = random.Random(4)
+    item = words(chance, 400)
+    rows = [(size, " ".join([prose(chance, 70), *item[100 : 100 + size], prose(chance, 70)])) for size in (12, 25)]
+    benchmark = frame(spark, [(1, " ".join(item))], SCHEMAS["benchmark"])
+    assert found_items(find_contamination(frame(spark, rows), benchmark)) == {(25, 1)}
+
+
 def test_odd_documents_and_items(spark):
     chance = random.Random(3)
     item, long_item = prose(chance, 30), prose(chance, 3_000)
