@@ -1,7 +1,7 @@
 """Removing runs of lines that the corpus already holds elsewhere, with built-in Spark functions alone.
 
 The rule follows Raffel et al., "Exploring the Limits of Transfer Learning with a Unified Text-to-Text Transformer"
-(2020). Windows are compared by hashes, and each text is shuffled at most once, to meet the spans it loses.
+(2020). Windows are compared by hashes, and each text is shuffled once, to meet the spans it loses.
 """
 
 from collections.abc import Callable
@@ -85,7 +85,8 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
         raise ValueError("window_lines must be at least 1")
     given = documents.drop("removed_spans", "n_removed_lines")
     keyed = given.select("doc_id", fingerprint(), F.struct("*").alias("given"))
-    joined = attach(keyed, _repeated_spans(documents, window_lines), _DOCUMENT, "left")
+    # The spans grow with the corpus, so they are never broadcast: a trial run has the plan that a full one will.
+    joined = attach(keyed, _repeated_spans(documents, window_lines).hint("merge"), _DOCUMENT, "left")
 
     spans, text = F.coalesce("spans", F.array()), F.col("given.text")
     columns = {name: F.col("given")[name] for name in given.columns}
