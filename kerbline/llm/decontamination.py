@@ -69,8 +69,9 @@ class _ItemSearch:
         singular_values, directions = randomised_svd(
             gram_times, len(self._columns.terms), settings.rank, settings.svd_passes, settings.seed
         )
-        # Dividing by the singular values keeps the few directions of frequent words from deciding every cosine.
-        self._basis, self._lengths = (directions / singular_values).astype(np.float32), rows.lengths
+        # Directions stronger than one item's passage are damped, or frequent words would decide every cosine.
+        strengths = np.maximum(singular_values, math.sqrt(_ITEM_WEIGHT / len(self._passages)))
+        self._basis, self._lengths = (directions / strengths).astype(np.float32), rows.lengths
         # Scaled so that a passage's cosine with itself is 1, however much of it the latent space has lost.
         latent = rows.times(self._basis)
         self._probes = latent / np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-12)
