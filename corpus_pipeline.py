@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by quality, deduplicate, remove benchmark leaks, and encode.
 
 Each stage takes all that the one before it kept, and the folder that holds the corpus's other tables. All but the last
-return the columns that they were given. The operators' docstrings say how odd rows are treated.
+return the columns that they were given, whatever their names. Every stage reads texts of any length whole, treats rows
+without an id like any others, and makes no rows of none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,10 @@ from kerbline.llm.tables import load_table, tokenizer_file
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the co-trained classifiers take for poor or toxic. Nulls count as empty; repeats share a fate."""
+    """Drop the documents that the co-trained classifiers take for poor or toxic.
+
+    Null texts and metadata count as empty. An even chance keeps a document, and repeated rows stay or go together.
+    """
     inputs = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("given"))
     return judge_documents(inputs, load_table(spark, sf_dir, "labels")).where("keep").select("given.*")
 
@@ -26,7 +30,8 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of lines that occurred before, and count ``n_chars`` anew where any were cut.
 
-    A document that this leaves blank goes; one that came null or blank stays.
+    A document that this leaves blank goes; one that came null or blank stays. The least id keeps a run, null ids come
+    last, and rows with the same id and text are one document.
     """
     inputs = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("given"))
     is_cut = F.col("n_removed_lines") > 0
@@ -40,17 +45,26 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies. Texts without words are nobody's copies."""
+    """Keep one document of each group of copies and near copies: that with the least id, null ids last.
+
+    Null texts and those without words are nobody's copies. Of repeated rows one stays, and hashes settle other ties.
+    """
     return drop_near_duplicates(docs, similarity=0.8, shingle_words=5)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, word for word or reworded. Null and empty texts stay."""
+    """Drop the documents that hold a benchmark item: word for word, reworded or as an excerpt.
+
+    Null and empty texts stay. A match exactly at a threshold counts, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its best piece ids and their next best alternatives. Null and empty texts have no ids."""
+    """Replace each text by ``ids``, ``score``, ``round_trip`` and ``alternatives``, and any columns of those names too.
+
+    Null and empty texts have no ids. Ties come in a fixed order, so repeated rows get the same result.
+    """
     return encode_n_best(docs, tokenizer_file(PIECE_MODEL)).drop("text")
 
 
