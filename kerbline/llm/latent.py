@@ -23,11 +23,15 @@ SLICE_BYTES = 1 << 20
 _IDF_BUCKETS = 1 << 18
 _NO_TERM = 0
 _ROWS_IN_CACHE = 64
+# Lower case for ASCII letters and a space for ASCII marks. It changes no term, but leaves fewer distinct words to split.
+_FOLD_ASCII = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 
 
 def hashed_terms(texts: pa.Array) -> pa.BinaryArray:
     """Each text as the 32-bit hashes of its terms, none of which is zero."""
-    terms = split_terms(split_words(texts))
+    data, offsets = from_binary(texts.fill_null(""))
+    folded = np.frombuffer(data.tobytes().translate(_FOLD_ASCII), np.uint8)
+    terms = split_terms(split_words(to_binary(folded, offsets).view(pa.string())))
     return to_binary(np.maximum(hash_strings(terms.distinct).astype(np.uint32), 1)[terms.codes], terms.offsets)
 
 

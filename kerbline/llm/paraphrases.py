@@ -59,10 +59,10 @@ class MatchRule:
     def best_match(self, item: Pattern, answer: Pattern, terms: list[int]) -> Match | None:
         """The best of the stretches of ``terms`` that satisfy the rule, or else an excerpt among them."""
         width = item.size if item.size < self.min_terms else math.ceil(STRETCH * item.size)
-        needed = max(self.share_with_answer * item.size, min(self.min_terms, item.size))
+        needed = max(math.ceil(self.share_with_answer * item.size), min(self.min_terms, item.size))
         reachable, best = item.common_length(terms), None
-        starts = [place for place, term in enumerate(terms) if term in item.masks] if reachable >= needed else []
-        for start in starts:
+        hits = [place for place, term in enumerate(terms) if term in item.masks] if reachable >= needed else []
+        for start in (first for first, last in zip(hits, hits[needed - 1 :], strict=False) if last - first < width):
             common = item.common_length(terms[start : start + width])
             if common >= needed:
                 answered = answer.common_length(terms[start : start + width + answer_room(answer)])
