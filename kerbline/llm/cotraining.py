@@ -22,6 +22,7 @@ from kerbline.llm.views import VIEWS, view_features
 _PENALTY = 0.3
 _CALIBRATION_PENALTY = 1.0
 _CALIBRATION_ONE_IN = 5
+_SETS_AT_ONCE = 2048
 _FEATURES = ", ".join(f"{view} array<int>" for view in VIEWS)
 
 
@@ -42,11 +43,17 @@ class CoTraining:
     seed: int = 42
 
 
-def _design(sets: pa.ListArray, features: np.ndarray) -> SparseMatrix:
-    values, offsets = from_lists(sets)
-    columns = pc.index_in(values, value_set=pa.array(features)).fill_null(-1).to_numpy()
-    known = np.flatnonzero(columns >= 0)
-    return SparseMatrix(owners(offsets)[known], columns[known].astype(np.intp), 1.0, (len(sets), len(features)))
+def _design(sets: pa.ListArray | pa.ChunkedArray, features: np.ndarray) -> SparseMatrix:
+    """A row for each set, with ones for those of the ``features`` that it has. Built in parts, to need little room."""
+    rows, columns, wanted = [np.zeros(0, np.uint8)], [np.zeros(0, np.uint8)], pa.array(features)
+    for first in range(0, len(sets), _SETS_AT_ONCE):
+        part = sets[first : first + _SETS_AT_ONCE]
+        found = pc.index_in(pc.list_flatten(part), value_set=wanted)
+        owner = first + owners(offsets_of(pc.list_value_length(part).to_numpy()))[np.asarray(found.is_valid())]
+        rows.append(owner.astype(np.min_scalar_type(len(sets))))
+        columns.append(found.drop_null().to_numpy().astype(np.min_scalar_type(len(features))))
+    ones = np.broadcast_to(1.0, sum(map(len, rows)))
+    return SparseMatrix(np.concatenate(rows), np.concatenate(columns), ones, (len(sets), len(features)))
 
 
 @dataclass(frozen=True)
@@ -60,14 +67,14 @@ class ViewClassifier:
     @classmethod
     def fit(cls, view: str, features: np.ndarray, training: pa.Table, held_back: pa.Table) -> "ViewClassifier":
         """Fit, then scale and shift the log odds to suit the held-back labels (Platt, 1999)."""
-        train, calibrate = (_design(rows[view].combine_chunks(), features) for rows in (training, held_back))
+        train, calibrate = (_design(rows[view], features) for rows in (training, held_back))
         weights = fit_logistic(train, training["label"].to_numpy(), _PENALTY)
         raw = SparseMatrix.from_dense(predict_log_odds(calibrate, weights)[:, None])
         unchanged = np.array([1.0, 0.0])
         slope, shift = fit_logistic(raw, held_back["label"].to_numpy(), _CALIBRATION_PENALTY, unchanged)
         return cls(features, np.append(slope * weights[:-1], slope * weights[-1] + shift), len(training))
 
-    def log_odds(self, sets: pa.ListArray) -> np.ndarray:
+    def log_odds(self, sets: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
         return predict_log_odds(_design(sets, self.features), self.weights)
 
 
@@ -84,7 +91,7 @@ class TwoViewClassifier:
         labels = held_back["label"].to_numpy()
         base_odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)
         independent = np.append(np.ones(len(views)), -np.log(base_odds))
-        opinions = np.column_stack([views[view].log_odds(held_back[view].combine_chunks()) for view in VIEWS])
+        opinions = np.column_stack([views[view].log_odds(held_back[view]) for view in VIEWS])
         return cls(views, fit_logistic(SparseMatrix.from_dense(opinions), labels, _CALIBRATION_PENALTY, independent))
 
     def probabilities(self, sets: dict[str, pa.ListArray]) -> list[np.ndarray]:

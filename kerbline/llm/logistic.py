@@ -9,6 +9,7 @@ import numpy as np
 _ITERATIONS = 300
 _TOLERANCE = 1e-6
 _REMEMBERED_STEPS = 10
+_ENTRIES_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -17,7 +18,7 @@ class SparseMatrix:
 
     rows: np.ndarray
     columns: np.ndarray
-    values: np.ndarray | float
+    values: np.ndarray
     shape: tuple[int, int]
 
     @classmethod
@@ -29,7 +30,11 @@ class SparseMatrix:
         return SparseMatrix(self.columns, self.rows, self.values, self.shape[::-1])
 
     def __matmul__(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+        product = np.zeros(self.shape[0])
+        for first in range(0, len(self.rows), _ENTRIES_AT_ONCE):
+            part = slice(first, first + _ENTRIES_AT_ONCE)
+            product += np.bincount(self.rows[part], self.values[part] * vector.take(self.columns[part]), len(product))
+        return product
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
