@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from kerbline.llm.batches import Columns, map_slices, with_computed
 from kerbline.llm.logistic import SparseMatrix, fit_logistic, predict_log_odds
 from kerbline.llm.min_cut import source_side
-from kerbline.llm.page_blocks import BOILERPLATE, CONTENT, UNMARKED
 from kerbline.llm.page_layout import FEATURES, PageLayout
+from kerbline.llm.page_markup import BOILERPLATE, CONTENT, UNMARKED
 
 # Log odds of content for each of the FEATURES, and the intercept, before any page has been seen.
-PRIOR_WEIGHTS = (0.35, -1.25, 0.5, 0.5, 4.0, -3.0, 5.0, -4.0)
+PRIOR_WEIGHTS = (0.35, -1.25, 0.5, 0.5, 4.0, -3.0, 5.0, -4.0, -4.0)
 # What the markup around a block adds to its log odds.
 _MARKING_ODDS = {BOILERPLATE: -20.0, UNMARKED: 0.0, CONTENT: 1.0}
 _PENALTY_PER_BLOCK = 0.05
@@ -31,7 +31,7 @@ def fit_block_classifier(pages: DataFrame, training_pages: int = 2000) -> np.nda
     """Adapt ``PRIOR_WEIGHTS`` to a crawl, on a sample of about ``training_pages`` pages drawn by hash.
 
     Pages whose markup marks both content and boilerplate, as ``article`` and ``nav`` do, supply the labels for pages
-    that lack such markup. Only a count for each of the 2,240 possible kinds of labelled block is collected.
+    that lack such markup. Only a count for each of the 4,480 possible kinds of labelled block is collected.
     """
 
     def count_blocks(batch: pa.RecordBatch) -> Columns:
@@ -45,8 +45,10 @@ def fit_block_classifier(pages: DataFrame, training_pages: int = 2000) -> np.nda
     sample = pages.where(F.xxhash64("html") / 2.0**64 + 0.5 < share).select("html")
     counted = map_slices(sample, "html", count_blocks, "block array<int>, n bigint").groupBy("block").sum("n")
     table = np.array([[*block, n] for block, n in sorted(counted.collect())]).reshape(-1, len(FEATURES) + 2)
-    features, labels, counts = SparseMatrix.from_dense(table[:, :-2]), table[:, -2], table[:, -1]
-    return fit_logistic(features, labels, 1 + _PENALTY_PER_BLOCK * counts.sum(), np.array(PRIOR_WEIGHTS), counts)
+    # All features are brought to one range, or the penalty would let the widest drift furthest from its prior.
+    scale = np.array([*FEATURES.values(), 1])
+    features, labels, counts = SparseMatrix.from_dense(table[:, :-2] / scale[:-1]), table[:, -2], table[:, -1]
+    return fit_logistic(features, labels, 1 + _PENALTY_PER_BLOCK * counts.sum(), scale * PRIOR_WEIGHTS, counts) / scale
 
 
 def content_blocks(html: str, weights: np.ndarray, smoothness: float) -> list[str]:
@@ -55,12 +57,7 @@ def content_blocks(html: str, weights: np.ndarray, smoothness: float) -> list[st
     if not page.blocks:
         return []
     log_odds = predict_log_odds(np.array(page.features()), weights) + [_MARKING_ODDS[mark] for mark in page.markings]
-    edges = [
-        (a, b, round(strength * smoothness * _CAPACITY_UNITS))
-        for a, b, strength in page.ties()
-        # A marked advert within an article says nothing about the paragraph next to it.
-        if {page.markings[a], page.markings[b]} != {BOILERPLATE, CONTENT}
-    ]
+    edges = [(a, b, round(strength * smoothness * _CAPACITY_UNITS)) for a, b, strength in page.ties()]
     is_content = source_side(np.rint(log_odds * _CAPACITY_UNITS).astype(int).tolist(), edges)
     return [block.text for block, is_kept in zip(page.blocks, is_content, strict=True) if is_kept]
 

@@ -1,11 +1,12 @@
-"""A page's visible text as blocks, each with its place in the element tree and what the markup says about it."""
+"""A page's visible text as blocks, each with its place in the element tree."""
 
 import re
 from collections import Counter
+from collections.abc import Container, Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
-BOILERPLATE, UNMARKED, CONTENT = -1, 0, 1
+from kerbline.llm.page_markup import BOILERPLATE, HEADING_TAGS, UNMARKED, is_advert, is_hidden, marking_of
 
 # HTML elements by how they are laid out.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -17,6 +18,7 @@ _BLOCK_TAGS = frozenset(
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody
     td tfoot th thead tr ul""".split()
 )
+PARAGRAPH_TAGS = frozenset({"p", "blockquote", "pre"})
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -26,20 +28,13 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Elements, and words in classes, ids and roles, that commonly mark an article or what surrounds it.
-_CONTENT_TAGS = frozenset({"article", "main"})
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-_BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_BOILERPLATE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion footer gdpr header login masthead menu
-    menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget""".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Far beyond any character, and possibly too long for Python to read as a number.
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_SENTENCE_ENDS = tuple(".!?…。\"”")
+_LABEL_LENGTH = 80
+# Wording that is typical of legal lines, consent banners and adverts.
+_NOTICE = re.compile(r"©|copyright|all rights reserved|cookies|advertisement|sponsored|subscribe|privacy policy")
+_NOTICE_LENGTH = 200
 
 
 @dataclass(slots=True)
@@ -55,28 +50,39 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """Text between two block boundaries, with single spaces, and the share of it that lies in links."""
+    """Text between two block boundaries, with single spaces, the share of it that lies in links, and its element."""
 
     text: str
     link_share: float
     element: int
+    tag: str
+
+    @property
+    def is_heading(self) -> bool:
+        return self.tag in HEADING_TAGS
+
+    @property
+    def is_link(self) -> bool:
+        return self.link_share >= 0.5
 
+    @property
+    def ends_sentence(self) -> bool:
+        return self.text.endswith(_SENTENCE_ENDS)
 
-def _marking(tag: str, attributes: dict[str, str | None], in_article: bool) -> int:
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    is_content = tag in _CONTENT_TAGS or not _CONTENT_WORDS.isdisjoint(words)
-    signs = words & _BOILERPLATE_WORDS | {tag} & _BOILERPLATE_TAGS
-    if signs == {"header"} and (in_article or words & {"article", "entry", "post", "story"}):
-        return UNMARKED  # an article's own header holds its headline
-    if tag in ("html", "body"):
-        return UNMARKED
-    return BOILERPLATE if signs else CONTENT if is_content else UNMARKED
+    @property
+    def is_running_text(self) -> bool:
+        """Whether it reads as a paragraph, and not as a heading, a link or a label such as a name or a date."""
+        is_worded = self.tag in PARAGRAPH_TAGS or self.ends_sentence or len(self.text) > _LABEL_LENGTH
+        return is_worded and not (self.is_heading or self.is_link)
 
+    @property
+    def is_notice(self) -> bool:
+        return len(self.text) < _NOTICE_LENGTH and _NOTICE.search(self.text.lower()) is not None
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    is_styled_away = _HIDING_STYLE.search(attributes.get("style") or "") is not None
-    return is_styled_away or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    @property
+    def prose(self) -> float:
+        """The characters outside links. Those of a heading count for little, since menus and boxes have them too."""
+        return len(self.text) * (1 - self.link_share) / (10 if self.is_heading else 1)
 
 
 class _BlockParser(HTMLParser):
@@ -84,19 +90,27 @@ class _BlockParser(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.elements, self.blocks = [Element("", "", UNMARKED, 0, 0)], []
+        self.title, self.elements, self.blocks = "", [Element("", "", UNMARKED, 0, 0)], []
         # For each open tag: its name, the nearest block element, and whether text in it is unseen or is a link.
         self._open = [("", 0, False, False)]
         self._open_counts = Counter()
-        self._pieces, self._link_length = [], 0
+        self._pieces, self._link_length, self._follows_break = [], 0, False
 
     def _end_block(self) -> None:
         if self._pieces:
-            text = " ".join("".join(self._pieces).split())
+            text, element = " ".join("".join(self._pieces).split()), self._open[-1][1]
             if text:
-                self.blocks.append(Block(text, min(1.0, self._link_length / len(text)), self._open[-1][1]))
+                link_share = min(1.0, self._link_length / len(text))
+                self.blocks.append(Block(text, link_share, element, self.elements[element].tag))
             self._pieces, self._link_length = [], 0
 
+    def _break_line(self) -> None:
+        """One line break is a space, and two in a row part paragraphs."""
+        if self._follows_break:
+            self._end_block()
+        self.handle_data(" ")
+        self._follows_break = True
+
     def _close(self, tag: str) -> None:
         """End the innermost open element of that name, and all inside it."""
         closed = None
@@ -112,19 +126,23 @@ class _BlockParser(HTMLParser):
             self._end_block()
             while (inner := self.elements[self._open[-1][1]].tag) == "p" or inner in _ENDED_BY.get(tag, ()):
                 self._close(inner)
+        _, element, is_unseen, is_link = self._open[-1]
         if tag in _VOID_TAGS:
-            if tag == "br":
-                self.handle_data(" ")
+            if tag == "br" and not is_unseen:
+                self._break_line()
             return
         attributes = dict(attrs)
-        _, element, is_unseen, is_link = self._open[-1]
-        if is_block or ("class" in attributes and not self._pieces):
-            marking = _marking(tag, attributes, self._open_counts["article"] > 0)
+        # Within source code, classes such as "comment" only colour it.
+        has_class = "class" in attributes and not (self._open_counts["pre"] or self._open_counts["code"])
+        if is_block or (has_class and not self._pieces):
+            marking = marking_of(tag, attributes, self._open_counts["article"] > 0)
             if is_block or marking == BOILERPLATE:
                 depth = self.elements[element].depth + 1
                 self.elements.append(Element(tag, attributes.get("class") or "", marking, element, depth))
                 element = len(self.elements) - 1
-        is_unseen = is_unseen or tag in _UNSEEN_TAGS or _is_hidden(attributes)
+        elif has_class and is_advert(tag, attributes):
+            is_unseen = True
+        is_unseen = is_unseen or tag in _UNSEEN_TAGS or is_hidden(attributes)
         self._open.append((tag, element, is_unseen, is_link or (tag == "a" and "href" in attributes)))
         self._open_counts[tag] += 1
 
@@ -135,10 +153,13 @@ class _BlockParser(HTMLParser):
             self._end_block()
 
     def handle_data(self, data: str) -> None:
-        _, _, is_unseen, is_link = self._open[-1]
-        if not is_unseen and (self._pieces or not data.isspace()):
+        tag, _, is_unseen, is_link = self._open[-1]
+        if tag == "title":
+            self.title = self.title or " ".join(data.split())
+        elif not is_unseen and (self._pieces or not data.isspace()):
             self._pieces.append(data)
             self._link_length += len(data.strip()) if is_link else 0
+            self._follows_break = self._follows_break and data.isspace()
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Browsers take ``<![`` for the start of a comment, where the base class may raise an error."""
@@ -149,9 +170,51 @@ class _BlockParser(HTMLParser):
         self._end_block()
 
 
-def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
-    """The blocks in page order, and the elements that they refer to, each after its parent."""
-    parser = _BlockParser()
-    parser.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html))
-    parser.close()
-    return parser.blocks, parser.elements
+class Page:
+    """The ``title``, the ``blocks`` in page order, and the ``elements`` that they refer to, each after its parent.
+
+    ``spans`` has each element's range of blocks. ``containers`` has for each block the nearest element that also
+    holds another block or has a marking.
+    """
+
+    def __init__(self, html: str):
+        parser = _BlockParser()
+        parser.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html))
+        parser.close()
+        self.title, self.blocks, self.elements = parser.title, parser.blocks, parser.elements
+        self.spans = self._spans()
+        nearest = [0]
+        for place, element in enumerate(self.elements[1:], 1):
+            is_container = len(self.spans[place]) > 1 or element.marking != UNMARKED
+            nearest.append(place if is_container else nearest[element.parent])
+        self.containers = self.of_blocks(nearest)
+
+    def _spans(self) -> list[range]:
+        stops = [0] * len(self.elements)
+        for place, block in enumerate(self.blocks):
+            stops[block.element] = place + 1
+        for place in range(len(stops) - 1, 0, -1):
+            parent = self.elements[place].parent
+            stops[parent] = max(stops[parent], stops[place])
+        counts = self.totals([1] * len(self.blocks))
+        return [range(stop - count, stop) for stop, count in zip(stops, counts, strict=True)]
+
+    def of_blocks(self, per_element: list) -> list:
+        return [per_element[block.element] for block in self.blocks]
+
+    def totals(self, per_block: Iterable[float], sealed: Container[int] = ()) -> list[float]:
+        """Each element's sum over the blocks in it. What lies in a ``sealed`` element counts for none around that."""
+        sums = [0] * len(self.elements)
+        for block, amount in zip(self.blocks, per_block, strict=True):
+            sums[block.element] += amount
+        for place in range(len(sums) - 1, 0, -1):
+            if place not in sealed:
+                sums[self.elements[place].parent] += sums[place]
+        return sums
+
+    def lies_in(self, elements: Container[int]) -> list[bool]:
+        """For each block, whether one of the elements holds it."""
+        inside = [0 in elements]
+        for place, element in enumerate(self.elements[1:], 1):
+            inside.append(inside[element.parent] or place in elements)
+        return self.of_blocks(inside)

@@ -1,16 +1,22 @@
 """What a page's structure says about its blocks: features for a classifier, and which blocks belong together."""
 
-import re
 from collections.abc import Iterator
 
-from kerbline.llm.page_blocks import BOILERPLATE, CONTENT, UNMARKED, parse_blocks
+from kerbline.llm.page_blocks import PARAGRAPH_TAGS, Page
+from kerbline.llm.page_markup import BOILERPLATE
+from kerbline.llm.page_regions import Regions
 
-FEATURES = ("log_words", "link_quarters", "ends_sentence", "is_paragraph", "is_headline", "is_notice", "in_body")
-_PARAGRAPH_TAGS = frozenset({"p", "blockquote", "pre"})
-_SENTENCE_ENDS = tuple(".!?…。\"”")
-# Wording that is typical of legal lines, consent banners and adverts.
-_NOTICE = re.compile(r"©|copyright|all rights reserved|cookies|advertisement|sponsored|subscribe|privacy policy")
-_NOTICE_LENGTH = 200
+# Each feature with its greatest value.
+FEATURES = {
+    "log_words": 7,
+    "link_quarters": 4,
+    "ends_sentence": 1,
+    "is_paragraph": 1,
+    "is_headline": 1,
+    "is_notice": 1,
+    "in_body": 1,
+    "is_aside": 1,
+}
 _FAR = 6
 
 
@@ -18,98 +24,53 @@ class PageLayout:
     """A parsed page. ``markings`` tells for each block whether the markup around it says boilerplate or content."""
 
     def __init__(self, html: str):
-        self.blocks, self._elements = parse_blocks(html)
-        self._prose = [len(block.text) * (1 - block.link_share) for block in self.blocks]
-        self._block_counts = self._subtree_sums([1] * len(self.blocks))
-        self._is_headline = [
-            self._elements[block.element].tag == "h1" and block.link_share < 0.5 for block in self.blocks
-        ]
-        self._headline_counts = self._subtree_sums(self._is_headline)
-        self._element_markings = self._inherited_markings()
-        self.markings = [self._element_markings[block.element] for block in self.blocks]
-        self._containers = self._block_containers()
-
-    def _subtree_sums(self, per_block: list[float]) -> list[float]:
-        sums = [0] * len(self._elements)
-        for block, amount in zip(self.blocks, per_block, strict=True):
-            sums[block.element] += amount
-        for place in range(len(sums) - 1, 0, -1):
-            sums[self._elements[place].parent] += sums[place]
-        return sums
-
-    def _inherited_markings(self) -> list[int]:
-        """Boilerplate holds for all inside it, unless it is a wrapper with a headline and most of the page's prose."""
-        prose, markings = self._subtree_sums(self._prose), [UNMARKED]
-        for place, element in enumerate(self._elements[1:], 1):
-            own, inherited = element.marking, markings[element.parent]
-            if own == BOILERPLATE and self._headline_counts[place] and 2 * prose[place] > prose[0]:
-                own = UNMARKED if self._block_counts[place] > 1 and element.tag != "header" else own
-            markings.append(BOILERPLATE if BOILERPLATE in (own, inherited) else own or inherited)
-        return markings
-
-    def _block_containers(self) -> list[int]:
-        """For each block, the nearest element that also holds another block or is marked as content."""
-        nearest = [0]
-        for place, element in enumerate(self._elements[1:], 1):
-            is_container = self._block_counts[place] > 1 or element.marking == CONTENT
-            nearest.append(place if is_container else nearest[element.parent])
-        return [nearest[block.element] for block in self.blocks]
-
-    def _body(self) -> int:
-        """The element with most prose directly in it, favouring marked and headed ones, or the article around it."""
-        scores = {}
-        for container, prose, marking in zip(self._containers, self._prose, self.markings, strict=True):
-            if marking != BOILERPLATE:
-                weight = (3 if marking == CONTENT else 1) * (2 if self._headline_counts[container] else 1)
-                scores[container] = scores.get(container, 0) + weight * prose
-        body = place = max(scores, key=scores.get, default=0)
-        while place and self._elements[place].tag != "article":
-            place = self._elements[place].parent
-        return place or body
-
-    def _in_body(self) -> list[bool]:
-        """For each element, whether it lies in the body or in a sibling of the same class, which continues it."""
-        place = self._body()
-        body, inside = self._elements[place], [place == 0]
-        for element in self._elements[1:]:
-            is_twin = (body.classes or body.tag == "section") and element == body
-            inside.append(inside[element.parent] or element is body or bool(is_twin))
-        return inside
+        self._page = Page(html)
+        self._regions = Regions(self._page)
+        self.blocks, self.markings = self._page.blocks, self._regions.markings
 
     def features(self) -> list[tuple[int, ...]]:
-        """For each block, the small whole numbers that ``FEATURES`` names."""
-        in_body = self._in_body()
+        """For each block, the small whole numbers that ``FEATURES`` names. A headline may link to its own page."""
+        regions = self._regions
         return [
             (
-                min((block.text.count(" ") + 1).bit_length(), 7),
-                round(4 * block.link_share),
-                block.text.endswith(_SENTENCE_ENDS),
-                self._elements[block.element].tag in _PARAGRAPH_TAGS,
-                is_headline,
-                len(block.text) < _NOTICE_LENGTH and _NOTICE.search(block.text.lower()) is not None,
-                in_body[block.element] and marking != BOILERPLATE,
+                min((block.text.count(" ") + 1).bit_length(), FEATURES["log_words"]),
+                0 if place == regions.headline else round(4 * block.link_share),
+                block.ends_sentence,
+                block.tag in PARAGRAPH_TAGS,
+                place == regions.headline,
+                block.is_notice,
+                regions.in_body[place],
+                regions.is_aside[place],
             )
-            for block, is_headline, marking in zip(self.blocks, self._is_headline, self.markings, strict=True)
+            for place, block in enumerate(self.blocks)
         ]
 
     def _tree_distance(self, a: int, b: int) -> int:
-        steps = 0
+        elements, steps = self._page.elements, 0
         while a != b and steps < _FAR:
-            if self._elements[a].depth < self._elements[b].depth:
+            if elements[a].depth < elements[b].depth:
                 a, b = b, a
-            a, steps = self._elements[a].parent, steps + 1
+            a, steps = elements[a].parent, steps + 1
         return steps
 
-    def ties(self) -> Iterator[tuple[int, int, float]]:
-        """Pairs of blocks that tend to share a label, with a strength of up to 1.
-
-        A block is tied to the one before it, the more the nearer they are in the tree, and to the previous block of
-        its own container across whatever is nested between them.
-        """
+    def _neighbours(self) -> Iterator[tuple[int, int, float]]:
         latest = {}
-        for place, (block, container) in enumerate(zip(self.blocks, self._containers, strict=True)):
+        for place, (block, container) in enumerate(zip(self.blocks, self._page.containers, strict=True)):
             if place:
                 yield place - 1, place, 2 / max(2, self._tree_distance(self.blocks[place - 1].element, block.element))
             if latest.get(container, place) < place - 1:
                 yield latest[container], place, 0.5
             latest[container] = place
+
+    def ties(self) -> Iterator[tuple[int, int, float]]:
+        """Pairs of blocks that tend to share a label, with a strength of up to 1.
+
+        A block is tied to the one before it, the more the nearer they are in the tree, and to the previous block of
+        its own container across whatever is nested between them. An advert or a box within the body says nothing
+        about the paragraph next to it.
+        """
+        in_body, is_aside = self._regions.in_body, self._regions.is_aside
+        for a, b, strength in self._neighbours():
+            outer = b if in_body[a] else a
+            if in_body[a] == in_body[b] or not (is_aside[outer] or self.markings[outer] == BOILERPLATE):
+                yield a, b, strength

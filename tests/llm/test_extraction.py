@@ -1,6 +1,7 @@
 """The main text of made-up pages."""
 
 import html
+import random
 import re
 from itertools import product
 
@@ -14,31 +15,9 @@ from kerbline.llm.extraction import PRIOR_WEIGHTS, content_blocks, extract_main_
 from kerbline.llm.min_cut import source_side
 from kerbline.llm.queries import main_texts
 from kerbline.llm.tables import SCHEMAS, load_table
+from tests.llm.sample_pages import ARTICLE, FIRST, LINKS, OTHER, SECOND, TEMPLATES, random_page
 from tests.llm.samples import frame
 
-TITLE = "Night buses return"
-FIRST = "The city brings back its night buses in March, after a break of three years and a long debate in the council."
-SECOND = "Eight lines will run every hour from the central station, and a day ticket stays valid until five o'clock."
-OTHER = "I have waited for this for a long time, and I do hope that they will really be on time for once."
-ARTICLE = [TITLE, FIRST, "Why now?", SECOND]
-BODY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>Why now?</p><p>{SECOND}</p>"
-LINKS = "<ul><li><a href=/>Home</a><li><a href=/news>All the news</a><li><a href=/about>About us</a></ul>"
-TEMPLATES = {
-    "semantic": f"""<header><h1>The Paper</h1>{LINKS}</header><main><article>{BODY}<footer>Filed under traffic</footer>
-        </article><section id=comments><article><p>{OTHER * 9}</p></article></section></main>
-        <aside><p>{OTHER}</aside>""",
-    "classes": f"""<div class=topMenu>{LINKS}</div><div class="cookie-bar"><p>{OTHER}</p></div><div class=post-body>
-        {BODY}<div class="ad slot">{OTHER}</div></div><div class=comment><p>{OTHER}</p></div>""",
-    "no hints": f"""<div>{LINKS}</div><div>We use cookies to make this site better for you.</div><div>{BODY}</div>
-        <div><div><b>Sam</b><p>{OTHER}</p></div><div><b>Kim</b><p>{OTHER}</p></div></div><div>© The Paper</div>""",
-    "only divs": f"<div>{LINKS}</div><div>{BODY.replace('p>', 'div>')}</div><div>© The Paper</div>",
-    "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>All rights reserved.</table>",
-    "wrappers": f"<body class=has-sidebar><form><div class=with-sidebar>{LINKS}<div>{BODY}</div><nav>Top</nav></form>",
-    "own header": f"<article><header>{BODY.replace('</h1>', '</h1></header><div>')}</div></article>{LINKS}",
-    "hidden": f"""<title>{OTHER}</title><script>write("<p>{OTHER}</p>")</script><style>p {{}}</style><article>{BODY}
-        <!-- <p>{OTHER} --><p hidden>{OTHER}<p style="display: none">{OTHER}<form><p>{OTHER}</form></article>""",
-}
-
 
 @pytest.fixture(scope="module", params=["prior", "fitted"])
 def weights(request, spark, corpus) -> np.ndarray:
@@ -64,6 +43,22 @@ def test_the_article_is_found_in_any_template(weights, template):
     assert content_blocks(TEMPLATES[template], weights, smoothness=1) == ARTICLE
 
 
+@pytest.mark.parametrize(("markup", "least_share"), [("tags", 1.0), ("names", 1.0), ("opaque", 0.9)])
+def test_the_share_of_random_pages_that_come_out_exactly(weights, markup, least_share):
+    pages = [random_page(random.Random(seed), markup) for seed in range(500)]
+    assert np.mean([content_blocks(page, weights, 1) == article for page, article in pages]) >= least_share
+
+
+def test_any_soup_of_tags_gives_some_of_its_words_in_order(weights):
+    tags = "div p h1 h2 article main header form nav li td pre title".split()
+    tags += ["a href=/", "div class=ad", "span class=ad", "div class=post", "br"]
+    chance, parts = random.Random(1), [*(f"<{tag}>" for tag in tags), *(f"</{tag.split()[0]}>" for tag in tags)]
+    for _ in range(3_000):
+        soup = "".join(chance.choice(parts) + f" {number} " * chance.randint(0, 1) for number in range(25))
+        numbers = [int(word) for block in content_blocks(soup, weights, 1) for word in block.split()]
+        assert numbers == sorted(set(numbers))
+
+
 def test_neighbours_keep_a_link_that_the_classifier_alone_would_drop():
     page = f"<article><p>{FIRST}</p><p><a href=/plan>See the whole plan.</a></p><p>{SECOND}</p></article>"
     assert content_blocks(page, np.array(PRIOR_WEIGHTS), smoothness=0) == [FIRST, SECOND]
