@@ -126,9 +126,10 @@ def _gather(tiled: DataFrame, *columns: str) -> DataFrame:
 
 def _link_tiles(tiled: DataFrame, candidates: DataFrame, settings: _Settings) -> DataFrame:
     """Links ``(a, b)`` between roots. Signatures are compared first, and texts are fetched only for close ones."""
+    reach = settings.index.reach(float(settings.similarity))
 
     def tiles(batch: pa.RecordBatch) -> Iterator[Tile]:
-        return (Tile(members.values, settings.index.radius, settings.similarity) for members in batch["members"])
+        return (Tile(members.values, reach, settings.similarity) for members in batch["members"])
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -191,8 +192,8 @@ def near_duplicate_groups(
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``(doc_id, text)``.
 
     Two texts are linked if the Jaccard similarity of their shingle sets is at least ``similarity``, bound included.
-    All pairs within the signature radius are considered, and links are confirmed on the full sets. A pair exactly at
-    the bound lies beyond the radius less than once in 2,000 times, and more similar ones far more rarely.
+    All pairs within the signature radius are bound to be considered, as are those just beyond it that share a key, and
+    links are confirmed on the full sets. A pair exactly at the bound is missed about once in 10^8 times at most.
     ``component_id`` is the least ``doc_id`` that links reach, and the rows with that id are ``kept``.
     ``block_shingles`` sizes the tiles and does not affect that guarantee.
 

@@ -16,7 +16,9 @@ from kerbline.llm.ragged import offsets_of, ranges, sorted_distinct
 from kerbline.llm.words import hash_strings, split_words
 
 _SYMBOLS = 128
-_MISS_CHANCE = 5e-4
+# How often two sets that are just similar enough may get signatures beyond the radius, and beyond the reach.
+_BEYOND_RADIUS = 5e-4
+_BEYOND_REACH = 1e-8
 _SEED = 42
 
 
@@ -65,7 +67,7 @@ class HammingIndex:
         """The index with the widest, most selective chunks whose radius still holds nearly all pairs that similar."""
         for width in range(16, 1, -1):
             index = cls(_SYMBOLS // width, width)
-            if index.miss_chance(similarity) <= _MISS_CHANCE:
+            if index.chance_beyond(index.radius, similarity) <= _BEYOND_RADIUS:
                 return index
         raise ValueError(f"a similarity of {similarity} is too low to be found by signatures")
 
@@ -77,13 +79,21 @@ class HammingIndex:
     def radius(self) -> int:
         return self.chunks * (self.errors + 1) - 1
 
-    def miss_chance(self, similarity: float) -> float:
-        """At most how often two sets of that Jaccard similarity get signatures beyond the radius."""
+    def chance_beyond(self, distance: int, similarity: float) -> float:
+        """At most how often two sets of that Jaccard similarity get signatures further apart than ``distance``."""
         return sum(
             math.comb(self.symbols, unequal) * (1 - similarity) ** unequal * similarity ** (self.symbols - unequal)
-            for unequal in range(self.radius + 1, self.symbols + 1)
+            for unequal in range(distance + 1, self.symbols + 1)
         )
 
+    def reach(self, similarity: float) -> int:
+        """The distance up to which signatures that share a key are worth a look at their sets.
+
+        Beyond the radius they share one unless their errors are spread evenly, which almost never happens.
+        """
+        distances = range(self.radius, self.symbols + 1)
+        return next(distance for distance in distances if self.chance_beyond(distance, similarity) <= _BEYOND_REACH)
+
     def sign(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """One row of symbols for each set. That of an empty set means nothing."""
         filled = np.flatnonzero(np.diff(offsets))

@@ -12,11 +12,11 @@ from kerbline.llm.ragged import from_binary, offsets_of, ranges
 class Tile:
     """Texts with their ``signature``, ``n_shingles`` and the ``root`` of the component known so far."""
 
-    def __init__(self, members: pa.StructArray, radius: int, similarity: Fraction):
+    def __init__(self, members: pa.StructArray, reach: int, similarity: Fraction):
         self._roots = members.field("root").to_numpy().copy()
         self._sizes = members.field("n_shingles").to_numpy()
         self._signatures = from_binary(members.field("signature"))[0].reshape(len(members), -1)
-        self._radius, self._similarity = radius, similarity
+        self._reach, self._similarity = reach, similarity
 
     def _similar(self, one: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:
         """Those of ``others`` that would be similar enough to ``one`` with so many shingles in common."""
@@ -24,13 +24,14 @@ class Tile:
         return others[common * self._similarity.denominator >= union * self._similarity.numerator]
 
     def _partners(self, one: int) -> np.ndarray:
-        """The later members of other components whose signatures are within the radius."""
+        """The later members of other components whose sizes allow a link and whose signatures are within reach."""
         others = one + np.flatnonzero(self._roots[one:] != self._roots[one])
+        others = self._similar(one, others, np.minimum(self._sizes[one], self._sizes[others]))
         distances = (self._signatures[others] != self._signatures[one]).sum(axis=1, dtype=np.uint16)
-        return others[distances <= self._radius]
+        return others[distances <= self._reach]
 
     def has_partner(self) -> np.ndarray:
-        """Which members have one of another component within the radius. Only their texts are needed."""
+        """Which members might be linked with one of another component. Only their texts are needed."""
         is_close = np.zeros(len(self._roots), bool)
         for one in range(len(self._roots) - 1):
             partners = self._partners(one)

@@ -70,6 +70,16 @@ def test_components_equal_those_of_all_pairs(spark, block_shingles):
     assert sorted(found.collect()) == brute_force(texts, 85)
 
 
+def test_a_pair_at_the_bound_is_linked_even_if_its_signatures_lie_beyond_the_radius(spark):
+    index = HammingIndex.for_similarity(0.8)
+    texts = [" ".join(f"{number}w{at}" for at in range(count)) for number in range(30_000) for count in (9, 8)]
+    signatures = index.sign(*shingle_sets(pa.array(texts), 5))
+    unlucky = np.flatnonzero((signatures[::2] != signatures[1::2]).sum(axis=1) > index.radius).tolist()
+    rows = [(doc_id, texts[doc_id]) for pair in unlucky for doc_id in (2 * pair, 2 * pair + 1)]
+    found = near_duplicate_groups(frame(spark, rows), 0.8).select("doc_id", "component_id").collect()
+    assert unlucky and sorted(found) == [(doc_id, doc_id - doc_id % 2) for doc_id, _ in rows]
+
+
 def test_odd_rows(spark):
     blanks = [(doc_id, 0, doc_id, True) for doc_id in (1, 2, 3)]
     two_words = [(doc_id, 1, 4, doc_id == 4) for doc_id in (4, 5, 5, None)]
