@@ -100,7 +100,9 @@ def write_token_files(
         return writer.finish()
 
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-    ordered = documents.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    # Equal rows may come in any order, so a flood of them is split by the partitions that they came from.
+    texts = documents.select("doc_id", "text", F.spark_partition_id().alias("origin"))
+    ordered = texts.repartitionByRange(*order, "origin").sortWithinPartitions(*order).drop("origin")
     write_file_set(ordered, "text", folder, ".s8b", write_file, file_bytes)
 
 
