@@ -2,19 +2,23 @@
 
 from array import array
 from functools import cached_property
-from itertools import islice
+from itertools import batched, chain, compress, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from kerbline.llm.ragged import from_binary, to_binary, to_lists
 from kerbline.llm.words import split_words
 
 _REMEMBERED_WORDS = 1 << 19
 _REMEMBERED_LENGTH = 32
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_WORDS_PER_CALL = 256
 _CLOSING_MARKS = b".,;:!?#$%&*"
 # Made-up text with each kind of cut that word-by-word encoding makes.
 _PROBE = " The  bus's late,\n\tisn't it?!\r\n\x0bÉté 12.5%\x0c a.b;c:d#e$f%g&h*i.'s ́x "
@@ -30,6 +34,32 @@ def _detach_marks(texts: pa.Array) -> pa.Array:
     return to_binary(np.insert(data, gaps, ord(" ")), offsets + np.searchsorted(gaps, offsets)).view(pa.string())
 
 
+class _LetterWordEncoder:
+    """Hands words of Latin letters straight to a tokenizer's model, which must mark the ends of words.
+
+    Normalising and splitting a word cost more than its merges. Such words need no split, and change letter by letter.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def spelt(letter: str) -> str:
+            normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+            return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+        self._spelling = [spelt(sign) if sign in _LATIN_LETTERS else sign for sign in map(chr, range(256))]
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = CharDelimiterSplit(" ")
+        vocabulary, suffix = self._model.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def __call__(self, words: list[str]) -> np.ndarray:
+        """The ids of each word, as bytes."""
+        lines = [" ".join(some).translate(self._spelling) for some in batched(words, _WORDS_PER_CALL)]
+        encodings = (self._model.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        return to_binary(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)).to_numpy(zero_copy_only=False)
+
+
 class TextEncoder:
     """Encodes texts as ``Tokenizer.encode`` does without adding special tokens. Tasks get it from the session.
 
@@ -56,18 +86,35 @@ class TextEncoder:
         words = split_words(_detach_marks(pa.array([probe])))
         return b"".join(map(self._encode, words.distinct.take(words.codes).to_pylist())) == self._encode(probe)
 
+    @cached_property
+    def _letter_words(self) -> _LetterWordEncoder | None:
+        """The short cut for words of letters, if it gives this tokenizer's ids."""
+        if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            return None
+        added = filter(str.isalpha, (token.content for token in self._tokenizer.get_added_tokens_decoder().values()))
+        encode, probe = _LetterWordEncoder(self._tokenizer), [*_LATIN_LETTERS, _LATIN_LETTERS, *added]
+        return encode if list(encode(probe)) == list(map(self._encode, probe)) else None
+
     def _encode(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        remembered = self._remembered.value
-        encoded = list(map(remembered.get, words))
-        new = [at for at, ids in enumerate(encoded) if ids is None]
-        for at in new:
+    def _encode_new(self, distinct: pa.Array) -> pa.Array:
+        words, encoded = distinct.to_numpy(zero_copy_only=False), np.empty(len(distinct), object)
+        is_plain = np.zeros(len(words), bool)
+        if self._letter_words:
+            is_plain = np.asarray(pc.match_substring_regex(distinct, f"^[{_LATIN_LETTERS}]+$"))
+            encoded[is_plain] = self._letter_words(words[is_plain].tolist())
+        for at in np.flatnonzero(~is_plain):
             encoded[at] = self._encode(words[at])
-        short = ((words[at], encoded[at]) for at in new if len(words[at]) <= _REMEMBERED_LENGTH)
+        remembered, is_short = self._remembered.value, pc.utf8_length(distinct).to_numpy() <= _REMEMBERED_LENGTH
+        short = compress(zip(words, encoded, strict=True), is_short)
         remembered.update(islice(short, _REMEMBERED_WORDS - len(remembered)))
-        return encoded
+        return pa.array(encoded, pa.binary())
+
+    def _encode_words(self, distinct: pa.Array) -> pa.Array:
+        known = pa.array(list(map(self._remembered.value.get, distinct.to_numpy(zero_copy_only=False))), pa.binary())
+        is_new = known.is_null()
+        return pc.replace_with_mask(known, is_new, self._encode_new(distinct.filter(is_new)))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as ``uint32``, and the offsets of the texts among them. A null text is empty."""
@@ -75,5 +122,4 @@ class TextEncoder:
         if not self._works_by_word:
             return from_binary(pa.array(map(self._encode, texts.to_pylist()), pa.binary()), np.uint32)
         words = split_words(_detach_marks(texts))
-        encoded = self._encode_words(words.distinct.to_numpy(zero_copy_only=False).tolist())
-        return words.expand(to_lists(*from_binary(pa.array(encoded, pa.binary()), np.uint32)))
+        return words.expand(to_lists(*from_binary(self._encode_words(words.distinct), np.uint32)))
