@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from kerbline.llm.batches import sum_arrays
 from kerbline.llm.ragged import from_binary, offsets_of, owners, ranges, to_binary
-from kerbline.llm.words import hash_strings, split_terms, split_words
+from kerbline.llm.words import hash_terms
 
 STRIDE = 16
 PASSAGE_TERMS = 2 * STRIDE
@@ -23,16 +23,12 @@ SLICE_BYTES = 1 << 20
 _IDF_BUCKETS = 1 << 18
 _NO_TERM = 0
 _ROWS_IN_CACHE = 64
-# Lower case for ASCII letters and a space for ASCII marks. It changes no term, but leaves fewer distinct words to split.
-_FOLD_ASCII = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 
 
 def hashed_terms(texts: pa.Array) -> pa.BinaryArray:
     """Each text as the 32-bit hashes of its terms, none of which is zero."""
-    data, offsets = from_binary(texts.fill_null(""))
-    folded = np.frombuffer(data.tobytes().translate(_FOLD_ASCII), np.uint8)
-    terms = split_terms(split_words(to_binary(folded, offsets).view(pa.string())))
-    return to_binary(np.maximum(hash_strings(terms.distinct).astype(np.uint32), 1)[terms.codes], terms.offsets)
+    hashes, offsets = hash_terms(texts)
+    return to_binary(np.maximum(hashes.astype(np.uint32), 1), offsets)
 
 
 class Passages:
@@ -78,11 +74,17 @@ def inverse_frequencies(corpus: DataFrame) -> np.ndarray:
 
 
 def _sum_rows(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
-    """``table[picks].sum(axis=1)``, a few rows at a time so that what is gathered stays in the processor's cache."""
+    """``table[picks].sum(axis=1)``, a few rows at a time so that what is gathered stays in the processor's cache.
+
+    A pick of -1 must give zeros. Rows with equally many of those go together, so that nearly all can be skipped.
+    """
+    n_blanks = (picks < 0).sum(axis=1, dtype=np.uint8)
+    order = np.argsort(n_blanks, kind="stable")
+    blanks_first = np.sort(picks.astype(np.int32)[order], axis=1)
     sums = np.empty((len(picks), table.shape[1]), table.dtype)
     for first in range(0, len(picks), _ROWS_IN_CACHE):
         part = slice(first, first + _ROWS_IN_CACHE)
-        np.add.reduce(table.take(picks[part].T, axis=0), axis=0, out=sums[part])
+        sums[order[part]] = np.add.reduce(table.take(blanks_first[part, n_blanks[order[first]] :].T, axis=0), axis=0)
     return sums
 
 

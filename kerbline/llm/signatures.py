@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from kerbline.llm.ragged import offsets_of, ranges, sorted_distinct
-from kerbline.llm.words import hash_strings, split_words
+from kerbline.llm.words import hash_strings, mix, split_words
 
 _SYMBOLS = 128
 # How often two sets that are just similar enough may get signatures beyond the radius, and beyond the reach.
@@ -22,16 +22,9 @@ _BEYOND_REACH = 1e-8
 _SEED = 42
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser, which lets every bit of a 64-bit value affect every other."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
-
-
 def _odd_numbers(count: int) -> np.ndarray:
     """Fixed pseudo-random odd 64-bit numbers."""
-    return _mix(np.arange(_SEED, _SEED + count, dtype=np.uint64)) | 1
+    return mix(np.arange(_SEED, _SEED + count, dtype=np.uint64)) | 1
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,15 +90,15 @@ class HammingIndex:
     def sign(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """One row of symbols for each set. That of an empty set means nothing."""
         filled = np.flatnonzero(np.diff(offsets))
-        values, starts = (_mix(shingles) >> 32).astype(np.uint32), offsets[filled]
+        values, starts = (mix(shingles) >> 32).astype(np.uint32), offsets[filled]
         minima, permuted = np.zeros((len(offsets) - 1, self.symbols), np.uint64), np.empty_like(values)
         for place, factor in enumerate(_odd_numbers(self.symbols).astype(np.uint32)):
             minima[filled, place] = np.minimum.reduceat(np.multiply(values, factor, out=permuted), starts)
-        return _mix(minima).astype(np.uint8)
+        return mix(minima).astype(np.uint8)
 
     def keys(self, signatures: np.ndarray) -> np.ndarray:
         """One row of 64-bit keys for each signature: every chunk, with every choice of places blanked out."""
-        placed = _mix((signatures.astype(np.uint64) + 1) * _odd_numbers(self.symbols))
+        placed = mix((signatures.astype(np.uint64) + 1) * _odd_numbers(self.symbols))
         chunks = placed.reshape(-1, self.chunks, self.width)
         whole = chunks.sum(axis=2)
         blankings = combinations(range(self.width), self.errors)

@@ -7,7 +7,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from kerbline.llm.ragged import from_lists, offsets_of, owners, to_lists
+from kerbline.llm.ragged import from_binary, from_lists, offsets_of, owners, ranges, to_lists
+
+# For each byte, whether it can be part of a term once the marks beyond ASCII are gone.
+_IN_TERM = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
+_PLACE_STEP = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -56,3 +60,33 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     """Unsigned 64-bit hashes of strings without nulls."""
     encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser, which lets every bit of a 64-bit value affect every other."""
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
+    return values ^ (values >> 31)
+
+
+def hash_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the terms that ``split_terms`` would find, and the offsets of the texts among them.
+
+    The terms are read in place, eight bytes at a time, which is quicker than listing the distinct ones.
+    """
+    unmarked = pc.replace_substring_regex(texts.fill_null(""), r"[^\x00-\x7F\pL\pM\pN]+", " ")
+    data, offsets = from_binary(pc.binary_replace_slice(pc.utf8_lower(unmarked), 0, 0, " "))
+    padded = data.tobytes() + bytes(8)
+    in_term = np.frombuffer(padded.translate(_IN_TERM), bool)
+    starts, stops = (np.flatnonzero(in_term[1:] != in_term[:-1]) + 1).reshape(-1, 2).T
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+    def read(firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return eight_bytes[firsts] << (8 * np.maximum(firsts + 8 - ends, 0)).view(np.uint64)
+
+    hashes, long = mix(read(starts, stops)), np.flatnonzero(stops - starts > 8)
+    counts = (stops[long] - starts[long] - 1) // 8
+    terms, places = np.repeat(long, counts), ranges(np.ones_like(counts), counts)
+    further = read(starts[terms] + 8 * places, stops[terms]) + places.view(np.uint64) * _PLACE_STEP
+    np.add.at(hashes, terms, mix(further))
+    return hashes, np.searchsorted(starts, offsets)
