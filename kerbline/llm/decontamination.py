@@ -1,7 +1,8 @@
-"""Finding benchmark items in a corpus, rewordings and excerpts too, by latent semantic retrieval.
+"""Finding benchmark items in a corpus, rewordings and excerpts too, and scoring them in a latent semantic space.
 
-Documents and items are cut into passages. A randomised SVD of all their TF-IDF rows gives a latent space, in which
-every passage of the corpus is compared with those of the items. Close pairs are then checked on the terms themselves.
+A screen finds every place that could hold an item, and each is checked on the terms themselves. A randomised SVD of the
+TF-IDF rows of all passages gives the space in which a match is located and scored. The cosine rules nothing out: a
+short excerpt, or a rewording without the item's rare words, can lie as far from the item as unrelated text does.
 """
 
 import math
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.batches import Columns, fingerprint, map_partitions, map_slices, materialise, numbered, slices
 from kerbline.llm.latent import (
-    PASSAGE_TERMS,
     SLICE_BYTES,
     STRIDE,
     Passages,
@@ -28,8 +28,9 @@ from kerbline.llm.latent import (
     inverse_frequencies,
     randomised_svd,
 )
-from kerbline.llm.paraphrases import STRETCH, MatchRule, Pattern, answer_room
-from kerbline.llm.ragged import from_binary, sorted_distinct
+from kerbline.llm.paraphrases import MatchRule, Pattern, answer_room
+from kerbline.llm.ragged import cuts, from_binary, offsets_of, run_offsets, sorted_distinct
+from kerbline.llm.screening import Screen
 
 # In the SVD the items' passages together weigh this many times the corpus's, so that the space keeps them apart.
 _ITEM_WEIGHT = 4
@@ -40,12 +41,10 @@ _MATCHES = "row bigint, item_id bigint, cosine double, lcs_share double, has_ans
 
 @dataclass(frozen=True)
 class Retrieval:
-    """How candidates are found and confirmed."""
+    """How matches are found and scored."""
 
     rank: int = 128
     svd_passes: int = 1
-    min_relative_cosine: float = 0.35
-    """A passage is a candidate from this share of the cosine that it would have if it held the item's passage whole."""
     block_terms: int = 1 << 16
     """The most terms of the benchmark that are broadcast at a time, unless one item has more."""
     rule: MatchRule = MatchRule()
@@ -71,7 +70,7 @@ class _ItemSearch:
         )
         # Directions stronger than one item's passage are damped, or frequent words would decide every cosine.
         strengths = np.maximum(singular_values, math.sqrt(_ITEM_WEIGHT / len(self._passages)))
-        self._basis, self._lengths = (directions / strengths).astype(np.float32), rows.lengths
+        self._basis = (directions / strengths).astype(np.float32)
         # Scaled so that a passage's cosine with itself is 1, however much of it the latent space has lost.
         latent = rows.times(self._basis)
         self._probes = latent / np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-12)
@@ -85,40 +84,43 @@ class _ItemSearch:
             patterns.append((Pattern(terms), Pattern(answer or terms[-math.ceil(len(terms) / 4) :])))
         return patterns
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """Each close pair of a passage and an item's passage, with their cosine in the latent space."""
-        rows = TfIdfRows(passages, self._columns)
-        latent = rows.times(self._basis) * rows.lengths[:, None]
-        probes = (self._probes / self._lengths[:, None]).T
-        step = max(1, _SCORES_AT_ONCE // len(self._passages))
-        for first in range(0, len(passages), step):
-            relative = latent[first : first + step] @ probes
-            found, sought = np.divmod(np.flatnonzero(relative >= self._settings.min_relative_cosine), probes.shape[1])
-            cosines = relative[found, sought] * self._lengths[sought] / rows.lengths[first + found]
-            yield from zip((first + found).tolist(), sought.tolist(), np.minimum(cosines, 1).tolist(), strict=True)
+    @cached_property
+    def _screen(self) -> Screen:
+        items = [np.frombuffer(item.terms, np.uint32) for item in self._items]
+        rooms = [answer_room(answer) for _, answer in self._patterns]
+        return Screen(items, list(map(self._columns.weights, items)), rooms, self._settings.rule)
+
+    def _closest(self, texts: pa.BinaryArray, items: list[int]) -> Iterator[tuple[float, int]]:
+        """For each text, the largest latent cosine of a passage with one of its item's, and where that one begins."""
+        passages = Passages(texts)
+        latent = TfIdfRows(passages, self._columns).times(self._basis)
+        for own, item in zip(np.split(latent, run_offsets(passages.text)[1:-1]), items, strict=True):
+            probes = self._probes[slice(*np.searchsorted(self._passages.text, [item, item + 1]))]
+            step = max(1, _SCORES_AT_ONCE // len(probes))
+            cosines = np.concatenate([(own[at : at + step] @ probes.T).max(axis=1) for at in range(0, len(own), step)])
+            yield float(cosines.max().clip(-1, 1)), int(cosines.argmax()) * STRIDE
 
     def matches(self, batch: pa.RecordBatch) -> list[tuple]:
         """The best confirmed match of each item in each text."""
-        passages, (terms, offsets) = Passages(batch["terms"]), from_binary(batch["terms"], np.uint32)
+        terms, offsets = from_binary(batch["terms"], np.uint32)
         best = {}
-        for found, sought, cosine in self._candidates(passages):
-            text, item = int(passages.text[found]), int(self._passages.text[sought])
+        for item, text, first, stop in self._screen.places(terms, offsets):
             known = best.get((text, item))
             if known and known[0] == (1, True):
                 continue
-            pattern, answer = self._patterns[item]
-            start, into_item = int(passages.start[found]), int(self._passages.start[sought])
-            first = max(0, start - STRIDE - math.ceil(STRETCH * into_item))
-            stop = start + PASSAGE_TERMS + math.ceil(STRETCH * (pattern.size - into_item)) + answer_room(answer)
-            nearby = terms[offsets[text] : offsets[text + 1]][first:stop].tolist()
-            match = self._settings.rule.best_match(pattern, answer, nearby)
+            match = self._settings.rule.best_match(*self._patterns[item], terms[first:stop].tolist())
             if match and (not known or match > known[0]):
-                best[text, item] = match, cosine, start
-        rows = batch["row"].to_pylist()
-        return [
-            (rows[text], self._items[item].item_id, cosine, *match, start)
-            for (text, item), (match, cosine, start) in best.items()
-        ]
+                start = int(first - offsets[text]) // STRIDE * STRIDE
+                best[text, item] = match, start, terms[offsets[text] + start : stop]
+        rows, pairs, found = batch["row"].to_pylist(), list(best), []
+        for first, stop in cuts(offsets_of([nearby.nbytes for *_, nearby in best.values()]), SLICE_BYTES):
+            part = pairs[first:stop]
+            texts = pa.array([best[pair][2].tobytes() for pair in part], pa.binary())
+            closest = self._closest(texts, [item for _, item in part])
+            for (text, item), (cosine, into_text) in zip(part, closest, strict=True):
+                match, start, _ = best[text, item]
+                found.append((rows[text], self._items[item].item_id, cosine, *match, start + into_text))
+        return found
 
 
 def _item_blocks(benchmark: DataFrame, block_terms: int) -> Iterator[list[Row]]:
@@ -153,11 +155,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, settings: Ret
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``. Case and punctuation do not matter. ``matches``
     lists the items found: ``item_id``, the latent ``cosine``, the ``lcs_share`` of the item's terms that come in order,
-    ``has_answer``, and ``near_term``, about where in the document. The texts are read once and never shuffled.
+    ``has_answer``, and ``near_term``, about where in the document. An item is listed exactly if ``settings.rule``
+    accepts it somewhere in the document. The texts are read once and never shuffled.
 
     Documents and items that are null or have no terms match nothing; both may be of any length. Null ids are carried
-    along. Of equally good places the first is reported. Repeated documents get the same result each, and repeated
-    items count once. No documents give no rows, and no items leave all clean. Other columns are ignored.
+    along. Of equally good places the first is reported; places close together count as one. Repeated documents get the
+    same result each, and repeated items count once. No documents give no rows, and no items leave all clean. Other
+    columns are ignored.
     """
 
     def encode(batch: pa.RecordBatch) -> Columns:

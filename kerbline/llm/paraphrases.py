@@ -56,10 +56,17 @@ class MatchRule:
     excerpt_terms: int = 13
     """So many of the item's terms in a row count, however small a share of it they are."""
 
+    def width(self, size: int) -> int:
+        """The longest stretch that can count as an item of ``size`` terms."""
+        return size if size < self.min_terms else math.ceil(STRETCH * size)
+
+    def needed(self, size: int) -> int:
+        """The fewest terms that such a stretch must have in common with the item."""
+        return max(math.ceil(self.share_with_answer * size), min(self.min_terms, size))
+
     def best_match(self, item: Pattern, answer: Pattern, terms: list[int]) -> Match | None:
         """The best of the stretches of ``terms`` that satisfy the rule, or else an excerpt among them."""
-        width = item.size if item.size < self.min_terms else math.ceil(STRETCH * item.size)
-        needed = max(math.ceil(self.share_with_answer * item.size), min(self.min_terms, item.size))
+        width, needed = self.width(item.size), self.needed(item.size)
         reachable, best = item.common_length(terms), None
         hits = [place for place, term in enumerate(terms) if term in item.masks] if reachable >= needed else []
         for start in (first for first, last in zip(hits, hits[needed - 1 :], strict=False) if last - first < width):

@@ -11,8 +11,10 @@ from hypothesis import strategies as st
 
 from kerbline.llm import latent
 from kerbline.llm.decontamination import Retrieval, drop_contaminated, find_contamination
-from kerbline.llm.paraphrases import Pattern
+from kerbline.llm.paraphrases import MatchRule, Pattern, answer_room
 from kerbline.llm.queries import benchmark_leaks
+from kerbline.llm.ragged import offsets_of
+from kerbline.llm.screening import Screen
 from kerbline.llm.tables import SCHEMAS
 from tests.llm.samples import frame, prose, words
 
@@ -70,6 +72,57 @@ def test_copies_and_rewordings_are_found_but_not_the_same_words_in_another_order
     assert copies <= found <= copies | rewordings and len(found & rewordings) >= 0.97 * 250
 
 
+def test_short_excerpts_and_rewordings_of_the_rare_words_are_found_as_by_the_rule_on_all_pairs(spark):
+    chance = random.Random(5)
+    items = [words(chance, chance.randint(30, 90)) for _ in range(150)]
+
+    def excerpt(item: list[str]) -> list[str]:
+        size = chance.randint(13, 20)
+        return item[chance.randint(0, len(item) - size) :][:size]
+
+    def reworded(item: list[str], share: float, stop: int) -> list[str]:
+        rare = [at for at, word in enumerate(item[:stop]) if len(word) == 4]
+        changed = chance.sample(rare, min(len(rare), int(share * len(item))))
+        return ["other" if at in changed else word for at, word in enumerate(item)]
+
+    # Made-up leaks: excerpts, 70% of the terms, and half of them with the answer.
+    planted = [*map(excerpt, items), *(reworded(item, 0.29, len(item)) for item in items)]
+    planted += [reworded(item, 0.5, -len(item) // 4) for item in items]
+    texts = [[*words(chance, chance.randint(0, 80)), *own, *words(chance, chance.randint(0, 40))] for own in planted]
+    patterns = [(Pattern(item), Pattern(item[-len(item) // 4 :])) for item in items]
+    pairs = np.ndindex(len(texts), len(items))
+    expected = {(text, item) for text, item in pairs if MatchRule().best_match(*patterns[item], texts[text])}
+    assert expected >= {(text, text % len(items)) for text in range(len(texts))}
+
+    benchmark = frame(spark, list(enumerate(map(" ".join, items))), SCHEMAS["benchmark"])
+    assert found_items(find_contamination(frame(spark, list(enumerate(map(" ".join, texts)))), benchmark)) == expected
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(
+    st.lists(st.lists(st.integers(1, 6), min_size=1, max_size=16), min_size=1, max_size=4),
+    st.lists(st.lists(st.integers(1, 9), max_size=120), min_size=1, max_size=4),
+    st.builds(MatchRule, min_terms=st.integers(1, 6), excerpt_terms=st.integers(2, 6)),
+)
+def test_the_screen_keeps_whatever_any_rule_accepts(items, texts, rule):
+    patterns = [(Pattern(item), Pattern(item[-2:])) for item in items]
+    arrays, terms = [np.array(item, np.uint32) for item in items], [term for text in texts for term in text]
+    screen = Screen(arrays, arrays, [answer_room(answer) for _, answer in patterns], rule)
+    places = screen.places(np.array(terms, np.uint32), offsets_of([len(text) for text in texts]))
+    found = {(text, item) for item, text, first, stop in places if rule.best_match(*patterns[item], terms[first:stop])}
+    pairs = np.ndindex(len(texts), len(items))
+    assert found == {(text, item) for text, item in pairs if rule.best_match(*patterns[item], texts[text])}
+
+
+def test_a_match_is_located_and_scored_by_its_closest_passage(spark):
+    chance = random.Random(6)
+    items = [prose(chance, 32) for _ in range(20)]
+    rows = [(n, f"{prose(chance, 16 * n)} {item} {prose(chance, 400)} {item}") for n, item in enumerate(items)]
+    result = find_contamination(frame(spark, rows), frame(spark, list(enumerate(items)), SCHEMAS["benchmark"]))
+    found = sorted(tuple(match) for row in result.collect() for match in row.matches)
+    assert found == [(n, pytest.approx(1, abs=1e-3), 1, True, 16 * n) for n in range(20)]
+
+
 def test_a_loose_rewording_counts_only_with_the_answer(spark):
     question = "which river flows past the old mill before it reaches the northern harbour of the island capital"
     loosely = "name a river that flows by an old mill and reaches a northern harbour near the island capital"
