@@ -8,33 +8,34 @@ short excerpt, or a rewording without the item's rare words, can lie as far from
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import Columns, fingerprint, map_partitions, map_slices, materialise, numbered, slices
+from kerbline.llm.batches import Columns, fingerprint, map_partitions, map_slices, materialise, numbered
 from kerbline.llm.latent import (
-    SLICE_BYTES,
     STRIDE,
     Passages,
     TermColumns,
     TfIdfRows,
-    corpus_gram_times,
     hashed_terms,
     inverse_frequencies,
     randomised_svd,
 )
 from kerbline.llm.paraphrases import MatchRule, Pattern, answer_room
-from kerbline.llm.ragged import cuts, from_binary, offsets_of, run_offsets, sorted_distinct
+from kerbline.llm.ragged import cuts, from_binary, offsets_of, run_offsets, to_lists
 from kerbline.llm.screening import Screen
+from kerbline.llm.shards import SLICE_BYTES, map_shards
 
 # In the SVD the items' passages together weigh this many times the corpus's, so that the space keeps them apart.
 _ITEM_WEIGHT = 4
+# About so many blocks meet the corpus at a time, which bounds the disk that the tasks' partial products take.
+_WAVE_BLOCKS = 4
 _SCORES_AT_ONCE = 1 << 20
+_BLOCKS = "block int, item_ids array<bigint>, texts array<binary>, answers array<binary>"
 _MATCH = ("item_id", "cosine", "lcs_share", "has_answer", "near_term")
 _MATCHES = "row bigint, item_id bigint, cosine double, lcs_share double, has_answer boolean, near_term bigint"
 
@@ -46,49 +47,36 @@ class Retrieval:
     rank: int = 128
     svd_passes: int = 1
     block_terms: int = 1 << 16
-    """The most terms of the benchmark that are broadcast at a time, unless one item has more."""
+    """The most terms of the benchmark that a task searches for at a time, unless one item has more."""
     rule: MatchRule = MatchRule()
     seed: int = 42
 
 
-class _ItemSearch:
-    """A block of benchmark items, with a latent space over their terms that is fitted to them and the whole corpus."""
+def _patterns(item: np.ndarray, answer: bytes) -> tuple[Pattern, Pattern]:
+    """An item and its answer. Where none is given, the last quarter of the item stands for it."""
+    terms = item.tolist()
+    return Pattern(terms), Pattern(np.frombuffer(answer, np.uint32).tolist() or terms[-math.ceil(len(terms) / 4) :])
 
-    def __init__(self, items: list[Row], corpus: DataFrame, idf: np.ndarray, settings: Retrieval):
-        self._items, self._settings = items, settings
-        texts = pa.array([item.terms for item in items], pa.binary())
-        self._passages = Passages(texts)
-        self._columns = TermColumns(pd.Index(sorted_distinct(from_binary(texts, np.uint32)[0])), idf)
-        rows = TfIdfRows(self._passages, self._columns)
 
-        def gram_times(matrix: np.ndarray) -> np.ndarray:
-            of_items = rows.gram_times(matrix) / len(self._passages)
-            return corpus_gram_times(corpus, self._columns, matrix) + _ITEM_WEIGHT * of_items
+class _ItemSearch:
+    """A block of benchmark items, with a latent space over their terms that is fitted to them and the whole corpus."""
 
-        singular_values, directions = randomised_svd(
-            gram_times, len(self._columns.terms), settings.rank, settings.svd_passes, settings.seed
-        )
+    def __init__(self, block: pa.StructScalar, idf: np.ndarray, rule: MatchRule):
+        self._item_ids, self._rule = block["item_ids"].as_py(), rule
+        texts = block["texts"].values
+        self._passages, self._columns = Passages(texts), TermColumns.of(texts, idf)
+        singular_values = np.frombuffer(block["singular_values"].as_py())
         # Directions stronger than one item's passage are damped, or frequent words would decide every cosine.
         strengths = np.maximum(singular_values, math.sqrt(_ITEM_WEIGHT / len(self._passages)))
-        self._basis = (directions / strengths).astype(np.float32)
+        self._basis = (self._columns.matrix(block["directions"]) / strengths).astype(np.float32)
         # Scaled so that a passage's cosine with itself is 1, however much of it the latent space has lost.
-        latent = rows.times(self._basis)
+        latent = TfIdfRows(self._passages, self._columns).times(self._basis)
         self._probes = latent / np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-12)
 
-    @cached_property
-    def _patterns(self) -> list[tuple[Pattern, Pattern]]:
-        """Each item and its answer. Where none is given, the last quarter of the item stands for it."""
-        patterns = []
-        for item in self._items:
-            terms, answer = (np.frombuffer(part, np.uint32).tolist() for part in (item.terms, item.answer))
-            patterns.append((Pattern(terms), Pattern(answer or terms[-math.ceil(len(terms) / 4) :])))
-        return patterns
-
-    @cached_property
-    def _screen(self) -> Screen:
-        items = [np.frombuffer(item.terms, np.uint32) for item in self._items]
+        items = [np.frombuffer(text, np.uint32) for text in texts.to_pylist()]
+        self._patterns = list(map(_patterns, items, block["answers"].as_py()))
         rooms = [answer_room(answer) for _, answer in self._patterns]
-        return Screen(items, list(map(self._columns.weights, items)), rooms, self._settings.rule)
+        self._screen = Screen(items, list(map(self._columns.weights, items)), rooms, rule)
 
     def _closest(self, texts: pa.BinaryArray, items: list[int]) -> Iterator[tuple[float, int]]:
         """For each text, the largest latent cosine of a passage with one of its item's, and where that one begins."""
@@ -108,7 +96,7 @@ class _ItemSearch:
             known = best.get((text, item))
             if known and known[0] == (1, True):
                 continue
-            match = self._settings.rule.best_match(*self._patterns[item], terms[first:stop].tolist())
+            match = self._rule.best_match(*self._patterns[item], terms[first:stop].tolist())
             if match and (not known or match > known[0]):
                 start = int(first - offsets[text]) // STRIDE * STRIDE
                 best[text, item] = match, start, terms[offsets[text] + start : stop]
@@ -119,35 +107,41 @@ class _ItemSearch:
             closest = self._closest(texts, [item for _, item in part])
             for (text, item), (cosine, into_text) in zip(part, closest, strict=True):
                 match, start, _ = best[text, item]
-                found.append((rows[text], self._items[item].item_id, cosine, *match, start + into_text))
+                found.append((rows[text], self._item_ids[item], cosine, *match, start + into_text))
         return found
 
 
-def _item_blocks(benchmark: DataFrame, block_terms: int) -> Iterator[list[Row]]:
+def _item_waves(benchmark: DataFrame, block_terms: int) -> Iterator[DataFrame]:
+    """The distinct items as tables of a few blocks each. A block is one row, with lists of ids, texts and answers."""
+
     def encode(batch: pa.RecordBatch) -> Columns:
         return batch["item_id"], hashed_terms(batch["text"]), hashed_terms(batch["answer"])
 
+    def gather(wave: pa.Table) -> pa.Table:
+        ordered = wave.sort_by([(name, "ascending") for name in wave.column_names])
+        ids, texts, answers = (ordered[name].combine_chunks() for name in ("item_id", "terms", "answer"))
+        bounds = np.array([0, *(stop for _, stop in cuts(from_binary(texts, np.uint32)[1], block_terms))])
+        lists = (to_lists(values, bounds) for values in (ids, texts, answers))
+        return pa.table([np.arange(len(bounds) - 1, dtype=np.int32), *lists], ["block", "item_ids", "texts", "answers"])
+
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select("item_id", "text", answer.cast("string").alias("answer"))
     encoded = map_slices(items, "text", encode, "item_id bigint, terms binary, answer binary")
-    block, size = [], 0
-    for item in encoded.where("length(terms) > 0").toLocalIterator():
-        n_terms = len(item.terms) // np.dtype(np.uint32).itemsize
-        if block and size + n_terms > block_terms:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += n_terms
-    if block:
-        yield block
-
-
-def _search(corpus: DataFrame, search: _ItemSearch) -> DataFrame:
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for matches in filter(None, map(search.matches, slices(batches, "terms", SLICE_BYTES))):
+    distinct = materialise(encoded.where("length(terms) > 0").distinct(), "items")
+    n_terms = (distinct.agg(F.sum(F.length("terms"))).first()[0] or 0) // np.dtype(np.uint32).itemsize
+    n_waves = math.ceil(n_terms / (_WAVE_BLOCKS * block_terms))
+    dealt = distinct.withColumn("wave", F.pmod(F.xxhash64(*distinct.columns), F.lit(n_waves)))
+    for wave in range(n_waves):
+        yield dealt.where(F.col("wave") == wave).groupBy("wave").applyInArrow(gather, _BLOCKS)
+
+
+def _search(blocks: DataFrame, corpus: DataFrame, idf: np.ndarray, settings: Retrieval) -> DataFrame:
+    def find(block: pa.StructScalar, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for matches in filter(None, map(_ItemSearch(block, idf, settings.rule).matches, batches)):
             yield list(zip(*matches, strict=True))
 
-    return materialise(map_partitions(corpus.select("row", "terms"), find, _MATCHES), "matches")
+    spaces = randomised_svd(blocks, corpus, idf, _ITEM_WEIGHT, settings.rank, settings.svd_passes, settings.seed)
+    return materialise(map_shards(spaces, corpus.select("row", "terms"), find, _MATCHES), "matches")
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, settings: Retrieval = Retrieval()) -> DataFrame:
@@ -171,8 +165,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, settings: Ret
     encoded = map_slices(texts, "text", encode, "doc_id bigint, fingerprint binary, terms binary")
     corpus = numbered(encoded, "row", "terms")
     idf = inverse_frequencies(corpus)
-    blocks = _item_blocks(benchmark, settings.block_terms)
-    searches = (_search(corpus, _ItemSearch(items, corpus, idf, settings)) for items in blocks)
+    searches = (_search(blocks, corpus, idf, settings) for blocks in _item_waves(benchmark, settings.block_terms))
     found = reduce(DataFrame.union, searches, documents.sparkSession.createDataFrame([], _MATCHES).limit(0))
 
     best = F.max_by(F.struct(*_MATCH), F.struct("lcs_share", "has_answer", -F.col("near_term"), "cosine"))

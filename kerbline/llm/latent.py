@@ -5,24 +5,27 @@ Structure with Randomness" (2011). The passage matrix A is never stored. A task
 matrix, and only the sums of those products are shuffled.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from kerbline.llm.batches import sum_arrays
-from kerbline.llm.ragged import from_binary, offsets_of, owners, ranges, to_binary
+from kerbline.llm.batches import Columns, map_partitions, materialise, sum_arrays
+from kerbline.llm.ragged import from_binary, offsets_of, owners, ranges, sorted_distinct, to_binary
+from kerbline.llm.shards import map_shards
 from kerbline.llm.words import hash_terms
 
 STRIDE = 16
 PASSAGE_TERMS = 2 * STRIDE
-SLICE_BYTES = 1 << 20
 _IDF_BUCKETS = 1 << 18
 _NO_TERM = 0
 _ROWS_IN_CACHE = 64
+_PRODUCT_PARTS = 256
 
 
 def hashed_terms(texts: pa.Array) -> pa.BinaryArray:
@@ -100,6 +103,14 @@ class TermColumns:
     terms: pd.Index
     idf: np.ndarray
 
+    @classmethod
+    def of(cls, texts: pa.BinaryArray, idf: np.ndarray) -> "TermColumns":
+        return cls(pd.Index(sorted_distinct(from_binary(texts, np.uint32)[0])), idf)
+
+    def matrix(self, stored: pa.BinaryScalar) -> np.ndarray:
+        """A matrix with a row for each of the terms, from its bytes."""
+        return np.frombuffer(stored.as_py(), np.float32).reshape(len(self.terms), -1)
+
     def weights(self, terms: np.ndarray) -> np.ndarray:
         return self.idf[terms % _IDF_BUCKETS] * (terms != _NO_TERM)
 
@@ -141,33 +152,86 @@ class TfIdfRows:
         return self.transposed_times(self.times(matrix))
 
 
-def corpus_gram_times(corpus: DataFrame, columns: TermColumns, matrix: np.ndarray) -> np.ndarray:
-    """``A.T @ A @ matrix`` for all passages of the column ``terms``, divided by their number, in one pass."""
-    matrix = matrix.astype(np.float32)
+def _corpus_gram_times(blocks: DataFrame, corpus: DataFrame, idf: np.ndarray) -> DataFrame:
+    """For each block, in numbered parts: ``A.T @ A @ directions`` for all passages of the corpus, then their number."""
 
-    def multiply(batch: pa.RecordBatch) -> np.ndarray:
-        passages = Passages(batch["terms"])
-        return np.append(TfIdfRows(passages, columns).gram_times(matrix), len(passages))
+    def multiply(block: pa.StructScalar, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        columns = TermColumns.of(block["texts"].values, idf)
+        matrix = columns.matrix(block["directions"])
+        total = np.zeros(matrix.size + 1)
+        for batch in batches:
+            passages = Passages(batch["terms"])
+            total += np.append(TfIdfRows(passages, columns).gram_times(matrix), len(passages))
+        parts = [part.tobytes() for part in np.array_split(total, _PRODUCT_PARTS)]
+        yield [block["block"].as_py()] * len(parts), range(len(parts)), parts
 
-    total = sum_arrays(corpus.select("terms"), "terms", multiply, matrix.size + 1, SLICE_BYTES)
-    return total[:-1].reshape(matrix.shape) / max(total[-1], 1)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        totals = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                key = row["block"], row["part"]
+                totals[key] = totals.get(key, 0) + np.frombuffer(row["values"])
+        if totals:
+            yield *zip(*totals, strict=True), [total.tobytes() for total in totals.values()]
 
+    schema = "block int, part int, values binary"
+    products = map_shards(blocks.select("block", "texts", "directions"), corpus.select("terms"), multiply, schema)
+    return map_partitions(products.repartition("block", "part"), add, schema)
 
-def randomised_svd(
-    gram_times: Callable[[np.ndarray], np.ndarray], n_columns: int, rank: int, passes: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A matrix's leading singular values and right singular vectors, from ``passes`` products with its Gram matrix.
 
-    The last product gives a Nyström approximation, so one pass is enough (Tropp et al., "Fixed-Rank Approximation of
-    a Positive-Semidefinite Matrix from Streaming Data", 2017). Each further pass sharpens the leading directions.
-    """
-    sketch = np.random.default_rng(seed).standard_normal((n_columns, min(rank + 8, n_columns)))
-    for _ in range(passes):
-        probes = np.linalg.qr(sketch).Q
-        sketch = gram_times(probes).astype(float)
+def _nystrom(probes: np.ndarray, sketch: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """A matrix's leading singular values and right singular vectors, from its Gram matrix times ``probes``."""
     values, vectors = np.linalg.eigh((probes.T @ sketch + sketch.T @ probes) / 2)
     sound = values > 1e-6 * values[-1]
     directions, singular_values, _ = np.linalg.svd(
         sketch @ vectors[:, sound] / np.sqrt(values[sound]), full_matrices=False
     )
     return singular_values[:rank], directions[:, :rank]
+
+
+def randomised_svd(
+    blocks: DataFrame, corpus: DataFrame, idf: np.ndarray, weight: float, rank: int, passes: int, seed: int
+) -> DataFrame:
+    """Add to each row of ``(block, texts)`` the leading ``singular_values`` and right singular ``directions`` of its A.
+
+    The columns of a block's A are the terms of its ``texts``. The rows are the passages of the corpus's ``terms``,
+    which together weigh 1, and those of ``texts``, which together weigh ``weight``. All of the work is done in tasks.
+
+    Of the ``passes`` products with the Gram matrix, the last gives a Nyström approximation, so one is enough (Tropp et
+    al., "Fixed-Rank Approximation of a Positive-Semidefinite Matrix from Streaming Data", 2017). Each further pass
+    sharpens the leading directions.
+    """
+    schema = StructType.fromDDL(f"{blocks.schema.toDDL()}, singular_values binary, directions binary")
+    given, arrow_schema = blocks.columns, to_arrow_schema(schema)
+
+    def with_space(block: pa.Table, singular_values: np.ndarray, directions: np.ndarray) -> pa.Table:
+        space = [singular_values.tobytes()], [directions.astype(np.float32).tobytes()]
+        return pa.table([*block.select(given).columns, *space], schema=arrow_schema)
+
+    def with_probes(block: pa.Table, sketch: np.ndarray) -> pa.Table:
+        return with_space(block, np.zeros(0), np.linalg.qr(sketch).Q)
+
+    def begin(block: pa.Table) -> pa.Table:
+        n_columns = len(TermColumns.of(block["texts"][0].values, idf).terms)
+        return with_probes(block, np.random.default_rng(seed).standard_normal((n_columns, min(rank + 8, n_columns))))
+
+    def sketched(block: pa.Table, parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        texts = block["texts"][0].values
+        passages, columns = Passages(texts), TermColumns.of(texts, idf)
+        probes = columns.matrix(block["directions"][0])
+        joined = b"".join(parts.sort_by("part")["values"].to_pylist())
+        total = np.frombuffer(joined) if joined else np.zeros(probes.size + 1)
+        of_texts = TfIdfRows(passages, columns).gram_times(probes) / len(passages)
+        return probes, total[:-1].reshape(probes.shape) / max(total[-1], 1) + weight * of_texts
+
+    def sharpen(block: pa.Table, parts: pa.Table) -> pa.Table:
+        return with_probes(block, sketched(block, parts)[1])
+
+    def finish(block: pa.Table, parts: pa.Table) -> pa.Table:
+        return with_space(block, *_nystrom(*sketched(block, parts), rank))
+
+    spaces = materialise(blocks.groupBy("block").applyInArrow(begin, schema), "probes")
+    for step in [sharpen] * (passes - 1) + [finish]:
+        products = _corpus_gram_times(spaces, corpus, idf).groupBy("block")
+        spaces = materialise(spaces.groupBy("block").cogroup(products).applyInArrow(step, schema), "spaces")
+    return spaces

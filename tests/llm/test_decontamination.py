@@ -2,12 +2,12 @@ import random
 from collections import Counter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from kerbline.llm import latent
 from kerbline.llm.decontamination import Retrieval, drop_contaminated, find_contamination
@@ -46,10 +46,11 @@ def test_the_distributed_svd_matches_that_of_the_dense_matrix(spark):
     matrix = counts * (1 + np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))))
     _, expected, directions = np.linalg.svd(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
 
-    columns = latent.TermColumns(pd.Index(vocabulary), latent.inverse_frequencies(corpus))
-    values, basis = latent.randomised_svd(
-        lambda probes: latent.corpus_gram_times(corpus, columns, probes), len(vocabulary), rank=6, passes=3, seed=1
-    )
+    blocks = corpus.selectExpr("0 AS block", "collect_list(terms) AS texts")
+    idf = latent.inverse_frequencies(corpus)
+    space = latent.randomised_svd(blocks, corpus, idf, weight=0, rank=6, passes=3, seed=1).first()
+    values = np.frombuffer(space.singular_values)
+    basis = np.frombuffer(space.directions, np.float32).reshape(len(vocabulary), -1)
     assert values * np.sqrt(len(passages)) == pytest.approx(expected[:6], rel=1e-3)
     assert np.linalg.norm(directions[:6] @ basis, axis=1) == pytest.approx(np.ones(6), abs=1e-3)
 
@@ -123,6 +124,23 @@ def test_a_match_is_located_and_scored_by_its_closest_passage(spark):
     assert found == [(n, pytest.approx(1, abs=1e-3), 1, True, 16 * n) for n in range(20)]
 
 
+def test_only_tasks_handle_the_items_however_many_blocks_they_fill(spark, monkeypatch):
+    cut_passages = latent.Passages.__init__
+
+    def cut_in_a_task(passages, texts):
+        if TaskContext.get() is None:
+            raise AssertionError("items reached the calling process")
+        cut_passages(passages, texts)
+
+    chance = random.Random(7)
+    items = [prose(chance, 30) for _ in range(60)]
+    documents = frame(spark, [(n, f"{prose(chance, 40)} {item} {items[n - 1]}") for n, item in enumerate(items)])
+    benchmark = frame(spark, list(enumerate(items)), SCHEMAS["benchmark"])
+    monkeypatch.setattr(latent.Passages, "__init__", cut_in_a_task)
+    found = found_items(find_contamination(documents, benchmark, Retrieval(block_terms=250)))
+    assert found == {(n, item % 60) for n in range(60) for item in (n, n - 1)}
+
+
 def test_a_loose_rewording_counts_only_with_the_answer(spark):
     question = "which river flows past the old mill before it reaches the northern harbour of the island capital"
     loosely = "name a river that flows by an old mill and reaches a northern harbour near the island capital"
