@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbline.llm.ragged import cuts, offsets_of
-from kerbline.session import output_path
+from kerbline.session import output_path, task_count
 
 SLICE_BYTES = 1 << 21
 _SUM_PARTS = 1024
@@ -80,6 +80,18 @@ def map_slices(rows: DataFrame, column: str, kernel: Callable[[pa.RecordBatch],
     return map_partitions(rows, lambda batches: map(kernel, slices(batches, column)), schema)
 
 
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], kernel: Callable[[pa.Table], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Replace each group, which must be of bounded size, by the kernel's columns. All cores share the groups."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(table: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_to_batch(columns, arrow_schema) for columns in kernel(table)], arrow_schema)
+
+    return rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys).applyInArrow(apply, schema)
+
+
 def with_computed(
     rows: DataFrame,
     inputs: dict[str, Column],
