@@ -1,15 +1,18 @@
 """Each corpus operator applied to its table in a folder, with the settings meant for production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.llm.cotraining import judge_documents
 from kerbline.llm.decontamination import find_contamination
+from kerbline.llm.divergence import audit_sources
 from kerbline.llm.extraction import extract_main_text
+from kerbline.llm.lexical_search import Bm25, invert, search_lists
 from kerbline.llm.likelihood import lattice_likelihood
 from kerbline.llm.near_duplicates import near_duplicate_groups
 from kerbline.llm.neighbours import build_index, search_index
 from kerbline.llm.repeated_lines import remove_repeated_lines
+from kerbline.llm.secret_scan import KINDS, find_secrets
 from kerbline.llm.segmentation import encode_n_best
 from kerbline.llm.tables import load_table, tokenizer_file
 from kerbline.llm.token_files import read_token_files, write_token_files
@@ -82,6 +85,34 @@ def packed_token_ids(spark: SparkSession, folder: str, output: str | None = None
     )
 
 
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets: counts and a digest of those in plain sight, and the spans of all."""
+    found = find_secrets(load_table(spark, folder, "documents").select("doc_id", "text"))
+    plain = F.col("plain")
+    return found.withColumn("plain", F.expr("filter(secrets, span -> size(span.encodings) = 0)")).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(plain, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in KINDS),
+        F.sha2(_listed(plain), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
+        (F.size("secrets") - F.size(plain)).cast("bigint").alias("n_decoded"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents with the highest BM25 score for each benchmark item."""
+    documents, benchmark = (load_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return search_lists(invert(documents), benchmark, k=50, scoring=Bm25(k1_tenths=20, b_percent=50))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie from each other, and the 50 terms that each overuses most."""
+    return audit_sources(load_table(spark, folder, "documents"), min_documents=30, smoothing=5, top_terms=50)
+
+
 QUERIES = (
     main_texts,
     archived_pages,
@@ -93,4 +124,7 @@ QUERIES = (
     piece_segmentations,
     packed_token_ids,
     nearest_embeddings,
+    secret_spans,
+    benchmark_matches,
+    source_divergences,
 )

@@ -1,10 +1,12 @@
 import os
 from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 import pytest
 
 from kerbline.llm.queries import PIECE_MODEL
-from kerbline.llm.tables import tokenizer_file
+from kerbline.llm.tables import SCHEMAS, tokenizer_file
 from tests.llm.samples import write_unigram_model
 
 
@@ -22,3 +24,12 @@ def unigram_model(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def public_model() -> str:
     return tokenizer_file(PIECE_MODEL)
+
+
+@pytest.fixture(scope="session")
+def corpus_sql(corpus):
+    """Run a statement over the corpus in DuckDB."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.sql(f"CREATE VIEW {name} AS FROM '{corpus}/{name}.parquet'")
+        yield lambda statement: pa.table(connection.sql(statement))
