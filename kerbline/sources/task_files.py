@@ -3,7 +3,9 @@
 Paths must be qualified (see ``FileSystem.qualified``) and lie on storage that all executors share.
 """
 
+import os
 import posixpath
+import shutil
 import sys
 import uuid
 from collections.abc import Iterator
@@ -27,6 +29,14 @@ def _locate(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
+def require_reachable(path: str) -> None:
+    """Raise if Arrow has no file system for a path, so that a job fails before it does any work."""
+    try:
+        _locate(path)
+    except (pa.ArrowException, OSError) as error:
+        raise OSError(f"tasks cannot write to {path}: {error}") from error
+
+
 def open_file(path: str) -> pa.NativeFile:
     """A seekable stream of the file's bytes."""
     system, located = _locate(path)
@@ -43,3 +53,15 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
     with system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as stream:
         yield stream
     system.move(draft, located)
+
+
+def copy_into(part: str, target: str, offset: int) -> None:
+    """Copy a file to an offset in another on a mounted file system, while other tasks fill the rest of that.
+
+    A repeated task writes the same bytes to the same place.
+    """
+    with open_file(part) as source, open(os.open(_locate(target)[1], os.O_WRONLY | os.O_CREAT, 0o666), "wb") as stream:
+        stream.seek(offset)
+        shutil.copyfileobj(source, stream, BUFFER_BYTES)
+        stream.flush()
+        os.fsync(stream.fileno())
