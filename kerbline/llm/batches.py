@@ -1,21 +1,26 @@
 """How the corpus operators run on Spark: Arrow kernels over slices of bounded size, and tables between the steps."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbline.llm.ragged import cuts, offsets_of
-from kerbline.session import output_path, task_count
+from kerbline.session import scratch_folder, task_count
+from kerbline.sources.filesystem import FileSystem
 
 SLICE_BYTES = 1 << 21
 _SUM_PARTS = 1024
+_RANKING_SALTS = 64
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKING_FOLDERS: ContextVar[list[str]] = ContextVar("working_folders")
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
@@ -25,13 +30,31 @@ def fingerprint(text: str = "text") -> Column:
     return F.unhex(F.sha1(F.coalesce(text, F.lit("")))).alias("fingerprint")
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove the tables that are materialised within a block when it ends. Gives their folders, oldest first.
+
+    A folder that is taken off that list stays.
+    """
+    folders = []
+    token = _WORKING_FOLDERS.set(folders)
+    try:
+        yield folders
+    finally:
+        _WORKING_FOLDERS.reset(token)
+        for folder in folders:
+            FileSystem(spark).remove(folder)
+
+
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Continue from a Parquet table in the shared folder, which outlives any executor.
 
     Unlike a checkpoint it is compressed and read by column. The shuffle files that led to it are released at once.
     """
     spark = rows.sparkSession
-    path, before = output_path(spark, None, purpose), spark.conf.get(_RELEASE_SHUFFLES)
+    folder = scratch_folder(spark, purpose)
+    _WORKING_FOLDERS.get([]).append(folder)
+    path, before = f"{folder}/{purpose}", spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         rows.write.parquet(path)
@@ -40,6 +63,16 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def run_stages(rows: DataFrame, stages: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+    """Materialise each stage's result in turn. Its working tables and the result before it are then removed."""
+    previous = []
+    for name, stage in stages:
+        with working_tables(rows.sparkSession) as folders:
+            rows = materialise(stage(rows), name)
+            folders[-1:], previous = previous, folders[-1:]
+    return rows
+
+
 def numbered(rows: DataFrame, name: str, purpose: str) -> DataFrame:
     """Give every row a unique number. The rows are materialised, so that no retry can renumber them."""
     return materialise(rows.withColumn(name, F.monotonically_increasing_id()), purpose)
@@ -51,6 +84,17 @@ def bounded_sample(rows: DataFrame, limit: int, seed: int) -> DataFrame:
     return rows.where(draw <= (1.2 * limit + 100) / max(rows.count(), 1)).orderBy(draw).limit(limit)
 
 
+def top_ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:
+    """Each group's first ``limit`` rows with their ``rank``. A group is thinned in salted parts before it meets."""
+
+    def best(of: DataFrame, *salt: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys, *salt).orderBy(*order))
+        return of.withColumn("rank", rank).where(F.col("rank") <= limit)
+
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(_RANKING_SALTS)))
+    return best(best(salted, "salt").drop("salt"))
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a string or binary column holds at most ``size`` bytes, or a single value."""
     for batch in batches:

@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import Columns, map_partitions, materialise
+from kerbline.llm.batches import Columns, map_partitions, materialise, top_ranked
 from kerbline.llm.ragged import from_lists, run_offsets
-from kerbline.llm.term_counts import count_terms, text_shards, top_ranked
+from kerbline.llm.term_counts import count_terms, text_shards
 
 GROUP = ("lang", "source")
 _PAIR = ("lang", "source", "other", "mass", "other_mass")

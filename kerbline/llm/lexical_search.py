@@ -17,10 +17,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import Columns, map_groups, map_partitions, map_slices, materialise, numbered
+from kerbline.llm.batches import Columns, map_groups, map_partitions, map_slices, materialise, numbered, top_ranked
 from kerbline.llm.posting_blocks import BlockedTile, Tile
 from kerbline.llm.ragged import from_binary, from_lists, offsets_of, owners, run_offsets, to_binary, to_lists
-from kerbline.llm.term_counts import SHARD_ROWS, count_terms, text_shards, top_ranked
+from kerbline.llm.term_counts import SHARD_ROWS, count_terms, text_shards
 
 # No text holds the empty term. Its list has all documents of a shard, with their ids, and their lengths as counts.
 _ALL = ""

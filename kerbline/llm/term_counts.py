@@ -1,13 +1,11 @@
-"""Counting terms in shards of a corpus, and ranking what the counts lead to."""
+"""Counting terms in shards of a corpus."""
 
 import string
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
 
 from kerbline.llm.batches import slices
 from kerbline.llm.ragged import from_binary, owners, run_offsets, to_binary
@@ -15,7 +13,6 @@ from kerbline.llm.words import split_words
 
 SHARD_BYTES = 1 << 23
 SHARD_ROWS = 1 << 13
-_RANKING_SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -52,14 +49,3 @@ def text_shards(batches: Iterable[pa.RecordBatch], rows: int = SHARD_ROWS) -> It
             held_rows, held_bytes = held_rows + len(piece), held_bytes + piece["text"].nbytes
     if held:
         yield pa.concat_batches(held)
-
-
-def top_ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:
-    """Each group's first ``limit`` rows with their ``rank``. A group is thinned in salted parts before it meets."""
-
-    def best(of: DataFrame, *salt: str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*keys, *salt).orderBy(*order))
-        return of.withColumn("rank", rank).where(F.col("rank") <= limit)
-
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(_RANKING_SALTS)))
-    return best(best(salted, "salt").drop("salt"))
