@@ -5,10 +5,12 @@ return the columns that they were given, whatever their names. Every stage reads
 without an id like any others, and makes no rows of none.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import materialise
+from kerbline.llm.batches import run_stages
 from kerbline.llm.cotraining import judge_documents
 from kerbline.llm.decontamination import drop_contaminated
 from kerbline.llm.near_duplicates import drop_near_duplicates
@@ -78,8 +80,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each one's result is written as Parquet and read again."""
-    docs = load_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the folder's ``documents``. Each one's result is written as Parquet and read again.
+
+    Only the latest result stays on disk, beside the working tables of the stage that is running.
+    """
+    stages = ((name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES)
+    return run_stages(load_table(spark, sf_dir, "documents"), stages)
