@@ -6,6 +6,8 @@ import corpus_pipeline
 from kerbline.llm.batches import materialise
 from kerbline.llm.segmentation import decode_pieces
 from kerbline.llm.tables import SCHEMAS, load_table
+from kerbline.session import shared_folder
+from kerbline.sources.filesystem import FileSystem
 from tests.llm.samples import frame, prose
 
 
@@ -52,5 +54,9 @@ def test_the_ids_spell_the_shortened_texts(stages, public_model):
     assert (1_001, "own words", 9) in decoded
 
 
-def test_an_empty_corpus_runs_through(spark, tmp_path):
+def test_an_empty_corpus_runs_through_and_leaves_only_its_result_on_disk(spark, tmp_path):
+    files, shared = FileSystem(spark), shared_folder(spark)
+    before = {entry.name for entry in files.entries(shared)}
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).collect() == []
+    (left,) = {entry.name for entry in files.entries(shared)} - before
+    assert left.startswith("sentencepiece-")
