@@ -17,12 +17,13 @@ from kerbline.llm.batches import Columns, map_slices, with_computed
 from kerbline.llm.logistic import SparseMatrix, fit_logistic, predict_log_odds
 from kerbline.llm.min_cut import source_side
 from kerbline.llm.page_layout import FEATURES, PageLayout
-from kerbline.llm.page_markup import BOILERPLATE, CONTENT, UNMARKED
+from kerbline.llm.page_markup import BOILERPLATE, CONTENT, HINTED, UNMARKED
 
 # Log odds of content for each of the FEATURES, and the intercept, before any page has been seen.
 PRIOR_WEIGHTS = (0.35, -1.25, 0.5, 0.5, 4.0, -3.0, 5.0, -4.0, -4.0)
 # What the markup around a block adds to its log odds.
-_MARKING_ODDS = {BOILERPLATE: -20.0, UNMARKED: 0.0, CONTENT: 1.0}
+_MARKING_ODDS = {BOILERPLATE: -4.0, HINTED: -2.0, UNMARKED: 0.0, CONTENT: 1.0}
+_LABELS = {CONTENT, BOILERPLATE}
 _PENALTY_PER_BLOCK = 0.05
 _CAPACITY_UNITS = 100
 
@@ -37,8 +38,8 @@ def fit_block_classifier(pages: DataFrame, training_pages: int = 2000) -> np.nda
     def count_blocks(batch: pa.RecordBatch) -> Columns:
         counts = Counter()
         for page in map(PageLayout, batch["html"].drop_null().to_pylist()):
-            if {CONTENT, BOILERPLATE} <= set(page.markings):
-                counts.update(pair for pair in zip(page.features(), page.markings, strict=True) if pair[1] != UNMARKED)
+            if _LABELS <= set(page.markings):
+                counts.update(pair for pair in zip(page.features(), page.markings, strict=True) if pair[1] in _LABELS)
         return [[*map(int, features), int(marking == CONTENT)] for features, marking in counts], list(counts.values())
 
     share = training_pages / max(pages.count(), 1)
@@ -51,14 +52,17 @@ def fit_block_classifier(pages: DataFrame, training_pages: int = 2000) -> np.nda
     return fit_logistic(features, labels, 1 + _PENALTY_PER_BLOCK * counts.sum(), scale * PRIOR_WEIGHTS, counts) / scale
 
 
+def capacities(page: PageLayout, weights: np.ndarray, smoothness: float) -> tuple[list[int], list[tuple[int, ...]]]:
+    """What each block gains by being content, and what it costs to part the two blocks of each edge."""
+    log_odds = predict_log_odds(np.array(page.features()), weights) + [_MARKING_ODDS[mark] for mark in page.markings]
+    edges = [(a, b, round(strength * smoothness * _CAPACITY_UNITS)) for a, b, strength in page.ties()]
+    return np.rint(log_odds * _CAPACITY_UNITS).astype(int).tolist(), edges
+
+
 def content_blocks(html: str, weights: np.ndarray, smoothness: float) -> list[str]:
     """The texts of the blocks on the content side of the cut, in page order."""
     page = PageLayout(html)
-    if not page.blocks:
-        return []
-    log_odds = predict_log_odds(np.array(page.features()), weights) + [_MARKING_ODDS[mark] for mark in page.markings]
-    edges = [(a, b, round(strength * smoothness * _CAPACITY_UNITS)) for a, b, strength in page.ties()]
-    is_content = source_side(np.rint(log_odds * _CAPACITY_UNITS).astype(int).tolist(), edges)
+    is_content = source_side(*capacities(page, weights, smoothness)) if page.blocks else []
     return [block.text for block, is_kept in zip(page.blocks, is_content, strict=True) if is_kept]
 
 

@@ -34,7 +34,7 @@ _SENTENCE_ENDS = tuple(".!?…。\"”")
 _LABEL_LENGTH = 80
 # Wording that is typical of legal lines, consent banners and adverts.
 _NOTICE = re.compile(r"©|copyright|all rights reserved|cookies|advertisement|sponsored|subscribe|privacy policy")
-_NOTICE_LENGTH = 200
+_CHARACTERS_PER_NOTICE_WORD = 200
 
 
 @dataclass(slots=True)
@@ -56,6 +56,7 @@ class Block:
     link_share: float
     element: int
     tag: str
+    notice_words: int
 
     @property
     def is_heading(self) -> bool:
@@ -77,7 +78,12 @@ class Block:
 
     @property
     def is_notice(self) -> bool:
-        return len(self.text) < _NOTICE_LENGTH and _NOTICE.search(self.text.lower()) is not None
+        """Whether it is dense with the wording of notices."""
+        return self.notice_words * _CHARACTERS_PER_NOTICE_WORD > len(self.text)
+
+    @property
+    def is_label(self) -> bool:
+        return not (self.is_running_text or self.is_heading)
 
     @property
     def prose(self) -> float:
@@ -100,8 +106,8 @@ class _BlockParser(HTMLParser):
         if self._pieces:
             text, element = " ".join("".join(self._pieces).split()), self._open[-1][1]
             if text:
-                link_share = min(1.0, self._link_length / len(text))
-                self.blocks.append(Block(text, link_share, element, self.elements[element].tag))
+                link_share, notice_words = min(1.0, self._link_length / len(text)), len(_NOTICE.findall(text.lower()))
+                self.blocks.append(Block(text, link_share, element, self.elements[element].tag, notice_words))
             self._pieces, self._link_length = [], 0
 
     def _break_line(self) -> None:
@@ -212,6 +218,14 @@ class Page:
                 sums[self.elements[place].parent] += sums[place]
         return sums
 
+    def holders_of(self, tag: str) -> set[int]:
+        """The elements that have one with that tag inside them."""
+        holders = set()
+        for place in range(len(self.elements) - 1, 0, -1):
+            if place in holders or self.elements[place].tag == tag:
+                holders.add(self.elements[place].parent)
+        return holders
+
     def lies_in(self, elements: Container[int]) -> list[bool]:
         """For each block, whether one of the elements holds it."""
         inside = [0 in elements]

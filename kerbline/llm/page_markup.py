@@ -1,11 +1,14 @@
 """What an element's tag and names say about the text in it."""
 
 import re
+from collections.abc import Iterator
 from itertools import takewhile
 
 BOILERPLATE, UNMARKED, CONTENT = -1, 0, 1
 # The site's header or the article's own; only the rest of the page can tell which.
 HEADER = 2
+# A name with a telling word beside others, such as "market-share". It weighs on the text but does not set it apart.
+HINTED = 3
 
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements, and words in classes, ids and roles, that commonly mark an article or what surrounds it.
@@ -24,38 +27,47 @@ _BOILERPLATE_WORDS = _ADVERT_WORDS | frozenset(
 _QUALIFIERS = frozenset("category has no tag topic with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A word that is run together with a place or a shape, as in "topnav" and "adbox".
-_COMPOUND = re.compile(
-    "(?:bottom|left|main|page|reader|right|side|site|top|user)?(.+?)"
-    "(?:area|banner|bar|block|body|box|container|form|links|list|panel|section|slot|text|wrap|wrapper)?"
-)
+_PLACES = "bottom left main page reader right side site top user".split()
+_SHAPES = "area banner bar block body box container form links list panel section slot text wrap wrapper".split()
+_COMPOUND = re.compile(f"(?:{'|'.join(_PLACES)})?(.+?)(?:{'|'.join(_SHAPES)})?")
+_LAYOUT_WORDS = _BOILERPLATE_WORDS | _CONTENT_WORDS | {*_PLACES, *_SHAPES}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 Attributes = dict[str, str | None]
 
 
-def _name_words(tag: str, attributes: Attributes) -> set[str]:
+def _names(tag: str, attributes: Attributes) -> Iterator[tuple[str, list[set[str]]]]:
+    """Each name of an element with its attribute, as its words. A word comes as written and without place or shape."""
     # A heading's id is an anchor made from its text.
-    naming = ("class", "role", "itemprop") if tag in HEADING_TAGS else ("class", "id", "role", "itemprop")
-    words = set()
-    for name in " ".join(filter(None, map(attributes.get, naming))).split():
-        for word in takewhile(lambda part: part not in _QUALIFIERS, map(str.lower, _NAME_WORD.findall(name))):
-            words.update((word, _COMPOUND.fullmatch(word)[1]))
-    return words
+    for attribute in ("class", "role", "itemprop") if tag in HEADING_TAGS else ("class", "id", "role", "itemprop"):
+        for name in (attributes.get(attribute) or "").split():
+            words = takewhile(lambda word: word not in _QUALIFIERS, map(str.lower, _NAME_WORD.findall(name)))
+            yield attribute, [{word, _COMPOUND.fullmatch(word)[1]} for word in words]
 
 
 def marking_of(tag: str, attributes: Attributes, in_article: bool) -> int:
-    """``BOILERPLATE``, ``CONTENT``, ``HEADER`` or ``UNMARKED``, by the element alone."""
+    """``BOILERPLATE``, ``CONTENT``, ``HEADER``, ``HINTED`` or ``UNMARKED``, by the element alone.
+
+    Ids, and the names of articles and sections, often tell a subject. They count in full only if all is about layout.
+    """
     if tag in ("html", "body"):
         return UNMARKED
-    words = _name_words(tag, attributes)
+    words, hints = set(), set()
+    for attribute, name in _names(tag, attributes):
+        may_tell_subject = attribute == "id" or tag == "section" or tag in _CONTENT_TAGS
+        (hints if may_tell_subject and any(map(_LAYOUT_WORDS.isdisjoint, name)) else words).update(*name)
     signs = words & _BOILERPLATE_WORDS | {tag} & _BOILERPLATE_TAGS
     if signs == {"header"}:
         return UNMARKED if in_article or words & _ARTICLE_WORDS else HEADER
-    return BOILERPLATE if signs else CONTENT if tag in _CONTENT_TAGS or words & _CONTENT_WORDS else UNMARKED
+    if signs:
+        return BOILERPLATE
+    if tag in _CONTENT_TAGS or words & _CONTENT_WORDS:
+        return CONTENT
+    return HINTED if hints & _BOILERPLATE_WORDS else CONTENT if hints & _CONTENT_WORDS else UNMARKED
 
 
 def is_advert(tag: str, attributes: Attributes) -> bool:
-    return not _ADVERT_WORDS.isdisjoint(_name_words(tag, attributes))
+    return any(forms & _ADVERT_WORDS for _, name in _names(tag, attributes) for forms in name)
 
 
 def is_hidden(attributes: Attributes) -> bool:

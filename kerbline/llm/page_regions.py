@@ -2,12 +2,13 @@
 
 import re
 from collections import Counter
+from operator import mul
 
-from kerbline.llm.page_blocks import Page
-from kerbline.llm.page_markup import BOILERPLATE, CONTENT, HEADER, UNMARKED
+from kerbline.llm.page_blocks import PARAGRAPH_TAGS, Page
+from kerbline.llm.page_markup import BOILERPLATE, CONTENT, HEADER, HINTED, UNMARKED
 
-# How much more prose counts within content markup, and under a heading with no, one or two signs of a headline.
-_MARKED_WEIGHT = 4
+# How much prose counts by the markup around it, and under a heading with no, one or two signs of a headline.
+_MARKED_WEIGHTS = {CONTENT: 4, UNMARKED: 1, HINTED: 0.25}
 _HEADED_WEIGHTS = (1, 10, 40)
 # A headline stands at most so many blocks before its text, which leaves room for a byline and a summary.
 _HEADLINE_REACH = 3
@@ -15,7 +16,8 @@ _NEVER_WRAPPERS = frozenset("aside dialog footer header menu nav".split())
 _TITLE_SEPARATOR = re.compile(r" [-|–—·»:]+ |: ")
 # Headings of what commonly follows an article, and labels of adverts, in English, German, French and Spanish.
 _APPENDIX_HEADING = re.compile(
-    r"(\d+ )?((reader |user )?comments?|replies|responses|kommentare|commentaires|comentarios)( \(\d+\))?:?"
+    r"(\d+ )?((reader |user )?comments?|kommentare|commentaires|comentarios)( \(\d+\))?:?"
+    r"|\d+ (replies|responses):?|(replies|responses) \(\d+\):?|what (our )?(readers|users) say"
     r"|leave a (comment|reply)|related (articles|posts|stories)",
     re.IGNORECASE,
 )
@@ -35,20 +37,51 @@ def _headline_signs(page: Page) -> list[int]:
     ]
 
 
-def _inherited_markings(page: Page, signs: list[int]) -> list[int]:
-    """Each element's marking. Boilerplate holds for all inside it, unless it wraps a headline and the page's prose."""
+def _wrappers(page: Page, signs: list[int]) -> set[int]:
+    """The elements that are marked as boilerplate, but wrap more prose than the page has outside all such marks.
+
+    One of them must hold a headline, unless nothing outside has one or is marked as content. What holds the page's
+    ``main`` element is always a wrapper.
+    """
     prose, headlines = [block.prose for block in page.blocks], page.totals(signs)
     marked = {place for place, element in enumerate(page.elements) if element.marking in (BOILERPLATE, HEADER)}
+    possible = [place for place in sorted(marked) if page.elements[place].tag not in _NEVER_WRAPPERS]
     own_prose = page.totals(prose, {place for place in marked if not headlines[place]})
-    unmarked_prose = page.totals(prose, marked)[0] * _HEADED_WEIGHTS[page.totals(signs, marked)[0] > 0]
+    is_headed = page.totals(signs, marked)[0] > 0
+    outside = page.totals(prose, marked)[0] * _HEADED_WEIGHTS[is_headed]
+    found = {at for at in possible if headlines[at] and len(page.spans[at]) > 1 and own_prose[at] > outside}
+    found |= page.holders_of("main").intersection(possible)
+    if found or is_headed:
+        return found
+
+    in_content = page.lies_in({place for place, element in enumerate(page.elements) if element.marking == CONTENT})
+    paragraphs = [block.prose * (block.is_running_text and not block.is_notice) for block in page.blocks]
+    all_paragraphs, own_paragraphs = page.totals(paragraphs), page.totals(paragraphs, marked)
+    own_content, around_articles = page.totals(map(mul, paragraphs, in_content), marked), page.holders_of("article")
+    claimed, claimed_as_content = own_paragraphs[0], own_content[0]
+    for place in possible:
+        is_likely = place in around_articles or page.elements[place].tag == "form"
+        has_no_rival = not claimed_as_content and (is_likely or (not claimed and len(page.spans[place]) > 1))
+        if has_no_rival and 2 * all_paragraphs[place] > all_paragraphs[0]:
+            found.add(place)
+            claimed, claimed_as_content = claimed + own_paragraphs[place], claimed_as_content + own_content[place]
+    return found
+
+
+def _inherited_markings(page: Page, signs: list[int]) -> list[int]:
+    """Each element's marking. Boilerplate holds for all inside it. A hint without a paragraph is believed."""
+    headlines, wrappers = page.totals(signs), _wrappers(page, signs)
+    paragraphs = page.totals(block.tag in PARAGRAPH_TAGS and not block.is_notice for block in page.blocks)
     markings = [UNMARKED]
     for place, element in enumerate(page.elements[1:], 1):
         own, inherited = element.marking, markings[element.parent]
         if own == HEADER:
             heads_content = inherited == CONTENT and 0 < headlines[place] == headlines[element.parent]
             own = UNMARKED if heads_content else BOILERPLATE
-        elif own == BOILERPLATE and element.tag not in _NEVER_WRAPPERS and len(page.spans[place]) > 1:
-            own = UNMARKED if headlines[place] and own_prose[place] > unmarked_prose else own
+        elif own == HINTED and not paragraphs[place]:
+            own = BOILERPLATE
+        elif place in wrappers:
+            own = UNMARKED
         markings.append(BOILERPLATE if BOILERPLATE in (own, inherited) else own or inherited)
     return markings
 
@@ -84,16 +117,22 @@ class Regions:
         return headed
 
     def _find_body(self) -> int:
-        """The element with most prose directly in it, favouring marked and headed ones, or the article around it."""
+        """The element with most prose directly in it, favouring marked and headed ones, or the article around it.
+
+        An article without a headline is only an entry of one around it that has a headline.
+        """
         page, headed, scores = self._page, self._headed_containers(), Counter()
         for block, container, marking in zip(page.blocks, page.containers, self.markings, strict=True):
             if marking != BOILERPLATE:
-                weight = _HEADED_WEIGHTS[headed[container]] * (_MARKED_WEIGHT if marking == CONTENT else 1)
+                weight = _HEADED_WEIGHTS[headed[container]] * _MARKED_WEIGHTS[marking]
                 scores[container] += weight * block.prose
         body = place = max(scores, key=scores.get, default=0)
-        while place and page.elements[place].tag != "article":
+        article, signs = 0, page.totals(self._signs)
+        while place:
+            if page.elements[place].tag == "article" and (not article or signs[place] > signs[article] == 0):
+                article = place
             place = page.elements[place].parent
-        return place or body
+        return article or body
 
     def _find_headline(self) -> int | None:
         """The likeliest of the headings before the body's first paragraph. One that a menu cuts off comes last."""
@@ -112,14 +151,17 @@ class Regions:
         )
 
     def _continues_body(self, place: int) -> bool:
-        """Whether an element is a further part of the body: a sibling like it, or one that an advert has cut off."""
+        """Whether an element is a sibling that goes on with the body: in the same content, alike, or cut off."""
         page = self._page
         body, element, span = page.elements[self._body], page.elements[place], page.spans[place]
-        if (element.parent, element.tag) != (body.parent, body.tag):
+        in_same_content = page.elements[body.parent].marking == CONTENT and body.marking != CONTENT
+        if element.parent != body.parent or not (in_same_content or element.tag == body.tag):
             return False
         blocks = [page.blocks[at] for at in span if self.markings[at] != BOILERPLATE]
         if 2 * sum(block.is_link or block.is_notice for block in blocks) >= len(blocks):
             return False
+        if in_same_content:
+            return not any(block.is_label for block in blocks[:2])
         is_alike = element.classes == body.classes
         if is_alike and (body.classes or body.tag == "section"):
             return True
@@ -135,9 +177,12 @@ class Regions:
             inside[at] = True
         if len(span) < len(page.blocks) or self._element_markings[self._body] == CONTENT:
             return inside
-        # No element sets the article apart, so it begins after the menus and does not take in the legal lines.
+        # No element sets the article apart, so it begins after the menus and leaves out the legal lines around it.
         menu_end = max((at for at in range(first) if page.blocks[at].is_link), default=-1)
-        return [at > menu_end and not block.is_notice for at, block in enumerate(page.blocks)]
+        plain = [at for at, block in enumerate(page.blocks) if not (block.is_notice or block.is_label)] or [0]
+        return [
+            at > menu_end and (plain[0] < at < plain[-1] or not block.is_notice) for at, block in enumerate(page.blocks)
+        ]
 
     def _comment_threads(self, boxes: list[int]) -> list[int]:
         """Like boxes that come after the last paragraph of an unmarked body, each opening with a name or a date."""
@@ -149,8 +194,7 @@ class Regions:
         kinds = {}
         for place in boxes:
             element, first = page.elements[place], page.spans[place].start
-            opens_with_label = not (page.blocks[first].is_running_text or page.blocks[first].is_heading)
-            if first > end and opens_with_label and element.tag in ("div", "li"):
+            if first > end and page.blocks[first].is_label and element.tag in ("div", "li"):
                 kinds[place] = element.parent, element.classes
         counts = Counter(kinds.values())
         return [place for place, kind in kinds.items() if counts[kind] > 1]
@@ -166,8 +210,16 @@ class Regions:
             under.append(at < stop)
         return under
 
+    def _replies(self, nested: list[int]) -> list[int]:
+        """The articles within one that is whole without them, but for those that open like an entry of it."""
+        page = self._page
+        if not nested or page.totals((block.is_running_text for block in page.blocks), set(nested))[self._body] < 2:
+            return [place for place in nested if page.blocks[page.spans[place].start].is_link]
+        openings = ((place, page.blocks[page.spans[place].start]) for place in nested)
+        return [at for at, first in openings if first.is_link or not (first.is_heading or first.text[0].isdigit())]
+
     def _side_boxes(self) -> set[int]:
-        """Boxes of links, comment threads, and other articles within the body."""
+        """Boxes of links, comment threads, and replies or teasers within the body."""
         page, body = self._page, self._page.spans[self._body]
         others = [place for place, span in enumerate(page.spans) if span.start > body.start or span.stop < body.stop]
         boxes = [place for place in others if len(page.spans[place]) > 1 or page.elements[place].tag == "div"]
@@ -178,7 +230,7 @@ class Regions:
         return {
             *(place for place in boxes if 4 * prose[place] < linked[place] and not paragraphs[place]),
             *self._comment_threads([place for place in boxes if len(page.spans[place]) > 1]),
-            *(place for place in nested if page.elements[place].tag == "article"),
+            *self._replies([place for place in nested if page.elements[place].tag == "article"]),
         }
 
     def _asides(self, in_body: list[bool]) -> list[bool]:

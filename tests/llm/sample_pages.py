@@ -53,6 +53,26 @@ TEMPLATES = {
     "grid": f"<div class=row>{LINKS}</div><div class=row>{BODY}</div><div class=row><p>{OTHER}<p>© The Paper</div>",
     "line breaks": f"<table><tr><td>{LINKS}<td>{'<br> <br>'.join(ARTICLE)}<td>{OTHER}</table>",
     "flat": f"<body>{LINKS}{BODY}<hr><p>© The Paper. All rights reserved.</p></body>",
+    "state as a class": f"{LINKS}<article class='post comments-open'>{BODY.replace('h1>', 'h2>')}</article>",
+    "form around a lesser headline": f"<form>{LINKS}<div>{BODY.replace('h1>', 'h2>')}</div><p>© The Paper</p></form>",
+    "unlike parts": f"""{LINKS}<main><div class=intro>{HEADLINE}{LEAD}</div><div class=hook><p>Why now?</p></div>
+        <div class=ending><p>{SECOND}</p></div></main>""",
+    "readers' voices": f"{LINKS}<article>{BODY}<h3>What readers say</h3><div><p>{OTHER}</p></div></article>",
+}
+
+# Pages on which a name or a word suggests boilerplate, but every heading and paragraph belongs to the article.
+_SUBJECTS = ("social-impact", "market-share", "binary-search")
+_SECTIONS = "".join(f"<section id={name}><h2>{name.title()}</h2><p>{SECOND}</p></section>" for name in _SUBJECTS)
+_UNLIKE_PARTS = "".join(f"<div class={name}>{LEAD * size}</div>" for name, size in (("a", 2), ("b", 30), ("c", 2)))
+ARTICLES_THROUGHOUT = {
+    "wrapper's name": f"{LINKS}<div class=content-sidebar-wrap><main><article>{LEAD}{REST}</article></main></div>",
+    "wrapped article": f"{LINKS}<div class=sidebar-left><article>{LEAD}</article><aside>{OTHER[:20]}</aside></div>",
+    "subjects as ids": f"{LINKS}<article>{BODY}{_SECTIONS}</article>",
+    "a chapter on responses": f"{LINKS}<article>{BODY}<h2>Responses</h2>{LEAD}{REST}</article>",
+    "three unlike parts": f"<nav>{LINKS}</nav><main>{HEADLINE}{_UNLIKE_PARTS}</main>",
+    "live blog": f"{LINKS}<article>{HEADLINE}{LEAD}{f'<article>{REST}</article>' * 3}</article>",
+    "timed entries": f"{LINKS}<article>{BODY}{f'<article><h2>10:15</h2>{LEAD}</article>' * 3}</article>",
+    "recipe": f"<body>{LINKS}{HEADLINE}{LEAD}<p>Bake the cookies for ten minutes.</p>{REST}</body>",
 }
 
 # Each part of a random page, with the element that stands for it and names that it may go by.

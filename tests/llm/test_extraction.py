@@ -11,11 +11,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kerbline.llm.extraction import PRIOR_WEIGHTS, content_blocks, extract_main_text, fit_block_classifier
+from kerbline.llm.extraction import PRIOR_WEIGHTS, capacities, content_blocks, extract_main_text, fit_block_classifier
 from kerbline.llm.min_cut import source_side
+from kerbline.llm.page_layout import PageLayout
 from kerbline.llm.queries import main_texts
 from kerbline.llm.tables import SCHEMAS, load_table
-from tests.llm.sample_pages import ARTICLE, FIRST, LINKS, OTHER, SECOND, TEMPLATES, random_page
+from tests.llm.sample_pages import ARTICLE, ARTICLES_THROUGHOUT, FIRST, LINKS, OTHER, SECOND, TEMPLATES, random_page
 from tests.llm.samples import frame
 
 
@@ -43,6 +44,24 @@ def test_the_article_is_found_in_any_template(weights, template):
     assert content_blocks(TEMPLATES[template], weights, smoothness=1) == ARTICLE
 
 
+@pytest.mark.parametrize("name", ARTICLES_THROUGHOUT)
+def test_no_name_or_word_alone_drops_a_part_of_the_article(weights, name):
+    page = ARTICLES_THROUGHOUT[name]
+    assert content_blocks(page, weights, smoothness=1) == re.findall("<(?:p|h1|h2)>([^<]*)", page)
+
+
+def test_the_blocks_of_a_page_are_the_cheapest_of_all_its_labellings(weights):
+    pages = {markup: PageLayout(markup) for markup in (TEMPLATES | ARTICLES_THROUGHOUT).values()}
+    small = {markup: page for markup, page in pages.items() if len(page.blocks) <= 16}
+    assert len(small) > 30
+    for markup, page in small.items():
+        gains, edges = capacities(page, weights, smoothness=1)
+        labels = np.array(list(product([False, True], repeat=len(gains))))
+        costs = sum(capacity * (labels[:, a] != labels[:, b]) for a, b, capacity in edges) - labels @ gains
+        cheapest = labels[np.lexsort((labels.sum(axis=1), costs))[0]]
+        assert content_blocks(markup, weights, 1) == [page.blocks[at].text for at in np.flatnonzero(cheapest)]
+
+
 @pytest.mark.parametrize(("markup", "least_share"), [("tags", 1.0), ("names", 1.0), ("opaque", 0.9)])
 def test_the_share_of_random_pages_that_come_out_exactly(weights, markup, least_share):
     pages = [random_page(random.Random(seed), markup) for seed in range(500)]
