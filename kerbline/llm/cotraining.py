@@ -28,12 +28,10 @@ _FEATURES = ", ".join(f"{view} array<int>" for view in VIEWS)
 
 @dataclass(frozen=True)
 class CoTraining:
-    """How to train. The first four settings bound the training sets, which are fitted in one process."""
+    """How to train. The first three settings bound the training sets, which are fitted in one process."""
 
     max_labelled: int = 30_000
     """The most labelled documents to learn from, drawn by hash. Any others count as unlabelled."""
-    max_features: int = 2048
-    """The most features of a view, for each label."""
     exchanges: int = 3
     max_pseudo_labels: int = 2000
     """The most labels that the views hand each other in one exchange, drawn by hash from all confident ones."""
@@ -134,11 +132,14 @@ def _featurise(rows: DataFrame, only: dict[str, np.ndarray] | None = None) -> Da
         return batch["doc_id"], batch["labels"], batch["held_back"], *features
 
     schema = f"doc_id bigint, labels array<int>, held_back boolean, {_FEATURES}"
-    return materialise(map_slices(rows, "text", featurise, schema), "features")
+    return map_slices(rows, "text", featurise, schema)
 
 
-def _telling_features(training: DataFrame, view: str, limit: int) -> np.ndarray:
-    """The features whose presence depends most clearly on ``label``, by a G-test that grows stricter with the rows."""
+def _telling_features(training: DataFrame, view: str) -> np.ndarray:
+    """All features whose presence depends on ``label``, by a G-test that grows stricter with the rows.
+
+    They are hashes of 22 bits, which bounds their number.
+    """
 
     def log_likelihood(ones: Column, rows: Column) -> Column:
         return sum(F.when(count > 0, count * F.log(count / rows)).otherwise(0) for count in (ones, rows - ones))
@@ -151,9 +152,8 @@ def _telling_features(training: DataFrame, view: str, limit: int) -> np.ndarray:
         .groupBy("feature")
         .agg((apart - log_likelihood(all_ones, all_rows)).alias("gain"))
         .where(F.col("gain") > 0.75 * F.log1p(all_rows))
-        .orderBy(F.desc("gain"), "feature")
     )
-    return np.array([row.feature for row in telling.take(limit)], np.int32)
+    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
 
 
 def _pseudo_labels(unlabelled: DataFrame, views: dict[str, ViewClassifier], confidence: float) -> DataFrame:
@@ -175,9 +175,8 @@ def _pseudo_labels(unlabelled: DataFrame, views: dict[str, ViewClassifier], conf
 
 def _co_train(examples: DataFrame, features: dict[str, np.ndarray], settings: CoTraining) -> TwoViewClassifier:
     columns = ["doc_id", *VIEWS, "label"]
-    labelled = bounded_sample(
-        examples.where("label IS NOT NULL").select(*columns, "held_back"), settings.max_labelled, settings.seed
-    ).toArrow()
+    distinct = examples.where("label IS NOT NULL").select(*columns, "held_back").distinct()
+    labelled = bounded_sample(distinct, settings.max_labelled, settings.seed).toArrow()
     held_back = labelled.filter(pc.field("held_back"))
     training = dict.fromkeys(VIEWS, labelled.filter(~pc.field("held_back")).select(columns))
 
@@ -202,22 +201,21 @@ def co_train(
 
     The texts are read twice: the labelled ones to choose features, and then all, into a small table of those features
     that the exchanges work on. Labels that are null, not 0 or 1, contradict each other or name no document are
-    ignored; repeated ones count once. Without labels a classifier gives one half throughout.
+    ignored. Repeated labels and repeated labelled rows count once, so no flood of one crowds the others out of the
+    sample. Without labels a classifier gives one half throughout.
     """
     rows = _with_labels(documents, labels, targets, settings)
-    training = _featurise(rows.where("labels IS NOT NULL AND NOT held_back"))
+    training = materialise(_featurise(rows.where("labels IS NOT NULL AND NOT held_back")).distinct(), "training")
 
     def for_target(examples: DataFrame, target: str) -> DataFrame:
         return examples.withColumn("label", F.get("labels", targets.index(target)))
 
     features = {
-        target: {
-            view: _telling_features(for_target(training, target).dropna(subset="label"), view, settings.max_features)
-            for view in VIEWS
-        }
+        target: {view: _telling_features(for_target(training, target).dropna(subset="label"), view) for view in VIEWS}
         for target in targets
     }
-    examples = _featurise(rows, {view: np.concatenate([each[view] for each in features.values()]) for view in VIEWS})
+    chosen = {view: np.concatenate([each[view] for each in features.values()]) for view in VIEWS}
+    examples = materialise(_featurise(rows, chosen), "features")
     return {target: _co_train(for_target(examples, target), features[target], settings) for target in targets}
 
 

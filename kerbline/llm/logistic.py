@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ITERATIONS = 300
+_MAX_STEPS = 20_000
 _TOLERANCE = 1e-6
 _REMEMBERED_STEPS = 10
 _ENTRIES_AT_ONCE = 1 << 17
@@ -50,7 +50,7 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
     """L-BFGS with a backtracking line search, for a strictly convex objective that gives its value and gradient."""
     history = deque(maxlen=_REMEMBERED_STEPS)
     value, gradient = objective(point)
-    for _ in range(_ITERATIONS):
+    for _ in range(_MAX_STEPS):
         direction, shares = -gradient, []
         for step, change in reversed(history):
             shares.append(step @ direction / (step @ change))
@@ -61,12 +61,12 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
         for step, change in history:
             direction = direction + (shares.pop() - change @ direction / (step @ change)) * step
         if -(gradient @ direction) <= _TOLERANCE * max(value, 1):
-            break
+            return point
         while (tried := objective(point + direction))[0] > value + 1e-4 * (gradient @ direction):
             direction = direction / 4
         history.append((direction, tried[1] - gradient))
         point, (value, gradient) = point + direction, tried
-    return point
+    raise ArithmeticError(f"the fit did not converge within {_MAX_STEPS} steps")
 
 
 def fit_logistic(
@@ -78,7 +78,7 @@ def fit_logistic(
 ) -> np.ndarray:
     """Weights and an intercept for 0/1 labels, drawn towards ``prior``, or zero, by a squared penalty.
 
-    Each row stands for ``counts`` examples. Without rows the result is the prior.
+    Each row stands for ``counts`` examples. Without rows the result is the prior. A fit that does not converge raises.
     """
     prior = np.zeros(features.shape[1] + 1) if prior is None else prior
     by_feature = features.transposed()

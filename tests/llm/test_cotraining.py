@@ -5,10 +5,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from kerbline.llm import logistic
 from kerbline.llm.cotraining import CoTraining, classify, co_train, judge_documents
 from kerbline.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from kerbline.llm.tables import SCHEMAS, load_table
-from kerbline.llm.views import view_features
+from kerbline.llm.views import VIEWS, view_features
 from tests.llm.samples import frame, prose
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
@@ -21,6 +22,81 @@ def test_logistic_regression_recovers_known_weights():
     assert fit_logistic(SparseMatrix.from_dense(features), labels, 0.1) == pytest.approx([2, -1, 0, 0.5], abs=0.08)
 
 
+def test_a_fit_that_does_not_converge_says_so(monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_logistic(SparseMatrix.from_dense(np.array([[1.0, 9], [2, 0], [0, 3]])), np.array([1, 0, 1]), 0.01)
+
+
+def newton_fit(x: np.ndarray, y: np.ndarray, penalty: float, prior: list[float] | float = 0.0) -> np.ndarray:
+    """A dense logistic fit. The intercept is a column of ``x``."""
+    weights = np.zeros(x.shape[1])
+    for _ in range(60):
+        chances = sigmoid(x @ weights)
+        curvature = x.T * chances * (1 - chances) @ x + penalty * np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, x.T @ (chances - y) + penalty * (weights - prior))
+    return weights
+
+
+def plain_design(sets: list[list[int]], labels: np.ndarray, is_training: np.ndarray) -> np.ndarray:
+    """A column for every feature that passes the G-test, and one of ones."""
+
+    def log_likelihood(of: np.ndarray) -> float:
+        return sum(count * np.log(count / len(of)) for count in (of.sum(), len(of) - of.sum()) if count)
+
+    known, columns = labels[is_training], []
+    for feature in set().union(*sets):
+        has = np.array([feature in own for own in sets])
+        apart = log_likelihood(known[has[is_training]]) + log_likelihood(known[~has[is_training]])
+        if apart - log_likelihood(known) > 0.75 * np.log1p(len(known)):
+            columns.append(has)
+    return np.column_stack([*columns, np.ones(len(sets))])
+
+
+def plain_co_training(sets: dict, labels: np.ndarray, held_back: np.ndarray, exchanges: int) -> tuple[np.ndarray, dict]:
+    """Every document's score and each view's number of examples, in one process. A label of -1 is unknown."""
+    ones, sure, is_training = np.ones(len(labels)), np.log(0.97 / 0.03), (labels >= 0) & ~held_back
+    designs = {view: plain_design(sets[view].to_pylist(), labels, is_training) for view in VIEWS}
+    known = {view: np.where(is_training, labels, -1) for view in VIEWS}
+
+    def opinion(view: str) -> np.ndarray:
+        x, rows = designs[view], known[view] >= 0
+        raw = np.column_stack([x @ newton_fit(x[rows], known[view][rows], 0.3), ones])
+        return raw @ newton_fit(raw[held_back], labels[held_back], 1, [1, 0])
+
+    for _ in range(exchanges):
+        opinions = {view: opinion(view) for view in VIEWS}
+        for teacher, learner in (VIEWS, VIEWS[::-1]):
+            is_agreed = (abs(opinions[teacher]) >= sure) & (np.sign(opinions[teacher]) * opinions[learner] > -sure)
+            is_taught = is_agreed & (labels < 0) & (known[learner] < 0)
+            known[learner][is_taught] = opinions[teacher][is_taught] > 0
+    both, given = np.column_stack([*map(opinion, VIEWS), ones]), labels[held_back]
+    independent = [1, 1, -np.log((given.sum() + 1) / (len(given) - given.sum() + 1))]
+    scores = sigmoid(both @ newton_fit(both[held_back], given, 1, independent))
+    return scores, {view: (known[view] >= 0).sum() for view in VIEWS}
+
+
+def test_a_plain_co_training_gives_the_same_examples_and_scores_despite_a_flood_of_one_row(spark):
+    # Made-up spam, which mostly has a telling word and mostly comes from one source.
+    chance = random.Random(4)
+    rows = [
+        (n, f"{prose(chance, 20)} {chance.choice([('news', 'jackpot')[n % 2]] * 3 + [''])}", "en", source)
+        for n in range(900)
+        for source in [chance.choice([("press", "farm")[n % 2]] * 3 + ["blog"])]
+    ]
+    documents, settings = frame(spark, rows + rows[:1] * 5_000, DOCUMENTS), CoTraining(max_labelled=400, exchanges=2)
+    labels = frame(spark, [(n, n % 2) for n in range(400)], "doc_id bigint, spam int")
+    trained = co_train(documents, labels, ["spam"], settings)
+    scored = classify(frame(spark, rows, DOCUMENTS), trained, settings).orderBy("doc_id")
+    found = scored.selectExpr("*", "doc_id < 400 AND pmod(xxhash64(text), 5) = 0 AS held").toArrow().combine_chunks()
+
+    text, *metadata = (found[name].chunk(0) for name in ("text", "lang", "source"))
+    known = np.where(np.arange(900) < 400, np.arange(900) % 2, -1)
+    scores, examples = plain_co_training(view_features(text, metadata), known, found["held"].to_numpy(), exchanges=2)
+    assert {view: own.n_examples for view, own in trained["spam"].views.items()} == examples
+    assert min(examples.values()) > 400 and found["spam_score"].to_pylist() == pytest.approx(scores, abs=5e-3)
+
+
 def test_each_view_is_blind_to_what_the_other_sees():
     views = view_features(pa.array(["red bus", "big van", "Bus RED red"]), [pa.array(["a", "a", "b"])])
     content, metadata = views["content"].to_pylist(), views["metadata"].to_pylist()
