@@ -11,6 +11,7 @@ from kerbline.llm.ragged import from_binary, run_offsets
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _WORD_END = 0xFF  # a byte that UTF-8 never uses
+_WINDOW_BYTES = 1 << 16
 
 
 class PieceVocabulary:
@@ -36,6 +37,7 @@ class PieceVocabulary:
         surfaces = pieces | {i: bytes([byte]) for byte, i in enumerate(self.byte_ids.tolist()) if model.is_byte(i)}
         self.surfaces = pa.array([surfaces.get(i, b"") for i in ids], pa.binary())
         self.log_probs = _log_probs(np.array([model.get_score(i) for i in ids]), list(texts))
+        self.longest_piece = max(map(len, pieces.values()))
         self.trie_edges, self.piece_at_node = _trie(pieces)
 
 
@@ -78,6 +80,21 @@ def _find_arcs(data: np.ndarray, vocabulary: PieceVocabulary) -> tuple[np.ndarra
     return tuple(np.concatenate(column) for column in zip(*reversed(arcs), fallback, strict=True))
 
 
+def uncrossed_places(data: np.ndarray, vocabulary: PieceVocabulary) -> np.ndarray:
+    """The places within some bytes that no piece reaches across. Every path passes them, so a lattice may be cut there.
+
+    The bytes are read in overlapping windows, so a run of any length needs little memory.
+    """
+    is_crossed = np.zeros(len(data) + 1, bool)
+    for first in range(0, len(data), _WINDOW_BYTES):
+        window = data[first : first + _WINDOW_BYTES + vocabulary.longest_piece]
+        start, end, _ = _find_arcs(np.append(window, np.uint8(_WORD_END)), vocabulary)
+        reach = np.zeros(len(window), end.dtype)
+        np.maximum.at(reach, start, end)
+        is_crossed[first + 1 : first + 1 + len(window)] |= np.maximum.accumulate(reach) > np.arange(1, len(window) + 1)
+    return np.flatnonzero(~is_crossed)
+
+
 class Lattice:
     """Nodes are the byte positions of the words, and every arc ``start -> end`` is a ``piece``.
 

@@ -1,9 +1,11 @@
 import random
 from itertools import groupby
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from kerbline.llm import lattice
 from kerbline.llm.queries import piece_segmentations
 from kerbline.llm.segmentation import decode_pieces, encode_n_best, ranked_segmentations
 from tests.llm.samples import PIECES, frame, prose, segmentations
@@ -40,6 +42,30 @@ def test_long_texts_score_as_the_sentencepiece_library_finds(spark, unigram_mode
         assert [row.score for row in rows] == [score([PIECE_OF[piece] for piece in ids]) for ids in expected]
 
 
+def test_runs_without_spaces_are_cut_and_still_score_as_the_library_finds(spark, unigram_model):
+    chance, library = random.Random(4), SentencePieceProcessor(model_file=unigram_model)
+    texts = ["".join(chance.choices("abcé", k=length)) for length in (70, 300, 1_500)]
+    for text, rows in zip(texts, ranked_by_text(spark, texts, unigram_model, 6), strict=True):
+        expected = library.nbest_encode(text, nbest_size=6)
+        assert [row.score for row in rows] == [score([PIECE_OF[piece] for piece in ids]) for ids in expected]
+        assert len({tuple(row.ids) for row in rows if library.decode(row.ids) == text}) == 6
+
+
+def test_the_places_that_no_piece_crosses_are_found_across_windows(unigram_model, monkeypatch):
+    monkeypatch.setattr(lattice, "_WINDOW_BYTES", 7)
+    data = "".join(random.Random(5).choices("aabbccé\n", k=400)).encode()
+    pieces = [piece.encode() for piece in PIECES]
+    arcs = [(at, len(piece)) for piece in pieces for at in range(len(data)) if data.startswith(piece, at)]
+    crossed = {at + step for at, length in arcs for step in range(1, length)}
+    found = lattice.uncrossed_places(np.frombuffer(data, np.uint8), lattice.PieceVocabulary(unigram_model))
+    assert set(found.tolist()) == set(range(len(data) + 1)) - crossed
+
+
+def test_megabytes_without_a_space_make_the_round_trip(spark, public_model):
+    text = prose(random.Random(6), 1_000_000).replace(" ", "\n")
+    assert encode_n_best(frame(spark, [(1, text)]), public_model).select("round_trip").collect() == [(True,)]
+
+
 def test_every_segmentation_of_an_odd_text_decodes_to_it(spark, public_model):
     texts = [None, "", " ", "  two  spaces \n\t", "\U0001f68c ▁ ＲＤ é \x00", "<s> </s>", "a" * 30_000]
     texts += ["same", "same", prose(random.Random(3), 250_000)]
