@@ -1,8 +1,9 @@
-"""Finding benchmark items in a corpus, rewordings and excerpts too, and scoring them in a latent semantic space.
+"""Finding benchmark items in a corpus, rewordings and excerpts too, through a latent semantic space.
 
-A screen finds every place that could hold an item, and each is checked on the terms themselves. A randomised SVD of the
-TF-IDF rows of all passages gives the space in which a match is located and scored. The cosine rules nothing out: a
-short excerpt, or a rewording without the item's rare words, can lie as far from the item as unrelated text does.
+A randomised SVD of the TF-IDF rows of all passages gives one space. A cosine search in it proposes the places where an
+item may stand, and each is checked on the terms themselves, by common subsequence and answer. A short excerpt, or a
+rewording without the item's rare words, can lie as far from the item as unrelated text does. So an exact screen follows
+as a backstop, and every match tells which of the two found it.
 """
 
 import math
@@ -16,15 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.batches import Columns, fingerprint, map_partitions, map_slices, materialise, numbered
-from kerbline.llm.latent import (
-    STRIDE,
-    Passages,
-    TermColumns,
-    TfIdfRows,
-    hashed_terms,
-    inverse_frequencies,
-    randomised_svd,
-)
+from kerbline.llm.latent import PASSAGE_TERMS, STRIDE, LatentSpace, Passages, hashed_terms, randomised_svd
 from kerbline.llm.paraphrases import MatchRule, Pattern, answer_room
 from kerbline.llm.ragged import cuts, from_binary, offsets_of, run_offsets, to_lists
 from kerbline.llm.screening import Screen
@@ -32,12 +25,13 @@ from kerbline.llm.shards import SLICE_BYTES, map_shards
 
 # In the SVD the items' passages together weigh this many times the corpus's, so that the space keeps them apart.
 _ITEM_WEIGHT = 4
-# About so many blocks meet the corpus at a time, which bounds the disk that the tasks' partial products take.
-_WAVE_BLOCKS = 4
+# About so many blocks share one read of the corpus. At the default size they take 16 MB.
+_WAVE_BLOCKS = 64
 _SCORES_AT_ONCE = 1 << 20
 _BLOCKS = "block int, item_ids array<bigint>, texts array<binary>, answers array<binary>"
-_MATCH = ("item_id", "cosine", "lcs_share", "has_answer", "near_term")
-_MATCHES = "row bigint, item_id bigint, cosine double, lcs_share double, has_answer boolean, near_term bigint"
+_MATCH = ("item_id", "cosine", "lcs_share", "has_answer", "near_term", "found_by")
+_MATCHES = """row bigint, item_id bigint, cosine double, lcs_share double, has_answer boolean, near_term bigint,
+    found_by string"""
 
 
 @dataclass(frozen=True)
@@ -46,6 +40,8 @@ class Retrieval:
 
     rank: int = 128
     svd_passes: int = 1
+    min_cosine: float = 0.35
+    """A passage this close to one of an item's is checked for that item."""
     block_terms: int = 1 << 16
     """The most terms of the benchmark that a task searches for at a time, unless one item has more."""
     rule: MatchRule = MatchRule()
@@ -59,29 +55,34 @@ def _patterns(item: np.ndarray, answer: bytes) -> tuple[Pattern, Pattern]:
 
 
 class _ItemSearch:
-    """A block of benchmark items, with a latent space over their terms that is fitted to them and the whole corpus."""
+    """A block of benchmark items, with their passages as probes in the latent space."""
 
-    def __init__(self, block: pa.StructScalar, idf: np.ndarray, rule: MatchRule):
-        self._item_ids, self._rule = block["item_ids"].as_py(), rule
+    def __init__(self, block: pa.StructScalar, space: LatentSpace, settings: Retrieval):
+        self._item_ids, self._space, self._settings = block["item_ids"].as_py(), space, settings
         texts = block["texts"].values
-        self._passages, self._columns = Passages(texts), TermColumns.of(texts, idf)
-        singular_values = np.frombuffer(block["singular_values"].as_py())
-        # Directions stronger than one item's passage are damped, or frequent words would decide every cosine.
-        strengths = np.maximum(singular_values, math.sqrt(_ITEM_WEIGHT / len(self._passages)))
-        self._basis = (self._columns.matrix(block["directions"]) / strengths).astype(np.float32)
+        self._passages = Passages(texts)
         # Scaled so that a passage's cosine with itself is 1, however much of it the latent space has lost.
-        latent = TfIdfRows(self._passages, self._columns).times(self._basis)
+        latent = space.embed(self._passages)
         self._probes = latent / np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-12)
 
         items = [np.frombuffer(text, np.uint32) for text in texts.to_pylist()]
         self._patterns = list(map(_patterns, items, block["answers"].as_py()))
         rooms = [answer_room(answer) for _, answer in self._patterns]
-        self._screen = Screen(items, list(map(self._columns.weights, items)), rooms, rule)
+        self._screen = Screen(items, list(map(space.columns.weights, items)), rooms, settings.rule)
+
+    def _near_passages(self, texts: pa.BinaryArray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """As ``item << 32 | place``, where the passages begin that come close to one of an item's."""
+        passages, step = Passages(texts), max(1, _SCORES_AT_ONCE // len(self._probes))
+        latent, places = self._space.embed(passages), offsets[passages.text] + passages.start
+        for first in range(0, len(latent), step):
+            is_near = latent[first : first + step] @ self._probes.T >= self._settings.min_cosine
+            near, probes = np.divmod(np.flatnonzero(is_near), len(self._probes))
+            yield self._passages.text[probes] << 32 | places[first + near]
 
     def _closest(self, texts: pa.BinaryArray, items: list[int]) -> Iterator[tuple[float, int]]:
         """For each text, the largest latent cosine of a passage with one of its item's, and where that one begins."""
         passages = Passages(texts)
-        latent = TfIdfRows(passages, self._columns).times(self._basis)
+        latent = self._space.embed(passages)
         for own, item in zip(np.split(latent, run_offsets(passages.text)[1:-1]), items, strict=True):
             probes = self._probes[slice(*np.searchsorted(self._passages.text, [item, item + 1]))]
             step = max(1, _SCORES_AT_ONCE // len(probes))
@@ -91,32 +92,44 @@ class _ItemSearch:
     def matches(self, batch: pa.RecordBatch) -> list[tuple]:
         """The best confirmed match of each item in each text."""
         terms, offsets = from_binary(batch["terms"], np.uint32)
-        best = {}
-        for item, text, first, stop in self._screen.places(terms, offsets):
+        searches = {
+            "cosine": self._screen.around(self._near_passages(batch["terms"], offsets), offsets, PASSAGE_TERMS),
+            "screen": self._screen.places(terms, offsets),
+        }
+        best, found_by = {}, {}
+        for search, item, text, first, stop in ((name, *place) for name in searches for place in searches[name]):
             known = best.get((text, item))
             if known and known[0] == (1, True):
                 continue
-            match = self._rule.best_match(*self._patterns[item], terms[first:stop].tolist())
+            match = self._settings.rule.best_match(*self._patterns[item], terms[first:stop].tolist())
             if match and (not known or match > known[0]):
                 start = int(first - offsets[text]) // STRIDE * STRIDE
                 best[text, item] = match, start, terms[offsets[text] + start : stop]
+                found_by.setdefault((text, item), search)
         rows, pairs, found = batch["row"].to_pylist(), list(best), []
         for first, stop in cuts(offsets_of([nearby.nbytes for *_, nearby in best.values()]), SLICE_BYTES):
             part = pairs[first:stop]
             texts = pa.array([best[pair][2].tobytes() for pair in part], pa.binary())
             closest = self._closest(texts, [item for _, item in part])
             for (text, item), (cosine, into_text) in zip(part, closest, strict=True):
-                match, start, _ = best[text, item]
-                found.append((rows[text], self._item_ids[item], cosine, *match, start + into_text))
+                (match, start, _), search = best[text, item], found_by[text, item]
+                found.append((rows[text], self._item_ids[item], cosine, *match, start + into_text, search))
         return found
 
 
-def _item_waves(benchmark: DataFrame, block_terms: int) -> Iterator[DataFrame]:
-    """The distinct items as tables of a few blocks each. A block is one row, with lists of ids, texts and answers."""
-
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
     def encode(batch: pa.RecordBatch) -> Columns:
         return batch["item_id"], hashed_terms(batch["text"]), hashed_terms(batch["answer"])
 
+    answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
+    items = benchmark.select("item_id", "text", answer.cast("string").alias("answer"))
+    encoded = map_slices(items, "text", encode, "item_id bigint, terms binary, answer binary")
+    return materialise(encoded.where("length(terms) > 0").distinct(), "items")
+
+
+def _item_waves(distinct: DataFrame, block_terms: int) -> Iterator[DataFrame]:
+    """The distinct items as tables of some blocks each. A block is one row, with lists of ids, texts and answers."""
+
     def gather(wave: pa.Table) -> pa.Table:
         ordered = wave.sort_by([(name, "ascending") for name in wave.column_names])
         ids, texts, answers = (ordered[name].combine_chunks() for name in ("item_id", "terms", "answer"))
@@ -124,10 +137,6 @@ def _item_waves(benchmark: DataFrame, block_terms: int) -> Iterator[DataFrame]:
         lists = (to_lists(values, bounds) for values in (ids, texts, answers))
         return pa.table([np.arange(len(bounds) - 1, dtype=np.int32), *lists], ["block", "item_ids", "texts", "answers"])
 
-    answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    items = benchmark.select("item_id", "text", answer.cast("string").alias("answer"))
-    encoded = map_slices(items, "text", encode, "item_id bigint, terms binary, answer binary")
-    distinct = materialise(encoded.where("length(terms) > 0").distinct(), "items")
     n_terms = (distinct.agg(F.sum(F.length("terms"))).first()[0] or 0) // np.dtype(np.uint32).itemsize
     n_waves = math.ceil(n_terms / (_WAVE_BLOCKS * block_terms))
     dealt = distinct.withColumn("wave", F.pmod(F.xxhash64(*distinct.columns), F.lit(n_waves)))
@@ -135,13 +144,13 @@ def _item_waves(benchmark: DataFrame, block_terms: int) -> Iterator[DataFrame]:
         yield dealt.where(F.col("wave") == wave).groupBy("wave").applyInArrow(gather, _BLOCKS)
 
 
-def _search(blocks: DataFrame, corpus: DataFrame, idf: np.ndarray, settings: Retrieval) -> DataFrame:
+def _search(blocks: DataFrame, corpus: DataFrame, space: LatentSpace, settings: Retrieval) -> DataFrame:
     def find(block: pa.StructScalar, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for matches in filter(None, map(_ItemSearch(block, idf, settings.rule).matches, batches)):
+        for matches in filter(None, map(_ItemSearch(block, space, settings).matches, batches)):
             yield list(zip(*matches, strict=True))
 
-    spaces = randomised_svd(blocks, corpus, idf, _ITEM_WEIGHT, settings.rank, settings.svd_passes, settings.seed)
-    return materialise(map_shards(spaces, corpus.select("row", "terms"), find, _MATCHES), "matches")
+    found = map_shards(materialise(blocks, "blocks"), corpus.select("row", "terms"), find, _MATCHES)
+    return materialise(found, "matches")
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, settings: Retrieval = Retrieval()) -> DataFrame:
@@ -149,13 +158,14 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, settings: Ret
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``. Case and punctuation do not matter. ``matches``
     lists the items found: ``item_id``, the latent ``cosine``, the ``lcs_share`` of the item's terms that come in order,
-    ``has_answer``, and ``near_term``, about where in the document. An item is listed exactly if ``settings.rule``
-    accepts it somewhere in the document. The texts are read once and never shuffled.
+    ``has_answer``, ``near_term``, about where in the document, and whether it was ``found_by`` the ``cosine`` search or
+    only by the ``screen``. An item is listed exactly if ``settings.rule`` accepts it somewhere in the document. The
+    texts are read once and never shuffled.
 
     Documents and items that are null or have no terms match nothing; both may be of any length. Null ids are carried
-    along. Of equally good places the first is reported; places close together count as one. Repeated documents get the
-    same result each, and repeated items count once. No documents give no rows, and no items leave all clean. Other
-    columns are ignored.
+    along. Of equally good places the first found is reported; places close together count as one. Repeated documents
+    get the same result each, and repeated items count once. No documents give no rows, and no items leave all clean.
+    Other columns are ignored.
     """
 
     def encode(batch: pa.RecordBatch) -> Columns:
@@ -164,8 +174,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, settings: Ret
     texts = documents.select("doc_id", fingerprint(), "text")
     encoded = map_slices(texts, "text", encode, "doc_id bigint, fingerprint binary, terms binary")
     corpus = numbered(encoded, "row", "terms")
-    idf = inverse_frequencies(corpus)
-    searches = (_search(blocks, corpus, idf, settings) for blocks in _item_waves(benchmark, settings.block_terms))
+    items, searches = _distinct_items(benchmark), []
+    if waves := list(_item_waves(items, settings.block_terms)):
+        space = randomised_svd(items, corpus, _ITEM_WEIGHT, settings.rank, settings.svd_passes, settings.seed)
+        searches = [_search(blocks, corpus, space, settings) for blocks in waves]
     found = reduce(DataFrame.union, searches, documents.sparkSession.createDataFrame([], _MATCHES).limit(0))
 
     best = F.max_by(F.struct(*_MATCH), F.struct("lcs_share", "has_answer", -F.col("near_term"), "cosine"))

@@ -5,27 +5,24 @@ Structure with Randomness" (2011). The passage matrix A is never stored. A task
 matrix, and only the sums of those products are shuffled.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from kerbline.llm.batches import Columns, map_partitions, materialise, sum_arrays
-from kerbline.llm.ragged import from_binary, offsets_of, owners, ranges, sorted_distinct, to_binary
-from kerbline.llm.shards import map_shards
+from kerbline.llm.batches import sum_arrays
+from kerbline.llm.ragged import from_binary, offsets_of, owners, ranges, run_offsets, to_binary
+from kerbline.llm.shards import SLICE_BYTES
 from kerbline.llm.words import hash_terms
 
 STRIDE = 16
 PASSAGE_TERMS = 2 * STRIDE
+# A larger vocabulary shares so many columns, each among terms of like rarity. That bounds the space at 8 MB.
+MAX_COLUMNS = 1 << 14
 _IDF_BUCKETS = 1 << 18
 _NO_TERM = 0
 _ROWS_IN_CACHE = 64
-_PRODUCT_PARTS = 256
 
 
 def hashed_terms(texts: pa.Array) -> pa.BinaryArray:
@@ -98,18 +95,27 @@ def _with_zero_row(matrix: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TermColumns:
-    """The ``terms`` that are the columns of A, and the IDF table. Other terms count only towards a row's length."""
+    """The column of A for each bucket of terms, and the IDF table. Other terms count only towards a row's length."""
 
-    terms: pd.Index
+    of_bucket: np.ndarray
+    column_idf: np.ndarray
     idf: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.BinaryArray, idf: np.ndarray) -> "TermColumns":
-        return cls(pd.Index(sorted_distinct(from_binary(texts, np.uint32)[0])), idf)
+    def of(cls, texts: DataFrame, idf: np.ndarray) -> "TermColumns":
+        """Columns for all terms in the column ``terms``."""
 
-    def matrix(self, stored: pa.BinaryScalar) -> np.ndarray:
-        """A matrix with a row for each of the terms, from its bytes."""
-        return np.frombuffer(stored.as_py(), np.float32).reshape(len(self.terms), -1)
+        def count(batch: pa.RecordBatch) -> np.ndarray:
+            return np.bincount(from_binary(batch["terms"], np.uint32)[0] % _IDF_BUCKETS, minlength=_IDF_BUCKETS)
+
+        used = np.flatnonzero(sum_arrays(texts.select("terms"), "terms", count, _IDF_BUCKETS))
+        used, of_bucket = used[np.argsort(idf[used], kind="stable")], np.full(_IDF_BUCKETS, -1)
+        of_bucket[used] = np.arange(len(used)) * MAX_COLUMNS // max(len(used), MAX_COLUMNS)
+        return cls(of_bucket, idf[used[run_offsets(of_bucket[used])[:-1]]], idf)
+
+    def of_terms(self, terms: np.ndarray) -> np.ndarray:
+        """Each term's column, or -1."""
+        return np.where(terms == _NO_TERM, -1, self.of_bucket[terms % _IDF_BUCKETS])
 
     def weights(self, terms: np.ndarray) -> np.ndarray:
         return self.idf[terms % _IDF_BUCKETS] * (terms != _NO_TERM)
@@ -120,8 +126,7 @@ class TfIdfRows:
 
     def __init__(self, passages: Passages, columns: TermColumns):
         self._first = passages.first
-        self._columns = columns.terms.get_indexer(passages.halves.ravel()).reshape(-1, STRIDE)
-        self._idf = columns.weights(columns.terms.to_numpy())[:, None]
+        self._columns, self._idf = columns.of_terms(passages.halves), columns.column_idf[:, None]
         terms, before = passages.occurrences()
         # The odd numbers 1, 3, 5, ... add up to the square of a term's count.
         self.lengths = np.sqrt((columns.weights(terms) ** 2 * (2 * before + 1)).sum(axis=1))
@@ -152,31 +157,15 @@ class TfIdfRows:
         return self.transposed_times(self.times(matrix))
 
 
-def _corpus_gram_times(blocks: DataFrame, corpus: DataFrame, idf: np.ndarray) -> DataFrame:
-    """For each block, in numbered parts: ``A.T @ A @ directions`` for all passages of the corpus, then their number."""
+def _mean_gram_times(texts: DataFrame, columns: TermColumns, matrix: np.ndarray) -> tuple[np.ndarray, int]:
+    """``A.T @ A @ matrix`` for the passages of the column ``terms``, divided by their number, and that number."""
 
-    def multiply(block: pa.StructScalar, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        columns = TermColumns.of(block["texts"].values, idf)
-        matrix = columns.matrix(block["directions"])
-        total = np.zeros(matrix.size + 1)
-        for batch in batches:
-            passages = Passages(batch["terms"])
-            total += np.append(TfIdfRows(passages, columns).gram_times(matrix), len(passages))
-        parts = [part.tobytes() for part in np.array_split(total, _PRODUCT_PARTS)]
-        yield [block["block"].as_py()] * len(parts), range(len(parts)), parts
+    def multiply(batch: pa.RecordBatch) -> np.ndarray:
+        passages = Passages(batch["terms"])
+        return np.append(TfIdfRows(passages, columns).gram_times(matrix), len(passages))
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        totals = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                key = row["block"], row["part"]
-                totals[key] = totals.get(key, 0) + np.frombuffer(row["values"])
-        if totals:
-            yield *zip(*totals, strict=True), [total.tobytes() for total in totals.values()]
-
-    schema = "block int, part int, values binary"
-    products = map_shards(blocks.select("block", "texts", "directions"), corpus.select("terms"), multiply, schema)
-    return map_partitions(products.repartition("block", "part"), add, schema)
+    total = sum_arrays(texts.select("terms"), "terms", multiply, matrix.size + 1, SLICE_BYTES)
+    return total[:-1].reshape(matrix.shape) / max(total[-1], 1), int(total[-1])
 
 
 def _nystrom(probes: np.ndarray, sketch: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
@@ -189,49 +178,39 @@ def _nystrom(probes: np.ndarray, sketch: np.ndarray, rank: int) -> tuple[np.ndar
     return singular_values[:rank], directions[:, :rank]
 
 
+@dataclass(frozen=True)
+class LatentSpace:
+    """The leading singular values and right singular vectors of A, and the ``unit`` length of one item's passage."""
+
+    columns: TermColumns
+    singular_values: np.ndarray
+    directions: np.ndarray
+    unit: float
+
+    def embed(self, passages: Passages) -> np.ndarray:
+        """Directions stronger than one item's passage are damped, or frequent words would decide every cosine."""
+        basis = self.directions / np.maximum(self.singular_values, self.unit, dtype=np.float32)
+        return TfIdfRows(passages, self.columns).times(basis).astype(np.float32)
+
+
 def randomised_svd(
-    blocks: DataFrame, corpus: DataFrame, idf: np.ndarray, weight: float, rank: int, passes: int, seed: int
-) -> DataFrame:
-    """Add to each row of ``(block, texts)`` the leading ``singular_values`` and right singular ``directions`` of its A.
+    items: DataFrame, corpus: DataFrame, weight: float, rank: int, passes: int, seed: int
+) -> LatentSpace:
+    """One space for the hashed ``terms`` of all items, of which there must be some, and of the whole corpus.
 
-    The columns of a block's A are the terms of its ``texts``. The rows are the passages of the corpus's ``terms``,
-    which together weigh 1, and those of ``texts``, which together weigh ``weight``. All of the work is done in tasks.
+    The columns of A are the items' terms. The rows are the passages of the corpus, which together weigh 1, and those of
+    the items, which together weigh ``weight``. Passages are handled only in tasks.
 
     Of the ``passes`` products with the Gram matrix, the last gives a Nyström approximation, so one is enough (Tropp et
     al., "Fixed-Rank Approximation of a Positive-Semidefinite Matrix from Streaming Data", 2017). Each further pass
     sharpens the leading directions.
     """
-    schema = StructType.fromDDL(f"{blocks.schema.toDDL()}, singular_values binary, directions binary")
-    given, arrow_schema = blocks.columns, to_arrow_schema(schema)
-
-    def with_space(block: pa.Table, singular_values: np.ndarray, directions: np.ndarray) -> pa.Table:
-        space = [singular_values.tobytes()], [directions.astype(np.float32).tobytes()]
-        return pa.table([*block.select(given).columns, *space], schema=arrow_schema)
-
-    def with_probes(block: pa.Table, sketch: np.ndarray) -> pa.Table:
-        return with_space(block, np.zeros(0), np.linalg.qr(sketch).Q)
-
-    def begin(block: pa.Table) -> pa.Table:
-        n_columns = len(TermColumns.of(block["texts"][0].values, idf).terms)
-        return with_probes(block, np.random.default_rng(seed).standard_normal((n_columns, min(rank + 8, n_columns))))
-
-    def sketched(block: pa.Table, parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        texts = block["texts"][0].values
-        passages, columns = Passages(texts), TermColumns.of(texts, idf)
-        probes = columns.matrix(block["directions"][0])
-        joined = b"".join(parts.sort_by("part")["values"].to_pylist())
-        total = np.frombuffer(joined) if joined else np.zeros(probes.size + 1)
-        of_texts = TfIdfRows(passages, columns).gram_times(probes) / len(passages)
-        return probes, total[:-1].reshape(probes.shape) / max(total[-1], 1) + weight * of_texts
-
-    def sharpen(block: pa.Table, parts: pa.Table) -> pa.Table:
-        return with_probes(block, sketched(block, parts)[1])
-
-    def finish(block: pa.Table, parts: pa.Table) -> pa.Table:
-        return with_space(block, *_nystrom(*sketched(block, parts), rank))
-
-    spaces = materialise(blocks.groupBy("block").applyInArrow(begin, schema), "probes")
-    for step in [sharpen] * (passes - 1) + [finish]:
-        products = _corpus_gram_times(spaces, corpus, idf).groupBy("block")
-        spaces = materialise(spaces.groupBy("block").cogroup(products).applyInArrow(step, schema), "spaces")
-    return spaces
+    columns = TermColumns.of(items, inverse_frequencies(corpus))
+    width = len(columns.column_idf)
+    sketch = np.random.default_rng(seed).standard_normal((width, min(rank + 8, width)))
+    for _ in range(passes):
+        probes = np.linalg.qr(sketch).Q.astype(np.float32)
+        of_items, item_passages = _mean_gram_times(items, columns, probes)
+        sketch = _mean_gram_times(corpus, columns, probes)[0] + weight * of_items
+    singular_values, directions = _nystrom(probes, sketch, rank)
+    return LatentSpace(columns, singular_values, directions.astype(np.float32), (weight / item_passages) ** 0.5)

@@ -5,7 +5,7 @@ only the rarest need be looked up (Wang, Li and Feng, "Can We Beat the Prefix Fi
 of terms whose hashes add up to the same as those of a run in the item. Neither test can miss a match.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,6 +19,9 @@ _HITS_AT_ONCE = 1 << 18
 # An item and a place among the terms travel together as ``item << 32 | place``.
 _PLACE = (1 << 32) - 1
 
+# An item, a text, and the first and the stop of a range of terms.
+Place = tuple[int, int, int, int]
+
 
 class _Postings:
     """Some keys for each item."""
@@ -77,14 +80,18 @@ class Screen:
             yield hits[(last < len(hits)) & (hits.take(last, mode="clip") - hits < self._widths[items])]
         yield from self._runs.hits(_run_sums(terms, self._run_terms))
 
-    def places(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """``(item, text, first, stop)`` in order. Every match lies in one such range of ``terms``, answer and all."""
-        spans = []
-        for anchors in self._anchors(terms):
+    def places(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[Place]:
+        """Every match lies in one of these ranges of ``terms``, answer and all."""
+        return self.around(self._anchors(terms), offsets)
+
+    def around(self, all_anchors: Iterable[np.ndarray], offsets: np.ndarray, length: int = 1) -> Iterator[Place]:
+        """The ranges, in order, that hold any match of an item that touches the ``length`` terms from its anchor."""
+        spans = [np.zeros((2, 0), np.int64)]
+        for anchors in all_anchors:
             items, places = anchors >> 32, anchors & _PLACE
             texts = np.searchsorted(offsets, places, side="right") - 1
             firsts = np.maximum(places - self._widths[items] + 1, offsets[texts])
-            stops = np.minimum(places + self._widths[items] + self._rooms[items], offsets[texts + 1])
+            stops = np.minimum(places + length - 1 + self._widths[items] + self._rooms[items], offsets[texts + 1])
             spans.append(_merged(items << 32 | np.stack([firsts, stops])))
         merged = _merged(np.hstack(spans))
         firsts, stops = merged & _PLACE

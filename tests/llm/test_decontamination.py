@@ -46,11 +46,8 @@ def test_the_distributed_svd_matches_that_of_the_dense_matrix(spark):
     matrix = counts * (1 + np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))))
     _, expected, directions = np.linalg.svd(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
 
-    blocks = corpus.selectExpr("0 AS block", "collect_list(terms) AS texts")
-    idf = latent.inverse_frequencies(corpus)
-    space = latent.randomised_svd(blocks, corpus, idf, weight=0, rank=6, passes=3, seed=1).first()
-    values = np.frombuffer(space.singular_values)
-    basis = np.frombuffer(space.directions, np.float32).reshape(len(vocabulary), -1)
+    space = latent.randomised_svd(corpus, corpus, weight=0, rank=6, passes=3, seed=1)
+    values, basis = space.singular_values, space.directions[space.columns.of_terms(vocabulary)]
     assert values * np.sqrt(len(passages)) == pytest.approx(expected[:6], rel=1e-3)
     assert np.linalg.norm(directions[:6] @ basis, axis=1) == pytest.approx(np.ones(6), abs=1e-3)
 
@@ -96,7 +93,23 @@ def test_short_excerpts_and_rewordings_of_the_rare_words_are_found_as_by_the_rul
     assert expected >= {(text, text % len(items)) for text in range(len(texts))}
 
     benchmark = frame(spark, list(enumerate(map(" ".join, items))), SCHEMAS["benchmark"])
-    assert found_items(find_contamination(frame(spark, list(enumerate(map(" ".join, texts)))), benchmark)) == expected
+    result = find_contamination(frame(spark, list(enumerate(map(" ".join, texts)))), benchmark)
+    assert found_items(result) == expected
+    searches = Counter(match.found_by for row in result.collect() for match in row.matches)
+    assert searches["cosine"] >= 0.9 * len(expected) and searches["screen"] > 0
+
+
+def test_matches_and_their_cosines_do_not_depend_on_the_blocks(spark):
+    chance = random.Random(8)
+    items = [words(chance, 40) for _ in range(30)]
+    rows = [(n, " ".join([prose(chance, 50), *item[3:], prose(chance, 9)])) for n, item in enumerate(items)]
+    documents, benchmark = frame(spark, rows), frame(spark, list(enumerate(map(" ".join, items))), SCHEMAS["benchmark"])
+    whole, divided = (
+        sorted(find_contamination(documents, benchmark, settings).selectExpr("inline(matches)").collect())
+        for settings in (Retrieval(), Retrieval(block_terms=10))
+    )
+    assert len(whole) == 30
+    assert list(map(tuple, divided)) == [pytest.approx(tuple(match), abs=1e-4) for match in whole]
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -121,7 +134,7 @@ def test_a_match_is_located_and_scored_by_its_closest_passage(spark):
     rows = [(n, f"{prose(chance, 16 * n)} {item} {prose(chance, 400)} {item}") for n, item in enumerate(items)]
     result = find_contamination(frame(spark, rows), frame(spark, list(enumerate(items)), SCHEMAS["benchmark"]))
     found = sorted(tuple(match) for row in result.collect() for match in row.matches)
-    assert found == [(n, pytest.approx(1, abs=1e-3), 1, True, 16 * n) for n in range(20)]
+    assert found == [(n, pytest.approx(1, abs=1e-3), 1, True, 16 * n, "cosine") for n in range(20)]
 
 
 def test_only_tasks_handle_the_items_however_many_blocks_they_fill(spark, monkeypatch):
