@@ -2,32 +2,39 @@
 
 See Gao and Long, "RaBitQ: Quantizing High-Dimensional Vectors with a Theoretical Error Bound for Approximate Nearest
 Neighbor Search" (2024). A vector's code is the signs of its offset from the centre, after a random rotation. With two
-scalars, the code gives an unbiased estimate of any inner product and a bound on its error. Only the vectors whose
-bound reaches a query's k-th best score so far are scored exactly.
+scalars, the code gives an unbiased estimate of any inner product and a bound on its error.
+
+Queries meet only codes. The best estimates are scored exactly first, which gives each query a floor. Then only the
+vectors whose upper bound reaches a floor are fetched and scored.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import Columns, map_partitions, materialise
-from kerbline.llm.ragged import from_binary, from_lists, owners, to_binary
+from kerbline.llm.batches import Columns, map_partitions, materialise, top_ranked
+from kerbline.llm.ragged import from_binary, from_lists, owners, run_offsets, to_binary
+from kerbline.session import task_count
 
-_FOUND = "query_id bigint, vec_id bigint, score double"
-_WAVE_GROWTH = 8
+_CODES = "vec_id bigint, code binary, scale double, error double, tail double"
+_CANDIDATES = "block int, vec_id bigint, askers binary"
 _QUERIES_AT_ONCE = 128
+_CODES_AT_ONCE = 2_048
+_MAX_BLOCK_QUERIES = 1 << 13
 
 
 @dataclass(frozen=True)
 class OneBitIndex:
-    """``rows`` holds ``(vec_id, embedding, code, scale, error)`` for each of ``size`` vectors."""
+    """``vectors`` holds ``(vec_id, embedding)`` for each of ``size`` vectors, and ``codes`` what stands for them."""
 
-    rows: DataFrame
+    vectors: DataFrame
+    codes: DataFrame
     size: int
     centre: np.ndarray
     rotation: np.ndarray
@@ -53,6 +60,14 @@ def _matrix(embeddings: pa.ListArray, width: int) -> np.ndarray:
     return matrix
 
 
+def _tails(embeddings: pa.ListArray, width: int) -> np.ndarray:
+    """The length of what each vector has beyond ``width`` components."""
+    values, offsets = from_lists(embeddings)
+    rows = owners(offsets)
+    beyond = np.arange(len(values)) - offsets[rows] >= width
+    return np.sqrt(np.bincount(rows[beyond], values[beyond] ** 2, len(embeddings)))
+
+
 def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unit vectors and lengths. A zero vector stays zero."""
     lengths = np.linalg.norm(vectors, axis=1)
@@ -72,68 +87,140 @@ def quantise(vectors: np.ndarray, centre: np.ndarray, rotation: np.ndarray) -> t
     return np.packbits(rotated > 0, axis=1), lengths / (alignment * math.sqrt(bits)), error
 
 
-def build_index(vectors: DataFrame, code_bits: int = 256, seed: int = 42) -> OneBitIndex:
+def build_index(vectors: DataFrame, code_bits: int = 256, seed: int = 42, max_width: int = 4_096) -> OneBitIndex:
     """Index every row of ``(vec_id, embedding)``. A code has ``code_bits`` bits, or one per component if that is more.
 
+    Codes cover the components that 99 in 100 vectors have, up to ``max_width``. What a longer vector has beyond them is
+    bounded exactly by its length, so it is found like any other and widens nothing. Shorter ones are padded with zeros.
+
     Rows without an id take no part, nor do vectors that are null, empty or zero or hold a null or non-finite
-    component. An id that repeats counts once, with its greatest vector. Shorter vectors are padded with zeros. No rows
-    give an empty index. Other columns are ignored.
+    component. An id that repeats counts once, with its greatest vector. No rows give an empty index. Other columns are
+    ignored.
     """
     usable = materialise(_usable(vectors), "vectors")
-    size = usable.count()
-    sums = usable.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum("col")).collect()
+    size, usual = usable.agg(F.count("*"), F.percentile_approx(F.size("embedding"), 0.99)).first()
+    width = min(usual or 1, max_width)
+    sums = usable.select(F.posexplode(F.slice("embedding", 1, width))).groupBy("pos").agg(F.sum("col")).collect()
     centre = np.array([total / size for _, total in sorted(sums)] or [0.0])
-    bits = 8 * math.ceil(max(code_bits, len(centre)) / 8)
-    rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, len(centre)))).Q.T
+    bits = 8 * math.ceil(max(code_bits, width) / 8)
+    rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, width))).Q.T
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            codes, scale, error = quantise(_matrix(batch["embedding"], len(centre)), centre, rotation)
+            codes, scale, error = quantise(_matrix(batch["embedding"], width), centre, rotation)
             packed = to_binary(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
-            yield batch["vec_id"], batch["embedding"], packed, scale, error
-
-    schema = "vec_id bigint, embedding array<double>, code binary, scale double, error double"
-    return OneBitIndex(materialise(map_partitions(usable, encode, schema), "codes"), size, centre, rotation)
-
-
-def _search_tile(
-    shard: pa.StructArray, block: pa.StructArray, centre: np.ndarray, rotation: np.ndarray, k: int, deviations: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each query of a block, the best ``k`` vectors of a shard among those that reach the query's ``floor``."""
-    ids, vectors = shard.field("vec_id").to_numpy(), _matrix(shard.field("embedding"), len(centre))
-    signs = np.unpackbits(from_binary(shard.field("code"))[0]).reshape(len(ids), -1).astype(np.float32) * 2 - 1
-    scale, margin = shard.field("scale").to_numpy(), deviations * shard.field("error").to_numpy()
-
-    def exact(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        # A matrix product could round equal vectors differently, and so break their tie.
-        return (vectors[rows] * query).sum(axis=1)
-
-    for first in range(0, len(block), _QUERIES_AT_ONCE):
-        part = block[first : first + _QUERIES_AT_ONCE]
-        queries = _matrix(part.field("embedding"), len(centre))
-        directions, lengths = _directions(queries)
-        upper_bounds = ((directions @ rotation).astype(np.float32) @ signs.T * scale + margin) * lengths[:, None]
-        upper_bounds += (queries * centre).sum(axis=1)[:, None]
-        query_ids, floors = part.field("vec_id").to_numpy(), part.field("floor").to_numpy()
-        for query_id, query, floor, upper in zip(query_ids, queries, floors, upper_bounds, strict=True):
-            rows = np.flatnonzero((upper >= floor) & (ids != query_id))
-            if len(rows) > k:
-                likeliest = rows[np.argpartition(upper[rows], -k)[-k:]]
-                rows = np.union1d(likeliest, rows[upper[rows] >= exact(likeliest, query).min()])
-            scores = exact(rows, query)
-            best = np.lexsort((ids[rows], -scores))[:k]
-            best = best[scores[best] >= floor]
-            yield np.full(len(best), query_id), ids[rows[best]], scores[best]
+            yield batch["vec_id"], packed, scale, error, _tails(batch["embedding"], width)
+
+    return OneBitIndex(usable, materialise(map_partitions(usable, encode, _CODES), "codes"), size, centre, rotation)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """What a task does with a numbered block of queries, and with some codes or vectors."""
+
+    centre: np.ndarray
+    rotation: np.ndarray
+    k: int
+    deviations: float
+
+    def _bounds(self, queries: pa.StructArray, codes: pa.StructArray, deviations: float) -> Iterator[np.ndarray]:
+        """Upper bounds of the inner products, a few queries at a time. That of a query with itself is not a number."""
+        signs = np.unpackbits(from_binary(codes.field("code"))[0]).reshape(len(codes), -1).astype(np.float32) * 2 - 1
+        ids, scale, error, tails = (codes.field(name).to_numpy() for name in ("vec_id", "scale", "error", "tail"))
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            part = queries[first : first + _QUERIES_AT_ONCE]
+            vectors = _matrix(part.field("embedding"), len(self.centre))
+            directions, lengths = _directions(vectors)
+            bounds = (directions @ self.rotation).astype(np.float32) @ signs.T * scale + deviations * error
+            bounds = bounds * lengths[:, None] + (vectors * self.centre).sum(axis=1)[:, None]
+            bounds[:, tails > 0] += np.outer(_tails(part.field("embedding"), len(self.centre)), tails[tails > 0])
+            bounds[part.field("vec_id").to_numpy()[:, None] == ids] = np.nan
+            yield bounds
+
+    def likeliest(self, _block: int, queries: pa.StructArray, shard: pa.StructArray) -> Iterator[Columns]:
+        """Each query's ``k`` best estimates in a shard."""
+        ids, losses = np.zeros((len(queries), 0), np.int64), np.zeros((len(queries), 0))
+        for codes in _pieces(shard):
+            kept, best = min(self.k, len(codes)), []
+            for estimates in self._bounds(queries, codes, deviations=0):
+                places = np.argpartition(-estimates, kept - 1)[:, :kept]
+                best.append((codes.field("vec_id").to_numpy()[places], -np.take_along_axis(estimates, places, axis=1)))
+            ids, losses = (np.hstack([old, np.vstack(new)]) for old, *new in zip((ids, losses), *best, strict=True))
+            places = np.argsort(losses)[:, : self.k]
+            ids, losses = (np.take_along_axis(values, places, axis=1) for values in (ids, losses))
+        askers, places = np.nonzero(~np.isnan(losses))
+        yield queries.field("vec_id").take(askers), ids[askers, places], -losses[askers, places]
+
+    def candidates(self, block: int, queries: pa.StructArray, shard: pa.StructArray) -> Iterator[Columns]:
+        """The vectors that set the ``floor`` of some queries or may reach it, with the places of those in the block."""
+        likeliest, likeliest_offsets = from_lists(queries.field("likeliest"))
+        floors = np.split(queries.field("floor").to_numpy(), range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE))
+        for codes in _pieces(shard):
+            bounds = zip(self._bounds(queries, codes, self.deviations), floors, strict=True)
+            is_candidate = np.vstack([upper >= floor[:, None] for upper, floor in bounds])
+            places = pc.index_in(likeliest, codes.field("vec_id")).fill_null(-1).to_numpy()
+            is_candidate[owners(likeliest_offsets)[places >= 0], places[places >= 0]] = True
+            found, askers = np.nonzero(is_candidate.T)
+            offsets = run_offsets(found)
+            vec_ids = codes.field("vec_id").take(found[offsets[:-1]])
+            yield np.full(len(vec_ids), block), vec_ids, to_binary(askers.astype(np.uint16), offsets)
+
+    def nearest(self, _block: int, queries: pa.StructArray, candidates: pa.StructArray) -> Iterator[Columns]:
+        """Each query's ``k`` best of its candidates, by their exact scores."""
+        ids, width = candidates.field("vec_id").to_numpy(), len(self.centre)
+        asking, embeddings = queries.field("embedding"), candidates.field("embedding")
+        own, vectors, has_tail = _matrix(asking, width), _matrix(embeddings, width), _tails(embeddings, width) > 0
+        askers, offsets = from_binary(candidates.field("askers"), np.uint16)
+        order, found = np.argsort(askers, kind="stable"), []
+        starts = run_offsets(askers[order])[:-1]
+        for query, rows in zip(askers[order[starts]], np.split(owners(offsets)[order], starts[1:]), strict=True):
+            # A matrix product could round equal vectors differently, and so break their tie.
+            scores = (vectors[rows] * own[query]).sum(axis=1)
+            for at in np.flatnonzero(has_tail[rows]):
+                one, other = (np.asarray(vector.values)[width:] for vector in (asking[query], embeddings[rows[at]]))
+                scores[at] += (one[: len(other)] * other[: len(one)]).sum()
+            best = np.lexsort((ids[rows], -scores))[: self.k]
+            found.append((np.full(len(best), query), ids[rows[best]], scores[best]))
+        places, vec_ids, scores = map(np.concatenate, zip(*found, strict=True))
+        yield queries.field("vec_id").take(places), vec_ids, scores
+
+
+def _pieces(shard: pa.StructArray) -> Iterator[pa.StructArray]:
+    return (shard[first : first + _CODES_AT_ONCE] for first in range(0, len(shard), _CODES_AT_ONCE))
 
 
 def _group_number(groups: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")
 
 
-def _copy_groups(rows: DataFrame, group: str, partner: str, partners: range) -> DataFrame:
-    """Gather each group, which is of bounded size, in one row, and copy that row for each of the ``partners``."""
-    gathered = rows.groupBy(group).agg(F.collect_list(F.struct(*rows.drop(group).columns)).alias("members"))
-    return gathered.withColumn(partner, F.explode(F.sequence(F.lit(partners[0]), F.lit(partners[-1]))))
+def _gathered(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Each group, which is of bounded size, as one row with a list in the order of ``vec_id``."""
+    member = F.struct("vec_id", *rows.drop("vec_id", *keys).columns)
+    return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(member)).alias(name))
+
+
+def _meet(
+    blocks: DataFrame, groups: DataFrame, n_groups: int, kernel: Callable[..., Iterable[Columns]], schema: str
+) -> DataFrame:
+    """The kernel's columns for the ``members`` of each ``block`` and ``group``, with the ``queries`` of that block."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for tile in (tile for batch in batches for tile in batch.to_struct_array()):
+            yield from kernel(tile["block"].as_py(), tile["queries"].values, tile["members"].values)
+
+    copies, tile = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1)))), ["block", "group"]
+    sides = (side.repartition(task_count(blocks.sparkSession), *tile).hint("merge") for side in (groups, copies))
+    return map_partitions(DataFrame.join(*sides, tile), apply, schema)
+
+
+def _floors(likeliest: DataFrame, index: OneBitIndex, queries: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` ``likeliest`` vectors, and a ``floor`` just under their least score, to allow for rounding."""
+    best = top_ranked(likeliest, ["query_id"], [F.desc("estimate"), F.asc("vec_id")], k).join(index.vectors, "vec_id")
+    products = F.zip_with("embedding", "query", lambda one, other: F.zeroifnull(one * other))
+    floor = F.aggregate(products, F.lit(0.0), lambda total, product: total + product - 1e-9 * F.abs(product))
+    scored = best.join(queries.toDF("query_id", "query"), "query_id").groupBy("query_id")
+    floors = F.when(F.count("*") == k, F.min(floor)).otherwise(-math.inf).alias("floor")
+    return materialise(scored.agg(floors, F.collect_list("vec_id")).toDF("vec_id", "floor", "likeliest"), "floors")
 
 
 def search_index(
@@ -145,37 +232,29 @@ def search_index(
     estimate is too low by more than ``deviations`` standard deviations. A query never finds its own id, and finds all
     others if there are fewer than ``k``. Queries ``(vec_id, embedding)`` are cleaned as ``build_index`` describes.
 
-    Each block of queries meets each shard of the index, both of about ``tile_components`` numbers. The shards come in
-    waves of growing size, and the k-th best score of the waves before rules out most of the next.
+    Each block of queries meets each shard of codes, both as large as about ``tile_components`` doubles. A vector is
+    sent only to the blocks for which it is a candidate.
     """
-    centre, rotation = index.centre, index.rotation
-    queries = materialise(_usable(queries), "queries")
-    tile_rows = max(1, tile_components // len(centre))
-    n_shards, n_blocks = index.size // tile_rows + 1, queries.count() // tile_rows + 1
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if len(shard) and len(block):
-            members = (side["members"].combine_chunks().flatten() for side in (shard, block))
-            found += _search_tile(*members, centre, rotation, k, deviations)
-        return pa.table(list(map(np.concatenate, zip(*found, strict=True))), names=["query_id", "vec_id", "score"])
-
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best, wave = queries.sparkSession.createDataFrame([], f"{_FOUND}, rank int").limit(0), range(1)
-    while wave:
-        floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
-        blocks = queries.join(floors, "vec_id", "left").withColumns(
-            {"floor": F.coalesce("floor", F.lit(-math.inf)), "block": _group_number(n_blocks)}
-        )
-        shards = index.rows.withColumn("shard", _group_number(n_shards))
-        shards = shards.where(F.col("shard").between(wave[0], wave[-1]))
-        found = (
-            _copy_groups(shards, "shard", "block", range(n_blocks))
-            .groupBy("shard", "block")
-            .cogroup(_copy_groups(blocks, "block", "shard", wave).groupBy("shard", "block"))
-            .applyInArrow(search, _FOUND)
-        )
-        ranked = found.unionByName(best.drop("rank")).withColumn("rank", F.row_number().over(nearest_first))
-        best = materialise(ranked.where(F.col("rank") <= k), "neighbours")
-        wave = range(wave.stop, min(n_shards, wave.stop * _WAVE_GROWTH))
+    search, queries = _Search(index.centre, index.rotation, k, deviations), materialise(_usable(queries), "queries")
+    (width, bits), cores = index.rotation.shape, queries.sparkSession.sparkContext.defaultParallelism
+    tile_rows = min(max(tile_components // width, 1), _MAX_BLOCK_QUERIES)
+    n_blocks = queries.count() // tile_rows + 1
+    n_shards = max(index.size * (bits // 64 + 4) // tile_components + 1, cores // n_blocks)
+    shards = _gathered(index.codes.withColumn("group", _group_number(n_shards)), ["group"], "members")
+    shards = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return _gathered(rows.withColumn("block", _group_number(n_blocks)), ["block"], "queries")
+
+    estimates = "query_id bigint, vec_id bigint, estimate double"
+    likeliest = _meet(in_blocks(queries), shards, n_shards, search.likeliest, estimates)
+    blocks = in_blocks(queries.join(_floors(likeliest, index, queries, k), "vec_id"))
+    candidates = materialise(_meet(blocks, shards, n_shards, search.candidates, _CANDIDATES), "candidates")
+
+    sent, pairs = candidates.agg(F.count("*"), F.zeroifnull(F.sum(F.length("askers") / 2))).first()
+    n_groups = int(sent * width + pairs) // (n_blocks * tile_components) + 1
+    fetched = candidates.join(index.vectors, "vec_id").withColumn("group", _group_number(n_groups))
+    groups, scores = _gathered(fetched, ["block", "group"], "members"), "query_id bigint, vec_id bigint, score double"
+    found = _meet(blocks, groups, n_groups, search.nearest, scores)
+    best = top_ranked(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
     return best.select("query_id", "rank", "vec_id", "score")

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from kerbline.llm import neighbours
 from kerbline.llm.neighbours import build_index, quantise, search_index
 from kerbline.llm.queries import nearest_embeddings
 from kerbline.llm.tables import SCHEMAS
@@ -57,6 +58,32 @@ def test_a_flood_of_one_long_vector(spark):
     assert [row.vec_id for row in found.orderBy("rank").collect()] == [0, 2, 3]
 
 
+def test_a_few_very_long_vectors_widen_no_code_and_are_still_scored_whole(spark):
+    random = np.random.default_rng(4)
+    rows = list(enumerate(random.normal(size=(400, 8)).tolist()))
+    rows += [(400, [1.0] * 100_000), (401, [-1.0] * 8 + [0.5] * 99_000)]
+    vectors = frame(spark, rows, SCHEMAS["embeddings"])
+    index = build_index(vectors)
+    assert index.rotation.shape == (8, 256)
+    assert search_index(index, vectors.where("vec_id = 400"), k=1).collect() == [(400, 1, 401, 49_492.0)]
+
+
+def test_blocks_of_queries_are_sent_only_codes_and_then_only_their_candidates(spark, monkeypatch):
+    sent, meet = [], neighbours._meet
+
+    def watch(blocks, groups, *others):
+        sent.append(groups.selectExpr("inline(members)"))
+        return meet(blocks, groups, *others)
+
+    monkeypatch.setattr(neighbours, "_meet", watch)
+    vectors = np.random.default_rng(5).normal(size=(4_000, 16)).astype(np.float32)
+    rows = frame(spark, list(enumerate(vectors.tolist())), SCHEMAS["embeddings"])
+    found = search_index(build_index(rows), rows.where("vec_id % 20 = 0"), k=3, tile_components=16 * 20)
+    assert recall(found.collect(), vectors, 3) > 0.99
+    *codes, candidates = sent
+    assert all("embedding" not in copies.columns for copies in codes) and candidates.count() < codes[0].count() / 4
+
+
 def test_no_rows(spark):
     rows = frame(spark, [], SCHEMAS["embeddings"])
     assert search_index(build_index(rows), rows).collect() == []
