@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.llm.batches import Columns, map_partitions, slices
 from kerbline.sources.filesystem import FileSystem
-from kerbline.sources.task_files import create_file, open_file
+from kerbline.sources.task_files import create_file, open_file, require_reachable
 
 MANIFEST = "manifest.json"
 
@@ -41,6 +41,7 @@ def write_file_set(
     files = FileSystem(rows.sparkSession)
     files.require_absent(folder)
     folder = files.qualified(folder)
+    require_reachable(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for number, group in groupby(_with_file_numbers(slices(batches, column), file_bytes), lambda pair: pair[0]):

@@ -74,8 +74,9 @@ def test_like_documents_share_a_block_and_blocks_that_cannot_win_are_skipped():
 
 def test_odd_rows(spark):
     long = " ".join(f"w{number}" for number in range(30_000))
-    documents = [(1, None), (2, ""), (3, "?!"), (None, "Bus STOP"), (5, "bus_stop"), (5, "bus_stop"), (6, "ÉTÉ été 4x4")]
-    documents += [(7, f"{long} bus"), (8, "bus " * 70_000), *((number, f"w{number}") for number in range(10, 2_500))]
+    documents = [(1, None), (2, ""), (3, "?!"), (None, "Bus STOP"), (5, "bus_stop"), (5, "bus_stop")]
+    documents += [(6, "ÉTÉ été 4x4"), (7, f"{long} bus"), (8, "bus " * 70_000)]
+    documents += [(number, f"w{number}") for number in range(10, 2_500)]
     queries = [(1, None), (2, "..."), (None, "stop stop"), (4, "Été"), (4, "4X4 bus"), (4, "4X4 bus"), (5, "unheard")]
     queries += [(6, long)]
     assert search(spark, documents, queries, k=4) == brute_force(documents, queries, 4, Bm25())

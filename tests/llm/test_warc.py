@@ -93,9 +93,25 @@ def test_no_rows_or_a_flood_of_one(spark, tmp_path, copies):
     assert counts == (copies, min(copies, 1))
 
 
-def test_a_crawl_with_repeats_matches_its_statement(spark, corpus, tmp_path):
+def test_a_crawl_with_repeats_matches_its_statement_and_a_plain_comparison_of_all_pages(spark, corpus, tmp_path):
     pages = load_table(spark, corpus, "pages")
     again = pages.where("page_id % 3 = 0").selectExpr("page_id + 1000", "url", "html")
     pages.union(again).write.parquet(f"{tmp_path}/pages.parquet")
     expected = duckdb.read_parquet(f"{tmp_path}/pages.parquet/*.parquet").query("pages", ARCHIVED_PAGES).fetchall()
-    assert sorted(archived_pages(spark, str(tmp_path)).collect()) == sorted(expected)
+    found = sorted(archived_pages(spark, str(tmp_path)).collect())
+    assert found == sorted(expected)
+
+    payloads = {page.page_id: page.html.encode() for page in pages.union(again).collect()}
+    for page_id, *record in found:
+        payload = payloads[page_id]
+        holder = max(other for other, its in payloads.items() if its == payload) if len(payload) >= 1000 else page_id
+        kind = ("response", None) if holder == page_id else ("revisit", holder)
+        assert record == [len(payload), hashlib.sha1(payload).hexdigest(), *kind]
+
+
+def test_a_file_system_that_tasks_cannot_reach_is_refused_before_any_file_is_written(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.archives.link./mount", tmp_path.as_uri())
+    with pytest.raises(OSError, match="tasks cannot write"):
+        write_archives(frame(session, [(1, "url", "html")], SCHEMAS["pages"]), "viewfs://archives/mount/out")
+    assert not list(tmp_path.iterdir())
