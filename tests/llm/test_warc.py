@@ -1,6 +1,7 @@
 """Web archives of made-up pages."""
 
 import gzip
+import hashlib
 import io
 import re
 from collections import Counter
