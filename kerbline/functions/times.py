@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 UTC = "UTC"
 MICROS_PER_SECOND = 1_000_000
+# Options with which CSV and JSON keep a timestamp to the microsecond.
+EXACT_TIMES = {"timeZone": UTC, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _SECONDS_PER_HOUR = 3_600
 _SECONDS_PER_DAY = 86_400
 

@@ -1,19 +1,17 @@
 """Results as headerless CSV: always with a declared schema, times in UTC, and never on top of an existing path."""
 
-import shutil
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from kerbline.sources.filesystem import FileSystem
-from kerbline.sources.task_files import BUFFER_BYTES, create_file, open_file
+from kerbline.functions.times import EXACT_TIMES
+from kerbline.sources.single_files import write_single_files
 
 SINGLE_FILE_NAME = "result.csv"
 
-_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, **_TIMES}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, **EXACT_TIMES}
 
 
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: str) -> DataFrame:
@@ -34,38 +32,46 @@ def read_result(spark: SparkSession, path: str, schema: str | StructType) -> Dat
 
 def _as_csv_value(field: StructField) -> Column:
     """CSV has no lists, so they are written as JSON."""
-    return F.to_json(field.name, _TIMES) if isinstance(field.dataType, ArrayType) else F.col(field.name)
+    return F.to_json(field.name, EXACT_TIMES) if isinstance(field.dataType, ArrayType) else F.col(field.name)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV parts in parallel. Sorted rows stay sorted when the parts are read in name order."""
-    rows.select(*map(_as_csv_value, rows.schema)).write.mode("errorifexists").options(**_DIALECT).csv(path)
+def _save_csv(writer: DataFrameWriter, path: str) -> None:
+    writer.mode("errorifexists").options(**_DIALECT).csv(path)
 
 
-def _concatenate(spark: SparkSession, parts: list[str], path: str) -> None:
-    """Have an executor stream the bytes of ``parts`` into one file, through a small buffer."""
+def _save_formatted(writer: DataFrameWriter, path: str) -> None:
+    """Write one column of lines that are CSV already and hold no tab."""
+    writer.options(sep="\t", quote="").csv(path)
 
-    def copy(_row: Row) -> None:
-        with create_file(path) as target:
-            for part in parts:
-                with open_file(part) as source:
-                    shutil.copyfileobj(source, target, BUFFER_BYTES)
 
-    spark.range(1, numPartitions=1).foreach(copy)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a folder of CSV parts in parallel. Sorted rows stay sorted when the parts are read in name order."""
+    _save_csv(rows.select(*map(_as_csv_value, rows.schema)).write, path)
 
 
 def write_single_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder that holds one CSV file, whatever its size. The folder appears only once it is complete.
+    """Write a folder that holds one CSV file, whatever its size. The folder appears only once it is complete."""
+    write_single_files(rows.select(*map(_as_csv_value, rows.schema)), path, _save_csv, SINGLE_FILE_NAME)
+
+
+def write_lists(entries: DataFrame, keys: Sequence[str], path: str, in_parts: bool = False) -> None:
+    """Write a CSV record for each group: its ``keys``, its size, and all its entries as a list in JSON.
 
-    The rows are computed, sorted and formatted in parallel, and only the finished bytes are joined.
+    ``entries`` ascend by the keys and ``position``, and have their ``group_size``. No list is ever held in memory: each
+    entry is formatted on its own, as one line of the quoted field, so many tasks may write one record. With
+    ``in_parts`` a record may therefore go on in the next part.
     """
-    files = FileSystem(rows.sparkSession)
-    files.require_absent(path)
-    with files.draft_folder(beside=path) as draft:
-        parts, joined = f"{draft}/parts", files.qualified(f"{draft}/joined")
-        write_csv(rows, parts)
-        _concatenate(rows.sparkSession, [part.path for part in files.entries(parts)], f"{joined}/{SINGLE_FILE_NAME}")
-        files.publish(joined, path)
+    values = [name for name in entries.columns if name not in (*keys, "position", "group_size")]
+    opening = F.concat(F.to_csv(F.struct(*keys, "group_size"), _DIALECT), F.lit(',"['))
+    line = F.concat(
+        F.when(F.col("position") == 1, opening).otherwise(""),
+        F.replace(F.to_json(F.struct(*values), EXACT_TIMES), F.lit('"'), F.lit('""')),
+        F.when(F.col("position") == F.col("group_size"), ']"').otherwise(","),
+    )
+    if in_parts:
+        _save_formatted(entries.select(line.alias("line")).write, path)
+    else:
+        write_single_files(entries.select(line.alias("line")), path, _save_formatted, SINGLE_FILE_NAME)
 
 
 def save_and_reload(rows: DataFrame, path: str, schema: str | None = None) -> DataFrame:

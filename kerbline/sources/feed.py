@@ -8,16 +8,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.schema import RAW_PINGS
+from kerbline.session import checkpoint
 from kerbline.sources.filesystem import Entry, FileSystem, literal_path
 
 _PARTS_PREFIX = "file_name="
 _BYTE_ORDER_MARK = "\ufeff"
 # monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
 _IDS_PER_TASK = 1 << 33
+_MAX_BROADCAST_SPLITS = 1_000_000
 
 
 @dataclass(frozen=True, order=True)
@@ -80,6 +82,19 @@ def read_records(spark: SparkSession, files: Sequence[DailyFile]) -> DataFrame:
     return lines.select(daily_file_name(), row_no.alias("row_no"), "raw_text")
 
 
+def read_numbered_records(spark: SparkSession, files: Sequence[DailyFile]) -> DataFrame:
+    """The records with ``row_no`` 1, 2, ... in each file. They are read twice, but only their counts are shuffled."""
+    records, split = read_records(spark, files).select("file_name", "row_no.*", "raw_text"), ("part", "block")
+    through_split = F.sum("records").over(Window.partitionBy("file_name").orderBy(*split))
+    shifts = checkpoint(
+        records.groupBy("file_name", *split)
+        .agg(F.count("*").alias("records"), F.max("row").alias("last_row"))
+        .select("file_name", *split, (through_split - F.col("last_row")).alias("shift"))
+    )
+    shifts = F.broadcast(shifts) if shifts.count() <= _MAX_BROADCAST_SPLITS else shifts
+    return records.join(shifts, ["file_name", *split]).selectExpr("file_name", "row + shift AS row_no", "raw_text")
+
+
 def read_csv_records(spark: SparkSession, files: Sequence[DailyFile]) -> DataFrame:
     """The files as headerless CSV: 15 text columns by position, then ``file_name``.
 

@@ -3,10 +3,11 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +17,7 @@ class Entry:
 
     path: str
     is_folder: bool
+    size: int = 0
 
     @property
     def name(self) -> str:
@@ -36,8 +38,8 @@ class FileSystem:
     """The few calls of Hadoop's file system API that the jobs need."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._gateway = spark.sparkContext._gateway
+        self._path_class = self._gateway.jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):
@@ -57,6 +59,30 @@ class FileSystem:
         system, located = self._locate(path)
         return system.isDirectory(located)
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        system, located = self._locate(path)
+        return system.getContentSummary(located).getLength()
+
+    def is_mounted(self, path: str) -> bool:
+        """Whether the operating system can open the path, as on a local or network drive."""
+        return self.qualified(path).startswith("file:")
+
+    def can_concatenate(self, path: str) -> bool:
+        system, located = self._locate(path)
+        return system.hasPathCapability(located, "fs.capability.paths.concat")
+
+    def concatenate(self, parts: Sequence[str], path: str) -> None:
+        """Have the file system join files of one folder, none of them empty, into a new file. They may be used up."""
+        draft = _draft_path(parts[0])
+        system, located = self._locate(draft)
+        sources = self._gateway.new_array(self._path_class, len(parts))
+        for index, part in enumerate(parts):
+            sources[index] = self._path_class(part)
+        system.create(located, False).close()
+        system.concat(located, sources)
+        self.publish(draft, path)
+
     def require_absent(self, path: str) -> None:
         """Raise if ``path`` exists, so that a job fails before it does any work."""
         if self.exists(path):
@@ -67,9 +93,20 @@ class FileSystem:
         system, located = self._locate(path)
         if not system.exists(located):
             raise FileNotFoundError(f"{path} does not exist")
-        found = (Entry(status.getPath().toString(), status.isDirectory()) for status in system.listStatus(located))
+        found = (Entry(its.getPath().toString(), its.isDirectory(), its.getLen()) for its in system.listStatus(located))
         return sorted((entry for entry in found if not entry.name.startswith(("_", "."))), key=lambda e: e.name)
 
+    def make_folder(self, path: str) -> str:
+        """Make a folder with its parents, or raise, and give its qualified path."""
+        system, located = self._locate(path)
+        try:
+            is_made = system.mkdirs(located)
+        except Py4JJavaError as error:
+            raise OSError(f"cannot write to {path}: {error.java_exception.getMessage()}") from error
+        if not is_made:
+            raise OSError(f"cannot write to {path}")
+        return self.qualified(path)
+
     def make_temporary_folder(self, parent: str, prefix: str) -> str:
         """Make a folder with a new name under ``parent``. It is removed when the application exits."""
         path = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
@@ -81,9 +118,7 @@ class FileSystem:
     @contextmanager
     def draft_folder(self, beside: str) -> Iterator[str]:
         """A new hidden folder next to the path ``beside``, removed afterwards with whatever was not published."""
-        draft = _draft_path(beside)
-        system, located = self._locate(draft)
-        system.mkdirs(located)
+        draft = self.make_folder(_draft_path(beside))
         try:
             yield draft
         finally:
