@@ -30,11 +30,15 @@ from kerbline.streaming import jobs as streams
 
 @dataclass(frozen=True)
 class Job:
-    """A job's function, with the row order and the columns of its CSV file; by default any order and all columns."""
+    """A job's function, with the row order and the columns of its CSV file; by default any order and all columns.
+
+    A job whose rows may be too large to build has a function that can ``stream`` them to the file instead.
+    """
 
     run: Callable[..., DataFrame]
     order: Sequence[str] = ()
     columns: Sequence[str] = ("*",)
+    stream: Callable[..., None] | None = None
 
     @property
     def has_own_output(self) -> bool:
@@ -47,6 +51,9 @@ class Job:
             self.run(spark, source, output=output, **options)
             return
         FileSystem(spark).require_absent(output)
+        if self.stream:
+            self.stream(spark, source, output, in_parts, **options)
+            return
         result = self.run(spark, source, **options)
         ordered = result.orderBy(*self.order) if self.order else result
         (write_csv if in_parts else write_single_csv)(ordered.select(*self.columns), output)
@@ -65,14 +72,15 @@ JOBS = {
         Job(feed.file_record_counts, ("file_name",)),
         Job(feed.scan_first_days, ("position",)),
         Job(feed.restore_daily_files),
+        Job(feed.republish_daily_files),
         Job(feed.union_days, ("service_date",)),
         Job(pings.clean_pings),
         Job(pings.typed_pings),
         Job(pings.operator_pings),
         Job(pings.sql_view),
         Job(pings.sort_by_time),
-        Job(pings.collect_by_line, LINE_DAY),
-        Job(pings.collect_by_line_stop, LINE_STOP_DAY),
+        Job(pings.collect_by_line, stream=pings.LINE_LISTS.export),
+        Job(pings.collect_by_line_stop, stream=pings.STOP_LISTS.export),
         Job(pings.collect_line_pages, ("line_id", "page")),
         Job(profiles.active_lines, _LINE),
         Job(profiles.records_per_line, ("file_name", "line_id")),
@@ -101,6 +109,7 @@ JOBS = {
         Job(congestion.congestion_hotspots, ("cell_x", "cell_y")),
         Job(fleet.operator_influence, ("operator",)),
         Job(fleet.operator_latency, ("operator",)),
+        Job(fleet.operator_adjusted_delay, ("operator",)),
         Job(fleet.operator_daily_scorecard, ("operator", "service_date")),
         Job(fleet.peak_fleet, ("operator", "local_date")),
         Job(fleet.operator_peak_fleet, ("operator", "local_date")),
@@ -156,8 +165,13 @@ JOBS = {
         Job(regressions.score_saved_forest),
         Job(regressions.score_with_forest),
         Job(regressions.ping_delay_model, LINE_DAY),
+        Job(regressions.next_day_delay_model),
         Job(loads.ingest_daily_files),
         Job(loads.resume_file_ingest),
+        Job(loads.store_pings),
+        Job(loads.compact_store, ("service_date",)),
+        Job(loads.look_up_lines, ("line_id", "ts", "vehicle_id")),
+        Job(loads.line_history_lookup),
         Job(loads.upsert_daily_delays),
         Job(loads.merge_delay_series),
         Job(reports.run_all_reports),

@@ -12,17 +12,25 @@ Copies share their time, and so their day. A batch is therefore only checked aga
 and a copy is found however late it comes.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.cleaning import FINGERPRINT, has_null_marker, to_typed, to_valid, with_fingerprint
 from kerbline.operators.records import is_complete, split_records
-from kerbline.schema import LINE_DAY, TYPED_PINGS, column_names
+from kerbline.schema import LINE_DAY, STOP_ORDER, TYPED_PINGS, column_names
 from kerbline.session import checkpoint
 from kerbline.sources.store import Batch, Store, Table
 
 FINGERPRINT_COLUMNS = ", ".join(f"{half} bigint" for half in FINGERPRINT)
-PINGS = Table("pings", f"{TYPED_PINGS}, file_name string, {FINGERPRINT_COLUMNS}", partition="service_date")
+# A line's pings lie together, and those at a stop in sequence. The fingerprint lets many tasks sort a flood of ties.
+PINGS = Table(
+    "pings",
+    f"{TYPED_PINGS}, file_name string, {FINGERPRINT_COLUMNS}",
+    partition="service_date",
+    order=("line_id", "stop_id", *STOP_ORDER, *FINGERPRINT),
+)
 # Equal records of one file with one verdict share a row, and ``copies`` counts them.
 QUARANTINE = Table(
     "quarantine",
@@ -68,10 +76,10 @@ def ingest_records(batch: Batch, records: DataFrame) -> None:
     batch.append(QUARANTINE, judged.where(~is_stored))
 
 
-def append_unseen(batch: Batch, table: Table, raw: DataFrame) -> DataFrame:
-    """Append and return the valid pings with a line and day that a table lacks, once each, under their first file."""
+def append_unseen(batch: Batch, table: Table, raw: DataFrame, required: Sequence[str] = LINE_DAY) -> DataFrame:
+    """Append and return the valid pings with the ``required`` values that a table lacks, under their first file."""
     values = [name for name in table.columns if name != "file_name"]
-    pings = checkpoint(to_valid(with_fingerprint(raw)).select(*values, "file_name")).dropna(subset=list(LINE_DAY))
+    pings = checkpoint(to_valid(with_fingerprint(raw)).select(*values, "file_name")).dropna(subset=list(required))
     distinct = pings.groupBy(*values).agg(F.min("file_name").alias("file_name"))
     return batch.append(table, distinct.join(batch.store.read_beside(table, pings), list(FINGERPRINT), "left_anti"))
 

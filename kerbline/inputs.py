@@ -4,7 +4,7 @@
   ``line_features.parquet``, or those of them that the job needs;
 * one or more paths of headerless text files, or of folders of them;
 * for jobs on clean pings, the store that an ingest job wrote. It gives the same result as its feed, but is neither
-  parsed nor deduplicated again, and only the columns and days in use are read;
+  parsed nor deduplicated again, and only the columns, days and lines in use are read;
 * for jobs on typed pings, a DataFrame of them, which is taken as it is; or any such source within :class:`OnDates`.
 """
 
@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.times import parse_ctime
-from kerbline.incremental.pings import QUARANTINE, stored_pings, untimed_pings
+from kerbline.incremental.pings import PINGS, stored_pings, untimed_pings
 from kerbline.operators.cleaning import on_lines, to_clean, to_typed, to_valid
+from kerbline.operators.cuts import draw
 from kerbline.operators.records import complete_pings, is_complete, split_records
 from kerbline.schema import DELAY_SERIES, FIELDS, LINE_FEATURES, RAW_PINGS, column_names
 from kerbline.sources.csv_files import read_csv, require_shape
@@ -29,6 +30,9 @@ Paths = str | Sequence[str]
 Lines = Sequence[int] | None
 Prepare = Callable[[DataFrame], DataFrame]
 
+# A ping takes fewer bytes than this on average, even as plain text.
+_PING_BYTES = 128
+
 
 @dataclass(frozen=True)
 class OnDates:
@@ -51,8 +55,9 @@ def _holds(spark: SparkSession, source: Source, name: str) -> bool:
     return isinstance(source, str) and files.is_folder(source) and files.exists(f"{source}/{name}")
 
 
-def _is_store(spark: SparkSession, source: Source) -> bool:
-    return _holds(spark, source, COMMITS) and _holds(spark, source, QUARANTINE.name)
+def is_store(spark: SparkSession, source: Source) -> bool:
+    """Whether a source is a store of clean pings."""
+    return _holds(spark, source, COMMITS) and _holds(spark, source, PINGS.name)
 
 
 def is_text(spark: SparkSession, source: Source) -> bool:
@@ -75,7 +80,7 @@ def only_lines(rows: DataFrame, lines: Lines) -> DataFrame:
 
 def load_records(spark: SparkSession, source: Paths) -> DataFrame:
     """Unparsed records ``(file_name, row_no, raw_text)``: the ``ping_files`` table, or the lines of daily files."""
-    if _is_store(spark, source):
+    if is_store(spark, source):
         raise ValueError(f"{source} is a store of clean pings, but this job needs the feed as it was delivered")
     table = _table(spark, source, "ping_files", "file_name string, row_no bigint, raw_text string")
     return read_records(spark, list_daily_files(spark, source)) if table is None else table
@@ -117,7 +122,7 @@ def load_cleaned(spark: SparkSession, source: Source, lines: Lines, clean: Prepa
     """Like :func:`load_typed` for a way to ``clean`` pings. A store serves too, with its pings that have no time."""
     if isinstance(source, OnDates):
         return source.choose(load_cleaned(spark, source.source, lines, clean))
-    if _is_store(spark, source):
+    if is_store(spark, source):
         store = Store(spark, source)
         source = stored_pings(store).unionByName(untimed_pings(store))
     return load_typed(spark, source, lines, clean)
@@ -136,6 +141,40 @@ def load_clean(spark: SparkSession, source: Source, lines: Lines = None, fields:
     return load_cleaned(spark, source, lines, lambda raw: to_clean(on_lines(raw, lines), fields))
 
 
+def load_sample(spark: SparkSession, source: Source, lines: Lines = None) -> DataFrame:
+    """A few typed pings, from which ordered work learns where to cut large groups.
+
+    A feed is not counted, since its size is a good enough guide, and only the records that are drawn are parsed.
+    """
+    paths = source.source if isinstance(source, OnDates) else source
+    if isinstance(paths, DataFrame) or is_store(spark, paths):
+        return draw(load_valid(spark, source, lines)).dropna(subset=["ts"])
+    files, texts = FileSystem(spark), [paths] if isinstance(paths, str) else paths
+    if _holds(spark, paths, "pings.parquet"):
+        raw = draw(load_pings(spark, paths), files.size(f"{paths}/pings.parquet") // _PING_BYTES)
+    else:
+        size = sum(map(files.size, texts if is_text(spark, paths) else [f"{paths}/ping_files.parquet"]))
+        raw = complete_pings(draw(load_records(spark, paths), size // _PING_BYTES))
+    sample = only_lines(to_typed(raw), lines).dropna(subset=["ts"])
+    return source.choose(sample) if isinstance(source, OnDates) else sample
+
+
+def split_sorted_days(spark: SparkSession, source: Source, lines: Lines) -> tuple[DataFrame | None, Source | None]:
+    """The clean pings of the days that a store has sorted by line, stop and time, and a source for all other days.
+
+    Either may be ``None``. A day stays sorted until a later batch adds to it, and is again once the store is compacted.
+    """
+    paths, choose = (source.source, source.choose) if isinstance(source, OnDates) else (source, lambda pings: pings)
+    if not is_store(spark, paths):
+        return None, source
+    store = Store(spark, paths)
+    scattered, in_order = (
+        choose(only_lines(store.read(PINGS, days), lines)) if days else None
+        for days in store.scattered_partitions(PINGS)
+    )
+    return (None, source) if in_order is None else (in_order, scattered)
+
+
 def _load_archive(spark: SparkSession, source: Paths, name: str, schema: str) -> DataFrame:
     rows = _table(spark, source, name, schema)
     if rows is None:

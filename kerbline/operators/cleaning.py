@@ -11,8 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.parsing import blank_to_null, blank_to_zero, parse_as, parse_whole
+from kerbline.functions.parsing import (
+    blank_to_null,
+    blank_to_zero,
+    computed_once,
+    parse_as,
+    parse_epoch_micros,
+    parse_whole,
+)
 from kerbline.functions.times import UTC, local_clock, utc_date
+from kerbline.operators.records import is_complete, split_records
 from kerbline.schema import FIELD_TYPES, FIELDS, NULL_MARKER
 
 FINGERPRINT = ("fingerprint_high", "fingerprint_low")
@@ -38,6 +46,15 @@ def clean_text(raw: DataFrame) -> DataFrame:
     return text_fields(drop_null_markers(raw)).distinct()
 
 
+def by_true_day(records: DataFrame) -> DataFrame:
+    """The distinct sound records with a time, unchanged and in time order, under the ``file_name`` of their own day."""
+    sound = drop_null_markers(split_records(records).where(is_complete()))
+    timed = sound.select(computed_once(parse_epoch_micros("ts")).alias("ts"), "raw_text").dropna().distinct()
+    digits = F.replace(utc_date("ts").cast("string"), F.lit("-"))
+    named = timed.withColumn("file_name", F.concat(F.lit("pings."), digits, F.lit(".csv")))
+    return named.orderBy("file_name", "ts", "raw_text").select("file_name", "raw_text")
+
+
 def with_fingerprint(raw: DataFrame) -> DataFrame:
     """Add a 128-bit hash of the 15 text fields, as the two columns of ``FINGERPRINT``. All blanks hash alike.
 

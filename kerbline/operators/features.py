@@ -7,29 +7,41 @@ from kerbline.functions.flags import is_congested
 from kerbline.functions.parsing import computed_once
 from kerbline.functions.stats import finite
 from kerbline.functions.times import format_ctime, parse_ctime, utc_date
-from kerbline.operators.departures import STOP_ORDER, is_departure
+from kerbline.operators.departures import is_departure
 from kerbline.operators.grouping import greatest_per_group
-from kerbline.operators.sequences import with_next
-from kerbline.schema import LINE_DAY, LINE_STOP_DAY
+from kerbline.operators.sequences import Sample
+from kerbline.operators.slices import ShuffledSlices, least, total
+from kerbline.schema import LINE_DAY, LINE_STOP_DAY, STOP_ORDER
 
 FEATURES = ("congestions", "stops")
 LABEL = "avg_delay"
 
 
-def daily_features(pings: DataFrame) -> DataFrame:
-    """Congestion instants, stop departures, mean delay and first report per line and day, from clean pings."""
+def _on_tracks(pings: DataFrame) -> DataFrame:
+    """Every ping in the sequence of its stop, and a congested one also in a sequence of its line's congestion."""
     rows = pings.select(*LINE_STOP_DAY, *STOP_ORDER, "congestion").dropna(subset=["ts", "line_id"])
-    return (
-        with_next(rows, LINE_STOP_DAY, STOP_ORDER, ["at_stop"])
-        .groupBy(*LINE_DAY)
-        .agg(
-            F.count_distinct(F.when(is_congested(), F.col("ts"))).alias("congestions"),
-            F.count_if(is_departure() & F.isnotnull("stop_id")).alias("stops"),
-            F.avg("delay").alias(LABEL),
-            F.min("ts").alias("first_seen"),
-        )
-        .withColumn("first_seen", format_ctime("first_seen"))
+    tracks = F.when(is_congested(), F.lit([False, True])).otherwise(F.lit([False]))
+    tracked = rows.withColumn("is_jam", F.explode(tracks)).drop("congestion")
+    return tracked.withColumn("stop_id", F.when(~F.col("is_jam"), F.col("stop_id")))
+
+
+def daily_features(pings: DataFrame, sample: Sample = None) -> DataFrame:
+    """Congestion instants, stop departures, mean delay and first report per line and day, from clean pings.
+
+    All four come from one ordered pass: an instant of congestion is counted at its last ping, not by a distinct count.
+    """
+    is_jam, sample = F.col("is_jam"), None if sample is None else _on_tracks(sample)
+    delay_copies = F.when(~is_jam & F.isnotnull("delay"), F.col("copies"))
+    measured = ShuffledSlices(_on_tracks(pings), (*LINE_STOP_DAY, "is_jam"), STOP_ORDER, sample).measure(
+        LINE_DAY,
+        congestions=total(is_jam & ~F.col("ts").eqNullSafe(F.col("next.ts"))),
+        stops=total(is_departure() & F.isnotnull("stop_id")),
+        delays=total(delay_copies),
+        delay_sum=total(delay_copies * F.col("delay")),
+        first_ts=least(F.col("ts")),
     )
+    mean_delay, first_seen = F.try_divide("delay_sum", "delays"), format_ctime("first_ts")
+    return measured.select(*LINE_DAY, *FEATURES, mean_delay.alias(LABEL), first_seen.alias("first_seen"))
 
 
 def type_archive(archive: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.flags import is_congested
 from kerbline.functions.times import UTC, local_clock
-from kerbline.operators.sequences import with_next, with_running_sum
+from kerbline.operators.sequences import Sample, with_next, with_running_sum
 from kerbline.schema import JOURNEY
 
 # 2**14 buckets give a standard error of 0.8% in at most 16 KiB per sketch.
@@ -47,7 +47,7 @@ def scorecard(pings: DataFrame) -> DataFrame:
     )
 
 
-def peak_fleets(pings: DataFrame, time_zone: str = UTC, silence_seconds: int = 120) -> DataFrame:
+def peak_fleets(pings: DataFrame, time_zone: str = UTC, silence_seconds: int = 120, sample: Sample = None) -> DataFrame:
     """Per operator and local date: the most vehicles on the road at any ping, and when that was first reached.
 
     A vehicle is on the road for ``silence_seconds`` after a ping. Each ping adds it to a running count, until its next
@@ -56,7 +56,7 @@ def peak_fleets(pings: DataFrame, time_zone: str = UTC, silence_seconds: int = 1
     vehicle = ("operator", "vehicle_id")
     until = F.least("next.ts", F.col("ts") + F.expr(f"INTERVAL {silence_seconds} SECOND"))
     changes = (
-        with_next(pings.select(*vehicle, "ts").dropna(), vehicle, ["ts"], ["ts"])
+        with_next(pings.select(*vehicle, "ts").dropna(), vehicle, ["ts"], ["ts"], sample)
         .withColumn("until", until)
         .selectExpr("operator", "stack(2, ts, 1, until, -1) AS (ts, step)")
         .groupBy("operator", "ts")
@@ -64,7 +64,7 @@ def peak_fleets(pings: DataFrame, time_zone: str = UTC, silence_seconds: int = 1
     )
     peak = F.min(F.struct(-F.col("running_sum"), "ts"))["ts"]
     return (
-        with_running_sum(changes, ["operator"], ["ts"], "change")
+        with_running_sum(changes, ["operator"], ["ts"], "change", sample)
         .where("has_ping")
         .groupBy("operator", local_clock("ts", time_zone).cast("date").alias("local_date"))
         .agg(F.max("running_sum").alias("peak_vehicles"), peak.alias("peak_ts"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.sequences import with_running_sum
+from kerbline.session import checkpoint
 
 
 def least_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -45,7 +46,9 @@ def summarise_histogram(histogram: DataFrame, keys: Sequence[str], value: str, *
     The median of an even number of values is the mean of the middle two. A group's distinct values are sorted by
     as many tasks as they need; the built-in ``median`` holds them in the memory of one.
     """
-    counted = with_group_totals(with_running_sum(histogram, keys, [value], "count"), keys, _all=F.sum("count"))
+    histogram = checkpoint(histogram)
+    sizes = histogram.groupBy(*keys).agg(F.sum("count").alias("_all"))
+    counted = attach(with_running_sum(histogram, keys, [value], "count"), sizes, keys)
     past_half = 2 * F.col("running_sum") - F.col("_all")
     lower, upper = (F.min(F.when(side, F.col(value))).cast("double") for side in (past_half >= 0, past_half > 0))
     return counted.groupBy(*keys).agg(F.sum("count").alias("count"), ((lower + upper) / 2).alias("median"), *aggregates)

@@ -5,27 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.sequences import with_position
+from kerbline.operators.sequences import Sample, sorted_with_position, with_position
 
 PAGE_READINGS = 1_000
 
 
-def line_histories(pings: DataFrame) -> DataFrame:
-    """Every ping with its ``position`` in its line's whole history."""
+def line_histories(pings: DataFrame, sample: Sample = None) -> DataFrame:
+    """Every ping with its ``position`` in its line's whole history, sorted by line and position."""
     order = ("ts", "vehicle_id", "stop_id", "delay")
     rows = pings.select("line_id", *order).dropna(subset=["ts", "line_id"])
-    return with_position(rows, ["line_id"], order).select("line_id", "position", *order)
+    return sorted_with_position(rows, ["line_id"], order, sample).select("line_id", "position", *order)
+
+
+def _timed(pings: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    return pings.select(*keys, "ts", *values).dropna(subset=["ts", *keys])
+
+
+def reading_entries(pings: DataFrame, keys: Sequence[str], values: Sequence[str], sample: Sample = None) -> DataFrame:
+    """The entries of :func:`reading_lists` as sorted rows, from which lists of any length can be written to a file."""
+    return sorted_with_position(_timed(pings, keys, values), keys, ("ts", *values), sample)
 
 
 def _readings(values: Sequence[str]) -> list[Column]:
     return [F.count("*").alias("pings"), F.sort_array(F.collect_list(F.struct("ts", *values))).alias("readings")]
 
 
-def reading_pages(pings: DataFrame, keys: Sequence[str], values: Sequence[str], size: int = PAGE_READINGS) -> DataFrame:
+def reading_pages(
+    pings: DataFrame, keys: Sequence[str], values: Sequence[str], size: int = PAGE_READINGS, sample: Sample = None
+) -> DataFrame:
     """Each group's sorted ``(ts, *values)`` in lists of ``size``, numbered by ``page``. The last holds the rest."""
-    order = ("ts", *values)
     return (
-        with_position(pings.select(*keys, *order).dropna(subset=["ts", *keys]), keys, order)
+        with_position(_timed(pings, keys, values), keys, ("ts", *values), sample=sample)
         .groupBy(*keys, F.expr(f"(position - 1) DIV {size} + 1").alias("page"))
         .agg(F.min("ts").alias("page_start"), *_readings(values))
     )
@@ -34,6 +44,6 @@ def reading_pages(pings: DataFrame, keys: Sequence[str], values: Sequence[str],
 def reading_lists(pings: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One sorted list of ``(ts, *values)`` per group. The keys should include the day.
 
-    The list has to fit in one row; where a group is too large for that, use :func:`reading_pages`.
+    The list has to fit in one row; for larger groups there are :func:`reading_pages` and :func:`reading_entries`.
     """
-    return pings.dropna(subset=["ts", *keys]).groupBy(*keys).agg(*_readings(values))
+    return _timed(pings, keys, values).groupBy(*keys).agg(*_readings(values))

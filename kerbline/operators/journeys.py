@@ -10,18 +10,18 @@ from kerbline.functions.geo import great_circle_metres, has_valid_position
 from kerbline.functions.stats import varies
 from kerbline.functions.times import MICROS_PER_SECOND, micros_between, utc_date
 from kerbline.operators.grouping import greatest_per_group, least_per_group, summarise_histogram
-from kerbline.operators.sequences import with_next, with_run_number
+from kerbline.operators.sequences import Sample, with_next, with_run_number
 from kerbline.schema import JOURNEY, VEHICLE_DAY
 
 
-def stop_visits(pings: DataFrame) -> DataFrame:
+def stop_visits(pings: DataFrame, sample: Sample = None) -> DataFrame:
     """Each unbroken stand of a vehicle at a stop, numbered per vehicle and day, from clean pings."""
     order = ("ts", "line_id", "stop_id", "at_stop", "delay")
     rows = pings.select(*VEHICLE_DAY, *order).dropna(subset=["ts", "line_id", "stop_id", "vehicle_id"])
     standing_at = F.when(is_standing(), F.struct("line_id", "stop_id"))
     first, last = F.min(F.struct("ts", "delay")), F.max(F.struct("ts", "delay"))
     return (
-        with_run_number(rows, VEHICLE_DAY, order, standing_at)
+        with_run_number(rows, VEHICLE_DAY, order, standing_at, sample)
         .groupBy(*VEHICLE_DAY, F.col("run").cast("int").alias("visit_no"), "line_id", "stop_id")
         .agg(
             F.count("*").alias("pings"),
@@ -58,10 +58,10 @@ def arrivals(pings: DataFrame, journey: Sequence[str] = JOURNEY) -> DataFrame:
     return least_per_group(pings.where(is_standing()).dropna(subset=[*keys, "ts"]), keys, ("ts", "delay"))
 
 
-def runs(arrived: DataFrame) -> DataFrame:
+def runs(arrived: DataFrame, sample: Sample = None) -> DataFrame:
     """The ride between each two consecutive arrivals of a journey: its ``micros`` and its ``delay_gain``."""
     return (
-        with_next(arrived, JOURNEY, ("ts", "stop_id"), ("ts", "stop_id", "delay"))
+        with_next(arrived, JOURNEY, ("ts", "stop_id"), ("ts", "stop_id", "delay"), sample)
         .dropna(subset=["next"])
         .select(
             "line_id",
@@ -73,11 +73,11 @@ def runs(arrived: DataFrame) -> DataFrame:
     )
 
 
-def segment_times(pings: DataFrame) -> DataFrame:
+def segment_times(pings: DataFrame, sample: Sample = None) -> DataFrame:
     """Runs, exact median travel time and mean delay gained per line and pair of consecutively served stops."""
     segment = ("line_id", "from_stop", "to_stop")
     histogram = (
-        runs(arrivals(pings.dropna(subset=["delay"])))
+        runs(arrivals(pings.dropna(subset=["delay"])), sample)
         .groupBy(*segment, "micros")
         .agg(F.count("*").alias("count"), F.sum("delay_gain").alias("gain"))
     )
@@ -89,14 +89,15 @@ def segment_times(pings: DataFrame) -> DataFrame:
     )
 
 
-def delay_by_state(pings: DataFrame) -> DataFrame:
+def delay_by_state(pings: DataFrame, sample: Sample = None) -> DataFrame:
     """Per line, day and state of its buses: the hops between clean pings, their time, and the delay won and lost.
 
     A hop counts for the day and the state of its later ping.
     """
     order = ("ts", "delay", "at_stop", "congestion")
+    rows = pings.select(*JOURNEY, *order).dropna(subset=[*JOURNEY, "ts", "delay"])
     hops = (
-        with_next(pings.select(*JOURNEY, *order).dropna(subset=[*JOURNEY, "ts", "delay"]), JOURNEY, order, order)
+        with_next(rows, JOURNEY, order, order, sample)
         .dropna(subset=["next"])
         .withColumn("seconds", micros_between("ts", "next.ts") / MICROS_PER_SECOND)
         .selectExpr("line_id", "seconds", "bigint(next.delay) - delay AS rise", "next.*")
@@ -111,7 +112,7 @@ def delay_by_state(pings: DataFrame) -> DataFrame:
     )
 
 
-def turnarounds(pings: DataFrame) -> DataFrame:
+def turnarounds(pings: DataFrame, sample: Sample = None) -> DataFrame:
     """Per line: its buses' rest before a journey, and how much of the last one's delay they carry over.
 
     Journeys of a vehicle that overlap in time make no turnaround. Repeated pings change nothing.
@@ -126,7 +127,7 @@ def turnarounds(pings: DataFrame) -> DataFrame:
     order = ("ts", "line_id", "vehicle_journey_id")
     layover = micros_between("end.ts", "next.ts") / MICROS_PER_SECOND
     return (
-        with_next(spans, ("timeframe", "vehicle_id"), order, ("ts", "line_id", "delay"))
+        with_next(spans, ("timeframe", "vehicle_id"), order, ("ts", "line_id", "delay"), sample)
         .where(layover >= 0)
         .groupBy(F.col("next.line_id").alias("line_id"))
         .agg(
@@ -139,7 +140,9 @@ def turnarounds(pings: DataFrame) -> DataFrame:
     )
 
 
-def daily_distances(pings: DataFrame, max_gap_seconds: int = 120, max_speed: float = 40.0) -> DataFrame:
+def daily_distances(
+    pings: DataFrame, max_gap_seconds: int = 120, max_speed: float = 40.0, sample: Sample = None
+) -> DataFrame:
     """Metres driven and mean speed per vehicle and day, over the hops between consecutive clean positions.
 
     A hop is rejected if it takes no time, takes more than ``max_gap_seconds``, or is faster than ``max_speed``
@@ -147,7 +150,7 @@ def daily_distances(pings: DataFrame, max_gap_seconds: int = 120, max_speed: flo
     """
     fix = ("ts", "lon", "lat")
     fixes = pings.where(has_valid_position()).dropna(subset=["ts", "vehicle_id"]).select(*VEHICLE_DAY, *fix)
-    hops = with_next(fixes, VEHICLE_DAY, fix, fix).select(
+    hops = with_next(fixes, VEHICLE_DAY, fix, fix, sample).select(
         *VEHICLE_DAY,
         (micros_between("ts", "next.ts") / MICROS_PER_SECOND).alias("duration"),
         great_circle_metres("lon", "lat", "next.lon", "next.lat").alias("length"),

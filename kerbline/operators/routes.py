@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.times import MICROS_PER_SECOND, micros_between
 from kerbline.operators.journeys import arrivals
-from kerbline.operators.sequences import with_next
+from kerbline.operators.sequences import Sample, with_next
 from kerbline.schema import JOURNEY
 
 # The ordering travels with the tasks, so executors need pandas but not this package.
@@ -56,7 +56,7 @@ def _profile(stops: pd.DataFrame) -> pd.DataFrame:
     return ordered.assign(avg_elapsed_seconds=list(elapsed.values()), position=range(1, len(ordered) + 1))
 
 
-def route_profiles(pings: DataFrame) -> DataFrame:
+def route_profiles(pings: DataFrame, sample: Sample = None) -> DataFrame:
     """The stops of each line and direction by ``position``, with their arrivals and the mean delay on arriving.
 
     Journeys may start midway or skip stops; one that comes back to a stop counts for its first visit. A journey counts
@@ -64,7 +64,7 @@ def route_profiles(pings: DataFrame) -> DataFrame:
     """
     trip = (*JOURNEY, "direction")
     rides = (
-        with_next(arrivals(pings, trip), trip, ("ts", "stop_id"), ("ts", "stop_id"))
+        with_next(arrivals(pings, trip), trip, ("ts", "stop_id"), ("ts", "stop_id"), sample)
         .groupBy(*_ROUTE, "stop_id", F.col("next.stop_id").alias("to_stop"))
         .agg(
             F.count("*").alias("runs"),

@@ -1,107 +1,83 @@
-"""Ordered work within groups that may be too large for one task.
-
-A window over a line, stop or vehicle puts that whole group in one task, and one such key can hold a large share of
-all pings, even at a single instant. These operators draw a few rows per task at random as *cuts*. In the order of the
-keys and ``order`` columns the cuts divide all rows into *slices* of similar size, and the window runs within each
-slice. A slice begins with its cut, so the row after a slice is known without looking at the next one, and sums are
-carried over in one row per cut. The outcome is that of one window over the whole group, and the rows are shuffled
-once. Nulls come first, and null keys make a group like any other.
+"""Window functions for groups that may be too large for one task.
+
+Each gives what one window over the whole group gives. Nulls come first, null keys make a group like any other, and the
+columns that ``order`` does not name settle its ties. The rows are read once, shuffled once and never saved, unless they
+are flooded with equal ones, which takes two more shuffles of the distinct rows. For ``sample``, see :meth:`Cuts.of`.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.parsing import computed_once
-from kerbline.session import checkpoint, task_count
-
-_CUTS_PER_TASK = 8
-
-
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, WindowSpec]:
-    """Add ``_slice``, and as ``_beyond`` the next cut if it is of the same group. Also gives the window of a slice."""
-    # The numbers let a flood of equal rows be cut too. The checkpoint keeps them, and so the cuts, from changing.
-    rows = checkpoint(rows.withColumn("_number", F.monotonically_increasing_id()))
-    place = F.struct(*keys, *(name for name in order if name not in keys), "_number")
-    wanted = _CUTS_PER_TASK * task_count(rows.sparkSession)
-    halvings = wanted.bit_length()
-    drawn = rows.where(F.pmod(F.xxhash64("_number"), F.lit(rows.count() // wanted + 1)) == 0)
-    cuts = drawn.orderBy(F.xxhash64("_number")).limit(2**halvings - 1).agg(F.sort_array(F.collect_list(place))).scalar()
-
-    rows, passed = rows.withColumns({"_place": place, "_slice": F.lit(0)}), F.col("_slice")
-    for step in (2**power for power in reversed(range(halvings))):
-        is_past = F.get(cuts, passed + step - 1) <= F.col("_place")
-        rows = rows.withColumn("_slice", passed + F.when(is_past, step).otherwise(0))
-    rows = rows.withColumn("_slice", computed_once(passed))
-    in_group = F.struct(*(f"_beyond.{name}" for name in keys)) == F.struct(*keys)
-    rows = rows.withColumn("_beyond", F.get(cuts, passed)).withColumn("_beyond", F.when(in_group, F.col("_beyond")))
-    return rows.drop("_place", "_number"), Window.partitionBy("_slice", *keys).orderBy(*order)
+from kerbline.operators.cuts import Cuts
+from kerbline.operators.slices import Measure, ShuffledSlices, join_by_slice, least, total
 
+Names = Sequence[str]
+Sample = DataFrame | None
 
-def _with_following(sliced: DataFrame, within: WindowSpec, columns: Sequence[str]) -> DataFrame:
-    beyond = F.when(F.col("_beyond").isNotNull(), F.struct(*(f"_beyond.{name}" for name in columns)))
-    following = F.coalesce(F.lead(F.struct(*columns)).over(within), "_following")
-    return sliced.withColumn("_following", beyond).withColumn("next", following)
 
-
-def _with_total(
-    sliced: DataFrame, within: WindowSpec, keys: Sequence[str], add_value: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Add ``_total``, the sum up to each row of the ``_value`` that ``add_value`` gives the rows of a slice."""
-    group = F.struct(*keys).alias("_group")
-    through_slice = F.sum("_value").over(Window.partitionBy(*keys).orderBy("_slice"))
+def _accumulated(dealt: DataFrame, cuts: Cuts, measure: Measure) -> DataFrame:
+    """Add the measure of the group ``_so_far`` and ``_overall``. The first counts all copies of the row itself."""
+    valued, whole = dealt.withColumn("_term", measure.term), (Window.unboundedPreceding, Window.unboundedFollowing)
+    of_group, aggregate = Window.partitionBy(*cuts.keys).orderBy("_slice"), measure.aggregate("_term")
     carried = (
-        add_value(sliced.where("_beyond IS NOT NULL"))
-        .groupBy("_slice", *keys)
-        .agg(F.sum("_value").alias("_value"))
-        .withColumn("_carried", through_slice)
-        .select(group, (F.col("_slice") + 1).alias("_slice"), "_carried")
+        valued.where("_is_cut")
+        .groupBy("_slice", *cuts.keys)
+        .agg(aggregate.alias("_term"))
+        .withColumn("_carried", aggregate.over(of_group.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_overall", aggregate.over(of_group.rowsBetween(*whole)))
+        .drop("_term")
     )
-    so_far = F.sum("_value").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    # There is at most one carried sum for each cut.
-    started = sliced.select("*", group).join(F.broadcast(carried), ["_group", "_slice"], "left")
-    return add_value(started).withColumn("_total", so_far + F.zeroifnull("_carried"))
-
-
-def _extended(order: Sequence[str], columns: Sequence[str]) -> list[str]:
-    """Columns that are looked ahead at settle any remaining ties, so that a cut holds their values."""
-    return list(dict.fromkeys([*order, *columns]))
+    so_far = aggregate.over(cuts.window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    overall = F.coalesce("_overall", aggregate.over(cuts.window.rowsBetween(*whole)))
+    joined = join_by_slice(valued, carried, cuts.keys)
+    return cuts.expand(joined.withColumns({"_so_far": measure.combine(so_far, F.col("_carried")), "_overall": overall}))
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def with_next(rows: DataFrame, keys: Names, order: Names, columns: Names, sample: Sample = None) -> DataFrame:
     """Add ``next``, a struct of the ``columns`` of the following row in the group, or null for its last row."""
-    return _with_following(*_sliced(rows, keys, _extended(order, columns)), columns).select(*rows.columns, "next")
+    following = F.when(F.isnotnull("next"), F.struct(*(f"next.{name}" for name in columns))).alias("next")
+    return ShuffledSlices(rows, keys, [*order, *columns], sample).each_copy().select(*rows.columns, following)
 
 
 def with_position(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], look_ahead: Sequence[str] = ()
+    rows: DataFrame, keys: Names, order: Names, look_ahead: Names = (), sample: Sample = None
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the next row's ``look_ahead`` columns as ``next_*``."""
-    sliced, within = _sliced(rows, keys, _extended(order, look_ahead))
-    counted = _with_total(sliced, within, keys, lambda part: part.withColumn("_value", F.lit(1)))
-    counted = _with_following(counted, within, look_ahead) if look_ahead else counted
-    following = (f"next.{name} AS next_{name}" for name in look_ahead)
-    return counted.selectExpr(*rows.columns, "_total AS position", *following)
+    numbered = ShuffledSlices(rows, keys, [*order, *look_ahead], sample).each_copy()
+    return numbered.selectExpr(*rows.columns, "position", *(f"next.{name} AS next_{name}" for name in look_ahead))
 
 
-def with_running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
-    """Add ``running_sum``, the sum of a column without nulls over the group's rows up to and including each."""
-    sliced, within = _sliced(rows, keys, _extended(order, [value]))
-    summed = _with_total(sliced, within, keys, lambda part: part.withColumn("_value", F.col(value)))
-    return summed.selectExpr(*rows.columns, "_total AS running_sum")
+def sorted_with_position(rows: DataFrame, keys: Names, order: Names, sample: Sample = None) -> DataFrame:
+    """Add ``position`` and ``group_size``, and leave all rows sorted by keys and position, for writing to files.
+
+    The one shuffle deals the rows into ranges, and a range's positions start from the counts of those before it.
+    """
+    cuts = Cuts.of(rows, keys, order, sample, is_sorting=True)
+    counted = _accumulated(cuts.deal(rows), cuts, total(F.col("copies")))
+    return counted.selectExpr(*rows.columns, "_so_far - _later_copies AS position", "_overall AS group_size")
+
+
+def with_running_sum(rows: DataFrame, keys: Names, order: Names, value: str, sample: Sample = None) -> DataFrame:
+    """Add ``running_sum``, the sum of whole numbers without nulls over the group's rows up to and including each."""
+    cuts = Cuts.of(rows, keys, [*order, value], sample)
+    summed = _accumulated(cuts.deal(rows), cuts, total(F.col(value) * F.col("copies")))
+    return summed.selectExpr(*rows.columns, f"_so_far - _later_copies * {value} AS running_sum")
 
 
-def with_run_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Column) -> DataFrame:
+def with_running_min(rows: DataFrame, keys: Names, order: Names, value: Column, sample: Sample = None) -> DataFrame:
+    """Add ``running_min``, the least value of the group's rows up to and including each; null until there is one."""
+    cuts = Cuts.of(rows, keys, order, sample)
+    return _accumulated(cuts.deal(rows), cuts, least(value)).selectExpr(*rows.columns, "_so_far AS running_min")
+
+
+def with_run_number(rows: DataFrame, keys: Names, order: Names, state: Column, sample: Sample = None) -> DataFrame:
     """Keep the rows that have a ``state``, and add ``run``, which numbers the runs of each group from 1.
 
     A run is a longest stretch of consecutive rows with the same state; a null state ends it.
     """
-    sliced, within = _sliced(rows.withColumn("_state", state), keys, [*order, "_state"])
-    ends_run = F.expr("int(_state IS NOT NULL AND NOT _state <=> next._state)")
-
-    def mark_ends(part: DataFrame) -> DataFrame:
-        return _with_following(part, within, ["_state"]).withColumn("_value", ends_run)
-
-    ended = _with_total(sliced, within, keys, mark_ends)
-    return ended.where("_state IS NOT NULL").selectExpr(*rows.columns, "_total - _value + 1 AS run")
+    slices = ShuffledSlices(rows.withColumn("_state", state), keys, order, sample)
+    ends_run = total(F.expr("_state IS NOT NULL AND NOT _state <=> next._state"))
+    ended = _accumulated(slices.linked(), slices.cuts, ends_run)
+    return ended.where("_state IS NOT NULL").selectExpr(*rows.columns, "_so_far - _term + 1 AS run")

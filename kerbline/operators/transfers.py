@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.flags import is_standing
 from kerbline.functions.times import MICROS_PER_SECOND, micros_between, period_number
+from kerbline.operators.cuts import draw
 from kerbline.operators.grouping import attach
-from kerbline.operators.sequences import with_running_sum
+from kerbline.operators.sequences import with_running_min
 from kerbline.schema import JOURNEY
 from kerbline.session import checkpoint
 
@@ -21,14 +22,16 @@ def _hoping_to_change(arrived: DataFrame, leaving: DataFrame, max_wait_seconds:
     return hoping.where("from_line != to_line").drop("period")
 
 
-def _with_next_leaving(hoping: DataFrame, leaving: DataFrame) -> DataFrame:
-    """An as-of join without pairs: an arrival that n buses of a line have left before can take the (n + 1)-th."""
-    events = hoping.withColumn("leaves", F.lit(0)).unionByName(
-        leaving.withColumn("leaves", F.lit(1)), allowMissingColumns=True
+def _with_next_leaving(hoping: DataFrame, leaving: DataFrame, some_hoping: DataFrame) -> DataFrame:
+    """An as-of join without pairs: going back in time, each arrival takes the earliest leaving that was passed."""
+    events, sample = (
+        arrived.unionByName(left, allowMissingColumns=True).withColumn("ago", -F.unix_micros("ts"))
+        for arrived, left in ((hoping, leaving), (some_hoping, draw(leaving)))
     )
-    counted = checkpoint(with_running_sum(events, _ONWARD, ("ts", "leaves"), "leaves"))
-    buses = counted.where("leaves = 1").selectExpr(*_ONWARD, "running_sum - 1 AS running_sum", "ts AS leave_ts")
-    return attach(counted.where("leaves = 0"), buses, [*_ONWARD, "running_sum"])
+    # Leavings have no line to come from, and nulls come first, so an arrival catches a bus that leaves at that instant.
+    leaves_at = F.when(F.isnull("from_line"), F.col("ts"))
+    passed = with_running_min(events, _ONWARD, ("ago", "from_line"), leaves_at, draw(sample, least_rows=0))
+    return passed.dropna(subset=["from_line"]).withColumnRenamed("running_min", "leave_ts")
 
 
 def transfer_waits(pings: DataFrame, max_wait_seconds: int = 3_600) -> DataFrame:
@@ -47,6 +50,7 @@ def transfer_waits(pings: DataFrame, max_wait_seconds: int = 3_600) -> DataFrame
     )
     leaving = calls.selectExpr("stop_id", "from_line AS to_line", "leave_ts AS ts").distinct()
     hoping = _hoping_to_change(calls.groupBy("stop_id", "from_line", "ts").count(), leaving, max_wait_seconds)
+    some_hoping = _hoping_to_change(draw(calls).drop("leave_ts"), leaving, max_wait_seconds)
     wait = micros_between("ts", "leave_ts") / MICROS_PER_SECOND
     measures = {
         "connections": F.sum("count"),
@@ -54,7 +58,7 @@ def transfer_waits(pings: DataFrame, max_wait_seconds: int = 3_600) -> DataFrame
         "max_wait_seconds": F.max(wait),
     }
     connections = (
-        _with_next_leaving(hoping, leaving)
+        _with_next_leaving(hoping, leaving, some_hoping)
         .where(wait <= max_wait_seconds)
         .groupBy("stop_id", "from_line", "to_line")
         .agg(*(measure.alias(name) for name, measure in measures.items()))

@@ -1,13 +1,21 @@
 """Jobs that check the daily files as delivered, before any cleaning."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from kerbline.inputs import Paths, load_pings, load_records
 from kerbline.operators import deliveries, profiling
+from kerbline.operators.cleaning import by_true_day
 from kerbline.operators.records import complete_pings, split_records
 from kerbline.session import output_path
-from kerbline.sources.feed import list_daily_files, read_csv_records, read_records, write_daily_files
+from kerbline.sources.feed import (
+    list_daily_files,
+    read_csv_records,
+    read_numbered_records,
+    read_records,
+    write_daily_files,
+)
 from kerbline.sources.filesystem import FileSystem
+from kerbline.sources.single_files import write_single_files
 
 # The operator code that is looked for unless another is given.
 DEFAULT_OPERATOR = "RD"
@@ -48,6 +56,17 @@ def restore_daily_files(spark: SparkSession, source: Paths, output: str | None =
     return load_records(spark, folder).drop("row_no")
 
 
+def republish_daily_files(spark: SparkSession, source: Paths, output: str | None = None) -> DataFrame:
+    """Publish the feed again as one clean, time-ordered file per true day, and return the lines as read back.
+
+    Late records move to the file of their own day, and broken and repeated ones are left out. The files are a feed
+    themselves, and republishing them changes nothing.
+    """
+    folder = output_path(spark, output, "feed")
+    write_single_files(by_true_day(load_records(spark, source)), folder, DataFrameWriter.text)
+    return read_numbered_records(spark, list_daily_files(spark, folder))
+
+
 def union_days(spark: SparkSession, source: Paths, delivered: str | None = None) -> DataFrame:
     """Put stored pings and newly ``delivered`` records together, and count rows and repeats per day.
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.times import UTC
-from kerbline.inputs import Source, load_clean, load_valid
+from kerbline.inputs import Source, load_clean, load_sample, load_valid
+from kerbline.models.operator_effects import adjusted_delays
 from kerbline.operators import fleet
 from kerbline.schema import DELAY_FIELDS
 from kerbline.session import output_path
@@ -23,6 +24,11 @@ def operator_latency(spark: SparkSession, source: Source) -> DataFrame:
     return fleet.operator_delays(pings)
 
 
+def operator_adjusted_delay(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare the operators' delays fairly, apart from the lines and days that each happens to run."""
+    return adjusted_delays(load_clean(spark, source, fields=(*DELAY_FIELDS, "operator")))
+
+
 def operator_daily_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Report the fleet, lines, delay and congestion of each operator, per day and, under a null date, overall."""
     pings = load_clean(spark, source, fields=(*DELAY_FIELDS, "operator", "vehicle_id", "congestion", "at_stop"))
@@ -31,7 +37,7 @@ def operator_daily_scorecard(spark: SparkSession, source: Source) -> DataFrame:
 
 def peak_fleet(spark: SparkSession, source: Source, time_zone: str = UTC) -> DataFrame:
     """Find the most buses that each operator has on the road at once, and when, for each day of a time zone."""
-    return fleet.peak_fleets(load_valid(spark, source), time_zone)
+    return fleet.peak_fleets(load_valid(spark, source), time_zone, sample=load_sample(spark, source))
 
 
 def operator_peak_fleet(spark: SparkSession, source: Source) -> DataFrame:

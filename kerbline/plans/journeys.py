@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.inputs import Lines, Source, load_clean, load_valid
+from kerbline.inputs import Lines, Source, load_clean, load_sample, load_valid
 from kerbline.models import arrival_times
 from kerbline.operators import journeys, network, routes, transfers
 from kerbline.operators.series import TRAIN_POINTS
@@ -14,7 +14,7 @@ from kerbline.sources.csv_files import write_csv
 def stop_visits(spark: SparkSession, source: Source) -> DataFrame:
     """Turn each vehicle's standing pings into stop visits, with dwell time and the delay on arriving and leaving."""
     pings = load_clean(spark, source, fields=STOP_FIELDS)
-    return journeys.stop_visits(pings)
+    return journeys.stop_visits(pings, load_sample(spark, source))
 
 
 def journey_summaries(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,18 +25,18 @@ def journey_summaries(spark: SparkSession, source: Source) -> DataFrame:
 
 def segment_travel_times(spark: SparkSession, source: Source) -> DataFrame:
     """Find where lines lose time: travel time and delay gained between consecutively served stops."""
-    return journeys.segment_times(load_valid(spark, source))
+    return journeys.segment_times(load_valid(spark, source), load_sample(spark, source))
 
 
 def route_delay_profile(spark: SparkSession, source: Source, lines: Lines = None) -> DataFrame:
     """Put each line's stops in running order, and show how delay builds up along the route."""
-    return routes.route_profiles(load_valid(spark, source, lines))
+    return routes.route_profiles(load_valid(spark, source, lines), load_sample(spark, source, lines))
 
 
 def vehicle_daily_distance(spark: SparkSession, source: Source) -> DataFrame:
     """Measure every vehicle's daily distance and mean speed, leaving out jumps in position and silences."""
     pings = load_clean(spark, source, fields=("ts", "vehicle_id", "lon", "lat"))
-    return journeys.daily_distances(pings)
+    return journeys.daily_distances(pings, sample=load_sample(spark, source))
 
 
 def fastest_stop_times(spark: SparkSession, source: Source, origin_line: int = 747) -> DataFrame:
@@ -52,12 +52,13 @@ def shared_stop_delay_correlation(spark: SparkSession, source: Source) -> DataFr
 
 def delay_attribution(spark: SparkSession, source: Source, lines: Lines = None) -> DataFrame:
     """Show how much delay each line gains and recovers per day at stops, in congestion and running freely."""
-    return journeys.delay_by_state(load_clean(spark, source, lines, (*JOURNEY, "ts", "delay", "at_stop", "congestion")))
+    pings = load_clean(spark, source, lines, (*JOURNEY, "ts", "delay", "at_stop", "congestion"))
+    return journeys.delay_by_state(pings, load_sample(spark, source, lines))
 
 
 def knock_on_delays(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how much delay each line's buses bring along from their last journey, and how long they rest between."""
-    return journeys.turnarounds(load_valid(spark, source))
+    return journeys.turnarounds(load_valid(spark, source), load_sample(spark, source))
 
 
 def transfer_waits(spark: SparkSession, source: Source, max_wait_seconds: int = 3_600) -> DataFrame:

@@ -7,14 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.incremental import delays, pings
-from kerbline.inputs import Paths, load_clean, load_delay_series, load_pings, ping_file_names
+from kerbline.inputs import (
+    Lines,
+    Paths,
+    is_store,
+    load_clean,
+    load_delay_series,
+    load_pings,
+    only_lines,
+    ping_file_names,
+)
 from kerbline.operators.delays import daily_delays
 from kerbline.operators.series import to_series
 from kerbline.schema import DELAY_FIELDS
 from kerbline.session import output_path
 from kerbline.sources.feed import list_daily_files, read_records
+from kerbline.sources.filesystem import FileSystem
 from kerbline.sources.store import Store
 
+# The line that is looked up unless others are given.
+DEFAULT_LINES = (747,)
+
 
 def _load_new_files(store: Store, source: Paths, files_per_batch: int | None) -> None:
     waiting = [file for file in list_daily_files(store.spark, source) if file.name not in store.finished_inputs]
@@ -39,6 +52,48 @@ def resume_file_ingest(
     return pings.day_accounts(store)
 
 
+def store_pings(spark: SparkSession, source: Paths, output: str | None = None) -> DataFrame:
+    """Add the clean pings of a table or of daily files to a store, line by line, and describe the stored days.
+
+    Unlike ``ingest_daily_files`` this keeps no quarantine, so pings without a time are not stored at all.
+    """
+    store = Store(spark, output_path(spark, output, "pings"))
+    with store.batch() as batch:
+        pings.append_unseen(batch, pings.PINGS, load_pings(spark, source), required=["ts"])
+    return pings.day_accounts(store)
+
+
+def compact_store(spark: SparkSession, source: str) -> DataFrame:
+    """Sort again the stored days that several batches added to, and describe all days.
+
+    Afterwards each day has few files, and the jobs on departures read it in order, without shuffling its pings.
+    """
+    store = Store(spark, source)
+    scattered, _ = store.scattered_partitions(pings.PINGS)
+    if scattered:
+        with store.batch() as batch:
+            batch.compact(pings.PINGS, scattered)
+    return pings.day_accounts(store)
+
+
+def look_up_lines(spark: SparkSession, source: str, lines: Lines = DEFAULT_LINES) -> DataFrame:
+    """Fetch the whole history of some lines from a store, skipping the row groups that hold only other lines."""
+    if FileSystem(spark).entries(source) and not is_store(spark, source):
+        raise ValueError(f"{source} is not a store of clean pings")
+    return only_lines(pings.stored_pings(Store(spark, source)), lines)
+
+
+def line_history_lookup(
+    spark: SparkSession, source: Paths, output: str | None = None, lines: Lines = DEFAULT_LINES
+) -> DataFrame:
+    """Store the clean pings of all lines, unless the source is a store already, and look some lines up there."""
+    if is_store(spark, source):
+        return look_up_lines(spark, source, lines)
+    store = output_path(spark, output, "pings")
+    store_pings(spark, source, store)
+    return look_up_lines(spark, store, lines)
+
+
 def upsert_daily_delays(spark: SparkSession, source: Paths, output: str | None = None, batches: int = 3) -> DataFrame:
     """Apply the new files, in name order, to a table of daily line delays; late pings correct their own days.
 

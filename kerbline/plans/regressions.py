@@ -7,15 +7,15 @@ The source is archived line features, unless a job says that it starts from ping
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.inputs import Lines, Paths, Source, load_clean, load_line_features
-from kerbline.models import forests, line_forests, linear, ping_delays, splits
+from kerbline.inputs import Lines, Paths, Source, load_clean, load_line_features, load_sample
+from kerbline.models import forests, line_forests, linear, next_day, ping_delays, splits
 from kerbline.models.forests import MAX_DEPTH, TREES
 from kerbline.models.splits import SEED, TEST_PERCENT
 from kerbline.operators import features
 from kerbline.operators.series import TRAIN_POINTS
 from kerbline.schema import DELAY_FIELDS, LINE_FEATURES, STOP_FIELDS, column_names
 from kerbline.session import output_path
-from kerbline.sources.csv_files import save_and_reload
+from kerbline.sources.csv_files import save_and_reload, write_csv
 
 
 def _examples(spark: SparkSession, source: Paths, lines: Lines) -> DataFrame:
@@ -25,7 +25,7 @@ def _examples(spark: SparkSession, source: Paths, lines: Lines) -> DataFrame:
 def daily_line_features(spark: SparkSession, source: Source, lines: Lines = None) -> DataFrame:
     """Build the regression input from pings: congestion count, stop count and mean delay per line and day."""
     pings = load_clean(spark, source, lines, fields=(*STOP_FIELDS, "congestion"))
-    return features.daily_features(pings)
+    return features.daily_features(pings, load_sample(spark, source, lines))
 
 
 def reload_feature_file(
@@ -137,3 +137,19 @@ def ping_delay_model(
     """Learn from pings to predict a ping's delay by its line, stop, hour and congestion, and score it on later days."""
     pings = load_clean(spark, source, lines, fields=(*DELAY_FIELDS, "direction", "stop_id", "congestion"))
     return ping_delays.score_later_days(pings, train_days)
+
+
+def next_day_delay_model(
+    spark: SparkSession, source: Paths, output: str | None = None, train_days: int = TRAIN_POINTS, lines: Lines = None
+) -> DataFrame:
+    """Forecast each line's next daily delay with one model of all lines: for the held-out days, and for the day after.
+
+    Writes the Parquet table ``predictions``, and the CSV folder ``errors`` with the number of held-out days and the
+    root mean squared error of the model and of the previous day's delay.
+    """
+    folder = output_path(spark, output, "next-day")
+    predictions = next_day.forecast(_examples(spark, source, lines), train_days)
+    predictions.write.parquet(f"{folder}/predictions")
+    written = spark.read.schema(predictions.schema).parquet(f"{folder}/predictions")
+    write_csv(next_day.held_out_errors(written), f"{folder}/errors")
+    return written

@@ -25,15 +25,22 @@ SNAPSHOTS = "snapshots"
 SNAPSHOT_EVERY = 32
 # A replaced partition stays for so many commits, for the readers that opened the store before.
 GRACE_COMMITS = 8
+# Sorted tables have small row groups, since those are what a reader can skip.
+SORTED_ROW_GROUP_BYTES = 1 << 24
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. Its partition column must never be null, and must have few values, such as days."""
+    """A table of a store. Its partition column must never be null, and must have few values, such as days.
+
+    With an ``order``, a batch sorts each partition across all its files, and a filter on the first of those columns
+    skips most row groups by their statistics.
+    """
 
     name: str
     schema: str
     partition: str
+    order: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -126,6 +133,12 @@ class Store:
         """The partitions of a table in which ``rows`` would lie."""
         return self.read(table, table.partitions_of(rows) if self._batches.get(table.name) else ())
 
+    def scattered_partitions(self, table: Table) -> tuple[set[str], set[str]]:
+        """The partitions of a table that lie in several batches, and so in no one order, and then all the others."""
+        live = self._batches.get(table.name, {})
+        scattered = {value for value, batches in live.items() if len(batches) > 1}
+        return scattered, live.keys() - scattered
+
     def unused_folders(self, table: Table) -> list[str]:
         """The folders of a table that later batches replaced or that were never committed.
 
@@ -162,9 +175,14 @@ class Batch:
 
     def _write(self, table: Table, rows: DataFrame, replaces: bool) -> DataFrame:
         folder = self.store.batch_folder(table.name, self.name)
-        # Rebalancing gathers a small partition in one file and still splits a large one between tasks.
-        balanced = rows.select(*table.columns).hint("rebalance", table.partition)
-        balanced.write.partitionBy(table.partition).parquet(folder)
+        rows, order = rows.select(*table.columns), (table.partition, *table.order)
+        if table.order:
+            ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            writer = ordered.write.option("parquet.block.size", SORTED_ROW_GROUP_BYTES)
+        else:
+            # Rebalancing gathers a small partition in one file and still splits a large one between tasks.
+            writer = rows.hint("rebalance", table.partition).write
+        writer.partitionBy(table.partition).parquet(folder)
         partitions = list(map(_value_of, self.store.files.entries(folder)))
         self.changes[table.name] = {"partitions": partitions, "replaces": replaces}
         return self.store.read_folders(table, [(self.name, value) for value in partitions])
@@ -173,6 +191,10 @@ class Batch:
         """Add rows to a table, and return them as read back, so that further work need not compute them again."""
         return self._write(table, rows, replaces=False)
 
+    def compact(self, table: Table, partitions: Collection[str]) -> None:
+        """Write some partitions of a table anew, each in few files and in the table's order."""
+        self._write(table, self.store.read(table, partitions), replaces=True)
+
     def upsert(self, table: Table, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert rows in place of any stored rows with the same key. Only the partitions they touch are rewritten."""
         changes = checkpoint(changes)

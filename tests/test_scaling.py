@@ -5,63 +5,86 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from kerbline.inputs import load_clean
+from kerbline.inputs import load_clean, load_pings, load_sample
 from kerbline.operators import departures as departure_operators
 from kerbline.operators.cleaning import to_typed
+from kerbline.operators.histories import line_histories
 from kerbline.operators.sequences import with_next, with_position, with_run_number
 from kerbline.plans import delays, departures, fleet, forecasts, journeys, loads, pings, profiles, regressions, stops
 from kerbline.schema import LINE_STOP_DAY
 from kerbline.session import task_count
+from tests.query_plans import largest_share, plan_as_run, rows_exchanged_for_broadcasts, with_checkpoints
 from tests.samples import DAY, NEW_YEAR, ping, raw_frame, record, write_files
 
 
-def executed_nodes(node) -> list[str]:
-    """The nodes of a plan as it ran, from the top down. Subqueries, which here only fetch a few rows, are left out."""
-    if node.nodeName() == "AdaptiveSparkPlan":
-        return executed_nodes(node.executedPlan())
-    if node.nodeName().endswith("QueryStage"):
-        return executed_nodes(node.plan())
-    children = (node.children().apply(index) for index in range(node.children().size()))
-    return [f"- {node.simpleString(100)}", *(line for child in children for line in executed_nodes(child))]
-
-
-def plan_as_run(job, spark, *arguments) -> str:
-    """The plan of a job's result, followed by those of the checkpoints that it made on the way."""
-    frames, frame_type = [], type(spark.range(0))
-    checkpoint = frame_type.checkpoint
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(frame_type, "checkpoint", lambda rows: frames.append(rows) or checkpoint(rows))
-        frames.append(job(spark, *arguments))
-    frames[-1].toArrow()
-    plans = (frame._jdf.queryExecution().executedPlan() for frame in reversed(frames))
-    return "\n".join(line for plan in plans for line in executed_nodes(plan))
-
-
 def columns_read(plan: str) -> set[str]:
     return set(re.findall(r"(\w+)#", re.search(r"FileScan parquet \[(.*?)\]", plan)[1]))
 
 
 @pytest.mark.parametrize(
-    ("job", "shuffles"),
+    ("job", "shuffles", "exchanges_of_ends"),
     [
-        (pings.operator_pings, 0),
-        (stops.stop_locations, 1),
-        (delays.daily_line_avg_delay, 2),
-        (fleet.operator_influence, 2),
-        (departures.busy_lines, 2),
-        (departures.adjacent_pairs, 4),
-        (journeys.stop_visits, 5),
-        (regressions.daily_line_features, 4),
-        (journeys.vehicle_daily_distance, 3),
-        (departures.stop_headways, 3),
+        (pings.operator_pings, 0, 0),
+        (stops.stop_locations, 1, 0),
+        (delays.daily_line_avg_delay, 2, 0),
+        (fleet.operator_influence, 2, 0),
+        (departures.busy_lines, 2, 0),
+        (departures.adjacent_pairs, 2, 1),
+        (journeys.stop_visits, 3, 2),
+        (regressions.daily_line_features, 3, 0),
+        (journeys.vehicle_daily_distance, 3, 1),
+        (departures.stop_headways, 3, 2),
     ],
 )
-def test_pings_are_scanned_once_and_stay_in_the_jvm(spark, spark_settings, awkward_tables, job, shuffles):
+def test_pings_are_scanned_once_and_stay_in_the_jvm(
+    spark, spark_settings, awkward_tables, job, shuffles, exchanges_of_ends
+):
     spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = plan_as_run(job, spark, awkward_tables)
+    (result,) = with_checkpoints(job, spark, awkward_tables)
+    plan, ends = plan_as_run(lambda: result), rows_exchanged_for_broadcasts(result)
     assert plan.count("FileScan") == 1
-    assert plan.count("- Exchange ") == shuffles
-    assert not re.search("SinglePartition|Python|Pandas|Cartesian|NestedLoop", plan)
+    assert (plan.count("- Exchange ") - len(ends), len(ends)) == (shuffles, exchanges_of_ends)
+    assert all(rows <= 16 * task_count(spark) for rows in ends)
+    assert not re.search("SinglePartition|Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        departures.ping_sequence,
+        departures.adjacent_pairs,
+        departures.stop_departures,
+        departures.busy_lines,
+        departures.stop_reaching_delay,
+        departures.stop_headways,
+        regressions.daily_line_features,
+        pings.sort_by_time,
+        pings.collect_line_pages,
+        journeys.stop_visits,
+        journeys.vehicle_daily_distance,
+        journeys.delay_attribution,
+        fleet.operator_peak_fleet,
+    ],
+)
+def test_ordered_work_saves_no_pings(spark, awkward_tables, job):
+    assert len(with_checkpoints(job, spark, awkward_tables)) == 1
+
+
+def test_the_sample_for_cuts_is_bounded_and_drawn_before_any_record_is_parsed(spark, tmp_path):
+    feed = write_files(tmp_path, {"1.csv": [record(second) for second in range(100_000)]})
+    assert 32 <= load_sample(spark, feed).count() / task_count(spark) <= 64
+    parsing, drawing = plan_as_run(load_sample, spark, feed).split("- Sample ")
+    assert "split(" in parsing and not re.search(r"split\(|RLIKE", drawing)
+
+
+def test_one_shuffle_both_numbers_and_orders_the_histories(spark, network_tables):
+    def histories(spark, source):
+        return line_histories(to_typed(load_pings(spark, source)), load_sample(spark, source))
+
+    plan = plan_as_run(histories, spark, network_tables)
+    of_pings, of_range_counts = plan.split("- BroadcastExchange")
+    assert [of_pings.count(node) for node in ("FileScan", "- Exchange ", "- Sort ")] == [1, 1, 1]
+    assert "ReusedExchange" in of_range_counts and "FileScan" not in of_range_counts
 
 
 @pytest.mark.parametrize(
@@ -100,11 +123,6 @@ def test_model_fits_are_spread_over_all_cores_however_small_their_input(spark, a
     assert f"{task_count(spark)}), REPARTITION_BY_NUM" in plan_as_run(job, spark, awkward_tables)
 
 
-def largest_share(rows) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(F.to_json(F.struct("*")))).collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize(
     "operator",
     [

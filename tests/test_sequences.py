@@ -8,9 +8,19 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from kerbline.operators.cuts import Cuts
 from kerbline.operators.grouping import summarise_histogram
-from kerbline.operators.sequences import with_next, with_position, with_run_number, with_running_sum
+from kerbline.operators.sequences import (
+    sorted_with_position,
+    with_next,
+    with_position,
+    with_run_number,
+    with_running_min,
+    with_running_sum,
+)
+from kerbline.operators.slices import ShuffledSlices, least, total
 from tests.comparison import assert_same_rows
+from tests.query_plans import largest_share
 
 ORDER = ("ts", "flag")
 
@@ -71,3 +81,62 @@ def test_medians_from_a_histogram(rows, events):
         seconds = [event[1] for event in events if event[0] == key]
         assert (count, median) == (len(seconds), statistics.median(seconds))
     assert len(found) == 5
+
+
+def test_running_minimum(rows):
+    value = F.when(F.col("flag") == 0, -F.col("second"))
+    expected = rows.withColumn("running_min", F.min(value).over(whole_group()))
+    assert_same_rows(with_running_min(rows, ["key"], ORDER, value), expected)
+
+
+# Samples that have nothing to do with the rows, as expressions for the key, second and flag of the n-th draw.
+MISLEADING_SAMPLES = {
+    "between and beyond the rows": ("n % 7", "n * 37 - 5000", "n % 3"),
+    "a flood that is not there": ("1", "3050", "NULL"),
+    "no group twice": ("n", "0", "0"),
+}
+
+
+@pytest.fixture(scope="module", params=MISLEADING_SAMPLES)
+def misleading(request, spark):
+    key, second, flag = MISLEADING_SAMPLES[request.param]
+    columns = f"int({key}) AS key", f"timestamp_seconds({second}) AS ts", f"int({flag}) AS flag"
+    return spark.range(500).toDF("n").selectExpr(*columns)
+
+
+def test_any_cuts_give_the_same_positions_and_successors(rows, misleading):
+    over_group = {"position": F.row_number().over(whole_group()).cast("bigint")}
+    expected = rows.withColumns(over_group | {"next_flag": F.lead("flag").over(whole_group())})
+    assert_same_rows(with_position(rows, ["key"], ORDER, ["flag"], misleading), expected)
+
+
+def test_any_cuts_give_the_same_merged_summaries(rows, misleading):
+    falls, gap = F.expr("flag > next.flag"), F.expr("nullif(next.second - second, 0)")
+    linked = rows.withColumn("next", F.lead(F.struct("flag", "second")).over(whole_group()))
+    whole = F.count_if(falls).alias("falls"), F.min(gap).alias("gap"), F.count("*").alias("rows")
+    merged = ShuffledSlices(rows, ["key"], ORDER, misleading).measure(
+        ["key"], falls=total(falls), gap=least(gap), rows=total(F.col("copies"))
+    )
+    assert_same_rows(merged, linked.groupBy("key").agg(*whole))
+
+
+def test_numbered_rows_come_out_sorted(rows):
+    expected = rows.withColumn("position", F.row_number().over(whole_group()))
+    expected = expected.withColumn("group_size", F.count("*").over(Window.partitionBy("key")))
+    assert sorted_with_position(rows, ["key"], ORDER).collect() == expected.orderBy("key", "position").collect()
+
+
+def test_a_flood_stays_sorted_while_many_tasks_expand_it(spark):
+    flood = spark.range(30_000).selectExpr("1 AS key", "if(id % 10 = 0, id, 15000) AS value")
+    numbered = sorted_with_position(flood, ["key"], ["value"])
+    values, positions = numbered.select("value", "position").toArrow().to_pydict().values()
+    assert values == sorted(values) and positions == list(range(1, 30_001))
+    assert largest_share(numbered) < 0.25
+
+
+def test_only_large_groups_are_cut(spark):
+    even = spark.range(50_000).selectExpr("id % 1000 AS key", "id AS value")
+    assert Cuts.of(even, ["key"], ["value"]).count == 0
+    hot = even.withColumn("key", F.expr("if(value % 3 = 0, 7, key)"))
+    cuts = Cuts.of(hot, ["key"], ["value"])
+    assert not cuts.is_flooded and cuts.deal(hot).where("_is_cut").select("key").distinct().collect() == [(7,)]
