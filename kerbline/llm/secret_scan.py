@@ -43,6 +43,8 @@ _SIGNS = (
     wrappings.BASE64_RUN,
 )
 _LAYER_BYTES_PER_BYTE = 32
+# The bytes of UTF-8 that begin no character.
+_CONTINUATIONS = bytes(range(0x80, 0xC0))
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,7 @@ def _findings(text: bytes, spare_bytes: int) -> list[dict]:
             spans[kind, start, end], covered[kind] = encodings, max(end, covered[kind])
     code_points, done = {0: 0}, 0
     for place in sorted({place for _, *span in spans for place in span}):
-        code_points[place], done = code_points[done] + len(text[done:place].decode(errors="replace")), place
+        code_points[place], done = code_points[done] + len(text[done:place].translate(None, _CONTINUATIONS)), place
     return [
         {"kind": kind, "start": code_points[start], "end": code_points[end], "encodings": spans[kind, start, end]}
         for kind, start, end in sorted(spans, key=lambda span: (span[1], _KIND_ORDER[span[0]], span[2]))

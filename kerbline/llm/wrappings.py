@@ -131,6 +131,9 @@ def _inflate_from(data: bytes, opening: re.Match, limit: int) -> Unwrapped:
         except (zlib.error, lzma.LZMAError, OSError):
             break
         end += len(piece) - len(inflater.unused_data)
+    if opening.lastgroup == "zlib" and not inflater.eof and len(inflated) <= limit:
+        # Its two opening bytes also occur by chance, as in "x^2", so only its checksum shows that it is a stream.
+        inflated.clear()
     whole = opening.start(), (end if len(inflated) <= limit else len(data)), opening.lastgroup
     return Unwrapped(bytes(inflated), lambda _start, _end: whole)
 
