@@ -79,7 +79,9 @@ def ingest_records(batch: Batch, records: DataFrame) -> None:
 def append_unseen(batch: Batch, table: Table, raw: DataFrame, required: Sequence[str] = LINE_DAY) -> DataFrame:
     """Append and return the valid pings with the ``required`` values that a table lacks, under their first file."""
     values = [name for name in table.columns if name != "file_name"]
-    pings = checkpoint(to_valid(with_fingerprint(raw)).select(*values, "file_name")).dropna(subset=list(required))
+    pings = to_valid(with_fingerprint(raw)).select(*values, "file_name").dropna(subset=list(required))
+    # Beside stored rows the pings are read twice, first for their days.
+    pings = checkpoint(pings) if batch.store.has_rows(table) else pings
     distinct = pings.groupBy(*values).agg(F.min("file_name").alias("file_name"))
     return batch.append(table, distinct.join(batch.store.read_beside(table, pings), list(FINGERPRINT), "left_anti"))
 

@@ -27,9 +27,13 @@ _DRAWS_PER_SLICE = 8
 _SLICES_PER_TASK = 8
 
 
+def _sample_rows(rows: DataFrame) -> int:
+    return min(_DRAWS_PER_SLICE * _SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SAMPLE_ROWS)
+
+
 def draw(rows: DataFrame, least_rows: int | None = None) -> DataFrame:
     """A sample to cut by: 64 rows per task, at most ``MAX_SAMPLE_ROWS``. A low estimate of the rows saves a count."""
-    wanted = min(_DRAWS_PER_SLICE * _SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SAMPLE_ROWS)
+    wanted = _sample_rows(rows)
     share = wanted / max(rows.count() if least_rows is None else least_rows, wanted)
     return rows.sample(share, seed=1).orderBy(F.rand(seed=2)).limit(wanted)
 
@@ -69,7 +73,8 @@ class Cuts:
         as_text = (F.to_json(name, EXACT_TIMES) for name in ("cut.group", "cut"))
         cuts = spaced.select(F.explode("cuts").alias("cut")).select(*as_text).collect()
         if is_sorting:
-            kept = [cut for _, cut in cuts[_SLICES_PER_TASK - 1 : -1 : _SLICES_PER_TASK]]
+            step = max(_sample_rows(rows) // _DRAWS_PER_SLICE // task_count(rows.sparkSession), 1)
+            kept = [cut for _, cut in cuts[step - 1 : -1 : step]]
         else:
             kept = [cut for (group, cut), (next_group, _) in pairwise(cuts) if group == next_group]
         kind = ArrayType(rows.select(place).schema[0].dataType)

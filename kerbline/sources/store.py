@@ -129,9 +129,12 @@ class Store:
         wanted = [value for value in live if partitions is None or value in partitions]
         return self.read_folders(table, [(batch, value) for value in wanted for batch in live[value]])
 
+    def has_rows(self, table: Table) -> bool:
+        return bool(self._batches.get(table.name))
+
     def read_beside(self, table: Table, rows: DataFrame) -> DataFrame:
         """The partitions of a table in which ``rows`` would lie."""
-        return self.read(table, table.partitions_of(rows) if self._batches.get(table.name) else ())
+        return self.read(table, table.partitions_of(rows) if self.has_rows(table) else ())
 
     def scattered_partitions(self, table: Table) -> tuple[set[str], set[str]]:
         """The partitions of a table that lie in several batches, and so in no one order, and then all the others."""
