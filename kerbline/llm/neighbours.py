@@ -19,11 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.batches import Columns, map_partitions, materialise, top_ranked
-from kerbline.llm.ragged import from_binary, from_lists, owners, run_offsets, to_binary
+from kerbline.llm.ragged import from_binary, from_lists, owners, run_offsets, to_binary, to_lists
 from kerbline.session import task_count
 
 _CODES = "vec_id bigint, code binary, scale double, error double, tail double"
-_CANDIDATES = "block int, vec_id bigint, askers binary"
+_CANDIDATES = "block int, vec_id bigint, askers array<smallint>"
+_ESTIMATES = "block int, asker smallint, vec_id bigint, estimate double"
+_SCORES = "query_id bigint, vec_id bigint, score double"
+# For each neighbour that is wanted, so many of the best estimates are scored to find a floor.
+_TRIALS = 3
 _QUERIES_AT_ONCE = 128
 _CODES_AT_ONCE = 2_048
 _MAX_BLOCK_QUERIES = 1 << 13
@@ -137,40 +141,36 @@ class _Search:
             bounds[part.field("vec_id").to_numpy()[:, None] == ids] = np.nan
             yield bounds
 
-    def likeliest(self, _block: int, queries: pa.StructArray, shard: pa.StructArray) -> Iterator[Columns]:
-        """Each query's ``k`` best estimates in a shard."""
-        ids, losses = np.zeros((len(queries), 0), np.int64), np.zeros((len(queries), 0))
+    def likeliest(self, block: int, queries: pa.StructArray, shard: pa.StructArray) -> Iterator[Columns]:
+        """Each query's best estimates in a shard. A query goes by its place in the block."""
+        ids, losses, wanted = np.zeros((len(queries), 0), np.int64), np.zeros((len(queries), 0)), _TRIALS * self.k
         for codes in _pieces(shard):
-            kept, best = min(self.k, len(codes)), []
+            kept, best = min(wanted, len(codes)), []
             for estimates in self._bounds(queries, codes, deviations=0):
                 places = np.argpartition(-estimates, kept - 1)[:, :kept]
                 best.append((codes.field("vec_id").to_numpy()[places], -np.take_along_axis(estimates, places, axis=1)))
             ids, losses = (np.hstack([old, np.vstack(new)]) for old, *new in zip((ids, losses), *best, strict=True))
-            places = np.argsort(losses)[:, : self.k]
+            places = np.argsort(losses)[:, :wanted]
             ids, losses = (np.take_along_axis(values, places, axis=1) for values in (ids, losses))
         askers, places = np.nonzero(~np.isnan(losses))
-        yield queries.field("vec_id").take(askers), ids[askers, places], -losses[askers, places]
+        yield np.full(len(askers), block), askers, ids[askers, places], -losses[askers, places]
 
     def candidates(self, block: int, queries: pa.StructArray, shard: pa.StructArray) -> Iterator[Columns]:
-        """The vectors that set the ``floor`` of some queries or may reach it, with the places of those in the block."""
-        likeliest, likeliest_offsets = from_lists(queries.field("likeliest"))
+        """The vectors whose bound reaches the ``floor`` of some queries, with the places of those in the block."""
         floors = np.split(queries.field("floor").to_numpy(), range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE))
         for codes in _pieces(shard):
             bounds = zip(self._bounds(queries, codes, self.deviations), floors, strict=True)
-            is_candidate = np.vstack([upper >= floor[:, None] for upper, floor in bounds])
-            places = pc.index_in(likeliest, codes.field("vec_id")).fill_null(-1).to_numpy()
-            is_candidate[owners(likeliest_offsets)[places >= 0], places[places >= 0]] = True
-            found, askers = np.nonzero(is_candidate.T)
+            found, askers = np.nonzero(np.vstack([upper >= floor[:, None] for upper, floor in bounds]).T)
             offsets = run_offsets(found)
             vec_ids = codes.field("vec_id").take(found[offsets[:-1]])
-            yield np.full(len(vec_ids), block), vec_ids, to_binary(askers.astype(np.uint16), offsets)
+            yield np.full(len(vec_ids), block), vec_ids, to_lists(askers.astype(np.int16), offsets)
 
     def nearest(self, _block: int, queries: pa.StructArray, candidates: pa.StructArray) -> Iterator[Columns]:
-        """Each query's ``k`` best of its candidates, by their exact scores."""
+        """Each query's ``k`` best candidates by their exact scores, among those that reach its ``floor``."""
         ids, width = candidates.field("vec_id").to_numpy(), len(self.centre)
         asking, embeddings = queries.field("embedding"), candidates.field("embedding")
         own, vectors, has_tail = _matrix(asking, width), _matrix(embeddings, width), _tails(embeddings, width) > 0
-        askers, offsets = from_binary(candidates.field("askers"), np.uint16)
+        (askers, offsets), floors = from_lists(candidates.field("askers")), queries.field("floor").to_numpy()
         order, found = np.argsort(askers, kind="stable"), []
         starts = run_offsets(askers[order])[:-1]
         for query, rows in zip(askers[order[starts]], np.split(owners(offsets)[order], starts[1:]), strict=True):
@@ -179,7 +179,7 @@ class _Search:
             for at in np.flatnonzero(has_tail[rows]):
                 one, other = (np.asarray(vector.values)[width:] for vector in (asking[query], embeddings[rows[at]]))
                 scores[at] += (one[: len(other)] * other[: len(one)]).sum()
-            best = np.lexsort((ids[rows], -scores))[: self.k]
+            best = np.lexsort((ids[rows], -scores))[: min(self.k, np.count_nonzero(scores >= floors[query]))]
             found.append((np.full(len(best), query), ids[rows[best]], scores[best]))
         places, vec_ids, scores = map(np.concatenate, zip(*found, strict=True))
         yield queries.field("vec_id").take(places), vec_ids, scores
@@ -213,14 +213,13 @@ def _meet(
     return map_partitions(DataFrame.join(*sides, tile), apply, schema)
 
 
-def _floors(likeliest: DataFrame, index: OneBitIndex, queries: DataFrame, k: int) -> DataFrame:
-    """Each query's ``k`` ``likeliest`` vectors, and a ``floor`` just under their least score, to allow for rounding."""
-    best = top_ranked(likeliest, ["query_id"], [F.desc("estimate"), F.asc("vec_id")], k).join(index.vectors, "vec_id")
-    products = F.zip_with("embedding", "query", lambda one, other: F.zeroifnull(one * other))
-    floor = F.aggregate(products, F.lit(0.0), lambda total, product: total + product - 1e-9 * F.abs(product))
-    scored = best.join(queries.toDF("query_id", "query"), "query_id").groupBy("query_id")
-    floors = F.when(F.count("*") == k, F.min(floor)).otherwise(-math.inf).alias("floor")
-    return materialise(scored.agg(floors, F.collect_list("vec_id")).toDF("vec_id", "floor", "likeliest"), "floors")
+def _scored(candidates: DataFrame, blocks: DataFrame, index: OneBitIndex, search: _Search, size: int) -> DataFrame:
+    """Fetch the candidates' vectors, and score them in groups that hold about ``size`` numbers."""
+    candidates = materialise(candidates, "candidates")
+    numbers = candidates.groupBy("block").agg(F.sum(F.size("askers") + len(index.centre)).alias("numbers"))
+    n_groups = (numbers.agg(F.max("numbers")).first()[0] or 0) // size + 1
+    fetched = candidates.join(index.vectors, "vec_id").withColumn("group", _group_number(n_groups))
+    return _meet(blocks, _gathered(fetched, ["block", "group"], "members"), n_groups, search.nearest, _SCORES)
 
 
 def search_index(
@@ -243,18 +242,20 @@ def search_index(
     shards = _gathered(index.codes.withColumn("group", _group_number(n_shards)), ["group"], "members")
     shards = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
 
-    def in_blocks(rows: DataFrame) -> DataFrame:
-        return _gathered(rows.withColumn("block", _group_number(n_blocks)), ["block"], "queries")
+    def in_blocks(floored: DataFrame) -> DataFrame:
+        return _gathered(floored.withColumn("block", _group_number(n_blocks)), ["block"], "queries")
 
-    estimates = "query_id bigint, vec_id bigint, estimate double"
-    likeliest = _meet(in_blocks(queries), shards, n_shards, search.likeliest, estimates)
-    blocks = in_blocks(queries.join(_floors(likeliest, index, queries, k), "vec_id"))
-    candidates = materialise(_meet(blocks, shards, n_shards, search.candidates, _CANDIDATES), "candidates")
+    def ranked(scores: DataFrame) -> DataFrame:
+        return top_ranked(scores, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
 
-    sent, pairs = candidates.agg(F.count("*"), F.zeroifnull(F.sum(F.length("askers") / 2))).first()
-    n_groups = int(sent * width + pairs) // (n_blocks * tile_components) + 1
-    fetched = candidates.join(index.vectors, "vec_id").withColumn("group", _group_number(n_groups))
-    groups, scores = _gathered(fetched, ["block", "group"], "members"), "query_id bigint, vec_id bigint, score double"
-    found = _meet(blocks, groups, n_groups, search.nearest, scores)
-    best = top_ranked(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
-    return best.select("query_id", "rank", "vec_id", "score")
+    blocks = in_blocks(queries.withColumn("floor", F.lit(-math.inf)))
+    estimates = _meet(blocks, shards, n_shards, search.likeliest, _ESTIMATES)
+    trials = top_ranked(estimates, ["block", "asker"], [F.desc("estimate"), F.asc("vec_id")], _TRIALS * k)
+    trials = trials.groupBy("block", "vec_id").agg(F.collect_list("asker").alias("askers"))
+    first = materialise(ranked(_scored(trials, blocks, index, search, tile_components)), "neighbours")
+
+    floors = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    blocks = in_blocks(queries.join(floors, "vec_id", "left").fillna({"floor": -math.inf}))
+    candidates = _meet(blocks, shards, n_shards, search.candidates, _CANDIDATES)
+    found = _scored(candidates, blocks, index, search, tile_components).union(first.drop("rank")).distinct()
+    return ranked(found).select("query_id", "rank", "vec_id", "score")

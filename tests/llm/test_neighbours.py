@@ -80,8 +80,9 @@ def test_blocks_of_queries_are_sent_only_codes_and_then_only_their_candidates(sp
     rows = frame(spark, list(enumerate(vectors.tolist())), SCHEMAS["embeddings"])
     found = search_index(build_index(rows), rows.where("vec_id % 20 = 0"), k=3, tile_components=16 * 20)
     assert recall(found.collect(), vectors, 3) > 0.99
-    *codes, candidates = sent
-    assert all("embedding" not in copies.columns for copies in codes) and candidates.count() < codes[0].count() / 4
+    codes, trials, codes_again, candidates = sent
+    assert "embedding" not in codes.columns + codes_again.columns
+    assert trials.count() + candidates.count() < codes.count() / 4
 
 
 def test_no_rows(spark):
