@@ -85,13 +85,13 @@ def bounded_sample(rows: DataFrame, limit: int, seed: int) -> DataFrame:
 
 
 def top_ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:
-    """Each group's first ``limit`` rows with their ``rank``. A group is thinned in salted parts before it meets."""
+    """Each group's first ``limit`` rows with their ``rank``. A group is thinned per task, then per set of tasks."""
 
     def best(of: DataFrame, *salt: str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*keys, *salt).orderBy(*order))
         return of.withColumn("rank", rank).where(F.col("rank") <= limit)
 
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(_RANKING_SALTS)))
+    salted = rows.withColumn("salt", F.spark_partition_id() % _RANKING_SALTS)
     return best(best(salted, "salt").drop("salt"))
 
 
