@@ -35,7 +35,8 @@ def draw(rows: DataFrame, least_rows: int | None = None) -> DataFrame:
     """A sample to cut by: 64 rows per task, at most ``MAX_SAMPLE_ROWS``. A low estimate of the rows saves a count."""
     wanted = _sample_rows(rows)
     share = wanted / max(rows.count() if least_rows is None else least_rows, wanted)
-    return rows.sample(share, seed=1).orderBy(F.rand(seed=2)).limit(wanted)
+    # Unless later projections are kept from sinking below the limit, it becomes a full sort, which scans twice.
+    return rows.sample(share, seed=1).orderBy(F.rand(seed=2)).limit(wanted).coalesce(1)
 
 
 @dataclass(frozen=True)

@@ -74,6 +74,7 @@ def test_the_sample_for_cuts_is_bounded_and_drawn_before_any_record_is_parsed(sp
     feed = write_files(tmp_path, {"1.csv": [record(second) for second in range(100_000)]})
     assert 32 <= load_sample(spark, feed).count() / task_count(spark) <= 64
     parsing, drawing = plan_as_run(load_sample, spark, feed).split("- Sample ")
+    assert "TakeOrderedAndProject" in parsing and "rangepartitioning" not in parsing
     assert "split(" in parsing and not re.search(r"split\(|RLIKE", drawing)
 
 
