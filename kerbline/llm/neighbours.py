@@ -25,6 +25,7 @@ from kerbline.session import task_count
 _CODES = "vec_id bigint, code binary, scale double, error double, tail double"
 _CANDIDATES = "block int, vec_id bigint, askers array<smallint>"
 _ESTIMATES = "block int, asker smallint, vec_id bigint, estimate double"
+_TILE = ["block", "group"]
 _SCORES = "query_id bigint, vec_id bigint, score double"
 # For each neighbour that is wanted, so many of the best estimates are scored to find a floor.
 _TRIALS = 3
@@ -199,6 +200,10 @@ def _gathered(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(member)).alias(name))
 
 
+def _by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition(task_count(rows.sparkSession), *_TILE)
+
+
 def _meet(
     blocks: DataFrame, groups: DataFrame, n_groups: int, kernel: Callable[..., Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -208,9 +213,8 @@ def _meet(
         for tile in (tile for batch in batches for tile in batch.to_struct_array()):
             yield from kernel(tile["block"].as_py(), tile["queries"].values, tile["members"].values)
 
-    copies, tile = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1)))), ["block", "group"]
-    sides = (side.repartition(task_count(blocks.sparkSession), *tile).hint("merge") for side in (groups, copies))
-    return map_partitions(DataFrame.join(*sides, tile), apply, schema)
+    copies = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
+    return map_partitions(_by_tile(groups).join(_by_tile(copies).hint("merge"), _TILE), apply, schema)
 
 
 def _scored(candidates: DataFrame, blocks: DataFrame, index: OneBitIndex, search: _Search, size: int) -> DataFrame:
@@ -219,7 +223,7 @@ def _scored(candidates: DataFrame, blocks: DataFrame, index: OneBitIndex, search
     numbers = candidates.groupBy("block").agg(F.sum(F.size("askers") + len(index.centre)).alias("numbers"))
     n_groups = (numbers.agg(F.max("numbers")).first()[0] or 0) // size + 1
     fetched = candidates.join(index.vectors, "vec_id").withColumn("group", _group_number(n_groups))
-    return _meet(blocks, _gathered(fetched, ["block", "group"], "members"), n_groups, search.nearest, _SCORES)
+    return _meet(blocks, _gathered(_by_tile(fetched), _TILE, "members"), n_groups, search.nearest, _SCORES)
 
 
 def search_index(
