@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.batches import Columns, fingerprint, map_partitions, map_slices, materialise, numbered
+from kerbline.llm.batches import Columns, fingerprint, map_slices, materialise, numbered
 from kerbline.llm.latent import PASSAGE_TERMS, STRIDE, LatentSpace, Passages, hashed_terms, randomised_svd
 from kerbline.llm.paraphrases import MatchRule, Pattern, answer_room
 from kerbline.llm.ragged import cuts, from_binary, offsets_of, run_offsets, to_lists
