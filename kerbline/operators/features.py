@@ -7,7 +7,7 @@ from kerbline.functions.flags import is_congested
 from kerbline.functions.parsing import computed_once
 from kerbline.functions.stats import finite
 from kerbline.functions.times import format_ctime, parse_ctime, utc_date
-from kerbline.operators.departures import is_departure
+from kerbline.operators.departures import at_stored_stops, departure_counts, is_departure
 from kerbline.operators.grouping import greatest_per_group
 from kerbline.operators.sequences import Sample
 from kerbline.operators.slices import ShuffledSlices, least, total
@@ -25,6 +25,11 @@ def _on_tracks(pings: DataFrame) -> DataFrame:
     return tracked.withColumn("stop_id", F.when(~F.col("is_jam"), F.col("stop_id")))
 
 
+def _as_features(measured: DataFrame) -> DataFrame:
+    mean_delay, first_seen = F.try_divide("delay_sum", "delays"), format_ctime("first_ts")
+    return measured.select(*LINE_DAY, *FEATURES, mean_delay.alias(LABEL), first_seen.alias("first_seen"))
+
+
 def daily_features(pings: DataFrame, sample: Sample = None) -> DataFrame:
     """Congestion instants, stop departures, mean delay and first report per line and day, from clean pings.
 
@@ -40,8 +45,23 @@ def daily_features(pings: DataFrame, sample: Sample = None) -> DataFrame:
         delay_sum=total(delay_copies * F.col("delay")),
         first_ts=least(F.col("ts")),
     )
-    mean_delay, first_seen = F.try_divide("delay_sum", "delays"), format_ctime("first_ts")
-    return measured.select(*LINE_DAY, *FEATURES, mean_delay.alias(LABEL), first_seen.alias("first_seen"))
+    return _as_features(measured)
+
+
+def stored_daily_features(sorted_pings: DataFrame) -> DataFrame:
+    """The same from the sorted days of a store. Only sums, slice ends and the instants of congestion are shuffled."""
+    days = (
+        sorted_pings.dropna(subset=["ts", "line_id"])
+        .groupBy(*LINE_DAY)
+        .agg(
+            F.count_distinct(F.when(is_congested(), F.col("ts"))).alias("congestions"),
+            F.count("delay").alias("delays"),
+            F.sum("delay").alias("delay_sum"),
+            F.min("ts").alias("first_ts"),
+        )
+    )
+    measured = days.join(departure_counts(at_stored_stops(sorted_pings)), list(LINE_DAY), "left")
+    return _as_features(measured.withColumn("stops", F.zeroifnull("departures")))
 
 
 def type_archive(archive: DataFrame) -> DataFrame:

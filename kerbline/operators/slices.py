@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbline.operators.cuts import Cuts
-from kerbline.operators.sorted_files import link_within_splits
+from kerbline.operators.sorted_files import link_strands, link_within_splits
 
 # Up to so many files, what their splits hand on to each other is broadcast: two short rows for each split.
 MAX_BROADCAST_FILES = 100_000
@@ -64,6 +64,10 @@ class Slices(ABC):
         """Like :meth:`linked`, with a row for each copy."""
         return self.linked()
 
+    def followed(self) -> DataFrame:
+        """Like :meth:`linked`, without positions."""
+        return self.linked().select(*self.keys, *self.order, "next")
+
     @abstractmethod
     def measure(self, by: Sequence[str], **measures: Measure) -> DataFrame:
         """Aggregate terms of each row and its ``next`` one by some of the keys, in one pass over the rows.
@@ -89,14 +93,16 @@ class Slices(ABC):
         edges = F.isnotnull("_slice"), "_opens", ~F.col("_closes"), "_first", *self.order
         return Window.partitionBy(*self.keys).orderBy(*edges, "_slice")
 
-    def _merged(self, rows: DataFrame, by: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    def _with_next_opening(self, summaries: DataFrame) -> DataFrame:
+        return summaries.withColumn("next", F.lead("_first").over(self._in_slice_order()))
+
+    def _merged(self, summaries: DataFrame, by: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
         """Add up the summaries, each with the term of its closing row and the next slice's opening row."""
         merged = (
             its.combine(its.aggregate(f"_{name}"), its.aggregate(F.when(F.col("_closes"), its.term))).alias(name)
             for name, its in measures.items()
         )
-        summaries = self._summaries(rows, measures).repartition(*by)
-        return summaries.withColumn("next", F.lead("_first").over(self._in_slice_order())).groupBy(*by).agg(*merged)
+        return self._with_next_opening(summaries).groupBy(*by).agg(*merged)
 
     def _stitched(self, summaries: DataFrame, in_order: WindowSpec, is_small: bool) -> DataFrame:
         """Hand each slice the ``_first`` row of the next one, and the sum of the last ``_index`` of those before."""
@@ -132,24 +138,51 @@ class ShuffledSlices(Slices):
 
     def measure(self, by: Sequence[str], **measures: Measure) -> DataFrame:
         if self.cuts.count:
-            return self._merged(self.rows, by, measures)
+            return self._merged(self._summaries(self.rows, measures).repartition(*by), by, measures)
         whole = (its.combine(its.aggregate(its.term), F.lit(None)).alias(name) for name, its in measures.items())
         return self.rows.groupBy(*by).agg(*whole)
 
 
 class StoredSlices(Slices):
-    """Rows straight from files that are sorted by the keys and the order, and do not overlap. None is shuffled."""
+    """Rows straight from files that are sorted by the keys and the order, and do not overlap. None is shuffled.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._scan = rows
-        super().__init__(link_within_splits(rows, keys, order).withColumn("copies", F.lit(1)), keys, order)
+    With ``strands``, those columns divide each group further, though their rows alternate in the files. For them and
+    for ``runs_recur``, see :func:`link_strands`.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        strands: Sequence[str] = (),
+        runs_recur: bool = False,
+    ):
+        self._scan, self._has_two_ends_per_split = rows, not (strands or runs_recur)
+        if self._has_two_ends_per_split:
+            within = link_within_splits(rows, keys, order)
+        else:
+            within = link_strands(rows, keys, strands, order, runs_recur)
+        own_order = [name for name in order if name not in strands]
+        super().__init__(within.withColumn("copies", F.lit(1)), [*keys, *strands], own_order)
+
+    def _ends(self) -> DataFrame:
+        return self._summaries(self.rows.where("_opens OR _closes").repartition(*self.keys), {})
 
     def linked(self) -> DataFrame:
-        summaries = self._summaries(self.rows.where("_opens OR _closes").repartition(*self.keys), {})
-        return self._stitched(summaries, self._in_slice_order(), len(self._scan.inputFiles()) <= MAX_BROADCAST_FILES)
+        is_small = self._has_two_ends_per_split and len(self._scan.inputFiles()) <= MAX_BROADCAST_FILES
+        return self._stitched(self._ends(), self._in_slice_order(), is_small)
+
+    def followed(self) -> DataFrame:
+        """The closing rows come out of the exchange of ends, so nothing is joined back, however many ends there are."""
+        columns = *self.keys, *self.order, "next"
+        closing = self._with_next_opening(self._ends()).where("_closes")
+        return self.rows.where("NOT _closes").select(*columns).unionByName(closing.select(*columns))
 
     def measure(self, by: Sequence[str], **measures: Measure) -> DataFrame:
         """Rows within a split are combined at once, whatever their slice, so terms may not use the other keys."""
         finer = [name for name in ("_slice", *self.keys) if name not in by]
         at_edges = {name: F.when(F.expr("_opens OR _closes"), F.col(name)) for name in finer}
-        return self._merged(self.rows.withColumns(at_edges), by, measures)
+        summaries = self._summaries(self.rows.withColumns(at_edges), measures)
+        # The ends of strands may be too many for one task, so they meet by their own group and are added up after.
+        return self._merged(summaries.repartition(*by) if self._has_two_ends_per_split else summaries, by, measures)

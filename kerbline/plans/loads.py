@@ -64,7 +64,7 @@ def store_pings(spark: SparkSession, source: Paths, output: str | None = None) -
 
 
 def compact_store(spark: SparkSession, source: str) -> DataFrame:
-    """Sort again the stored days that several batches added to, and describe all days.
+    """Sort the stored days that several batches added to or that were written unsorted, and describe all days.
 
     Afterwards each day has few files, and the jobs on departures read it in order, without shuffling its pings.
     """

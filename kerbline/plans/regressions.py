@@ -4,10 +4,12 @@ The source is archived line features, unless a job says that it starts from ping
 ``lines``, and covers all by default.
 """
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.inputs import Lines, Paths, Source, load_clean, load_line_features, load_sample
+from kerbline.inputs import Lines, Paths, Source, load_clean, load_line_features, load_sample, split_sorted_days
 from kerbline.models import forests, line_forests, linear, next_day, ping_delays, splits
 from kerbline.models.forests import MAX_DEPTH, TREES
 from kerbline.models.splits import SEED, TEST_PERCENT
@@ -24,8 +26,12 @@ def _examples(spark: SparkSession, source: Paths, lines: Lines) -> DataFrame:
 
 def daily_line_features(spark: SparkSession, source: Source, lines: Lines = None) -> DataFrame:
     """Build the regression input from pings: congestion count, stop count and mean delay per line and day."""
-    pings = load_clean(spark, source, lines, fields=(*STOP_FIELDS, "congestion"))
-    return features.daily_features(pings, load_sample(spark, source, lines))
+    in_order, others = split_sorted_days(spark, source, lines)
+    days = [] if in_order is None else [features.stored_daily_features(in_order)]
+    if others is not None:
+        pings = load_clean(spark, others, lines, fields=(*STOP_FIELDS, "congestion"))
+        days.append(features.daily_features(pings, load_sample(spark, others, lines)))
+    return reduce(DataFrame.unionByName, days)
 
 
 def reload_feature_file(

@@ -68,6 +68,7 @@ class Store:
         self.stream_positions: dict[str, int] = state.get("streams", {})
         self._commits: int = state.get("commits", 0)
         self._batches: dict[str, dict[str, list[str]]] = state.get("tables", {})
+        self._orders: dict[str, dict[str, list[str]]] = state.get("orders", {})
         self._own_folders: set[str] = set()
         self._replaced_folders: deque[set[str]] = deque()
         self.refresh()
@@ -85,9 +86,10 @@ class Store:
         self.finished_inputs.update(commit["inputs"])
         self.stream_positions.update(commit.get("streams", {}))
         for name, change in commit["tables"].items():
-            live = self._batches.setdefault(name, {})
+            live, orders = self._batches.setdefault(name, {}), self._orders.setdefault(name, {})
             for value in change["partitions"]:
                 live[value] = [*([] if change["replaces"] else live.get(value, [])), commit["batch"]]
+                orders[value] = change.get("order", []) if len(live[value]) == 1 else []
 
     def _write_snapshot(self) -> None:
         state = {
@@ -95,6 +97,7 @@ class Store:
             "inputs": sorted(self.finished_inputs),
             "streams": self.stream_positions,
             "tables": self._batches,
+            "orders": self._orders,
         }
         self.files.publish_text(f"{self.root}/{SNAPSHOTS}/{self._commits:08d}.json", json.dumps(state))
 
@@ -137,9 +140,9 @@ class Store:
         return self.read(table, table.partitions_of(rows) if self.has_rows(table) else ())
 
     def scattered_partitions(self, table: Table) -> tuple[set[str], set[str]]:
-        """The partitions of a table that lie in several batches, and so in no one order, and then all the others."""
-        live = self._batches.get(table.name, {})
-        scattered = {value for value, batches in live.items() if len(batches) > 1}
+        """The partitions of a table that lie in several batches or were not written in its order, then the others."""
+        live, orders = self._batches.get(table.name, {}), self._orders.get(table.name, {})
+        scattered = {value for value in live if len(live[value]) > 1 or tuple(orders.get(value, ())) != table.order}
         return scattered, live.keys() - scattered
 
     def unused_folders(self, table: Table) -> list[str]:
@@ -187,7 +190,7 @@ class Batch:
             writer = rows.hint("rebalance", table.partition).write
         writer.partitionBy(table.partition).parquet(folder)
         partitions = list(map(_value_of, self.store.files.entries(folder)))
-        self.changes[table.name] = {"partitions": partitions, "replaces": replaces}
+        self.changes[table.name] = {"partitions": partitions, "replaces": replaces, "order": list(table.order)}
         return self.store.read_folders(table, [(self.name, value) for value in partitions])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:

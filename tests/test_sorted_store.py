@@ -1,6 +1,10 @@
 """A store keeps each day sorted by line, stop and time: lookups skip other lines, and sequences need no shuffle."""
 
+import random
+from dataclasses import replace
 from datetime import date
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,11 +12,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kerbline.incremental.pings import PINGS
+from kerbline.incremental.pings import PINGS, append_unseen
 from kerbline.inputs import OnDates, load_pings
-from kerbline.operators import slices
+from kerbline.operators import slices, sorted_files
 from kerbline.operators.slices import StoredSlices, total
-from kerbline.plans import delays, departures, loads
+from kerbline.plans import congestion, delays, departures, loads, regressions
 from kerbline.plans.sql import statement
 from kerbline.sources import store as stores
 from kerbline.sources.store import Store
@@ -27,6 +31,10 @@ SEQUENCE_JOBS = [
     departures.stop_departures,
     departures.busy_lines,
     departures.stop_reaching_delay,
+    departures.vehicle_departures,
+    departures.top_busy_lines,
+    departures.line_punctuality,
+    regressions.daily_line_features,
 ]
 LARGE_PINGS = 90_000
 # Many files for each day, many splits for each file, and many batches for each split.
@@ -54,6 +62,8 @@ def large(session, tmp_path_factory) -> tuple[str, str]:
         "ts": f"({NEW_YEAR} + n * 3 DIV 2) * 1000000L",
         "line_id": "if(n % 3 = 0, 747, n % 100)",
         "stop_id": "if(n % 3 = 0, 1, n DIV 100 % 2)",
+        "vehicle_id": "pmod(hash(-n), 2)",
+        "congestion": "int(n % 199 = 0)",
         "at_stop": "pmod(hash(n), 2)",
         "delay": "n % 17",
     }
@@ -80,7 +90,29 @@ def test_only_the_ends_of_slices_and_the_results_are_shuffled(session, large, jo
     assert 0 < counted(result, "Exchange", "shuffleRecordsWritten") < 0.02 * LARGE_PINGS
 
 
-@pytest.mark.parametrize("job", [delays.line_delay_series, departures.stop_reaching_delay])
+@pytest.mark.parametrize(
+    "options",
+    [{"per_vehicle": True}, {"time_zone": "Asia/Kathmandu"}, {"per_vehicle": True, "time_zone": "America/St_Johns"}],
+    ids=["vehicles", "local days", "both"],
+)
+@pytest.mark.parametrize("job", [departures.busy_lines, departures.stop_reaching_delay])
+def test_vehicles_and_local_days_are_read_as_they_lie(session, large, monkeypatch, job, options):
+    monkeypatch.setattr(sorted_files, "PIECE_ROWS", 2_000)
+    assert_same_rows(result := job(session, large[1], **options), job(session, large[0], **options))
+    # 201 stops in four parts of days, and up to 100 cuts, have a summary for each of two vehicles and one for the rest.
+    summaries, exchanges = (201 * 4 + 100) * 3, 3
+    assert 0 < counted(result, "Exchange", "shuffleRecordsWritten") <= summaries * exchanges < 0.1 * LARGE_PINGS
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        delays.line_delay_series,
+        departures.stop_reaching_delay,
+        partial(departures.busy_lines, per_vehicle=True),
+        congestion.congestion_times,
+    ],
+)
 def test_jobs_run_from_a_lookup_and_read_little_for_one_line(session, large, job):
     expected = job(session, large[0], lines=[41]).toArrow()
     assert_same_rows(job(session, loads.line_history_lookup(session, large[1], lines=[41])), expected)
@@ -100,11 +132,29 @@ def partly_scattered(session, awkward_tables, tmp_path_factory) -> str:
     return f"{folder}/store"
 
 
-@pytest.mark.parametrize("job", SEQUENCE_JOBS)
+@pytest.mark.parametrize("job", [*SEQUENCE_JOBS, departures.stop_headways])
 def test_sorted_and_scattered_days_together_match_a_plain_window(session, partly_scattered, awkward_tables, job):
     assert_same_rows(job(session, partly_scattered), run_sql(statement(job.__name__), awkward_tables))
 
 
+def test_a_local_day_may_span_a_sorted_and_a_scattered_one(session, partly_scattered, awkward_tables):
+    busy_lines = partial(departures.busy_lines, session, time_zone="America/St_Johns")
+    assert_same_rows(busy_lines(partly_scattered), busy_lines(awkward_tables))
+
+
+@pytest.mark.parametrize("snapshot_every", [1, 32])
+def test_days_written_in_another_order_are_shuffled_until_compacted(spark, tmp_path, monkeypatch, snapshot_every):
+    monkeypatch.setattr(stores, "SNAPSHOT_EVERY", snapshot_every)
+    store, raw = str(tmp_path), raw_frame(spark, [ping(second, at_stop=second % 2) for second in range(9)])
+    with Store(spark, store).batch() as batch:
+        append_unseen(batch, replace(PINGS, order=("at_stop", "ts")), raw)
+    assert Store(spark, store).scattered_partitions(PINGS) == ({"2025-01-01"}, set())
+    assert departures.busy_lines(spark, store).select("departures").collect() == [(4,)]
+    loads.compact_store(spark, store)
+    assert Store(spark, store).scattered_partitions(PINGS) == (set(), {"2025-01-01"})
+    assert departures.busy_lines(spark, store).select("departures").collect() == [(4,)]
+
+
 def test_compacting_sorts_only_the_scattered_days_and_survives_a_stop(spark, tmp_path):
     late = {"1.csv": [record(0, at_stop=1), record(60, at_stop=1)], "2.csv": [record(DAY), record(30)]}
     store, first_day = str(tmp_path / "store"), date(2025, 1, 1)
@@ -145,10 +195,33 @@ def test_boundary_rows_are_exchanged_across_ties_nulls_and_files_of_one_row(
     expected = rows.select("*", F.row_number().over(whole).cast("bigint"), F.lead("value").over(whole))
     expected, stored = expected.toDF("key", "value", "position", "after"), StoredSlices(rows, ["key"], ["value"])
     assert_same_rows(stored.linked().selectExpr("key", "value", "position", "next.value AS after"), expected)
+    assert_same_rows(stored.followed().selectExpr("key", "value", "next.value AS after"), expected.drop("position"))
     rises = expected.groupBy("key").agg(F.expr("count_if(after > value) AS rises"))
     assert_same_rows(stored.measure(["key"], rises=total(F.expr("next.value > value"))), rises)
 
 
-def test_files_that_are_not_sorted_fail_the_job(spark, tmp_path):
+@pytest.mark.parametrize(("piece_rows", "runs_recur"), [(1, False), (7, False), (1_000, False), (7, True)])
+def test_interleaved_strands_match_a_plain_window(spark, spark_settings, tmp_path, monkeypatch, piece_rows, runs_recur):
+    spark_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    monkeypatch.setattr(sorted_files, "PIECE_ROWS", piece_rows)
+    chance, names = random.Random(piece_rows), ["key", "value", "strand"]
+    for values in [[None, 1, 2], [3, 4]] if runs_recur else [[None, 1, 2, 3, 4]]:
+        drawn = (chance.choices(choices, k=150) for choices in ([None, 1, 1, 1, 2, 3], values, [None, 1, 1, 1, 2, 3]))
+        table = pa.table(list(drawn), names).sort_by([(name, "ascending") for name in names], null_placement="at_start")
+        for numbers in batched(range(len(table)), 23):
+            pq.write_table(table.take(list(numbers)), tmp_path / f"{chance.random()}.parquet")
+    rows, whole = spark.read.parquet(str(tmp_path)), Window.partitionBy("key", "strand").orderBy("value")
+    following = F.lead(F.struct("value")).over(whole)
+    expected = rows.withColumns({"position": F.row_number().over(whole).cast("bigint"), "next": following})
+    stored, shown = StoredSlices(rows, ["key"], ["value"], ["strand"], runs_recur), [*names, "to_json(next) AS next"]
+    assert_same_rows(stored.linked().selectExpr(*shown, "position"), expected.selectExpr(*shown, "position"))
+    assert_same_rows(stored.followed().selectExpr(*shown), expected.selectExpr(*shown))
+    rises = expected.groupBy("key").agg(F.expr("count_if(next.value > value) AS rises"))
+    assert_same_rows(stored.measure(["key"], rises=total(F.expr("next.value > value"))), rises)
+
+
+@pytest.mark.parametrize("strands", [[], ["strand"]])
+def test_files_that_are_not_sorted_fail_the_job(spark, tmp_path, strands):
+    rows = read_files(spark, tmp_path, [[(1, 2), (1, 1)]]).withColumn("strand", F.lit(1))
     with pytest.raises(Exception, match="not sorted by key, value"):
-        StoredSlices(read_files(spark, tmp_path, [[(1, 2), (1, 1)]]), ["key"], ["value"]).linked().collect()
+        StoredSlices(rows, ["key"], ["value"], strands).linked().collect()
