@@ -8,9 +8,8 @@ which ends the cycle of an archive that holds itself. Findings are mapped back,
 import hashlib
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -41,6 +40,7 @@ _SIGNS = (
     wrappings.UNICODE_ESCAPE,
     f"[{wrappings.INVISIBLE}{wrappings.FULL_WIDTH}]",
     wrappings.BASE64_RUN,
+    *wrappings.WIDE_RUNS.values(),
 )
 _LAYER_BYTES_PER_BYTE = 32
 # The bytes of UTF-8 that begin no character.
@@ -65,31 +65,40 @@ def _trace(layer: _Layer | None, start: int, end: int) -> tuple[Span, list[str]]
     return (start, end), encodings[::-1]
 
 
+def _unwrap(data: bytes, bytes_left: Callable[[], int]) -> Iterator[wrappings.Unwrapped]:
+    for decode in (wrappings.unescape, wrappings.decode_wide, wrappings.decode_base64):
+        yield from decode(data)
+    yield from wrappings.inflate(data, bytes_left)
+
+
 def _scan_layers(text: bytes, allowance: int) -> Iterator[tuple[str, Span, list[str]]]:
-    """Every match in every layer, the outer layers first. All layers together may have ``allowance`` bytes."""
-    worklist, seen = deque([(text, None)]), set()
+    """Every match in every layer, the outer layers first. All decoding together may take ``allowance`` bytes."""
+    worklist, seen = deque([(text, None, (0, len(text)))]), set()
 
     def bytes_left() -> int:
         return allowance
 
     while worklist:
-        data, layer = worklist.popleft()
+        data, layer, outer_origin = worklist.popleft()
         for kind, pattern, least in _RULES:
             matches = (match for match in pattern.finditer(data) if match.end(1) - match.start(1) >= least)
             yield from ((kind, *_trace(layer, *match.span())) for match in matches)
-        wrapped = chain(wrappings.unescape(data), wrappings.decode_base64(data), wrappings.inflate(data, bytes_left))
-        for contents, locate in (found for found in wrapped if found.data):
-            inner = _Layer(layer, locate)
-            origin, encodings = _trace(inner, 0, len(contents))
+        for contents, locate, spent in _unwrap(data, bytes_left):
+            if not contents and spent <= allowance:
+                allowance -= spent
+                continue
+            inner, span, cost = _Layer(layer, locate), locate(0, len(contents))[:2], len(contents) + spent
+            # Tracing each of a long chain of layers back to the text would take the square of its length.
+            origin = outer_origin if span == (0, len(data)) else _trace(layer, *span)[0]
             identity = origin, hashlib.blake2b(contents, digest_size=16).digest()
             if identity in seen:
                 continue
             seen.add(identity)
-            if len(contents) > allowance:
-                yield BOMB, origin, encodings
+            if cost > allowance:
+                yield BOMB, *_trace(inner, 0, len(contents))
             else:
-                worklist.append((contents, inner))
-            allowance = max(allowance - len(contents), 0)
+                worklist.append((contents, inner, origin))
+            allowance = max(allowance - cost, 0)
 
 
 def _findings(text: bytes, spare_bytes: int) -> list[dict]:
@@ -112,11 +121,12 @@ def find_secrets(documents: DataFrame, spare_bytes: int = 1 << 26) -> DataFrame:
 
     Spans are whole matches, in code points of the text as given, end exclusive, ordered by start, kind as in ``KINDS``,
     and end. ``encodings`` is empty for a secret in plain sight, and else names the layers from the outside in: URL and
-    Unicode escapes, base64, gzip, zlib, bzip2 and xz. A secret in a compressed stream spans that stream. A decoded
-    finding is left out if another of its kind covers it. No text is shuffled.
+    Unicode escapes, UTF-16, UTF-32, base64, gzip, zlib, bzip2, xz, Zstandard and zip. A secret in a compressed stream
+    spans that stream. A decoded finding is left out if another of its kind covers it. No text is shuffled.
 
-    Nesting may have any depth, but a text's layers may take only 32 times its size and ``spare_bytes`` more. What
-    unfolds beyond that is reported whole, with the kind ``bomb``, so no part of a text is passed over in silence.
+    Nesting may have any depth, but a text's layers, with the streams that lead nowhere, may take only 32 times its size
+    and ``spare_bytes`` more. What unfolds beyond that is reported whole, with the kind ``bomb``, so no part of a text
+    is passed over in silence.
 
     Null and empty texts have no findings, and texts of any length are read whole. Repeated rows get the same result
     each, and no rows give none. Other columns pass through, nulls included; ``secrets`` is replaced.

@@ -8,6 +8,7 @@ import bz2
 import html
 import lzma
 import re
+import struct
 import unicodedata
 import zlib
 from array import array
@@ -15,6 +16,8 @@ from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import zstandard
+
 # From a span of decoded bytes to the start and end of what they were decoded from, and the name of its encoding.
 Locate = Callable[[int, int], tuple[int, int, str]]
 
@@ -28,9 +31,15 @@ INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 FULL_WIDTH = "\uff01-\uff5e"
 # The shortest secret has 16 bytes, which take 22 digits.
 BASE64_RUN = r"[A-Za-z0-9+/_-]{22,}"
+# ASCII as UTF-16 and as UTF-32, by the bytes of a character. The last one lacks its zeros if they come first.
+WIDE_RUNS = {2: r"(?:[\t\n\r -~]\x00){15,}[ -~]?", 4: r"(?:[\t\n\r -~]\x00\x00\x00){15,}[ -~]?"}
 
 _FULL_WIDTH_BYTES = rb"\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]"
-_ESCAPE = re.compile("|".join([URL_ESCAPE, UNICODE_ESCAPE, *INVISIBLE]).encode() + b"|" + _FULL_WIDTH_BYTES)
+# Web forms send spaces as plus signs. Beside an escaped colon or equals sign, a real plus would be escaped too.
+_FORM_SPACES = r"\+(?<!\+\+)\+*+(?=%3[ADad])|\+(?<=%3[ADad]\+)\+*"
+_ESCAPE = re.compile(
+    "|".join([URL_ESCAPE, _FORM_SPACES, UNICODE_ESCAPE, *INVISIBLE]).encode() + b"|" + _FULL_WIDTH_BYTES
+)
 _CONTROLS = {"n": "\n", "r": "\r", "t": "\t"}
 # Mail and PEM files break base64 into lines of 64 or 76 digits.
 _BASE64 = re.compile(rf"{BASE64_RUN}(?:(?<=[A-Za-z0-9+/]{{60}})\r?\n[A-Za-z0-9+/]+)*+".encode())
@@ -38,27 +47,36 @@ _URL_SAFE_DIGITS = bytes.maketrans(b"-_", b"+/")
 # Each compressed format by the bytes that open it.
 _STREAM_START = re.compile(
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY&SY)|(?P<xz>\xfd7zXZ\x00)"
+    rb"|(?P<zstd>\x28\xb5\x2f\xfd)|(?P<zip>PK\x03\x04(?s:.{4}\x08\x00.{20}))"
 )
 _INFLATERS = {
     "gzip": lambda: zlib.decompressobj(zlib.MAX_WBITS | 16),
     "zlib": zlib.decompressobj,
     "bzip2": bz2.BZ2Decompressor,
     "xz": lzma.LZMADecompressor,
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
+    "zip": lambda: zlib.decompressobj(-zlib.MAX_WBITS),
 }
 # A damaged stream gives up only the output of the piece in which the damage lies.
 _FEED_BYTES = 16
 
 
 class Unwrapped(NamedTuple):
-    """What one layer held, and how to ``locate`` a span of that ``data`` in the layer around it."""
+    """What one layer held, and how to ``locate`` a span of that ``data`` in the layer around it.
+
+    ``spent`` counts the bytes that were read or thrown away on the way, where a layer's size does not bound them.
+    """
 
     data: bytes
     locate: Locate
+    spent: int = 0
 
 
 def _meaning(escape: str) -> bytes:
     if escape[0] == "&":
         return html.unescape(escape).encode()
+    if escape[0] == "+":
+        return b" "
     if len(escape) == 1:
         return b"" if escape in INVISIBLE else unicodedata.normalize("NFKC", escape).encode()
     if len(escape) == 2:
@@ -92,13 +110,27 @@ def unescape(data: bytes) -> Iterator[Unwrapped]:
     def locate(start: int, end: int) -> tuple[int, int, str]:
         start, end = source_of(start)[0], source_of(end - 1)[1]
         within = marks[(bisect_right(outer, start) - 1) // 2 : bisect_right(outer, end - 1) // 2]
-        names = {"url" if mark == ord("%") else "unicode" for mark in set(within)}
+        names = {"url" if mark in b"%+" else "unicode" for mark in set(within)}
         return start, end, "+".join(sorted(names)) or "plain"
 
     if marks:
         yield Unwrapped(bytes(decoded + data[done:]), locate)
 
 
+def _narrowed(run: re.Match, width: int) -> Unwrapped:
+    def locate(start: int, end: int) -> tuple[int, int, str]:
+        return run.start() + width * start, min(run.start() + width * end, run.end()), f"utf-{8 * width}"
+
+    return Unwrapped(run[0][::width], locate)
+
+
+def decode_wide(data: bytes) -> Iterator[Unwrapped]:
+    """Each run of ASCII that is written as UTF-16 or UTF-32, in either byte order, as in encoded shell commands."""
+    if b"\0" in data:
+        for width, pattern in WIDE_RUNS.items():
+            yield from (_narrowed(run, width) for run in re.finditer(pattern.encode(), data))
+
+
 def _base64_from(run: re.Match, skipped: int) -> Unwrapped:
     digits, line_digits, line_starts = bytearray(), [], []
     for line in re.finditer(rb"\S+", run[0]):
@@ -123,24 +155,29 @@ def decode_base64(data: bytes) -> Iterator[Unwrapped]:
 
 
 def _inflate_from(data: bytes, opening: re.Match, limit: int) -> Unwrapped:
-    inflater, inflated, end = _INFLATERS[opening.lastgroup](), bytearray(), opening.start()
-    while end < len(data) and not inflater.eof and len(inflated) <= limit:
+    kind, inflated = opening.lastgroup, bytearray()
+    # The header of a zip member ends with the lengths of its name and of its extra field, which the stream follows.
+    first = opening.end() + sum(struct.unpack("<2H", opening[0][-4:])) if kind == "zip" else opening.start()
+    inflater, end = _INFLATERS[kind](), first
+    while end < len(data) and not inflater.eof and end - first + len(inflated) <= limit:
         piece = data[end : end + _FEED_BYTES]
         try:
-            inflated += inflater.decompress(piece, limit + 1 - len(inflated))
-        except (zlib.error, lzma.LZMAError, OSError):
+            # Zstandard takes no limit, but one piece holds only a few of its blocks of 128 KB.
+            inflated += inflater.decompress(piece, *([] if kind == "zstd" else [limit + 1 - len(inflated)]))
+        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
             break
         end += len(piece) - len(inflater.unused_data)
-    if opening.lastgroup == "zlib" and not inflater.eof and len(inflated) <= limit:
+    handled = end - first + len(inflated)
+    if kind == "zlib" and not inflater.eof and handled <= limit:
         # Its two opening bytes also occur by chance, as in "x^2", so only its checksum shows that it is a stream.
         inflated.clear()
-    whole = opening.start(), (end if len(inflated) <= limit else len(data)), opening.lastgroup
-    return Unwrapped(bytes(inflated), lambda _start, _end: whole)
+    whole = opening.start(), (end if handled <= limit else len(data)), kind
+    return Unwrapped(bytes(inflated), lambda _start, _end: whole, spent=handled - len(inflated))
 
 
 def inflate(data: bytes, limit: Callable[[], int]) -> Iterator[Unwrapped]:
-    """Each compressed stream, as far as it is sound. Any span of its contents lies in the whole stream.
+    """Each compressed stream or zip member, as far as it is sound. Any span of its contents lies in the whole stream.
 
-    A stream that holds more than ``limit()`` bytes gives one byte more than that, and takes in the rest of the data.
+    A stream stops once more than ``limit()`` bytes were read and inflated, and then takes in the rest of the data.
     """
     return (_inflate_from(data, opening, limit()) for opening in _STREAM_START.finditer(data))
