@@ -5,13 +5,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from kerbline.llm.ragged import from_binary, run_offsets
+from kerbline.llm.ragged import from_binary, ranges, run_offsets, to_binary
+from kerbline.llm.words import Words
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _WORD_END = 0xFF  # a byte that UTF-8 never uses
 _WINDOW_BYTES = 1 << 16
+_WORD_BYTES = 64
 
 
 class PieceVocabulary:
@@ -95,6 +98,25 @@ def uncrossed_places(data: np.ndarray, vocabulary: PieceVocabulary) -> np.ndarra
     return np.flatnonzero(~is_crossed)
 
 
+def spaced_words(texts: pa.Array, vocabulary: PieceVocabulary) -> Words:
+    """Put a space before each text that is not empty, and cut it where no piece crosses.
+
+    That is so before every run of spaces. Where spaces are far apart, the other such places are looked for too.
+    """
+    spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+    data, offsets = from_binary(spaced)
+    is_space, is_cut = data == ord(" "), np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_cut[offsets] = True
+    bounds = np.flatnonzero(is_cut)
+    long = np.flatnonzero(np.diff(bounds) > _WORD_BYTES)
+    if len(long):
+        unspaced = ranges(bounds[long], np.diff(bounds)[long])
+        is_cut[unspaced[uncrossed_places(data[unspaced], vocabulary)[:-1]]] = True
+        bounds = np.flatnonzero(is_cut)
+    return Words.encode(to_binary(data, bounds), np.searchsorted(bounds, offsets))
+
+
 class Lattice:
     """Nodes are the byte positions of the words, and every arc ``start -> end`` is a ``piece``.
 

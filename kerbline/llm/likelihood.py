@@ -1,7 +1,8 @@
 """The probability of each document under a unigram model of subword pieces, summed over all segmentations.
 
 See Kudo, "Subword Regularization" (2018). No piece spans two words, so a document's lattice is a chain of word
-lattices. The forward recursion therefore runs once per distinct word of the corpus.
+lattices. The forward recursion therefore runs once per distinct word of the corpus. A long word is a chain too, of the
+parts between the places that no piece crosses, and those are scored side by side.
 """
 
 from functools import partial
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.batches import Columns, map_slices, materialise, numbered, sum_arrays, with_computed
-from kerbline.llm.lattice import Lattice, PieceVocabulary
+from kerbline.llm.lattice import Lattice, PieceVocabulary, spaced_words
 from kerbline.llm.ragged import to_lists
 from kerbline.llm.words import Words, split_words
 
@@ -46,11 +47,10 @@ def _token_counts(documents: DataFrame) -> DataFrame:
     return counted.groupBy("token").agg(F.sum("training").alias("training"), F.sum("total").alias("total"))
 
 
-def _token_lattice(tokens: pa.Array, vocabulary: PieceVocabulary) -> tuple[Lattice, np.ndarray]:
-    """The lattice of the words, each after a space, and which of the tokens is the end."""
-    is_end = pc.equal(tokens, END)
-    spaced = pc.if_else(is_end, tokens, pc.binary_replace_slice(tokens, 0, 0, " "))
-    return Lattice(spaced, vocabulary), is_end.to_numpy(zero_copy_only=False)
+def _token_lattice(tokens: pa.Array, vocabulary: PieceVocabulary) -> tuple[Words, Lattice, np.ndarray]:
+    """The parts of the words, each word after a space, the lattice of those parts, and which token is the end."""
+    parts = spaced_words(tokens, vocabulary)
+    return parts, Lattice(parts.distinct, vocabulary), parts.counts == 0
 
 
 def adapt_log_probs(counts: DataFrame, vocabulary: PieceVocabulary, iterations: int) -> np.ndarray:
@@ -60,9 +60,9 @@ def adapt_log_probs(counts: DataFrame, vocabulary: PieceVocabulary, iterations:
     """
 
     def expect(log_probs: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-        lattice, is_end = _token_lattice(batch["token"], vocabulary)
+        parts, lattice, is_end = _token_lattice(batch["token"], vocabulary)
         times = batch["training"].to_numpy()
-        uses = lattice.expected_counts(log_probs, times)
+        uses = lattice.expected_counts(log_probs, np.bincount(parts.codes, np.repeat(times, parts.counts)))
         uses[vocabulary.end_id] += times[is_end].sum()
         return uses
 
@@ -77,12 +77,13 @@ def adapt_log_probs(counts: DataFrame, vocabulary: PieceVocabulary, iterations:
 
 def _score_tokens(counts: DataFrame, vocabulary: PieceVocabulary, adapted: np.ndarray) -> DataFrame:
     def marginals(batch: pa.RecordBatch) -> Columns:
-        lattice, is_end = _token_lattice(batch["token"], vocabulary)
-        return [
-            (lattice.forward(log_probs, np.logaddexp)[lattice.last] + is_end * log_probs[vocabulary.end_id])
-            / np.log(10)
-            for log_probs in (adapted, vocabulary.log_probs)
-        ]
+        parts, lattice, is_end = _token_lattice(batch["token"], vocabulary)
+
+        def marginal(log_probs: np.ndarray) -> np.ndarray:
+            of_words = parts.sum_by_text(lattice.forward(log_probs, np.logaddexp)[lattice.last])
+            return (of_words + is_end * log_probs[vocabulary.end_id]) / np.log(10)
+
+        return marginal(adapted), marginal(vocabulary.log_probs)
 
     tokens = counts.selectExpr("token", "total", "int(training > 0) AS n_known", "log10(training + 1) AS log_counts")
     schema = "score double, vocabulary_score double"

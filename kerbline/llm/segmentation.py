@@ -16,38 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.batches import Columns, with_computed
-from kerbline.llm.lattice import Lattice, PieceVocabulary, uncrossed_places
-from kerbline.llm.ragged import from_binary, offsets_of, ranges, run_offsets, to_binary, to_lists
-from kerbline.llm.words import Words
+from kerbline.llm.lattice import Lattice, PieceVocabulary, spaced_words
+from kerbline.llm.ragged import from_binary, offsets_of, run_offsets, to_binary, to_lists
 
 # Scores are added as whole multiples of this, so that ties are exact and rounding cannot mislead the search.
 _SCORE_UNIT = 2.0**-20
 _NO_CHOICE = np.iinfo(np.int64).max
 _SLICE_BYTES = 1 << 20
-_WORD_BYTES = 64
 _ENCODED = """ids array<int>, score double, round_trip boolean,
     alternatives array<struct<score: double, edits: array<struct<start: int, length: int, ids: array<int>>>>>"""
 
 
-def _spaced_words(texts: pa.Array, vocabulary: PieceVocabulary) -> Words:
-    """Put a space before each text that is not empty, and cut it where no piece crosses.
-
-    That is so before every run of spaces. Where spaces are far apart, the other such places are looked for too.
-    """
-    spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-    data, offsets = from_binary(spaced)
-    is_space, is_cut = data == ord(" "), np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
-    is_cut[offsets] = True
-    bounds = np.flatnonzero(is_cut)
-    long = np.flatnonzero(np.diff(bounds) > _WORD_BYTES)
-    if len(long):
-        unspaced = ranges(bounds[long], np.diff(bounds)[long])
-        is_cut[unspaced[uncrossed_places(data[unspaced], vocabulary)[:-1]]] = True
-        bounds = np.flatnonzero(is_cut)
-    return Words.encode(to_binary(data, bounds), np.searchsorted(bounds, offsets))
-
-
 class _ViterbiLattice(Lattice):
     """A lattice after the forward pass. An arc's ``slack`` is what the best path through it loses at its end."""
 
@@ -155,7 +134,7 @@ def encode_n_best(documents: DataFrame, model_file: str, n_best: int = 5) -> Dat
 
     def encode(batch: pa.RecordBatch) -> Columns:
         texts = batch["text"].fill_null("")
-        words = _spaced_words(texts, vocabulary)
+        words = spaced_words(texts, vocabulary)
         lattice = _ViterbiLattice(words.distinct, vocabulary)
         ids = to_lists(*words.expand(lattice.best_ids))
         scores = words.sum_by_text(lattice.best_scores) * _SCORE_UNIT
