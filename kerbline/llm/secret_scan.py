@@ -3,6 +3,7 @@
 Each text starts a worklist. A layer is taken from it and scanned, and whatever the decoders find wrapped in it is
 added, until no new layer turns up. A layer is new unless the same bytes were met before for the same part of the text,
 which ends the cycle of an archive that holds itself. Findings are mapped back, layer by layer, to the text as given.
+What a decoder left as it was has been dealt with in the layer around it, and is passed over.
 """
 
 import hashlib
@@ -10,6 +11,7 @@ import re
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +22,7 @@ from kerbline.llm import wrappings
 from kerbline.llm.batches import Columns, with_computed
 
 Span = tuple[int, int]
+Finding = tuple[str, Span, list[str]]
 
 # Each kind of secret with its pattern, and the least length of the pattern's one group, which is the secret's value.
 KINDS = {
@@ -43,6 +46,8 @@ _SIGNS = (
     *wrappings.WIDE_RUNS.values(),
 )
 _LAYER_BYTES_PER_BYTE = 32
+# Mapping a span through one layer takes about as long as scanning so many bytes.
+_BYTES_PER_STEP = 64
 # The bytes of UTF-8 that begin no character.
 _CONTINUATIONS = bytes(range(0x80, 0xC0))
 
@@ -65,40 +70,80 @@ def _trace(layer: _Layer | None, start: int, end: int) -> tuple[Span, list[str]]
     return (start, end), encodings[::-1]
 
 
-def _unwrap(data: bytes, bytes_left: Callable[[], int]) -> Iterator[wrappings.Unwrapped]:
-    for decode in (wrappings.unescape, wrappings.decode_wide, wrappings.decode_base64):
-        yield from decode(data)
+def _is_unchanged(layer: _Layer | None, span: Span) -> bool:
+    return layer is not None and layer.locate(*span)[2] == wrappings.PLAIN
+
+
+def _unwrap(data: bytes, layer: _Layer | None, bytes_left: Callable[[], int]) -> Iterator[wrappings.Unwrapped]:
+    yield from wrappings.unescape(data)
+    yield from wrappings.decode_wide(data)
+    yield from wrappings.decode_base64(data, is_done=partial(_is_unchanged, layer))
     yield from wrappings.inflate(data, bytes_left)
 
 
-def _scan_layers(text: bytes, allowance: int) -> Iterator[tuple[str, Span, list[str]]]:
-    """Every match in every layer, the outer layers first. All decoding together may take ``allowance`` bytes."""
-    worklist, seen = deque([(text, None, (0, len(text)))]), set()
-
-    def bytes_left() -> int:
-        return allowance
-
-    while worklist:
-        data, layer, outer_origin = worklist.popleft()
-        for kind, pattern, least in _RULES:
-            matches = (match for match in pattern.finditer(data) if match.end(1) - match.start(1) >= least)
-            yield from ((kind, *_trace(layer, *match.span())) for match in matches)
-        for contents, locate, spent in _unwrap(data, bytes_left):
-            if not contents and spent <= allowance:
-                allowance -= spent
+def _matches(data: bytes) -> Iterator[tuple[str, Span]]:
+    for kind, pattern, least in _RULES:
+        yield from ((kind, match.span()) for match in pattern.finditer(data) if match.end(1) - match.start(1) >= least)
+
+
+def _is_barren(data: bytes) -> bool:
+    """Whether bytes hold neither a secret nor a layer, like most of what long words decode to as base64."""
+    return not (wrappings.may_wrap(data) or any(_matches(data)))
+
+
+class _OutOfSteps(Exception):
+    """Mapping spans back to the text has taken all the steps that the text is allowed."""
+
+
+class _Worklist:
+    """The layers of a text that wait to be scanned, outer ones first, and the work that they may still take."""
+
+    def __init__(self, text: bytes, allowance: int):
+        self.waiting: deque[tuple[bytes, _Layer | None, Span]] = deque([(text, None, (0, len(text)))])
+        self._seen: set[tuple[Span, bytes]] = set()
+        self._bytes, self._steps = allowance, allowance // _BYTES_PER_STEP
+
+    def trace(self, layer: _Layer | None, span: Span) -> tuple[Span, list[str]]:
+        if layer and self._steps <= 0:
+            raise _OutOfSteps
+        origin, encodings = _trace(layer, *span)
+        self._steps -= len(encodings)
+        return origin, encodings
+
+    def add_inner_layers(self, data: bytes, layer: _Layer | None, whole: Span) -> Iterator[Finding]:
+        """Queue what a layer wraps, given the ``whole`` span of the text that it comes from. Yields the bombs."""
+        for contents, locate, spent in _unwrap(data, layer, lambda: self._bytes):
+            cost = len(contents) + spent
+            fits, self._bytes = cost <= self._bytes, max(self._bytes - cost, 0)
+            if fits and not contents:
+                continue
+            start, end, encoding = locate(0, len(contents))
+            if _is_unchanged(layer, (start, end)) or (fits and _is_barren(contents)):
+                continue
+            if not fits:
+                origin, encodings = self.trace(layer, (start, end))
+                yield BOMB, origin, [*encodings, encoding]
                 continue
-            inner, span, cost = _Layer(layer, locate), locate(0, len(contents))[:2], len(contents) + spent
             # Tracing each of a long chain of layers back to the text would take the square of its length.
-            origin = outer_origin if span == (0, len(data)) else _trace(layer, *span)[0]
+            origin = whole if (start, end) == (0, len(data)) else self.trace(layer, (start, end))[0]
             identity = origin, hashlib.blake2b(contents, digest_size=16).digest()
-            if identity in seen:
-                continue
-            seen.add(identity)
-            if cost > allowance:
-                yield BOMB, *_trace(inner, 0, len(contents))
-            else:
-                worklist.append((contents, inner, origin))
-            allowance = max(allowance - cost, 0)
+            if identity not in self._seen:
+                self._seen.add(identity)
+                self.waiting.append((contents, _Layer(layer, locate), origin))
+
+
+def _scan_layers(text: bytes, allowance: int) -> Iterator[Finding]:
+    """Every match in every layer, the outer layers first. All decoding together may take ``allowance`` bytes."""
+    worklist = _Worklist(text, allowance)
+    while worklist.waiting:
+        data, layer, whole = worklist.waiting.popleft()
+        try:
+            for kind, span in _matches(data):
+                if not _is_unchanged(layer, span):
+                    yield kind, *worklist.trace(layer, span)
+            yield from worklist.add_inner_layers(data, layer, whole)
+        except _OutOfSteps:
+            yield BOMB, *_trace(layer, 0, len(data))
 
 
 def _findings(text: bytes, spare_bytes: int) -> list[dict]:
@@ -125,8 +170,8 @@ def find_secrets(documents: DataFrame, spare_bytes: int = 1 << 26) -> DataFrame:
     spans that stream. A decoded finding is left out if another of its kind covers it. No text is shuffled.
 
     Nesting may have any depth, but a text's layers, with the streams that lead nowhere, may take only 32 times its size
-    and ``spare_bytes`` more. What unfolds beyond that is reported whole, with the kind ``bomb``, so no part of a text
-    is passed over in silence.
+    and ``spare_bytes`` more, and mapping their spans back may take as much work again. What unfolds beyond that is
+    reported whole, with the kind ``bomb``, so no part of a text is passed over in silence.
 
     Null and empty texts have no findings, and texts of any length are read whole. Repeated rows get the same result
     each, and no rows give none. Other columns pass through, nulls included; ``secrets`` is replaced.

@@ -21,6 +21,9 @@ import zstandard
 # From a span of decoded bytes to the start and end of what they were decoded from, and the name of its encoding.
 Locate = Callable[[int, int], tuple[int, int, str]]
 
+# The encoding of a span that decoding left as it was.
+PLAIN = "plain"
+
 URL_ESCAPE = r"%[0-9A-Fa-f]{2}"
 UNICODE_ESCAPE = (
     r"[\\%]u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\u\{[0-9A-Fa-f]{1,6}\}|\\x[0-9A-Fa-f]{2}|\\[\\\"'/nrt]"
@@ -57,8 +60,8 @@ _INFLATERS = {
     "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
     "zip": lambda: zlib.decompressobj(-zlib.MAX_WBITS),
 }
-# A damaged stream gives up only the output of the piece in which the damage lies.
-_FEED_BYTES = 16
+# Streams are read in growing pieces. A damaged one gives up only the output of the least piece around the damage.
+_LEAST_PIECE, _LARGEST_PIECE = 16, 1 << 12
 
 
 class Unwrapped(NamedTuple):
@@ -72,6 +75,11 @@ class Unwrapped(NamedTuple):
     spent: int = 0
 
 
+def may_wrap(data: bytes) -> bool:
+    """Whether any decoder finds something to start on."""
+    return any(pattern.search(data) for pattern in (_BASE64, _ESCAPE, _STREAM_START)) or any(decode_wide(data))
+
+
 def _meaning(escape: str) -> bytes:
     if escape[0] == "&":
         return html.unescape(escape).encode()
@@ -111,7 +119,7 @@ def unescape(data: bytes) -> Iterator[Unwrapped]:
         start, end = source_of(start)[0], source_of(end - 1)[1]
         within = marks[(bisect_right(outer, start) - 1) // 2 : bisect_right(outer, end - 1) // 2]
         names = {"url" if mark in b"%+" else "unicode" for mark in set(within)}
-        return start, end, "+".join(sorted(names)) or "plain"
+        return start, end, "+".join(sorted(names)) or PLAIN
 
     if marks:
         yield Unwrapped(bytes(decoded + data[done:]), locate)
@@ -149,22 +157,29 @@ def _base64_from(run: re.Match, skipped: int) -> Unwrapped:
     return Unwrapped(data, lambda start, end: (place_of(8 * start // 6), place_of((8 * end - 1) // 6) + 1, "base64"))
 
 
-def decode_base64(data: bytes) -> Iterator[Unwrapped]:
-    """Each run of standard or URL-safe digits, in all four alignments, since it may be glued to a path or a word."""
-    return (_base64_from(run, skipped) for run in _BASE64.finditer(data) for skipped in range(4))
+def decode_base64(data: bytes, is_done: Callable[[tuple[int, int]], bool]) -> Iterator[Unwrapped]:
+    """Each run of standard or URL-safe digits, in all four alignments, since it may be glued to a path or a word.
+
+    A run is passed over if its span ``is_done``.
+    """
+    runs = (run for run in _BASE64.finditer(data) if not is_done(run.span()))
+    return (_base64_from(run, skipped) for run in runs for skipped in range(4))
 
 
-def _inflate_from(data: bytes, opening: re.Match, limit: int) -> Unwrapped:
+def _inflate_from(data: bytes, opening: re.Match, limit: int, sound_until: int) -> Unwrapped:
     kind, inflated = opening.lastgroup, bytearray()
     # The header of a zip member ends with the lengths of its name and of its extra field, which the stream follows.
     first = opening.end() + sum(struct.unpack("<2H", opening[0][-4:])) if kind == "zip" else opening.start()
     inflater, end = _INFLATERS[kind](), first
     while end < len(data) and not inflater.eof and end - first + len(inflated) <= limit:
-        piece = data[end : end + _FEED_BYTES]
+        # Zstandard takes no limit, but the least piece holds only a few of its blocks of 128 KB.
+        may_grow = kind != "zstd" and end < sound_until
+        piece = data[end : end + (min(end - first + _LEAST_PIECE, _LARGEST_PIECE) if may_grow else _LEAST_PIECE)]
         try:
-            # Zstandard takes no limit, but one piece holds only a few of its blocks of 128 KB.
             inflated += inflater.decompress(piece, *([] if kind == "zstd" else [limit + 1 - len(inflated)]))
         except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
+            if len(piece) > _LEAST_PIECE:
+                return _inflate_from(data, opening, limit, sound_until=end)
             break
         end += len(piece) - len(inflater.unused_data)
     handled = end - first + len(inflated)
@@ -180,4 +195,4 @@ def inflate(data: bytes, limit: Callable[[], int]) -> Iterator[Unwrapped]:
 
     A stream stops once more than ``limit()`` bytes were read and inflated, and then takes in the rest of the data.
     """
-    return (_inflate_from(data, opening, limit()) for opening in _STREAM_START.finditer(data))
+    return (_inflate_from(data, opening, limit(), len(data)) for opening in _STREAM_START.finditer(data))
