@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.times import parse_ctime
 from kerbline.incremental.pings import PINGS, stored_pings, untimed_pings
-from kerbline.operators.cleaning import on_lines, to_clean, to_typed, to_valid
+from kerbline.operators.cleaning import FINGERPRINT, on_lines, to_clean, to_typed, to_valid, with_fingerprint
 from kerbline.operators.cuts import draw
 from kerbline.operators.records import complete_pings, is_complete, split_records
 from kerbline.schema import DELAY_SERIES, FIELDS, LINE_FEATURES, RAW_PINGS, column_names
@@ -141,6 +141,11 @@ def load_clean(spark: SparkSession, source: Source, lines: Lines = None, fields:
     return load_cleaned(spark, source, lines, lambda raw: to_clean(on_lines(raw, lines), fields))
 
 
+def load_fingerprinted(spark: SparkSession, source: Source, lines: Lines = None) -> DataFrame:
+    """Valid pings for ordered work, which drops the repeats by their fingerprint. A store has neither."""
+    return load_cleaned(spark, source, lines, lambda raw: to_valid(with_fingerprint(raw)))
+
+
 def load_sample(spark: SparkSession, source: Source, lines: Lines = None) -> DataFrame:
     """A few typed pings, from which ordered work learns where to cut large groups.
 
@@ -169,7 +174,7 @@ def split_sorted_days(spark: SparkSession, source: Source, lines: Lines) -> tupl
         return None, source
     store = Store(spark, paths)
     scattered, in_order = (
-        choose(only_lines(store.read(PINGS, days), lines)) if days else None
+        choose(only_lines(store.read(PINGS, days).drop(*FINGERPRINT), lines)) if days else None
         for days in store.scattered_partitions(PINGS)
     )
     return (None, source) if in_order is None else (in_order, scattered)

@@ -4,6 +4,9 @@
 * :func:`to_valid` first drops rows that hold the null marker. It needs no shuffle, and is the input of analyses
   whose result does not change when a ping is repeated.
 * :func:`to_clean` also counts repeated rows once, for analyses that count or average pings.
+
+Work that sorts pings brings their repeats together anyway. It takes valid pings :func:`with_fingerprint` in place of
+clean ones, and so saves the shuffle of :func:`to_clean`.
 """
 
 from collections.abc import Sequence
@@ -65,6 +68,22 @@ def with_fingerprint(raw: DataFrame) -> DataFrame:
     return raw.withColumns({half: F.expr(f"xxhash64({salt}, {fields})") for salt, half in enumerate(FINGERPRINT)})
 
 
+def fingerprint_of(rows: DataFrame) -> list[str]:
+    """The columns of the rows' fingerprint; none if they have none."""
+    return [half for half in FINGERPRINT if half in rows.columns]
+
+
+def once_each(rows: DataFrame) -> DataFrame:
+    """Drop the repeats among rows that have a fingerprint, and then the fingerprint. Other rows stay as they are."""
+    return rows.distinct().drop(*FINGERPRINT) if fingerprint_of(rows) else rows
+
+
+def with_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows without a null in these columns. A plain filter would sink below the parsing, and repeat that."""
+    is_whole = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
+    return rows.withColumn("_is_whole", computed_once(is_whole)).where("_is_whole").drop("_is_whole")
+
+
 def to_typed(raw: DataFrame) -> DataFrame:
     """Read each field as its type, with null for what is blank or unreadable, and add the UTC ``service_date``."""
     typed = raw.withColumns({name: parse_as(name, kind) for name, kind in FIELD_TYPES.items()})
@@ -81,7 +100,7 @@ def to_clean(raw: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
 
     They follow from the fingerprint, but grouping by them too keeps this a hash aggregation that filters can pass.
     """
-    distinct = to_valid(with_fingerprint(raw)).select(*FINGERPRINT, *fields).distinct().drop(*FINGERPRINT)
+    distinct = once_each(to_valid(with_fingerprint(raw)).select(*FINGERPRINT, *fields))
     return distinct.withColumn("service_date", utc_date("ts")) if "ts" in fields else distinct
 
 

@@ -8,6 +8,9 @@ Cuts are plain values, and any values give the same result. So they need not be
 from the feed before it is parsed, nothing has to be saved, and a task that runs again deals its rows as before. Values
 cannot part equal rows. If the sample shows a flood of them, equal rows travel as one with their number of ``copies``,
 and many tasks expand them afterwards.
+
+Rows that have a fingerprint (see ``cleaning``) count once however often they come. Repeats fall into the same slice and
+are dropped there; only a flood of them is thinned by a shuffle of its own.
 """
 
 from collections.abc import Sequence
@@ -20,6 +23,7 @@ from pyspark.sql.types import ArrayType
 
 from kerbline.functions.parsing import computed_once
 from kerbline.functions.times import EXACT_TIMES
+from kerbline.operators.cleaning import FINGERPRINT, fingerprint_of, once_each
 from kerbline.session import task_count
 
 MAX_SAMPLE_ROWS = 1 << 16
@@ -66,7 +70,7 @@ class Cuts:
         of the order. Without it the rows themselves are counted and sampled, so they should be cheap to read.
         With ``is_sorting`` all rows are cut into one range per task, which leaves them sorted as a whole.
         """
-        order = tuple(name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys)
+        order = tuple(name for name in dict.fromkeys([*order, *rows.columns]) if name not in (*keys, *FINGERPRINT))
         sample = draw(rows) if sample is None else sample
         place = F.struct(F.struct(*keys).alias("group"), *takewhile(set(sample.columns).__contains__, order))
         drawn = F.sort_array(F.collect_list(place))
@@ -102,16 +106,19 @@ class Cuts:
     def deal(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of each slice together. Adds ``copies``, ``_slice``, and whether the group ``_is_cut``."""
         if self.is_flooded:
+            rows = once_each(rows)
             rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         else:
             rows = rows.withColumn("copies", F.lit(1).cast("bigint"))
         if not self.count and not self.is_sorting:
-            return rows.withColumns({"_slice": F.lit(0), "_is_cut": F.lit(False)})
+            whole_groups = once_each(rows.repartition(*self.keys)) if fingerprint_of(rows) else rows
+            return whole_groups.withColumns({"_slice": F.lit(0), "_is_cut": F.lit(False)})
         before, after = (F.get(self.values, F.col("_slice") - back)["group"] for back in (1, 0))
         is_cut = before.eqNullSafe(F.struct(*self.keys)) | after.eqNullSafe(F.struct(*self.keys))
         # The slices' summaries read the same shuffle as their rows only if neither side filters or prunes beneath it.
         needs_all = F.bit_count(F.hash(*rows.columns)) >= 0
-        return self._shuffled(self._with_slice(rows)).withColumn("_is_cut", computed_once(is_cut & needs_all))
+        dealt = self._shuffled(self._with_slice(rows))
+        return once_each(dealt.withColumn("_is_cut", computed_once(is_cut & needs_all)))
 
     def expand(self, dealt: DataFrame) -> DataFrame:
         """Repeat each dealt row for all its ``copies``. Adds ``_later_copies``, the number of those that follow."""

@@ -7,6 +7,7 @@ from kerbline.functions.flags import is_congested
 from kerbline.functions.parsing import computed_once
 from kerbline.functions.stats import finite
 from kerbline.functions.times import format_ctime, parse_ctime, utc_date
+from kerbline.operators.cleaning import fingerprint_of, with_values
 from kerbline.operators.departures import at_stored_stops, departure_counts, is_departure
 from kerbline.operators.grouping import greatest_per_group
 from kerbline.operators.sequences import Sample
@@ -19,7 +20,7 @@ LABEL = "avg_delay"
 
 def _on_tracks(pings: DataFrame) -> DataFrame:
     """Every ping in the sequence of its stop, and a congested one also in a sequence of its line's congestion."""
-    rows = pings.select(*LINE_STOP_DAY, *STOP_ORDER, "congestion").dropna(subset=["ts", "line_id"])
+    rows = with_values(pings.select(*LINE_STOP_DAY, *STOP_ORDER, "congestion", *fingerprint_of(pings)), LINE_DAY)
     tracks = F.when(is_congested(), F.lit([False, True])).otherwise(F.lit([False]))
     tracked = rows.withColumn("is_jam", F.explode(tracks)).drop("congestion")
     return tracked.withColumn("stop_id", F.when(~F.col("is_jam"), F.col("stop_id")))
@@ -34,6 +35,7 @@ def daily_features(pings: DataFrame, sample: Sample = None) -> DataFrame:
     """Congestion instants, stop departures, mean delay and first report per line and day, from clean pings.
 
     All four come from one ordered pass: an instant of congestion is counted at its last ping, not by a distinct count.
+    Given valid pings with their fingerprint, that pass also drops the repeats.
     """
     is_jam, sample = F.col("is_jam"), None if sample is None else _on_tracks(sample)
     delay_copies = F.when(~is_jam & F.isnotnull("delay"), F.col("copies"))

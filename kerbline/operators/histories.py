@@ -1,24 +1,28 @@
-"""The clean pings of each line in time order, as numbered rows or as lists."""
+"""The clean pings of each line in time order, as numbered rows or as lists.
+
+Valid pings with their fingerprint serve as well.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.operators.cleaning import fingerprint_of, once_each, with_values
 from kerbline.operators.sequences import Sample, sorted_with_position, with_position
 
 PAGE_READINGS = 1_000
 
 
-def line_histories(pings: DataFrame, sample: Sample = None) -> DataFrame:
-    """Every ping with its ``position`` in its line's whole history, sorted by line and position."""
-    order = ("ts", "vehicle_id", "stop_id", "delay")
-    rows = pings.select("line_id", *order).dropna(subset=["ts", "line_id"])
-    return sorted_with_position(rows, ["line_id"], order, sample).select("line_id", "position", *order)
+def _timed(pings: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    return with_values(pings.select(*keys, "ts", *values, *fingerprint_of(pings)), ["ts", *keys])
 
 
-def _timed(pings: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    return pings.select(*keys, "ts", *values).dropna(subset=["ts", *keys])
+def line_histories(pings: DataFrame, sample: Sample = None) -> DataFrame:
+    """Every ping with its ``position`` in its line's whole history, sorted by line and position."""
+    values = ("vehicle_id", "stop_id", "delay")
+    numbered = sorted_with_position(_timed(pings, ["line_id"], values), ["line_id"], ("ts", *values), sample)
+    return numbered.select("line_id", "position", "ts", *values)
 
 
 def reading_entries(pings: DataFrame, keys: Sequence[str], values: Sequence[str], sample: Sample = None) -> DataFrame:
@@ -46,4 +50,4 @@ def reading_lists(pings: DataFrame, keys: Sequence[str], values: Sequence[str])
 
     The list has to fit in one row; for larger groups there are :func:`reading_pages` and :func:`reading_entries`.
     """
-    return _timed(pings, keys, values).groupBy(*keys).agg(*_readings(values))
+    return once_each(_timed(pings, keys, values)).groupBy(*keys).agg(*_readings(values))

@@ -3,6 +3,7 @@
 Each gives what one window over the whole group gives. Nulls come first, null keys make a group like any other, and the
 columns that ``order`` does not name settle its ties. The rows are read once, shuffled once and never saved, unless they
 are flooded with equal ones, which takes two more shuffles of the distinct rows. For ``sample``, see :meth:`Cuts.of`.
+Rows that have a fingerprint lose it, and their repeats with it.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbline.operators.cleaning import FINGERPRINT
 from kerbline.operators.cuts import Cuts
 from kerbline.operators.slices import Measure, ShuffledSlices, join_by_slice, least, total
 
@@ -17,6 +19,10 @@ Names = Sequence[str]
 Sample = DataFrame | None
 
 
+def _values(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name not in FINGERPRINT]
+
+
 def _accumulated(dealt: DataFrame, cuts: Cuts, measure: Measure) -> DataFrame:
     """Add the measure of the group ``_so_far`` and ``_overall``. The first counts all copies of the row itself."""
     valued, whole = dealt.withColumn("_term", measure.term), (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -38,7 +44,7 @@ def _accumulated(dealt: DataFrame, cuts: Cuts, measure: Measure) -> DataFrame:
 def with_next(rows: DataFrame, keys: Names, order: Names, columns: Names, sample: Sample = None) -> DataFrame:
     """Add ``next``, a struct of the ``columns`` of the following row in the group, or null for its last row."""
     following = F.when(F.isnotnull("next"), F.struct(*(f"next.{name}" for name in columns))).alias("next")
-    return ShuffledSlices(rows, keys, [*order, *columns], sample).each_copy().select(*rows.columns, following)
+    return ShuffledSlices(rows, keys, [*order, *columns], sample).each_copy().select(*_values(rows), following)
 
 
 def with_position(
@@ -46,7 +52,7 @@ def with_position(
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the next row's ``look_ahead`` columns as ``next_*``."""
     numbered = ShuffledSlices(rows, keys, [*order, *look_ahead], sample).each_copy()
-    return numbered.selectExpr(*rows.columns, "position", *(f"next.{name} AS next_{name}" for name in look_ahead))
+    return numbered.selectExpr(*_values(rows), "position", *(f"next.{name} AS next_{name}" for name in look_ahead))
 
 
 def sorted_with_position(rows: DataFrame, keys: Names, order: Names, sample: Sample = None) -> DataFrame:
@@ -56,20 +62,20 @@ def sorted_with_position(rows: DataFrame, keys: Names, order: Names, sample: Sam
     """
     cuts = Cuts.of(rows, keys, order, sample, is_sorting=True)
     counted = _accumulated(cuts.deal(rows), cuts, total(F.col("copies")))
-    return counted.selectExpr(*rows.columns, "_so_far - _later_copies AS position", "_overall AS group_size")
+    return counted.selectExpr(*_values(rows), "_so_far - _later_copies AS position", "_overall AS group_size")
 
 
 def with_running_sum(rows: DataFrame, keys: Names, order: Names, value: str, sample: Sample = None) -> DataFrame:
     """Add ``running_sum``, the sum of whole numbers without nulls over the group's rows up to and including each."""
     cuts = Cuts.of(rows, keys, [*order, value], sample)
     summed = _accumulated(cuts.deal(rows), cuts, total(F.col(value) * F.col("copies")))
-    return summed.selectExpr(*rows.columns, f"_so_far - _later_copies * {value} AS running_sum")
+    return summed.selectExpr(*_values(rows), f"_so_far - _later_copies * {value} AS running_sum")
 
 
 def with_running_min(rows: DataFrame, keys: Names, order: Names, value: Column, sample: Sample = None) -> DataFrame:
     """Add ``running_min``, the least value of the group's rows up to and including each; null until there is one."""
     cuts = Cuts.of(rows, keys, order, sample)
-    return _accumulated(cuts.deal(rows), cuts, least(value)).selectExpr(*rows.columns, "_so_far AS running_min")
+    return _accumulated(cuts.deal(rows), cuts, least(value)).selectExpr(*_values(rows), "_so_far AS running_min")
 
 
 def with_run_number(rows: DataFrame, keys: Names, order: Names, state: Column, sample: Sample = None) -> DataFrame:
@@ -80,4 +86,4 @@ def with_run_number(rows: DataFrame, keys: Names, order: Names, state: Column, s
     slices = ShuffledSlices(rows.withColumn("_state", state), keys, order, sample)
     ends_run = total(F.expr("_state IS NOT NULL AND NOT _state <=> next._state"))
     ended = _accumulated(slices.linked(), slices.cuts, ends_run)
-    return ended.where("_state IS NOT NULL").selectExpr(*rows.columns, "_so_far - _term + 1 AS run")
+    return ended.where("_state IS NOT NULL").selectExpr(*_values(rows), "_so_far - _term + 1 AS run")

@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.inputs import Lines, Paths, Source, load_clean, load_cleaned, load_pings, load_sample
+from kerbline.inputs import Lines, Paths, Source, load_clean, load_cleaned, load_fingerprinted, load_pings, load_sample
 from kerbline.operators import histories
 from kerbline.operators.cleaning import clean_text, text_fields, to_clean_whole_rows
 from kerbline.plans.feed import DEFAULT_OPERATOR
-from kerbline.schema import DELAY_FIELDS, FIELDS, LINE_DAY, LINE_STOP_DAY
+from kerbline.schema import LINE_DAY, LINE_STOP_DAY
 from kerbline.session import output_path
 from kerbline.sources.csv_files import write_lists
 
@@ -46,7 +46,7 @@ def sql_view(
 def sort_by_time(spark: SparkSession, source: Source, output: str | None = None, lines: Lines = None) -> DataFrame:
     """Export every line's numbered ping history as Parquet files that, in name order, ascend by line and position."""
     path = output_path(spark, output, "histories")
-    pings = load_clean(spark, source, lines, fields=(*DELAY_FIELDS, "vehicle_id", "stop_id"))
+    pings = load_fingerprinted(spark, source, lines)
     numbered = histories.line_histories(pings, load_sample(spark, source, lines).dropna(subset=["line_id"]))
     numbered.write.parquet(path)
     return spark.read.schema(numbered.schema).parquet(path)
@@ -59,17 +59,14 @@ class ReadingLists:
     keys: tuple[str, ...]
     values: tuple[str, ...]
 
-    def _pings(self, spark: SparkSession, source: Source, lines: Lines) -> DataFrame:
-        return load_clean(spark, source, lines, [name for name in FIELDS if name in ("ts", *self.keys, *self.values)])
-
     def collect(self, spark: SparkSession, source: Source, lines: Lines = None) -> DataFrame:
         """A row for each list."""
-        return histories.reading_lists(self._pings(spark, source, lines), self.keys, self.values)
+        return histories.reading_lists(load_fingerprinted(spark, source, lines), self.keys, self.values)
 
     def export(self, spark: SparkSession, source: Source, output: str, in_parts: bool, lines: Lines = None) -> None:
         """Stream those rows to CSV, reading by reading, so that a list may be longer than any row or task can hold."""
         sample = load_sample(spark, source, lines).dropna(subset=list(self.keys))
-        entries = histories.reading_entries(self._pings(spark, source, lines), self.keys, self.values, sample)
+        entries = histories.reading_entries(load_fingerprinted(spark, source, lines), self.keys, self.values, sample)
         write_lists(entries, self.keys, output, in_parts)
 
 
@@ -89,5 +86,5 @@ def collect_by_line_stop(spark: SparkSession, source: Source, lines: Lines = Non
 
 def collect_line_pages(spark: SparkSession, source: Source, page_readings: int = histories.PAGE_READINGS) -> DataFrame:
     """Gather each line's delay readings into lists of a fixed length, for lines whose day is too large for a row."""
-    pings = load_clean(spark, source, fields=DELAY_FIELDS)
+    pings = load_fingerprinted(spark, source)
     return histories.reading_pages(pings, ["line_id"], ["delay"], page_readings, load_sample(spark, source))

@@ -9,13 +9,22 @@ from functools import reduce
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.inputs import Lines, Paths, Source, load_clean, load_line_features, load_sample, split_sorted_days
+from kerbline.inputs import (
+    Lines,
+    Paths,
+    Source,
+    load_clean,
+    load_fingerprinted,
+    load_line_features,
+    load_sample,
+    split_sorted_days,
+)
 from kerbline.models import forests, line_forests, linear, next_day, ping_delays, splits
 from kerbline.models.forests import MAX_DEPTH, TREES
 from kerbline.models.splits import SEED, TEST_PERCENT
 from kerbline.operators import features
 from kerbline.operators.series import TRAIN_POINTS
-from kerbline.schema import DELAY_FIELDS, LINE_FEATURES, STOP_FIELDS, column_names
+from kerbline.schema import DELAY_FIELDS, LINE_FEATURES, column_names
 from kerbline.session import output_path
 from kerbline.sources.csv_files import save_and_reload, write_csv
 
@@ -29,7 +38,7 @@ def daily_line_features(spark: SparkSession, source: Source, lines: Lines = None
     in_order, others = split_sorted_days(spark, source, lines)
     days = [] if in_order is None else [features.stored_daily_features(in_order)]
     if others is not None:
-        pings = load_clean(spark, others, lines, fields=(*STOP_FIELDS, "congestion"))
+        pings = load_fingerprinted(spark, others, lines)
         days.append(features.daily_features(pings, load_sample(spark, others, lines)))
     return reduce(DataFrame.unionByName, days)
 

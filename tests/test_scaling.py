@@ -29,9 +29,9 @@ def columns_read(plan: str) -> set[str]:
         (delays.daily_line_avg_delay, 2, 0),
         (fleet.operator_influence, 2, 0),
         (departures.busy_lines, 2, 0),
-        (departures.adjacent_pairs, 2, 1),
+        (departures.adjacent_pairs, 1, 1),
         (journeys.stop_visits, 3, 2),
-        (regressions.daily_line_features, 3, 0),
+        (regressions.daily_line_features, 2, 0),
         (journeys.vehicle_daily_distance, 3, 1),
         (departures.stop_headways, 3, 2),
     ],
