@@ -14,6 +14,7 @@ from kerbline.inputs import (
     load_clean,
     load_delay_series,
     load_pings,
+    load_sample,
     only_lines,
     ping_file_names,
 )
@@ -59,7 +60,7 @@ def store_pings(spark: SparkSession, source: Paths, output: str | None = None) -
     """
     store = Store(spark, output_path(spark, output, "pings"))
     with store.batch() as batch:
-        pings.append_unseen(batch, pings.PINGS, load_pings(spark, source), required=["ts"])
+        pings.append_unseen(batch, pings.PINGS, load_pings(spark, source), ["ts"], load_sample(spark, source))
     return pings.day_accounts(store)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame as Frame
 
@@ -33,6 +33,17 @@ def with_checkpoints(job, *arguments) -> list[DataFrame]:
     return frames[::-1]
 
 
+def tables_written(job, *arguments) -> list[DataFrame]:
+    """Run a job. Gives what it wrote as Parquet, computed once more so that the plans have their metrics."""
+    frames, write = [], DataFrameWriter.parquet
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", lambda writer, path: frames.append(writer._df) or write(writer, path))
+        job(*arguments)
+    for frame in frames:
+        frame.toArrow()
+    return frames
+
+
 def plan_as_run(job, *arguments) -> str:
     """The plan of a job's result, followed by those of its checkpoints."""
     frames = with_checkpoints(job, *arguments)
