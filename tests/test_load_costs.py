@@ -10,7 +10,7 @@ from kerbline.operators import cuts
 from kerbline.plans import loads
 from kerbline.sources.store import Store
 from tests.query_plans import counted, tables_written
-from tests.samples import record, write_files
+from tests.samples import DAY, ping, record, write_files, write_tables
 
 SIZE = 6_000
 
@@ -43,3 +43,14 @@ def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, tmp_path):
     (written,) = tables_written(loads.line_history_lookup, spark, flood, str(tmp_path / "store"))
     assert counted(written, "Exchange", "shuffleRecordsWritten") < SIZE // 100
     assert loads.look_up_lines(spark, str(tmp_path / "store")).count() == 2
+
+
+def test_a_table_is_stored_with_one_shuffle_and_a_second_load_adds_only_what_is_new(spark, tmp_path_factory):
+    pings = [ping(30 * number, line_id=number % 7 or None) for number in range(2 * DAY // 30)]
+    first = write_tables(tmp_path_factory.mktemp("first"), pings=[*pings, *pings[:100], ping(ts="")])
+    second = write_tables(tmp_path_factory.mktemp("second"), pings=[*pings, ping(1), ping(1)])
+    store = str(tmp_path_factory.mktemp("store"))
+    (written,) = tables_written(loads.store_pings, spark, first, store)
+    assert counted(written, "Exchange", "shuffleRecordsWritten") == len(pings) + 100
+    days = loads.store_pings(spark, second, store).orderBy("service_date")
+    assert days.select("pings").collect() == [(DAY // 30 + 1,), (DAY // 30,)]
