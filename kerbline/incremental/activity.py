@@ -8,19 +8,21 @@ from kerbline.functions.times import utc_date
 from kerbline.incremental.pings import FINGERPRINT_COLUMNS, append_unseen
 from kerbline.operators.cleaning import to_valid
 from kerbline.operators.departures import departure_counts, to_distinct_stop_pings
-from kerbline.operators.grouping import attach
 from kerbline.operators.journeys import latest_reports
-from kerbline.schema import LINE_DAY, LINE_STOP_DAY
+from kerbline.schema import LINE_DAY, LINE_STOP_DAY, STOP_ORDER
 from kerbline.sources.store import Batch, Store, Table
 
 STOP_PINGS = Table(
     "stop_pings",
     "line_id bigint, stop_id bigint, ts timestamp, vehicle_id bigint, at_stop int, delay int, service_date date",
     partition="service_date",
+    order=("line_id", "stop_id", *STOP_ORDER),
 )
 STOP_DEPARTURES = Table(
     "stop_departures", "line_id bigint, stop_id bigint, departures bigint, service_date date", partition="service_date"
 )
+# The stops and days that a batch touches are broadcast as hash buckets, so there are never more than this.
+_STOP_BUCKETS = 1 << 20
 
 WINDOWED_PINGS = Table(
     "windowed_pings",
@@ -47,10 +49,12 @@ def update_busy_lines(batch: Batch, raw: DataFrame) -> None:
     """Count the departures of each line, stop and day that the raw pings touch again, from old and new pings together.
 
     A late ping can fall between two stored ones and make or undo a departure, so counts cannot simply be added.
+    A stop that only shares a bucket with a touched one is counted again too, from all its pings, and keeps its count.
     """
-    fresh = batch.append(STOP_PINGS, to_distinct_stop_pings(raw))
-    touched = fresh.select(*LINE_STOP_DAY).distinct()
-    earlier = attach(batch.store.read_beside(STOP_PINGS, fresh), touched, LINE_STOP_DAY, "left_semi")
+    fresh = batch.append(STOP_PINGS, to_distinct_stop_pings(raw), is_in_ranges=True)
+    bucket = F.pmod(F.hash(*LINE_STOP_DAY), F.lit(_STOP_BUCKETS))
+    touched = F.broadcast(fresh.select(bucket.alias("touched")).distinct())
+    earlier = batch.store.read_beside(STOP_PINGS, fresh).join(touched, bucket == F.col("touched"), "left_semi")
     batch.upsert(STOP_DEPARTURES, departure_counts(earlier.unionByName(fresh), keys=LINE_STOP_DAY), LINE_STOP_DAY)
 
 
