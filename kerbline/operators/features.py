@@ -8,6 +8,7 @@ from kerbline.functions.parsing import computed_once
 from kerbline.functions.stats import finite
 from kerbline.functions.times import format_ctime, parse_ctime, utc_date
 from kerbline.operators.cleaning import fingerprint_of, with_values
+from kerbline.operators.cuts import lot_of
 from kerbline.operators.departures import at_stored_stops, departure_counts, is_departure
 from kerbline.operators.grouping import greatest_per_group
 from kerbline.operators.sequences import Sample
@@ -20,7 +21,8 @@ LABEL = "avg_delay"
 
 def _on_tracks(pings: DataFrame) -> DataFrame:
     """Every ping in the sequence of its stop, and a congested one also in a sequence of its line's congestion."""
-    rows = with_values(pings.select(*LINE_STOP_DAY, *STOP_ORDER, "congestion", *fingerprint_of(pings)), LINE_DAY)
+    used = *LINE_STOP_DAY, *STOP_ORDER, "congestion", *fingerprint_of(pings), *lot_of(pings)
+    rows = with_values(pings.select(*used), LINE_DAY)
     tracks = F.when(is_congested(), F.lit([False, True])).otherwise(F.lit([False]))
     tracked = rows.withColumn("is_jam", F.explode(tracks)).drop("congestion")
     return tracked.withColumn("stop_id", F.when(~F.col("is_jam"), F.col("stop_id")))

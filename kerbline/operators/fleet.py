@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.flags import is_congested
 from kerbline.functions.times import UTC, local_clock
-from kerbline.operators.sequences import Sample, with_next, with_running_sum
+from kerbline.operators.sequences import Sample, with_position, with_running_sum
 from kerbline.schema import JOURNEY
 
 # 2**14 buckets give a standard error of 0.8% in at most 16 KiB per sketch.
@@ -47,25 +47,47 @@ def scorecard(pings: DataFrame) -> DataFrame:
     )
 
 
-def peak_fleets(pings: DataFrame, time_zone: str = UTC, silence_seconds: int = 120, sample: Sample = None) -> DataFrame:
-    """Per operator and local date: the most vehicles on the road at any ping, and when that was first reached.
+def _fleet_changes(pings: DataFrame, time_zone: str, silence_seconds: int, sample: Sample) -> DataFrame:
+    """A ``change`` of 1 at the ping that begins a vehicle's spell on the road, and of -1 where that spell ends.
 
-    A vehicle is on the road for ``silence_seconds`` after a ping. Each ping adds it to a running count, until its next
-    ping or that time is up, so pings are never paired with each other. Repeated pings change nothing.
+    A spell ends in silence. It also gives way to a new one when the local date changes or the clocks are set, so that
+    an operator's first ping of a date always begins one.
     """
     vehicle = ("operator", "vehicle_id")
-    until = F.least("next.ts", F.col("ts") + F.expr(f"INTERVAL {silence_seconds} SECOND"))
-    changes = (
-        with_next(pings.select(*vehicle, "ts").dropna(), vehicle, ["ts"], ["ts"], sample)
-        .withColumn("until", until)
-        .selectExpr("operator", "stack(2, ts, 1, until, -1) AS (ts, step)")
-        .groupBy("operator", "ts")
-        .agg(F.sum("step").alias("change"), (F.max("step") == 1).alias("has_ping"))
+    followed = with_position(pings.select(*vehicle, "ts").dropna(), vehicle, ["ts"], ["ts"], sample)
+    clocks = {"clock": local_clock("ts", time_zone), "next_clock": local_clock("next_ts", time_zone)}
+    day_goes_on = F.expr("""
+        date(next_clock) = date(clock)
+        AND next_clock - clock = (unix_seconds(next_ts) - unix_seconds(ts)) * INTERVAL 1 SECOND
+    """)
+    silent_from = F.col("ts") + F.expr(f"INTERVAL {silence_seconds} SECOND")
+    instants = {
+        "first": F.when(F.col("position") == 1, F.col("ts")),
+        "until": F.when(F.col("ends"), F.least("next_ts", silent_from)),
+        "again": F.when(F.col("ends"), F.col("next_ts")),
+    }
+    return (
+        followed.withColumns(clocks)
+        .withColumn("ends", F.isnull("next_ts") | (F.col("next_ts") > silent_from) | ~day_goes_on)
+        .withColumns(instants)
+        .selectExpr("operator", "stack(3, first, 1, until, -1, again, 1) AS (ts, change)")
+        .dropna(subset=["ts"])
     )
+
+
+def peak_fleets(pings: DataFrame, time_zone: str = UTC, silence_seconds: int = 120, sample: Sample = None) -> DataFrame:
+    """Per operator and local date: the most vehicles on the road at any ping, and when that was first reached.
+
+    A vehicle is on the road for ``silence_seconds`` after a ping. A peak is first reached where some vehicle's spell
+    begins, so only the ends of spells enter a running count, and pings are never paired with each other. Repeated pings
+    change nothing.
+    """
+    changes = _fleet_changes(pings, time_zone, silence_seconds, sample)
     peak = F.min(F.struct(-F.col("running_sum"), "ts"))["ts"]
+    # At one instant spells end before others begin, so the count rises to the fleet of that instant and never beyond.
     return (
         with_running_sum(changes, ["operator"], ["ts"], "change", sample)
-        .where("has_ping")
+        .where("change = 1")
         .groupBy("operator", local_clock("ts", time_zone).cast("date").alias("local_date"))
         .agg(F.max("running_sum").alias("peak_vehicles"), peak.alias("peak_ts"))
         .withColumn("peak_local_time", F.right(local_clock("peak_ts", time_zone).cast("string"), F.lit(8)))
