@@ -13,8 +13,8 @@ from kerbline.inputs import (
     is_store,
     load_clean,
     load_delay_series,
+    load_for_sorting,
     load_pings,
-    load_sample,
     only_lines,
     ping_file_names,
 )
@@ -59,8 +59,9 @@ def store_pings(spark: SparkSession, source: Paths, output: str | None = None) -
     Unlike ``ingest_daily_files`` this keeps no quarantine, so pings without a time are not stored at all.
     """
     store = Store(spark, output_path(spark, output, "pings"))
+    raw, sample = load_for_sorting(spark, source)
     with store.batch() as batch:
-        pings.append_unseen(batch, pings.PINGS, load_pings(spark, source), ["ts"], load_sample(spark, source))
+        pings.append_unseen(batch, pings.PINGS, raw, ["ts"], sample)
     return pings.day_accounts(store)
 
 

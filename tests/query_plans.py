@@ -57,6 +57,11 @@ def counted(computed: DataFrame, node_name: str, metric: str) -> int:
     return sum(node.metrics().apply(metric).value() for node in nodes)
 
 
+def tasks_before_shuffles(computed: DataFrame) -> list[int]:
+    """For each shuffle in a result that has been computed, the number of tasks that wrote it."""
+    return [node.numMappers() for node in _nodes_of(computed) if node.nodeName() == "Exchange"]
+
+
 def rows_exchanged_for_broadcasts(computed: DataFrame) -> list[int]:
     """For each broadcast in a result that has been computed, the rows of the last shuffle before it."""
     broadcasts = (node for node in _nodes_of(computed) if node.nodeName() == "BroadcastExchange")

@@ -9,8 +9,8 @@ from kerbline.incremental.pings import PINGS
 from kerbline.operators import cuts
 from kerbline.plans import loads
 from kerbline.sources.store import Store
-from tests.query_plans import counted, tables_written
-from tests.samples import DAY, ping, record, write_files, write_tables
+from tests.query_plans import counted, tables_written, tasks_before_shuffles
+from tests.samples import DAY, as_record, ping, record, write_files, write_tables
 
 SIZE = 6_000
 
@@ -54,3 +54,49 @@ def test_a_table_is_stored_with_one_shuffle_and_a_second_load_adds_only_what_is_
     assert counted(written, "Exchange", "shuffleRecordsWritten") == len(pings) + 100
     days = loads.store_pings(spark, second, store).orderBy("service_date")
     assert days.select("pings").collect() == [(DAY // 30 + 1,), (DAY // 30,)]
+
+
+@pytest.fixture(scope="module", params=["pings", "ping_files"])
+def dense_table(request, tmp_path_factory) -> str:
+    """Made-up pings as one table of sixty files, in which each takes far fewer bytes than as text."""
+    pings = [ping(second, line_id=740 + second % 10) for second in range(10 * SIZE)]
+    records = [("1.csv", number, as_record(raw)) for number, raw in enumerate(pings)]
+    tables, folder = write_tables(tmp_path_factory.mktemp("tables"), pings, records), tmp_path_factory.mktemp("dense")
+    name, sizes = f"{request.param}.parquet", {"max_rows_per_file": 1_000, "row_group_size": 1_000}
+    pq.write_to_dataset(pq.read_table(f"{tables}/{name}"), folder / name, compression="zstd", **sizes)
+    return str(folder)
+
+
+@pytest.fixture
+def few_tasks(spark):
+    own = spark.newSession()
+    for key in ("spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"):
+        own.conf.set(key, "2")
+    return own
+
+
+@pytest.mark.parametrize("job", [loads.store_pings, loads.line_history_lookup])
+def test_a_table_is_read_by_as_many_tasks_as_its_rows_need(few_tasks, dense_table, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(cuts, "ROWS_PER_TASK", 1_500)
+    (written,) = tables_written(job, few_tasks, dense_table, str(tmp_path))
+    (tasks,) = tasks_before_shuffles(written)
+    assert 10 * SIZE / tasks <= 2 * 1_500
+    assert Store(few_tasks, str(tmp_path)).read(PINGS).count() == 10 * SIZE
+
+
+def test_a_table_is_cut_into_even_ranges_however_well_it_is_compressed(few_tasks, dense_table, tmp_path, monkeypatch):
+    monkeypatch.setattr(cuts, "ROWS_PER_TASK", 700)
+    loads.store_pings(few_tasks, dense_table, str(tmp_path))
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("pings/*/*/*.parquet")]
+    assert sum(sizes) == 10 * SIZE and max(sizes) < 1.6 * 700
+
+
+def test_a_large_load_follows_the_settings_and_leaves_them_alone(few_tasks, feed, dense_table, tmp_path, monkeypatch):
+    monkeypatch.setattr(cuts, "ROWS_PER_TASK", 10_000)
+    few_tasks.conf.set("spark.sql.parquet.compression.codec", "gzip")
+    settings = few_tasks.conf.getAll
+    loads.store_pings(few_tasks, feed, str(tmp_path))
+    days = loads.store_pings(few_tasks, dense_table, str(tmp_path))
+    assert days.select("pings").collect() == [(10 * SIZE,)]
+    assert days.sparkSession is few_tasks and few_tasks.conf.getAll == settings
+    assert {path.suffixes[-2] for path in tmp_path.glob("pings/*/*/*.parquet")} == {".gz"}
