clean_pings: drop repeats after the shuffle, in tasks of bounded size

Symptom: Cleaning a large feed spilled to disk, and a task's memory grew with the rows of its file split.
Evidence: distinct() held each split in a hash table before the shuffle, 151 MB in a task on 4.48 million pings, and still passed 4.28 million rows on.
Fix: Shuffle rows as they are read and drop copies in one sort of about 262,000 rows a task; a count over two columns sets the tasks and finds floods of copies, which are still thinned first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1013 -> 758 s, shuffle 3.64 -> 3.46 GB, spill 2.87 -> 0.00 GB, read 0.92 -> 1.04 GB, longest task 60 -> 18 s, peak JVM execution memory of a task 885 -> 109 MB; at 6 GB of input CPU 4184 -> 3559 s, shuffle 21.98 -> 20.67 GB, spill 16.44 -> 0.00 GB, read 5.54 -> 6.28 GB, longest task 51 -> 22 s, peak JVM execution memory of a task 1141 -> 436 MB; with hot keys, at 1 GB of input CPU 826 -> 806 s, shuffle 3.79 -> 3.66 GB, spill 3.02 -> 0.00 GB, read 0.92 -> 1.05 GB, longest task 40 -> 22 s, peak JVM execution memory of a task 885 -> 109 MB.

@@ -24,6 +24,7 @@ from kerbline.functions.parsing import (
 )
 from kerbline.functions.times import UTC, local_clock, utc_date
 from kerbline.operators.records import is_complete, split_records
+from kerbline.operators.repeats import distinct_rows
 from kerbline.schema import FIELD_TYPES, FIELDS, NULL_MARKER
 
 FINGERPRINT = ("fingerprint_high", "fingerprint_low")
@@ -46,7 +47,7 @@ def text_fields(raw: DataFrame) -> DataFrame:
 
 def clean_text(raw: DataFrame) -> DataFrame:
     """The distinct rows without a null marker, still as text."""
-    return text_fields(drop_null_markers(raw)).distinct()
+    return distinct_rows(text_fields(drop_null_markers(raw)), ["ts", "vehicle_id"], unfiltered=text_fields(raw))
 
 
 def by_true_day(records: DataFrame) -> DataFrame:
