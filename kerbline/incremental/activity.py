stream_busy_lines: sample each batch once and reuse what is known of it

Symptom: The stream read about twelve rows for every ping, and repeated the same stages within each batch.
Evidence: Landed, new and stored pings were each counted, sampled and then read, and the touched stops were rebuilt for all three passes: 31 file scans and 54.2 million rows read for 4.48 million pings.
Fix: Sample a fixed share without counting, use the batch's sample both to store and to count, take the days from the folders just written, and find the touched stops once, only for days that already have pings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1548 -> 1424 s, shuffle 1.89 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 3.86 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 7785 -> 5792 s, shuffle 13.15 -> 12.95 GB, spill 2.40 -> 2.20 GB, read 33.30 -> 23.08 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 1005 -> 870 MB; with hot keys, at 1 GB of input CPU 1296 -> 1449 s, shuffle 2.10 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 3.93 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -7,9 +7,11 @@ from kerbline.functions.flags import is_congested
 from kerbline.functions.times import utc_date
 from kerbline.incremental.pings import FINGERPRINT_COLUMNS, append_unseen
 from kerbline.operators.cleaning import to_valid
-from kerbline.operators.departures import departure_counts, to_distinct_stop_pings
+from kerbline.operators.cuts import UNCOUNTED_SHARE, draw, pooled
+from kerbline.operators.departures import at_stops, departure_counts, draw_stop_pings, to_distinct_stop_pings
 from kerbline.operators.journeys import latest_reports
 from kerbline.schema import LINE_DAY, LINE_STOP_DAY, STOP_ORDER
+from kerbline.session import cached
 from kerbline.sources.store import Batch, Store, Table
 
 STOP_PINGS = Table(
@@ -45,17 +47,29 @@ VEHICLE_STATUS = Table(
 _VEHICLE_BUCKETS = 8
 
 
+def _store_departures(batch: Batch, pings: DataFrame, sample: DataFrame) -> None:
+    batch.upsert(STOP_DEPARTURES, departure_counts(at_stops(pings, sample=sample), keys=LINE_STOP_DAY), LINE_STOP_DAY)
+
+
 def update_busy_lines(batch: Batch, raw: DataFrame) -> None:
     """Count the departures of each line, stop and day that the raw pings touch again, from old and new pings together.
 
     A late ping can fall between two stored ones and make or undo a departure, so counts cannot simply be added.
     A stop that only shares a bucket with a touched one is counted again too, from all its pings, and keeps its count.
+    One sample of the raw pings serves both to store and to count them. Stored pings add their own, since a stop may
+    have far more of those than of new ones.
     """
-    fresh = batch.append(STOP_PINGS, to_distinct_stop_pings(raw), is_in_ranges=True)
-    bucket = F.pmod(F.hash(*LINE_STOP_DAY), F.lit(_STOP_BUCKETS))
-    touched = F.broadcast(fresh.select(bucket.alias("touched")).distinct())
-    earlier = batch.store.read_beside(STOP_PINGS, fresh).join(touched, bucket == F.col("touched"), "left_semi")
-    batch.upsert(STOP_DEPARTURES, departure_counts(earlier.unionByName(fresh), keys=LINE_STOP_DAY), LINE_STOP_DAY)
+    with cached(draw_stop_pings(raw)) as sample:
+        fresh = batch.append(STOP_PINGS, to_distinct_stop_pings(raw, sample), is_in_ranges=True)
+        days = batch.extended_partitions(STOP_PINGS)
+        if not days:
+            _store_departures(batch, fresh, sample)
+            return
+        bucket = F.pmod(F.hash(*LINE_STOP_DAY), F.lit(_STOP_BUCKETS))
+        with cached(batch.read(STOP_PINGS, days).select(bucket.alias("touched")).distinct()) as touched:
+            stored = batch.store.read_beside(STOP_PINGS, fresh, days)
+            earlier = stored.join(F.broadcast(touched), bucket == F.col("touched"), "left_semi")
+            _store_departures(batch, earlier.unionByName(fresh), pooled(sample, draw(earlier, share=UNCOUNTED_SHARE)))
 
 
 def stored_busy_lines(store: Store) -> DataFrame:

@@ -36,6 +36,8 @@ _SLICES_PER_TASK = 8
 ROWS_PER_TASK = 1 << 19
 # A drawn row's random number from 0 to 1. A sample holds the lowest, so its highest is the share that was drawn.
 LOT = "_lot"
+# A share to draw of rows that were not counted. It gives some 500 draws for each full task.
+UNCOUNTED_SHARE = 1 / 1024
 
 
 def _sample_rows(tasks: int) -> int:
@@ -47,13 +49,27 @@ def scan_tasks(rows: int) -> int:
     return math.ceil(rows / (2 * ROWS_PER_TASK))
 
 
-def draw(rows: DataFrame, least_rows: int | None = None) -> DataFrame:
-    """A sample to cut by: 64 rows per task, at most ``MAX_SAMPLE_ROWS``. A low estimate of the rows saves a count."""
-    size = rows.count() if least_rows is None else least_rows
-    wanted = _sample_rows(max(task_count(rows.sparkSession), size // ROWS_PER_TASK))
-    share = wanted / max(size, wanted)
+def _lowest_lots(drawn: DataFrame, wanted: int) -> DataFrame:
     # Unless later projections are kept from sinking below the limit, it becomes a full sort, which scans twice.
-    return rows.sample(share, seed=1).withColumn(LOT, F.rand(seed=2) * share).orderBy(LOT).limit(wanted).coalesce(1)
+    return drawn.orderBy(LOT).limit(wanted).coalesce(1)
+
+
+def draw(rows: DataFrame, least_rows: int | None = None, share: float | None = None) -> DataFrame:
+    """A sample to cut by: 64 rows per task, at most ``MAX_SAMPLE_ROWS``. A low estimate of the rows saves a count.
+
+    So does a fixed ``share`` to draw instead, up to the same limit.
+    """
+    wanted = MAX_SAMPLE_ROWS
+    if share is None:
+        size = rows.count() if least_rows is None else least_rows
+        wanted = _sample_rows(max(task_count(rows.sparkSession), size // ROWS_PER_TASK))
+        share = wanted / max(size, wanted)
+    return _lowest_lots(rows.sample(share, seed=1).withColumn(LOT, F.rand(seed=2) * share), wanted)
+
+
+def pooled(sample: DataFrame, other: DataFrame) -> DataFrame:
+    """One sample for all the rows behind two that were drawn with the same ``share``."""
+    return _lowest_lots(sample.unionByName(other), MAX_SAMPLE_ROWS)
 
 
 def lot_of(rows: DataFrame) -> list[str]:

@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,3 +70,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from a copy in the shared folder, which outlives any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute a table of bounded size only once within a block."""
+    try:
+        yield rows.cache()
+    finally:
+        rows.unpersist()

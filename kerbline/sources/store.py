@@ -139,9 +139,14 @@ class Store:
     def has_rows(self, table: Table) -> bool:
         return bool(self._batches.get(table.name))
 
-    def read_beside(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The partitions of a table in which ``rows`` would lie."""
-        return self.read(table, table.partitions_of(rows) if self.has_rows(table) else ())
+    def has_partition(self, table: Table, value: str) -> bool:
+        return value in self._batches.get(table.name, {})
+
+    def read_beside(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        """The partitions of a table in which ``rows`` would lie. Naming those ``partitions`` saves reading the rows."""
+        if partitions is None:
+            partitions = table.partitions_of(rows) if self.has_rows(table) else ()
+        return self.read(table, partitions)
 
     def scattered_partitions(self, table: Table) -> tuple[set[str], set[str]]:
         """The partitions of a table that lie in several batches or were not written in its order, then the others."""
@@ -197,6 +202,14 @@ class Batch:
         self.changes[table.name] = {"partitions": partitions, "replaces": replaces, "order": list(table.order)}
         return self.store.read_folders(table, [(self.name, value) for value in partitions])
 
+    def read(self, table: Table, partitions: Collection[str]) -> DataFrame:
+        """The rows that this batch wrote to some partitions of a table."""
+        return self.store.read_folders(table, [(self.name, value) for value in partitions])
+
+    def extended_partitions(self, table: Table) -> list[str]:
+        """The partitions of a table that this batch wrote to and that had rows before."""
+        return [value for value in self.changes[table.name]["partitions"] if self.store.has_partition(table, value)]
+
     def append(self, table: Table, rows: DataFrame, is_in_ranges: bool = False) -> DataFrame:
         """Add rows to a table, and return them as read back, so that further work need not compute them again.
 

@@ -1,11 +1,15 @@
-"""What a batch of the departures stream shuffles: its own pings, and stored ones only of the stops that it touches."""
+"""What a batch of the departures stream reads, and that it shuffles stored pings only of the stops that it touches."""
+
+from pathlib import Path
 
 import pytest
 
 from kerbline.incremental import activity
+from kerbline.inputs import load_pings
+from kerbline.operators.departures import departure_counts
 from kerbline.sources.store import Store
 from tests.query_plans import counted, tables_written, with_checkpoints
-from tests.samples import ping, raw_frame
+from tests.samples import DAY, ping, raw_frame, write_tables
 
 STOPS, PINGS_PER_STOP = 20, 200
 # Made-up pings: at each stop a bus stands and leaves by turns.
@@ -38,3 +42,48 @@ def test_stops_that_share_a_bucket_with_a_touched_one_keep_their_counts(spark, t
     monkeypatch.setattr(activity, "_STOP_BUCKETS", buckets)
     store = Store(spark, str(tmp_path))
     assert [deliver(store, pings) for pings in (FIRST, UNDOES_ONE)] == [len(FIRST) // 2, len(FIRST) // 2 - 1]
+
+
+def rows_read(store: Store, pings: list[tuple], folder: Path) -> int:
+    """The rows that all tasks read from files to apply a batch that lands as a table."""
+    raw, context = load_pings(store.spark, write_tables(folder, pings)), store.spark.sparkContext
+    context.setJobGroup(folder.name, "one batch")
+    try:
+        with store.batch() as batch:
+            activity.update_busy_lines(batch, raw)
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(folder.name) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
+def test_pings_are_read_to_be_sampled_stored_and_counted_and_stored_days_twice(spark, tmp_path_factory):
+    store = Store(spark, str(tmp_path_factory.mktemp("store")))
+    # Made-up pings, as many as the first: of the next day, and of the first day again.
+    next_day, late = ([ping(start + turn, stop_id=turn % STOPS) for turn in range(len(FIRST))] for start in (DAY, 0.5))
+    read = [rows_read(store, pings, tmp_path_factory.mktemp("batch")) for pings in (FIRST, next_day, late)]
+    assert [round(rows / len(FIRST)) for rows in read] == [3, 3, 4 + 2]
+
+
+def test_a_stop_with_many_stored_pings_is_still_cut_when_one_more_comes(spark, tmp_path, monkeypatch):
+    store, counted_slices = Store(spark, str(tmp_path)), []
+    # Made-up pings of a single stop.
+    assert deliver(store, [ping(turn, at_stop=1 - turn % 2) for turn in range(60_000)]) == 30_000
+
+    def count_and_record(slices, keys):
+        counted_slices.append(slices)
+        return departure_counts(slices, keys=keys)
+
+    monkeypatch.setattr(activity, "departure_counts", count_and_record)
+    assert deliver(store, [ping(0.5, at_stop="")]) == 30_000 - 1
+    assert counted_slices[0].cuts.count >= 3
+
+
+def test_empty_keyless_and_repeated_batches_change_no_count_and_leave_nothing_cached(spark, tmp_path):
+    store, kept = Store(spark, str(tmp_path)), set(spark.sparkContext._jsc.getPersistentRDDs())
+    # Made-up pings that lack a key or hold the null marker.
+    keyless = [ping(5, **{name: text}) for name in ("ts", "line_id", "stop_id") for text in ("", None, "null", "n/a")]
+    assert [deliver(store, pings) for pings in ([*FIRST, *keyless], [], keyless, FIRST * 2)] == [len(FIRST) // 2] * 4
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
