@@ -7,9 +7,10 @@ from kerbline.inputs import load_pings
 from kerbline.operators import repeats
 from kerbline.operators.cleaning import clean_text, drop_null_markers, text_fields
 from kerbline.plans.pings import clean_pings
+from kerbline.plans.profiles import describe_pings
 from kerbline.schema import FIELDS
 from tests.comparison import assert_same_rows
-from tests.query_plans import counted, plan_as_run
+from tests.query_plans import counted, plan_as_run, tasks_before_shuffles
 from tests.samples import ping, raw_frame, write_tables
 
 SIZE, TASK_ROWS = 20_000, 200
@@ -58,3 +59,13 @@ def test_blanks_nulls_and_spellings_are_told_apart_as_by_distinct(spark, small_t
 def test_no_pings_give_no_rows(run):
     clean = run(clean_pings, pings=[])
     assert clean.columns == list(FIELDS) and clean.isEmpty()
+
+
+def test_pings_are_described_by_tasks_of_bounded_size_and_count_once(spark, small_tasks, tmp_path):
+    # Made-up pings: two that differ only in the kind of blank, and one with the null marker.
+    odd = [ping(ts=None, delay=""), ping(ts="", delay=None), ping(delay="null")]
+    summary = describe_pings(spark, write_tables(tmp_path, pings=[*PINGS, *PINGS[::10], *odd]))
+    assert "Aggregate" not in plan_as_run(lambda: summary).rpartition("- Exchange ")[2]
+    assert max(tasks_before_shuffles(summary)) >= SIZE / TASK_ROWS
+    counts = {row.field: row.n for row in summary.collect()}
+    assert (counts["delay"], counts["operator"]) == (SIZE, SIZE + 1)
